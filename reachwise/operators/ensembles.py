@@ -1,0 +1,97 @@
+"""What the segment forests and the trending classifier share: settings, inputs and MLlib."""
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reachwise.operators.sampling import number_copies
+from reachwise.schema import SEED
+from reachwise.sources.scratch import temporary_folder
+
+GROUP_NUMBER = "group_number"
+
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 10_000, 500_000
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a random forest. Every level of depth costs one more pass over the rows."""
+
+    n_trees: int = 100
+    max_depth: int = 8
+    max_bins: int = 32
+    seed: int = SEED
+
+    def as_params(self) -> dict[str, int]:
+        return {
+            "numTrees": self.n_trees,
+            "maxDepth": self.max_depth,
+            "maxBins": self.max_bins,
+            "seed": self.seed,
+        }
+
+
+DEFAULT_FOREST = ForestSettings()
+
+
+# PySpark 4.1 evaluates the cached property ``trees`` whenever it wraps a forest, which builds a
+# Python proxy for every tree and takes longer than a small fit. A plain property is left alone.
+class RegressionForest(RandomForestRegressionModel):
+    trees = property(RandomForestRegressionModel.trees.func)
+
+    @classmethod
+    def load(cls, path: str) -> "RegressionForest":
+        return cls(RandomForestRegressionModel.read()._jread.load(path))
+
+
+class ClassificationForest(RandomForestClassificationModel):
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> RegressionForest:
+        return RegressionForest(java_model)
+
+
+class ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> ClassificationForest:
+        return ClassificationForest(java_model)
+
+
+def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add MLlib's ``features`` vector. Trees cannot take a null, so it enters as 0."""
+    values = ", ".join(f"coalesce(double(`{name}`), 0d)" for name in inputs)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
+@contextmanager
+def training_sets(rows: DataFrame, sizes: Sequence[int]) -> Iterator[list[DataFrame]]:
+    """Lay rows out by their ``group_number`` on shared storage, and yield each group's rows.
+
+    Each fit then reads only its own files, and can read them again after losing an executor.
+    A group is spread over shards in proportion to its size. Shards are sorted, because MLlib draws
+    its bootstrap samples by position and should not depend on how the rows arrived.
+    """
+    spark = rows.sparkSession
+    values = [column for column in rows.columns if column != GROUP_NUMBER]
+    even_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    shard_rows = min(max(even_share, _MIN_SHARD_ROWS), _MAX_SHARD_ROWS)
+    shards = [math.ceil(size / shard_rows) for size in sizes]
+    first_shard = F.get(F.lit(list(accumulate(shards, initial=0))), GROUP_NUMBER)
+    distinct = number_copies(rows)
+    shard = first_shard + F.pmod(F.xxhash64(*distinct.columns), F.get(F.lit(shards), GROUP_NUMBER))
+    laid_out = distinct.repartitionById(sum(shards), shard.cast("int")).select(*rows.columns)
+    with temporary_folder(spark, "training-sets") as folder:
+        path = f"{folder}/rows"
+        ordered = laid_out.sortWithinPartitions(GROUP_NUMBER, *values)
+        ordered.write.parquet(path, partitionBy=GROUP_NUMBER)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        yield [stored.where(f"{GROUP_NUMBER} = {number}") for number in range(len(sizes))]

@@ -1,0 +1,78 @@
+"""Invented posts with known effects, for trying out the jobs and for checking what they learn."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reachwise.functions.randomness import normal, uniform
+from reachwise.schema import BASE_POSTS, COUNTS, SEED
+
+DEFAULT_SIZE = 30_000
+
+# The planted effects: viewers gained per like, comment and share on each platform, the factor of
+# each post type, and the mean and deviation of the reach that any post gets.
+PLATFORM_EFFECTS = {
+    "Facebook": (1.0, 2.0, 5.0),
+    "Instagram": (1.8, 2.5, 1.5),
+    "LinkedIn": (0.7, 10.0, 3.0),
+    "Twitter": (0.5, 1.0, 12.0),
+}
+POST_TYPE_FACTORS = {"Image": 1.2, "Video": 2.0, "Link": 0.8}
+BACKGROUND_REACH = (500, 200)
+MIN_REACH = 100
+
+# What the other columns are drawn from, uniformly. Upper bounds are exclusive.
+SENTIMENTS = ("Positive", "Negative", "Neutral")
+VALUE_RANGES = {
+    "likes": (10, 5000),
+    "comments": (5, 1200),
+    "shares": (1, 800),
+    "audience_age": (18, 65),
+}
+VIEWS_PER_VIEWER = (1.2, 2.5)
+FIRST_DAY, DAYS = "2025-01-01", 365
+
+
+def generate_posts(
+    spark: SparkSession, size: int = DEFAULT_SIZE, seed: int = SEED, partitions: int | None = None
+) -> DataFrame:
+    """``size`` posts in the base layout. The rows do not depend on the partitioning."""
+    if size <= 0:
+        raise ValueError(f"The number of posts must be positive, not {size}")
+
+    def real(purpose: str, low: float, high: float) -> Column:
+        return low + (high - low) * uniform(["id"], seed, purpose)
+
+    def whole(purpose: str, low: int, high: int) -> Column:
+        return F.floor(real(purpose, low, high))
+
+    def one_of(purpose: str, choices: Sequence[str] | Mapping[str, object]) -> Column:
+        return F.get(F.lit(list(choices)), whole(purpose, 0, len(choices)).cast("int"))
+
+    def looked_up(table: Mapping[str, float], key: str) -> Column:
+        return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[F.col(key)]
+
+    moment = F.lit(FIRST_DAY).cast("timestamp_ntz") + F.make_dt_interval(
+        whole("day", 0, DAYS).cast("int"), whole("hour", 0, 24).cast("int")
+    )
+    drawn = spark.range(0, size, 1, partitions).withColumns(
+        {
+            "platform": one_of("platform", PLATFORM_EFFECTS),
+            "post_type": one_of("post_type", POST_TYPE_FACTORS),
+            "sentiment": one_of("sentiment", SENTIMENTS),
+            **{column: whole(column, *bounds) for column, bounds in VALUE_RANGES.items()},
+            "post_timestamp": moment.cast("string"),
+        }
+    )
+    earned = sum(
+        F.col(count) * looked_up({p: by[i] for p, by in PLATFORM_EFFECTS.items()}, "platform")
+        for i, count in enumerate(COUNTS)
+    )
+    background = BACKGROUND_REACH[0] + BACKGROUND_REACH[1] * normal(["id"], seed, "reach")
+    reach = F.floor(earned * looked_up(POST_TYPE_FACTORS, "post_type") + background)
+    return (
+        drawn.withColumn("reach", F.greatest(reach, F.lit(MIN_REACH)))
+        .withColumn("impressions", F.floor(F.col("reach") * real("views", *VIEWS_PER_VIEWER)))
+        .select(*BASE_POSTS.names)
+    )
