@@ -160,11 +160,9 @@ def _error(predicted: str, actual: str) -> str:
 
 
 def _fit_aggregates(predicted: str, actual: str) -> list[Column]:
-    return [
-        *error_aggregates(predicted, actual),
-        r_squared(predicted, actual).alias("r_squared"),
-        pearson(predicted, actual).alias("pearson_r"),
-    ]
+    n_rows, _, mae, rmse = error_aggregates(predicted, actual)
+    fit = r_squared(predicted, actual).alias("r_squared")
+    return [n_rows, fit, mae, rmse, pearson(predicted, actual).alias("pearson_r")]
 
 
 def _confusion_aggregates(predicted: str, actual: str) -> list[Column]:

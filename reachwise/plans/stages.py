@@ -45,7 +45,7 @@ class RunSettings:
 
     base_path: str | None = None
     base_format: str = "parquet"
-    train_percent: float = 70
+    train_percent: float = 70.0
     seed: int = SEED
     forest: ForestSettings = DEFAULT_FOREST
 

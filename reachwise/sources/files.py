@@ -17,6 +17,8 @@ FILE_FORMATS = ("parquet", "orc", "csv", "json")
 _CSV = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
