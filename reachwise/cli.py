@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from reachwise.operators.correlation import correlation_report
-from reachwise.operators.ensembles import DEFAULT_FOREST, ForestSettings
+from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
 from reachwise.plans import ingest
 from reachwise.plans.stages import STAGES, RunSettings, run_stages
 from reachwise.plans.validation import diagnose_saved
@@ -44,7 +44,9 @@ def _generate(warehouse: Warehouse, options: argparse.Namespace) -> str:
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Split, import, prepare, train and validate, going on from the stages already done."""
     forest = ForestSettings(n_trees=options.trees, max_depth=options.depth, seed=options.seed)
-    settings = RunSettings(options.base, options.format, options.train_percent, options.seed, forest)
+    settings = RunSettings(
+        options.base, options.format, options.train_percent, options.seed, forest
+    )
     return run_stages(warehouse, settings, options.stage, resume=not options.redo)
 
 

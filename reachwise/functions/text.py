@@ -1,46 +1,17 @@
-"""Strict readers for text. Each gives null for text that is not exactly in its format."""
+"""Reading times, hashtags and keywords out of text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_INTEGER = r"\A-?\d++\z"
-_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 _HASHTAG = r"#([A-Za-z0-9_]++)"
-# An RFC 4180 field with its comma. Possessive quantifiers keep long captions off the regex stack.
-_CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 
 
 def parse_timestamp(text: Column) -> Column:
-    """A real time written ``yyyy-MM-dd HH:mm:ss``, without a zone or daylight saving shifts."""
+    """A real time written exactly ``yyyy-MM-dd HH:mm:ss``, in no zone; null for other text."""
     return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
-def parse_integer(text: Column) -> Column:
-    """Digits with an optional minus, within 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
-def parse_decimal(text: Column) -> Column:
-    """Digits with an optional minus and an optional decimal fraction."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-
-
-def csv_fields(record: Column) -> Column:
-    """The fields of a CSV record up to the first malformed one, still in their quotes.
-
-    The record is well formed exactly if joining them with commas gives it back. ``from_csv``
-    is no substitute: it silently repairs stray and unclosed quotes.
-    """
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
-
-
-def csv_value(field: Column) -> Column:
-    """The text that a field from ``csv_fields`` stands for, or null if it is empty."""
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
-
-
 def hashtags(caption: Column | str) -> Column:
     """The distinct hashtags of a whole caption, in lower case and without the ``#``."""
     found = F.regexp_extract_all(caption, F.lit(_HASHTAG), 1)

@@ -1,0 +1,68 @@
+"""Cutting the inputs of tree models into bins.
+
+A tree sees each input only as one of a few dozen bins, so rows with the same bins can be merged
+into one weighted example before any tree is grown. That takes two scans with map-side aggregation,
+every row counts, and at most ``max_bins ** inputs`` examples remain however many rows there were.
+"""
+
+from collections.abc import Sequence
+from statistics import NormalDist
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reachwise.operators.quantiles import rough_quantiles
+
+EDGES_SUFFIX = "_edges"
+
+_BIN_BITS = 5
+MAX_BINS = 2**_BIN_BITS
+# Bins cover equal steps of a normal distribution, out to this many deviations on either side.
+_SPAN = 3.2
+
+
+def edge_columns(inputs: Sequence[str]) -> list[str]:
+    return [f"{name}{EDGES_SUFFIX}" for name in inputs]
+
+
+def bin_columns(inputs: Sequence[str]) -> list[str]:
+    return [f"{name}_bin" for name in inputs]
+
+
+def learn_edges(
+    rows: DataFrame, inputs: Sequence[str], keys: Sequence[str], max_bins: int
+) -> DataFrame:
+    """Per group, ``n_rows`` and for each input ``<input>_edges``, the upper ends of its bins.
+
+    The edges are quantiles, closer together in the tails, where the remarkable posts are.
+    """
+    if not 2 <= max_bins <= MAX_BINS:
+        raise ValueError(f"The number of bins lies between 2 and {MAX_BINS}, unlike {max_bins}")
+    fractions = [NormalDist().cdf(step) for step in np.linspace(-_SPAN, _SPAN, max_bins + 1)[1:-1]]
+    filled = rows.select(*keys, *(F.expr(f"{_without_gaps(name)} AS `{name}`") for name in inputs))
+    edges = [
+        F.expr(f"sort_array(collect_set(if(column_name = '{name}', quantile, NULL))) AS `{column}`")
+        for name, column in zip(inputs, edge_columns(inputs))
+    ]
+    found = rough_quantiles(filled, inputs, fractions, keys)
+    return found.groupBy(*keys).agg(F.expr("max(n_values) AS n_rows"), *edges)
+
+
+def with_bins(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Replace each ``<input>_edges`` by ``<input>_bin``, the number of edges below the input."""
+    values = {f"_{name}": F.expr(_without_gaps(name)) for name in inputs}
+    searches = list(zip(bin_columns(inputs), edge_columns(inputs), values))
+    rows = rows.withColumns(values | dict.fromkeys(bin_columns(inputs), F.lit(0)))
+    # A binary search that settles one bit per step, spelled out to stay in generated code.
+    for bit in (1 << power for power in reversed(range(_BIN_BITS))):
+        step = "if(get(`{1}`, `{0}` | {lower}) < `{2}`, `{0}` | {bit}, `{0}`)"
+        rows = rows.withColumns(
+            {names[0]: F.expr(step.format(*names, lower=bit - 1, bit=bit)) for names in searches}
+        )
+    return rows.drop(*edge_columns(inputs), *values)
+
+
+def _without_gaps(name: str) -> str:
+    """Trees cannot take a missing value, so it enters as 0."""
+    return f"nanvl(coalesce(double(`{name}`), 0d), 0d)"

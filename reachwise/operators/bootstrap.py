@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from reachwise.operators.linear import weights_from_moments
 from reachwise.operators.lookup import Lookup, attach
@@ -25,7 +24,7 @@ from reachwise.operators.moments import (
     moments_from_sums,
 )
 from reachwise.operators.sampling import number_copies
-from reachwise.schema import COUNTS, MIN_SAMPLES, SEED, SEGMENT, WEIGHTS
+from reachwise.schema import COUNTS, MIN_SAMPLES, SEED, SEGMENT, WEIGHTS, extended
 
 REFITS = 200
 
@@ -33,6 +32,8 @@ REFITS = 200
 _GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 _DRAWS_PER_WORD = 4
+# The draws of this many rows fit in a processor cache.
+_BLOCK_ROWS = 128
 
 
 def bootstrap_weights(
@@ -58,7 +59,9 @@ def bootstrap_weights(
     errors = refitted.agg(*(F.expr(f"stddev_samp({name}) AS {name}_error") for name in WEIGHTS))
 
     fits = weights_from_moments(groups.frame, keys, target, min_samples)
-    metrics = ", ".join(f"'{c}', n_samples, {name}, {name}_error" for c, name in zip(COUNTS, WEIGHTS))
+    metrics = ", ".join(
+        f"'{count}', n_samples, {name}, {name}_error" for count, name in zip(COUNTS, WEIGHTS)
+    )
     return attach(errors, fits, keys, "inner").select(
         *keys, F.expr(f"stack(3, {metrics}) AS (metric, n_samples, weight, std_error)")
     )
@@ -69,23 +72,26 @@ def _resampled_sums(rows: DataFrame, keys: list[str], refits: int) -> DataFrame:
     up_to = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
     times_drawn = np.searchsorted(up_to, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     counters = np.arange(1, math.ceil(refits / _DRAWS_PER_WORD) + 1, dtype=np.uint64)
+    measures = ", ".join(f"{name} double" for name in SUM_COLUMNS)
+    layout = extended(rows.select(*keys), f"refit int, {measures}")
+
+    # Nested, so that they travel to the executors whole and those need not have this package.
+    def draw(seeds: np.ndarray) -> np.ndarray:
+        words = seeds[:, None] + counters * np.uint64(_GOLDEN_GAMMA)
+        for shift, multiplier in _MIXING_STEPS:
+            words = (words ^ (words >> np.uint64(shift))) * np.uint64(multiplier)
+        return times_drawn.take(words.view(np.uint16))[:, :refits].astype(float)
 
-    # Nested, so that it travels to the executors whole and they need not import this package.
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for key, group in batch.dropna().groupby(keys):
                 seeds = group["row_seed"].to_numpy().view(np.uint64)
-                words = seeds[:, None] + counters * np.uint64(_GOLDEN_GAMMA)
-                for shift, multiplier in _MIXING_STEPS:
-                    words = (words ^ (words >> np.uint64(shift))) * np.uint64(multiplier)
-                drawn = times_drawn[words.view(np.uint16)[:, :refits]].astype(float)
-
                 values = {v: group[v].to_numpy() for v in VARIABLES}
                 products = (values[v] * values[w] for v, w in PAIRS)
                 terms = np.array([np.ones(len(group)), *values.values(), *products])
-                sums = dict(zip(SUM_COLUMNS, terms @ drawn))
-                yield pd.DataFrame({**dict(zip(keys, key)), "refit": range(refits), **sums})
+                blocks = (slice(at, at + _BLOCK_ROWS) for at in range(0, len(group), _BLOCK_ROWS))
+                sums = sum(terms[:, block] @ draw(seeds[block]) for block in blocks)
+                yield pd.DataFrame(dict(zip(layout.names, [*key, range(refits), *sums])))
 
-    measures = [StructField(name, DoubleType()) for name in SUM_COLUMNS]
-    layout = StructType([*rows.select(*keys).schema, StructField("refit", IntegerType()), *measures])
-    return rows.mapInPandas(resample, layout)
+    # Sorted, so that a batch holds few groups and yields few sums.
+    return rows.sortWithinPartitions(F.hash(*keys)).mapInPandas(resample, layout)

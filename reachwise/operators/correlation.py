@@ -88,7 +88,8 @@ def _profile(column: str) -> dict[str, Column]:
 
 
 def _labelled(r: Column) -> list[Column]:
-    return [r, correlation_strength(r).alias("strength"), correlation_direction(r).alias("direction")]
+    strength, direction = correlation_strength(r), correlation_direction(r)
+    return [r, strength.alias("strength"), direction.alias("direction")]
 
 
 def _one_row_each(frame: DataFrame, keys: Sequence[str], records: Sequence[Column]) -> DataFrame:

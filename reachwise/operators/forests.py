@@ -1,73 +1,116 @@
-"""One random forest per segment.
+"""One random forest per segment, all grown in a single job.
 
-Each forest is a distributed MLlib fit, so a segment may be of any size. The fits run side by side
-to keep the cluster busy while the small ones finish.
+MLlib fits one model per call, which would mean a loop of a dozen jobs per segment with every forest
+held by the application. Here Spark reduces each segment to a bounded table of examples (see
+``binning``) and deals it out to one task per batch of trees. The trees stay in a table. Predicting
+is a join, too: each combination of bins that occurs is sent through the trees once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reachwise.functions.weights import relative_weights
-from reachwise.operators.ensembles import (
-    DEFAULT_FOREST,
-    GROUP_NUMBER,
-    ForestRegressor,
-    ForestSettings,
-    RegressionForest,
-    training_sets,
-    with_vector,
+from reachwise.operators import trees
+from reachwise.operators.binning import (
+    EDGES_SUFFIX,
+    MAX_BINS,
+    bin_columns,
+    edge_columns,
+    learn_edges,
+    with_bins,
 )
-from reachwise.operators.lookup import attach, collect_at_most
-from reachwise.operators.metrics import r_squared
+from reachwise.operators.lookup import Lookup, attach, computed
+from reachwise.operators.trees import apply_tree, grow_tree
 from reachwise.schema import (
     FEATURES,
     MIN_SAMPLES,
     MODEL_COLUMNS,
+    SEED,
     SEGMENT,
     SLOPES,
-    WEIGHTS_TABLE,
+    extended,
     require_columns,
 )
-from reachwise.session import in_parallel, local_table, union_all
+from reachwise.session import task_count
 from reachwise.sources.scratch import materialize
 
 OPTIONAL_INPUTS = ("engagement_density",)
-# Fitted forests are held in the application's memory. For more groups, fit linear weights.
-MAX_FORESTS = 500
+TREES_PER_BATCH = 20
 
-_NO_FOREST = -1
+# A target whose variance is below this share of its mean square counts as constant.
+_CONSTANT = 1e-13
+
+# The tree functions travel with their tasks, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(trees)
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of the segment forests, and of the trending classifier with its own depth."""
+
+    n_trees: int = 100
+    max_depth: int = 12
+    classifier_depth: int = 8
+    max_bins: int = MAX_BINS
+    seed: int = SEED
+
+
+DEFAULT_FOREST = ForestSettings()
 
 
 @dataclass(frozen=True)
 class SegmentForests:
-    """Fitted forests by the key values of their segment, and the columns that they read."""
+    """Fitted forests as two tables.
 
-    keys: tuple[str, ...]
-    inputs: tuple[str, ...]
-    by_segment: Mapping[tuple, RegressionForest]
+    ``segments`` has the keys, ``n_trees`` and the bin edges of each input. ``trees`` has one row
+    per ``tree``, with the keys, a ``batch`` number and the inputs' ``importances``.
+    """
 
-    def predict(self, posts: DataFrame, column: str) -> DataFrame:
-        """Add each post's prediction; null without a forest or with an undefined feature.
+    segments: DataFrame
+    trees: DataFrame
+
+    @property
+    def keys(self) -> list[str]:
+        return self.segments.columns[: self.segments.columns.index("n_trees")]
 
-        The posts are first stored by segment, so they are read once rather than once per forest.
-        """
-        require_columns(posts, [*self.keys, *self.inputs])
-        numbered = _number_groups(posts, self.keys, list(self.by_segment), "left")
-        usable = " AND ".join(f"{name} IS NOT NULL" for name in [GROUP_NUMBER, *FEATURES])
-        route = F.expr(f"if({usable}, {GROUP_NUMBER}, {_NO_FOREST})")
-        routed = materialize(numbered.withColumn(GROUP_NUMBER, route), "routed", GROUP_NUMBER)
+    @property
+    def inputs(self) -> list[str]:
+        edges = self.segments.columns[len(self.keys) + 1 :]
+        return [name.removesuffix(EDGES_SUFFIX) for name in edges]
 
-        parts = [routed.where(f"{GROUP_NUMBER} = {_NO_FOREST}").selectExpr("*", "NULL prediction")]
-        vectors = with_vector(routed, self.inputs)
-        for number, forest in enumerate(self.by_segment.values()):
-            parts.append(forest.transform(vectors.where(f"{GROUP_NUMBER} = {number}")))
-        predicted = union_all(part.drop(GROUP_NUMBER, "features") for part in parts)
-        return predicted.select(*posts.columns, F.col("prediction").cast("double").alias(column))
+    def predict(self, posts: DataFrame, column: str) -> DataFrame:
+        """Add each post's prediction; null without a forest or with an undefined feature."""
+        keys, bins = self.keys, bin_columns(self.inputs)
+        require_columns(posts, [*keys, *self.inputs])
+        binned = with_bins(attach(posts, self.segments, keys), self.inputs)
+        cells = binned.where("n_trees IS NOT NULL").select(*keys, *bins).distinct()
+        predicted = Lookup.stored(self.predict_cells(cells)).attach_to(binned, [*keys, *bins])
+        defined = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
+        prediction = F.expr(f"if({defined}, prediction, NULL)")
+        return predicted.select(*posts.columns, prediction.alias(column))
+
+    def predict_cells(self, cells: DataFrame) -> DataFrame:
+        """Add ``prediction``, the mean over the trees, to distinct rows of keys and bins."""
+        keys, bins = self.keys, bin_columns(self.inputs)
+
+        def vote(rows: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
+            binned = rows[bins].to_numpy()
+            total = sum(apply_tree(tree, binned) for tree in batch["tree"])
+            return rows.assign(total=total, n_votes=len(batch))
+
+        batches = self.trees.groupBy(*keys).agg(F.expr("collect_set(batch) AS batches"))
+        dealt = attach(cells, batches, keys, "inner")
+        dealt = dealt.select(*cells.columns, F.expr("explode(batches) AS batch"))
+        layout = extended(dealt, "total double, n_votes int")
+        paired = _by_batch(dealt, keys).cogroup(_by_batch(self.trees, keys))
+        votes = paired.applyInPandas(vote, layout)
+        return votes.groupBy(*cells.columns).agg(F.expr("sum(total) / sum(n_votes) AS prediction"))
 
 
 def fit_forests(
@@ -84,41 +127,71 @@ def fit_forests(
     weights are the importances of the three features, and R² is measured in-sample.
     """
     require_columns(posts, [*keys, *FEATURES, target])
-    inputs = (*FEATURES, *(name for name in OPTIONAL_INPUTS if name in posts.columns))
-    rows = posts.select(*keys, *inputs, F.col(target).cast("double").alias("label"))
-    rows = rows.dropna(subset=[*keys, *FEATURES, "label"])
-    eligible = rows.groupBy(*keys).count().where(f"count >= {min_samples}")
-    sizes = {row[:-1]: row[-1] for row in collect_at_most(eligible, MAX_FORESTS, "forests to fit")}
-    segments = sorted(sizes, key=lambda segment: (-sizes[segment], segment))
-
-    fits = []
-    if segments:
-        numbered = _number_groups(rows, keys, segments, "inner").drop(*keys)
-        with training_sets(numbered, [sizes[segment] for segment in segments]) as sets:
-            jobs = [partial(_fit, with_vector(rows, inputs), settings) for rows in sets]
-            fits = in_parallel(posts.sparkSession, jobs)
-
-    summaries = [
-        (*segment, *forest.featureImportances.toArray()[: len(FEATURES)], fit, sizes[segment])
-        for segment, (forest, fit) in zip(segments, fits)
-    ]
-    measures = [WEIGHTS_TABLE[name] for name in [*SLOPES, "r_squared", "n_samples"]]
-    layout = StructType([*posts.select(*keys).schema, *measures])
-    labels = {"intercept": F.lit(0.0), "model_type": F.lit("rf"), "target_col": F.lit(target)}
-    weights = local_table(posts.sparkSession, summaries, layout)
-    weights = weights.withColumns({**relative_weights(), **labels}).select(*keys, *MODEL_COLUMNS)
-    by_segment = {segment: forest for segment, (forest, _) in zip(segments, fits)}
-    return weights, SegmentForests(tuple(keys), inputs, by_segment)
+    inputs = [*FEATURES, *(name for name in OPTIONAL_INPUTS if name in posts.columns)]
+    rows = posts.select(*keys, *inputs, F.expr(f"double(`{target}`) AS y"))
+    rows = rows.dropna(subset=[*keys, *FEATURES, "y"])
 
+    edges = learn_edges(rows, inputs, keys, settings.max_bins).where(f"n_rows >= {min_samples}")
+    size = F.lit(settings.n_trees).alias("n_trees")
+    segments = Lookup.of(edges.select(*keys, size, *edge_columns(inputs)))
+    binned = with_bins(segments.attach_to(rows, keys, "inner"), inputs)
+    alike = binned.groupBy(*keys, *bin_columns(inputs))
+    measures = ["count(*) AS n_rows", "avg(y) AS mean", "var_pop(y) AS variance"]
+    examples = materialize(alike.agg(*map(F.expr, measures)), "examples")
 
-def _fit(rows: DataFrame, settings: ForestSettings) -> tuple[RegressionForest, float]:
-    forest = ForestRegressor(featureSubsetStrategy="all", **settings.as_params()).fit(rows)
-    return forest, forest.transform(rows).agg(r_squared("prediction", "label")).first()[0]
+    grown = materialize(_grow(examples, list(keys), bin_columns(inputs), settings), "trees")
+    forests = SegmentForests(segments.frame, grown)
+    return computed(_weights_table(forests, examples, target)), forests
 
 
-def _number_groups(
-    rows: DataFrame, keys: Sequence[str], segments: Sequence[tuple], how: str
+def _grow(
+    examples: DataFrame, keys: list[str], bins: list[str], settings: ForestSettings
 ) -> DataFrame:
-    layout = StructType([*rows.select(*keys).schema, StructField(GROUP_NUMBER, IntegerType())])
-    numbers = [(*segment, number) for number, segment in enumerate(segments)]
-    return attach(rows, local_table(rows.sparkSession, numbers, layout), keys, how)
+    """Grow each tree on its own resample of the segment's rows."""
+    n_trees, max_depth, seed = settings.n_trees, settings.max_depth, settings.seed
+
+    def grow_batch(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        # Sorted and seeded by tree, so that a retried task grows the very same trees.
+        rows = rows.sort_values(bins)
+        binned, counts, means = (rows[names].to_numpy() for names in (bins, "n_rows", "mean"))
+        grown = []
+        for number in range(group[-1], min(group[-1] + TREES_PER_BATCH, n_trees)):
+            rng = np.random.default_rng([seed, number])
+            drawn = rng.multinomial(counts.sum(), counts / counts.sum())
+            used = drawn > 0
+            tree = grow_tree(binned[used], drawn[used].astype(float), means[used], max_depth, rng)
+            grown.append((*group, *tree))
+        return pd.DataFrame(grown)
+
+    first_trees = f"sequence(0, {n_trees - 1}, {TREES_PER_BATCH})"
+    dealt = examples.selectExpr("*", f"explode({first_trees}) AS batch")
+    layout = extended(dealt.select(*keys, "batch"), "tree binary, importances array<double>")
+    return _by_batch(dealt, keys).applyInPandas(grow_batch, layout)
+
+
+def _by_batch(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    return rows.repartition(task_count(rows.sparkSession), *keys, "batch").groupBy(*keys, "batch")
+
+
+def _weights_table(forests: SegmentForests, examples: DataFrame, target: str) -> DataFrame:
+    """Mean importances, and the R² over the rows behind the examples (constant target: 1)."""
+    keys = forests.keys
+    n_split = "sum(aggregate(importances, 0d, (sum, share) -> sum + share))"
+    importances = forests.trees.groupBy(*keys).agg(
+        *(
+            F.expr(f"coalesce(try_divide(sum(importances[{index}]), {n_split}), 0d) AS {name}")
+            for index, name in enumerate(SLOPES)
+        )
+    )
+    errors = "sum(n_rows * (variance + pow(mean - prediction, 2)))"
+    squares = "sum(n_rows * (variance + mean * mean))"
+    spread = f"({squares} - pow(sum(n_rows * mean), 2) / sum(n_rows))"
+    varies = f"{spread} > {_CONSTANT}d * {squares}"
+    by_segment = forests.predict_cells(examples).groupBy(*keys)
+    quality = by_segment.agg(
+        F.expr(f"if({varies}, 1 - {errors} / {spread}, 1d) AS r_squared"),
+        F.expr("sum(n_rows) AS n_samples"),
+    )
+    labels = {"intercept": F.lit(0.0), "model_type": F.lit("rf"), "target_col": F.lit(target)}
+    weights = quality.join(importances, keys).withColumns({**relative_weights(), **labels})
+    return weights.select(*keys, *MODEL_COLUMNS)

@@ -102,7 +102,8 @@ def fit_logistic(
         row_weight="1 / (2 * n_rows * if(y = 1, mean_target, 1 - mean_target))",
         ridge=ridge,
     )
-    groups = group_moments(labelled, keys, label).where(f"n_samples >= {min_samples} AND cov_yy > 0")
+    eligible = f"n_samples >= {min_samples} AND cov_yy > 0"
+    groups = group_moments(labelled, keys, label).where(eligible)
     start = groups.withColumns(dict.fromkeys(["level", *SLOPES], F.lit(0.0)))
     return _minimize(as_variables(labelled, keys, label), keys, start, loss).select(
         *keys,
@@ -139,7 +140,8 @@ def _minimize(rows: DataFrame, keys: Sequence[str], start: DataFrame, loss: _Los
                 if unfinished().frame.isEmpty():
                     return _coefficients(search.frame)
                 finished = search.frame.where(f"promise <= {_TOLERANCE}d")
-                search = Lookup.of(_advance(working, keys, unfinished(), loss).unionByName(finished))
+                advanced = _advance(working, keys, unfinished(), loss)
+                search = Lookup.of(advanced.unionByName(finished))
     raise RuntimeError(f"No convergence after {_MAX_PHASES * _PASSES_PER_PHASE} passes")
 
 
@@ -151,7 +153,7 @@ def _advance(rows: DataFrame, keys: Sequence[str], search: Lookup, loss: _Loss)
         penalty = {"tried_loss": f"{ridge} * ({' + '.join(f'{t} * {t}' for t in trial.values())})"}
         penalty |= {f"sum_{v}{v}": f"2 * {ridge}" for v in PREDICTORS}
         penalty |= {f"sum_{v}y": f"-2 * {ridge} * {trial[v]}" for v in PREDICTORS}
-        tried = tried.withColumns({name: F.expr(f"{name} + {add}") for name, add in penalty.items()})
+        tried = tried.withColumns({c: F.expr(f"{c} + {term}") for c, term in penalty.items()})
 
     newton = dict(zip(_TERMS, ["intercept", *SLOPES]))
     gain = " + ".join(["intercept * sum_y", *(f"{newton[v]} * sum_{v}y" for v in PREDICTORS)])
@@ -176,7 +178,8 @@ def _advance(rows: DataFrame, keys: Sequence[str], search: Lookup, loss: _Loss)
 def _weighted_sums(rows: DataFrame, keys: Sequence[str], search: Lookup, loss: _Loss) -> DataFrame:
     """The loss after each group's step, and the sums whose least-squares fit is the next step."""
     centred = {v: f"({v} - centre_{v})" for v in PREDICTORS}
-    fit = " + ".join(["best_0 + step_0", *(f"(best_{v} + step_{v}) * {centred[v]}" for v in centred)])
+    effects = (f"(best_{v} + step_{v}) * {centred[v]}" for v in PREDICTORS)
+    fit = " + ".join(["best_0 + step_0", *effects])
     terms = (
         search.attach_to(rows.where("y IS NOT NULL"), keys, "inner")
         .selectExpr("*", f"{fit} AS fit", f"{loss.row_weight} AS row_weight")

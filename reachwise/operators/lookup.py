@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from reachwise.sources.scratch import materialize
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 32 * 2**20
+IN_MEMORY_ROWS = 10_000
+BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,19 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute ``table`` into memory if it is within the limits, else onto shared storage."""
-        head = table.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            return cls(table.sparkSession.createDataFrame(head, table.schema), small=True)
-        return cls(materialize(table, "lookup"), small=False)
+        """Compute a table that is expected to be tiny into memory, or store it if it is not."""
+        head = table.limit(IN_MEMORY_ROWS + 1).toArrow()
+        if head.num_rows > IN_MEMORY_ROWS or head.nbytes > BROADCAST_BYTES:
+            return cls.stored(table)
+        return cls(table.sparkSession.createDataFrame(head, table.schema), small=True)
+
+    @classmethod
+    def stored(cls, table: DataFrame) -> "Lookup":
+        """Compute a table onto shared storage and measure it there."""
+        frame = materialize(table, "lookup")
+        size = frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))")
+        n_rows, n_bytes = size.first()
+        return cls(frame, small=n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES)
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Apply a filter or projection, which needs no new measuring."""
@@ -52,7 +61,9 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def computed(table: DataFrame) -> DataFrame:
     """Compute a per-group table once, so that several readers do not each scan the rows again."""
-    return Lookup.of(table).frame
+    frame = Lookup.of(table).frame
+    # In one partition, a table of a few rows is grouped without a shuffle and written as one file.
+    return frame.coalesce(1) if frame.isLocal() else frame
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
@@ -70,7 +81,7 @@ def _skew_proof_join(rows: DataFrame, table: DataFrame, keys: list[str], how: st
     """
     key = F.struct(*keys)
     sizes = rows.groupBy(key.alias("_hot_key")).count()
-    hottest = sizes.orderBy(F.desc("count")).limit(max(1, BROADCAST_ROWS // 10))
+    hottest = sizes.orderBy(F.desc("count")).limit(IN_MEMORY_ROWS)
     hot_keys = F.broadcast(materialize(hottest.select("_hot_key"), "hot-keys"))
 
     def part(frame: DataFrame, side: str) -> DataFrame:

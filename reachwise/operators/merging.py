@@ -49,7 +49,9 @@ class Precedence:
     def touched(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in the updates."""
         keys = self._few_keys(updates)
-        return stored.join(updates.select(self.key) if keys is None else keys, self.key, "left_semi")
+        if keys is None:
+            keys = updates.select(self.key).distinct()
+        return stored.join(keys, self.key, "left_semi")
 
     def _few_keys(self, updates: DataFrame) -> DataFrame | None:
         return F.broadcast(updates.select(self.key)) if updates.count() <= BROADCAST_KEYS else None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reachwise.functions.labels import fit_warning, grade, overall_grade
 from reachwise.functions.statistics import leading_bits, pearson, pearson_p_value
 from reachwise.operators.insights import first_rows
+from reachwise.operators.lookup import computed
 from reachwise.schema import require_columns
 
 GRID_BINS = 20
@@ -105,8 +106,8 @@ def confusion_matrix(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def roc_auc(labelled: DataFrame, score: str, label: str, keys: Sequence[str] = ()) -> DataFrame:
-    """The exact share of (trending, other) pairs that the score ranks right; a tie counts half.
+def roc_auc(labelled: DataFrame, score: str, label: str, keys: Sequence[str]) -> DataFrame:
+    """Per group, the share of (trending, other) pairs ranked right by the score; ties count half.
 
     Neither the pairs nor a sorted group are ever formed. Pairs are counted within one score, then
     between the scores of a narrow range, then between ranges, and so on. Every level merges at
@@ -147,11 +148,13 @@ def prediction_samples(scored: DataFrame, predicted: str, actual: str, size: int
     """The first posts by id with their errors, and the ratio of their mean score to mean actual."""
     require_columns(scored, ["post_id", predicted, actual])
     posts = scored.selectExpr("post_id", f"`{actual}` AS actual", f"`{predicted}` AS score")
-    return first_rows(posts, ["post_id"], size).selectExpr(
+    first = computed(first_rows(posts, ["post_id"], size))
+    ratio = first.selectExpr(f"try_divide(avg(score), avg(actual) + {_TINY}d)")
+    return first.select(
         "*",
-        "score - actual AS difference",
-        f"100 * abs(score - actual) / (abs(actual) + {_TINY}d) AS error_pct",
-        f"try_divide(avg(score) OVER (), avg(actual) OVER () + {_TINY}d) AS scale_ratio",
+        F.expr("score - actual AS difference"),
+        F.expr(f"100 * abs(score - actual) / (abs(actual) + {_TINY}d) AS error_pct"),
+        ratio.scalar().alias("scale_ratio"),
     )
 
 

@@ -108,9 +108,9 @@ def moments_from_sums(sums: DataFrame) -> DataFrame:
     def covariance(v: str, w: str) -> str:
         return f"{average(v + w)} - mean_{v} * mean_{w}"
 
-    centred = sums.selectExpr("*", *(f"{average(v)} AS mean_{v}" for v in VARIABLES)).selectExpr(
-        "*", *(f"{covariance(v, v)} > {_NOISE}d * {average(v + v)} AS varies_{v}" for v in VARIABLES)
-    )
+    means = (f"{average(v)} AS mean_{v}" for v in VARIABLES)
+    checks = (f"{covariance(v, v)} > {_NOISE}d * {average(v + v)} AS varies_{v}" for v in VARIABLES)
+    centred = sums.selectExpr("*", *means).selectExpr("*", *checks)
     covariances = (
         f"if(varies_{v} AND varies_{w}, {covariance(v, w)}, 0d) AS cov_{v}{w}" for v, w in PAIRS
     )

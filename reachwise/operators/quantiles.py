@@ -3,10 +3,11 @@
 Spark's exact ``percentile`` gathers all distinct values of a group in one task. Here a group is
 only ever counted: a histogram on the leading bits of the values shows which cell holds the wanted
 rank, and the next pass looks at that cell alone with 20 more bits. A double has 53, so three passes
-always settle it, and whole counts below 8,192 take one. Only cell counts are shuffled.
+always settle it. Whole numbers up to about 130,000 get a cell each, so counts usually take one.
+Only cell counts are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from reachwise.schema import require_columns
 DEFAULT_ACCURACY = 10_000
 
 _BITS_PER_PASS = (13, 33, DOUBLE_BITS)
+_ROUGH_BITS = 10
+_WHOLE_NUMBER_CELLS = 2**17
+_INTERPOLATED = "fraction * (n_values - 1)"
+_REQUEST = ("fraction", "n_values", "position")
 
 
 def quantiles(
@@ -26,23 +31,26 @@ def quantiles(
     fractions: Sequence[float],
     keys: Sequence[str] = (),
     accuracy: int | None = None,
+    scale: Callable[[str], Column] = F.col,
 ) -> Lookup:
     """One row per group, ``column_name`` and ``fraction``, with ``n_values`` and ``quantile``.
 
     A quantile is exact, interpolated linearly at position ``fraction * (n - 1)``. With an
     ``accuracy`` it is estimated in a single pass, and its rank is off by at most ``n / accuracy``.
+    An increasing ``scale``, such as a logarithm, gives the quantiles of the scaled values.
     Null and NaN values and rows with a null key are ignored; a group without values has no row.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"Fractions lie between 0 and 1, unlike {list(fractions)}")
     if accuracy is not None:
-        return Lookup.of(estimated_quantiles(frame, columns, fractions, keys, accuracy))
+        estimates = estimated_quantiles(frame, columns, fractions, keys, accuracy)
+        return Lookup.of(estimates.withColumn("quantile", scale("quantile")))
     between = "lower + (position - floor(position)) * (upper - lower)"
     quantile = f"if(lower = upper OR position = floor(position), lower, {between}) AS quantile"
-    found = values_around(frame, columns, fractions, keys, F.expr("fraction * (n_values - 1)"))
-    return found.narrowed(
-        lambda table: table.select(*keys, "column_name", "fraction", "n_values", F.expr(quantile))
-    )
+    result = [*keys, "column_name", "fraction", "n_values", F.expr(quantile)]
+    scaled = {side: scale(side) for side in ("lower", "upper")}
+    found = values_around(frame, columns, fractions, keys, F.expr(_INTERPOLATED))
+    return found.narrowed(lambda table: table.withColumns(scaled).select(*result))
 
 
 def estimated_quantiles(
@@ -80,6 +88,19 @@ def estimate_medians(
     return frame.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
+def rough_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``quantiles`` to about three significant digits, from a single pass.
+
+    Unlike a sketch's estimates, they do not depend on the order of the rows.
+    """
+    values, position = _values(frame, columns, keys), F.expr(_INTERPOLATED)
+    cell, quantile = leading_bits("_value", _ROUGH_BITS), F.expr("_high AS quantile")
+    cells = _first_pass(values, [*keys, "_column"], fractions, position, cell)
+    return cells.select(*keys, _column_name(columns), "fraction", "n_values", quantile)
+
+
 def values_around(
     frame: DataFrame,
     columns: Sequence[str],
@@ -93,22 +114,20 @@ def values_around(
     largest value, ``upper`` repeats it.
     """
     values, group = _values(frame, columns, keys), [*keys, "_column"]
-    request = [*group, "fraction", "n_values", "position"]
-    unsettled = "lower IS NULL OR upper IS NULL"
-
-    cells = _histogram(values, group, _BITS_PER_PASS[0])
-    cells = cells.selectExpr("*", "_total AS n_values", f"explode({_as_array(fractions)}) fraction")
-    cells = cells.withColumn("position", position)
-    cells = cells.selectExpr("*", "floor(position) AS _rank", "double(NULL) AS _beyond")
-    found = Lookup.of(_cell_of_rank(cells, request))
+    request, unsettled = [*group, *_REQUEST], "lower IS NULL OR upper IS NULL"
 
+    # Both terms keep the order of the values, so their sum does, and it cuts wherever either cuts.
+    whole = F.expr(f"floor(least(greatest(_value, 0), {_WHOLE_NUMBER_CELLS}))")
+    coarse = leading_bits("_value", _BITS_PER_PASS[0]) + whole
+    found = Lookup.of(_first_pass(values, group, fractions, position, coarse))
     for bits in _BITS_PER_PASS[1:]:
         pending = found.narrowed(lambda table: table.where(unsettled))
         if pending.frame.isEmpty():
             break
         inside = pending.attach_to(values, group, "inner").where("_value BETWEEN _low AND _high")
-        finer = _cell_of_rank(_histogram(inside, [*request, "_rank", "_beyond"], bits), request)
-        found = Lookup.of(finer.unionByName(found.frame.where(f"NOT ({unsettled})")))
+        finer = _histogram(inside, [*request, "_rank", "_beyond"], leading_bits("_value", bits))
+        settled = found.frame.where(f"NOT ({unsettled})")
+        found = Lookup.of(_cell_of_rank(finer, request).unionByName(settled))
 
     result = [*keys, _column_name(columns), "fraction", "n_values", "position", "lower", "upper"]
     return found.narrowed(lambda table: table.select(*result))
@@ -122,9 +141,26 @@ def _values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> Da
     return stacked.dropna()
 
 
-def _histogram(values: DataFrame, group: Sequence[str], bits: int) -> DataFrame:
+def _first_pass(
+    values: DataFrame,
+    group: Sequence[str],
+    fractions: Sequence[float],
+    position: Column,
+    cell: Column,
+) -> DataFrame:
+    """The cell of each wanted position, found together with the group sizes that it depends on."""
+    cells = (
+        _histogram(values, group, cell)
+        .selectExpr("*", "_total AS n_values", f"explode({_as_array(fractions)}) AS fraction")
+        .withColumn("position", position)
+        .selectExpr("*", "floor(position) AS _rank", "double(NULL) AS _beyond")
+    )
+    return _cell_of_rank(cells, [*group, *_REQUEST])
+
+
+def _histogram(values: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
     """Each cell's size and extremes, the number of values before it and the first one after."""
-    cells = values.groupBy(*group, leading_bits("_value", bits).alias("_cell")).agg(
+    cells = values.groupBy(*group, cell.alias("_cell")).agg(
         F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
     in_order = f"PARTITION BY {', '.join(f'`{name}`' for name in group)} ORDER BY _cell"

@@ -16,6 +16,7 @@ from reachwise.functions.randomness import uniform
 from reachwise.operators.lookup import collect_at_most
 from reachwise.operators.quantiles import values_around
 from reachwise.schema import SEED, require_columns
+from reachwise.session import task_count
 from reachwise.sources.scratch import materialize
 
 COPY_NUMBER = "copy_number"
@@ -38,9 +39,7 @@ def number_copies(frame: DataFrame) -> DataFrame:
     many = counted.where(f"_copies > {COPIES_PER_TASK}").selectExpr(
         "*", f"explode(sequence(0L, _copies - 1, {COPIES_PER_TASK}L)) AS _first"
     )
-    # An explicit number, because adaptive execution would merge these few short rows again.
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
-    blocks = few.unionByName(many.repartition(tasks, *many.columns))
+    blocks = few.unionByName(many.repartition(task_count(frame.sparkSession), *many.columns))
     numbers = f"sequence(_first, least(_first + {COPIES_PER_TASK}, _copies) - 1)"
     return blocks.select(*frame.columns, F.expr(f"explode({numbers}) AS {COPY_NUMBER}"))
 
@@ -98,13 +97,12 @@ def _split(
     frame: DataFrame, stratum: Column, train_quotas: Callable[[Sizes], Sizes], seed: int
 ) -> DataFrame:
     """Send the lowest draws of each stratum to training, as many as its quota says."""
-    numbered = materialize(number_copies(frame), "split")
-    rows = numbered.withColumn("_stratum", stratum)
-    sizes = dict(collect_at_most(rows.groupBy("_stratum").count(), MAX_STRATA, "labels"))
-    last_place = _per_stratum(list(train_quotas(sizes).items())) - 1
-
+    numbered = number_copies(frame)
     for attempt in range(_MAX_DRAWS):
-        drawn = rows.withColumn("_draw", uniform(numbered.columns, seed, f"split {attempt}"))
+        draw = uniform(numbered.columns, seed, f"split {attempt}")
+        drawn = materialize(numbered.withColumns({"_stratum": stratum, "_draw": draw}), "split")
+        sizes = dict(collect_at_most(drawn.groupBy("_stratum").count(), MAX_STRATA, "labels"))
+        last_place = _per_stratum(list(train_quotas(sizes).items())) - 1
         cuts = values_around(drawn, ["_draw"], [0], ["_stratum"], last_place).frame.collect()
         # Two rows may, very rarely, draw the same number right at the cut. Then all draw again.
         if all(cut.lower < cut.upper or cut.position == cut.n_values - 1 for cut in cuts):

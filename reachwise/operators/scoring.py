@@ -69,7 +69,8 @@ def score_linear(posts: DataFrame, weights: DataFrame, keys: Sequence[str] = SEG
 
 def usual_range(posts: DataFrame, target: str) -> Range:
     """The range in which a model's mean score is expected to lie."""
-    found = {row.fraction: row.quantile for row in quantiles(posts, [target], USUAL_RANGE).frame.collect()}
+    ends = quantiles(posts, [target], USUAL_RANGE).frame
+    found = dict(ends.select("fraction", "quantile").collect())
     return Range(*(found.get(fraction) for fraction in USUAL_RANGE))
 
 

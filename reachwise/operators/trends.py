@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachwise.functions.features import log_count
 from reachwise.functions.statistics import deviation, mean
 from reachwise.functions.weights import leading_interaction, of_largest_weight, weighted_sum
 from reachwise.operators.lookup import Lookup, attach
@@ -20,7 +21,9 @@ TOP_POSTS = 5
 # Weights of likes, comments and shares in a segment that has no model.
 DEFAULT_WEIGHTS = (0.33, 0.33, 0.34)
 
-_EXPLANATION = "Weighted score %.2f. On %s %s posts, %s count most (weight %.4f); z-score here: %.2f."
+_EXPLANATION = (
+    "Weighted score %.2f. On %s %s posts, %s count most (weight %.4f); z-score here: %.2f."
+)
 
 
 def trending_thresholds(
@@ -31,7 +34,13 @@ def trending_thresholds(
     accuracy: int | None = None,
 ) -> Lookup:
     """Each group's ``threshold``: a percentile of ``column``, exact unless given an accuracy."""
-    return _thresholds_of(quantiles(posts, [column], [percentile / 100], keys, accuracy), column)
+    require_columns(posts, [column])
+    ranked, scale = column, F.col
+    if column == "reach_log" and "reach" in posts.columns:
+        # The order is the same, and ranks among whole numbers are found in one pass less.
+        posts, ranked, scale = posts.where("reach > -1"), "reach", log_count
+    found = quantiles(posts, [ranked], [percentile / 100], keys, accuracy, scale)
+    return _thresholds_of(found, ranked)
 
 
 def label_trending(

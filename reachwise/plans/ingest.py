@@ -36,8 +36,12 @@ def split_posts(
 ) -> None:
     """Cut posts at random into a train and a test set of exact sizes, and store both."""
     split = split_train_test(posts, train_percent, seed)
-    sides = {source: split.where(F.col("dataset") == source) for source in DATA_SOURCES}
-    warehouse.write_all({split_table(source): rows.drop("dataset") for source, rows in sides.items()})
+    warehouse.write_all(
+        {
+            split_table(source): split.where(F.col("dataset") == source).drop("dataset")
+            for source in DATA_SOURCES
+        }
+    )
 
 
 def store_posts(warehouse: Warehouse, name: str, posts: DataFrame, mode: str = "replace") -> None:

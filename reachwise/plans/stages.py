@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachwise.operators.ensembles import DEFAULT_FOREST, ForestSettings
+from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
 from reachwise.plans.ingest import split_posts, split_table, store_posts
 from reachwise.plans.preparation import prepare_held_out_set, prepare_training_set
 from reachwise.plans.training import train
@@ -93,7 +93,9 @@ _STAGES = {
     "import_train": _Stage(partial(_import, "train"), split_table("train")),
     "import_test": _Stage(partial(_import, "test"), split_table("test")),
     "preprocess_train": _Stage(_prepare_train, stage_table("train", "raw")),
-    "preprocess_test": _Stage(_prepare_test, stage_table("test", "raw"), ((STATE_TABLE, "tables"),)),
+    "preprocess_test": _Stage(
+        _prepare_test, stage_table("test", "raw"), ((STATE_TABLE, "tables"),)
+    ),
     "train": _Stage(_train, stage_table("train", "processed"), settings=("forest",)),
     "test": _Stage(_test, stage_table("test", "processed"), ((DEFAULT_MODEL, "models"),)),
 }

@@ -57,7 +57,8 @@ def trend_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the predicted trending posts on each platform."""
-    return metrics.classification_metrics(Inputs(spark, data_dir).labelled_test(), keys=["platform"])
+    labelled = Inputs(spark, data_dir).labelled_test()
+    return metrics.classification_metrics(labelled, keys=["platform"])
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

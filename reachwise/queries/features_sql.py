@@ -22,7 +22,9 @@ PREPARE_TRAIN = f"SELECT {PROCESSED} FROM {prepared('train_posts')}"
 
 PREPARE_TEST = f"SELECT {PROCESSED} FROM {prepared('test_posts')}"
 
-_CATEGORY_COUNTS = "SELECT 'category', '@', coalesce(@, 'None'), count(*) FROM train_posts GROUP BY 3"
+_CATEGORY_COUNTS = """
+SELECT 'category', '@', coalesce(@, 'None'), count(*) FROM train_posts GROUP BY 3
+"""
 
 PREPARATION_STATE = f"""
 SELECT 'statistic' AS kind, 'audience_age' AS column_name, unnest(['mean', 'scale']) AS entry,

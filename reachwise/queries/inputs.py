@@ -1,5 +1,6 @@
 """The tables of a data folder, and the first steps that many queries share."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,14 @@ MEASURES = (*COUNTS, "reach")
 
 
 class Inputs:
-    """A folder that holds each table as ``<name>.parquet``. What is learned is learned once."""
+    """A folder that holds each table as ``<name>.parquet``. What is learned is learned once.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``fill`` names the columns whose gaps a query needs filled; only their medians are computed.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, fill: Sequence[str] = MEASURES):
         self.spark = spark
+        self.fill = fill
         self.data_dir = str(data_dir).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -58,17 +63,17 @@ class Inputs:
 
     @cached_property
     def medians(self) -> Medians:
-        """The training medians of the interactions and of reach."""
-        return learn_medians(self.train, MEASURES)
+        """The training medians of the columns to fill."""
+        return learn_medians(self.train, self.fill)
 
     @cached_property
     def state(self) -> PreparationState:
         """Those medians together with the age scale, which the density needs."""
-        return learn_state(self.train, [*MEASURES, AGE], categories=())
+        return learn_state(self.train, [*self.fill, AGE], categories=())
 
     def featured(self, posts: DataFrame) -> DataFrame:
         """Every post, filled and with its features, which are null for a hidden count."""
-        require_columns(posts, [*SEGMENT, *COUNTS])
+        require_columns(posts, [*SEGMENT, *self.fill])
         return add_features(fill_missing(posts, self.medians))
 
     def usable(self, posts: DataFrame) -> DataFrame:

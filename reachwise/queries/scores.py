@@ -12,14 +12,14 @@ from reachwise.operators.ranges import (
 )
 from reachwise.operators.scoring import SCORE
 from reachwise.queries.inputs import Inputs
-from reachwise.schema import FEATURES, SEGMENT
+from reachwise.schema import COUNTS, FEATURES, SEGMENT
 
 _POST = ("post_id", *SEGMENT)
 
 
 def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out post's predicted log reach under the saved weights of its segment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=COUNTS)
     scored = scoring.score_linear(inputs.featured(inputs.test), inputs.saved_weights)
     return scored.select(*_POST, SCORE, "has_model")
 
@@ -36,7 +36,7 @@ def score_calibrated_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_without_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old-model scores for posts whose reach is still unknown, centred on the training range."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=COUNTS)
     posts = modelling_rows(inputs.test, inputs.medians, target=None)
     scored = scoring.score_linear(posts, inputs.table("legacy_weights"))
     usual = scoring.usual_range(add_features(inputs.train), "reach_log")
@@ -58,7 +58,7 @@ def calibration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_to_train_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out features clamped to what training saw, so that no model extrapolates."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=COUNTS)
     ranges = learn_ranges(inputs.featured(inputs.train))
     clipped = clip_to_ranges(inputs.featured(inputs.test), ranges, count_as="n_clipped")
     return clipped.select("post_id", *FEATURES, "n_clipped")
@@ -66,7 +66,7 @@ def clip_to_train_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how often each held-out feature leaves the training range."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=COUNTS)
     return audit_ranges(inputs.featured(inputs.test), learn_ranges(inputs.featured(inputs.train)))
 
 

@@ -33,7 +33,8 @@ SELECT post_id, {SEGMENT}, {SAVED_SCORE} FROM {_ALL_TEST} LEFT JOIN saved_weight
 
 SCORE_LEGACY_WEIGHTS = f"""
 WITH {TEST}, {_LEGACY_SCORES}, shift AS (
-    SELECT if(avg(score) BETWEEN {percentile("reach_log", 0.01)} AND {percentile("reach_log", 0.99)},
+    SELECT if(avg(score) BETWEEN {percentile("reach_log", 0.01)}
+                             AND {percentile("reach_log", 0.99)},
               0, avg(reach_log) - avg(score)) AS score_offset
     FROM raw
 )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachwise.operators.ranges import learn_count_ranges, learn_ranges
 from reachwise.operators.trends import trending_thresholds
 from reachwise.queries.inputs import Inputs
-from reachwise.schema import SEGMENT, SLOPES
+from reachwise.schema import COUNTS, SEGMENT, SLOPES
 from reachwise.sources.warehouse import Warehouse
 from reachwise.streaming import monitoring, posts
 from reachwise.streaming.feed import read_feed
@@ -15,28 +15,32 @@ from reachwise.streaming.weights import track_weights
 
 def stream_import_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table of the feed, with a delivery that was sent twice stored once."""
-    _, feed, to = _open(spark, data_dir, "feed_raw")
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "feed_raw")
     posts.land_deliveries(feed, to).awaitTermination()
     return to.read()
 
 
 def stream_upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's current counts, whatever the order in which its measurements came."""
-    _, feed, to = _open(spark, data_dir, "current_counts")
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "current_counts")
     posts.track_current_counts(feed, to).awaitTermination()
     return posts.current_counts(to).read()
 
 
 def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of arriving posts, prepared exactly as the training posts were."""
-    inputs, feed, to = _open(spark, data_dir, "feed_processed")
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "feed_processed")
     posts.prepare_arrivals(feed, inputs.state, to).awaitTermination()
     return to.read()
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's score for every arriving row."""
-    inputs, feed, to = _open(spark, data_dir, "feed_scores")
+    inputs = Inputs(spark, data_dir, fill=COUNTS)
+    feed, to = _open(inputs, "feed_scores")
     weights, ranges = inputs.saved_weights, learn_ranges(inputs.featured(inputs.train))
     posts.score_arrivals(feed, weights, inputs.medians, ranges, to).awaitTermination()
     return to.read()
@@ -44,14 +48,16 @@ def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_segment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear weights over the posts of the feed, each at its latest measurement."""
-    inputs, feed, to = _open(spark, data_dir, "feed_weights")
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "feed_weights")
     track_weights(feed, inputs.medians, to).awaitTermination()
     return to.read().select(*SEGMENT, *SLOPES, "intercept", "r_squared", "n_samples")
 
 
 def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each post, from the moment that it first counted as trending."""
-    inputs, feed, to = _open(spark, data_dir, "trending_alerts")
+    inputs = Inputs(spark, data_dir, fill=["reach"])
+    feed, to = _open(inputs, "trending_alerts")
     thresholds = trending_thresholds(inputs.featured(inputs.train))
     posts.raise_alerts(feed, thresholds, to).awaitTermination()
     return posts.alerts(to).read()
@@ -59,20 +65,21 @@ def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's errors by day and platform, to notice when it goes stale."""
-    inputs, feed, to = _open(spark, data_dir, "daily_error")
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "daily_error")
     monitoring.watch_daily_error(feed, inputs.saved_weights, to).awaitTermination()
     return to.read()
 
 
 def stream_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of what in the feed the saved model was not trained for."""
-    inputs, feed, to = _open(spark, data_dir, "feed_diagnostics")
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "feed_diagnostics")
     weights, ranges = inputs.saved_weights, learn_count_ranges(inputs.train)
     monitoring.watch_coverage(feed, weights, ranges, to).awaitTermination()
     return to.read().select(*SEGMENT, "has_model", "n_rows", "n_unusable", "n_below", "n_above")
 
 
-def _open(spark: SparkSession, data_dir: str, table: str) -> tuple[Inputs, DataFrame, Destination]:
-    inputs = Inputs(spark, data_dir)
-    feed = read_feed(spark, inputs.path("post_feed"))
-    return inputs, feed, Destination(Warehouse.scratch(spark), table)
+def _open(inputs: Inputs, table: str) -> tuple[DataFrame, Destination]:
+    feed = read_feed(inputs.spark, inputs.path("post_feed"))
+    return feed, Destination(Warehouse.scratch(inputs.spark), table)

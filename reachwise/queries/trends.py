@@ -7,7 +7,7 @@ from reachwise.operators.classifier import fit_classifier, held_out_metrics, hol
 from reachwise.operators.iterative import fit_logistic
 from reachwise.operators.quantiles import DEFAULT_ACCURACY
 from reachwise.queries.inputs import Inputs
-from reachwise.schema import SEGMENT, ZSCORES
+from reachwise.schema import COUNTS, SEGMENT, ZSCORES
 
 _POST = ("post_id", *SEGMENT)
 _LABEL = (*_POST, "reach_log", "threshold", "is_trending")
@@ -15,20 +15,20 @@ _LABEL = (*_POST, "reach_log", "threshold", "is_trending")
 
 def label_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training post with its segment's exact threshold and whether it gets there."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=["reach"])
     return trends.label_trending(inputs.featured(inputs.train)).select(*_LABEL)
 
 
 def approx_label_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same labels from thresholds estimated in a single pass."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=["reach"])
     posts = inputs.featured(inputs.train)
     return trends.label_trending(posts, accuracy=DEFAULT_ACCURACY).select(*_LABEL)
 
 
 def segment_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each post's likes, comments and shares are for its segment."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, fill=COUNTS)
     return trends.add_zscores(inputs.featured(inputs.train)).select(*_POST, *ZSCORES)
 
 

@@ -90,6 +90,11 @@ WEIGHTS_TABLE = _layout(
 )
 
 
+def extended(frame: DataFrame, columns: str) -> StructType:
+    """The layout of ``frame`` followed by further columns, written as in SQL."""
+    return StructType([*frame.schema, *StructType.fromDDL(columns)])
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     """Raise ``ValueError`` naming every absent column, before any job has started."""
     present = set(frame.columns)

@@ -37,6 +37,12 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a stage with few bytes but much work, which adaptive execution would merge."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(configured))
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

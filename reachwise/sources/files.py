@@ -13,16 +13,16 @@ from reachwise.sources.warehouse import MissingInputError
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
 
-# RFC 4180 with exact times. Null is written as nothing, and empty text as a pair of quotes.
-_CSV = {
-    "header": True,
+# RFC 4180: quotes are doubled, a backslash is plain text and nothing is trimmed.
+CSV_DIALECT = {
     "escape": '"',
     # Left unset, this would be the NUL character, which would then vanish next to a quote.
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+
+_CSV = {**CSV_DIALECT, "header": True, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # The platform's own percentage must not be mistaken for the derived ``engagement_rate``.
 _RENAMED = {"engagement_rate": "engagement_rate_reported"}
 
@@ -44,7 +44,7 @@ def read_posts(spark: SparkSession, path: str, file_format: str = "parquet") ->
     """Read raw posts with standard column names and types, and null for NaN.
 
     A number that does not fit its column fails the read. Times given as text stay text, for the
-    import to judge. CSV records may span lines, so large CSV input should come in many files.
+    import to parse. CSV records may span lines, so large CSV input should come in many files.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"The format is one of {FILE_FORMATS}, not {file_format!r}")
@@ -54,11 +54,15 @@ def read_posts(spark: SparkSession, path: str, file_format: str = "parquet") ->
     found = reader.load(require_path(spark, path))
     posts = found.toDF(*map(standard_name, found.columns))
     declared = [field for field in POSTS if field.name in posts.columns and field.name != TIMESTAMP]
-    return nan_to_null(posts.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in declared}))
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in declared}
+    return nan_to_null(posts.withColumns(typed))
 
 
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Write a new CSV folder with headers. Files are kept short, since they cannot be split."""
+    """Write a new CSV folder with headers. Files are kept short, since they cannot be split.
+
+    Null is written as nothing, and empty text as a pair of quotes.
+    """
     frame.write.options(**_CSV, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
 
 

@@ -1,26 +1,29 @@
-"""Typed posts from the lines of a CSV export, with the first fault of each unreadable line."""
+"""Typed posts from the lines of a CSV export, with the first fault of each unreadable line.
+
+``from_csv`` reads the values, but it silently repairs stray quotes and accepts numbers such as
+``+5`` or ``1e3``. So each line is also matched against the strict form of a record.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
-from reachwise.functions.text import (
-    csv_fields,
-    csv_value,
-    parse_decimal,
-    parse_integer,
-    parse_timestamp,
-)
-from reachwise.schema import NUMBERS, POST_LINES, POSTS, conform
+from reachwise.functions.text import parse_timestamp
+from reachwise.operators.preparation import TIMESTAMP, nan_to_null
+from reachwise.schema import BASE_POSTS, POST_LINES, POSTS, conform
+from reachwise.sources.files import CSV_DIALECT
 
 HEADER_START = "Platform,Post ID,"
 FIELD_ORDER = ("platform", "post_id", *POSTS.names[2:])
 
-_PARSERS = {
-    LongType(): parse_integer,
-    DoubleType(): parse_decimal,
-    TimestampNTZType(): parse_timestamp,
-}
+_RECORD = StructType([(BASE_POSTS if name == TIMESTAMP else POSTS)[name] for name in FIELD_ORDER])
+_UNCONVERTED = "_unconverted"
+
+# Possessive quantifiers keep long captions off the stack of the regex engine.
+_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_NUMBER_FORMS = {LongType(): r"-?\d++", DoubleType(): r"-?\d++(?:\.\d++)?|NaN"}
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -29,35 +32,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Null lines, empty lines and headers are skipped. The other reasons are, in order of precedence,
     ``bad_shape``, ``missing_id``, ``bad_timestamp`` and ``bad_number``.
     """
-    record = F.col("csv_text")
-    records = conform(lines, POST_LINES).where((record != "") & ~record.startswith(HEADER_START))
-    # A filter on the reason cannot move below the explode, so each line is split only once.
-    split = records.withColumn("fields", F.explode(F.array(csv_fields(record))))
-    texts = split.withColumns(
-        {f"{name}_text": csv_value(F.get("fields", i)) for i, name in enumerate(FIELD_ORDER)}
-    )
-    typed = texts.withColumns(
-        {
-            field.name: _PARSERS.get(field.dataType, _as_text)(F.col(f"{field.name}_text"))
-            for field in POSTS
-        }
+    text = F.col("csv_text")
+    records = conform(lines, POST_LINES).where((text != "") & ~text.startswith(HEADER_START))
+    layout = StructType(list(_RECORD)).add(_UNCONVERTED, "string")
+    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNCONVERTED}
+    values = F.from_csv(text, layout.toDDL(), options)
+    reading = F.struct(values.alias("post"), _matches(text, _NUMBER_FORMS).alias("strict"))
+    # A filter on the reason cannot move below a generator, so each line is read only once.
+    read = records.select("*", F.inline(F.array(reading))).select("*", "post.*")
+    timed = read.withColumn(TIMESTAMP, parse_timestamp(F.col(TIMESTAMP)))
+    reason = (
+        F.when(~F.col("strict") & ~_matches(text, {}), "bad_shape")
+        .when(F.expr("post_id IS NULL"), "missing_id")
+        .when(F.expr(f"{TIMESTAMP} IS NULL AND post.{TIMESTAMP} IS NOT NULL"), "bad_timestamp")
+        .when(F.expr(f"NOT strict OR {_UNCONVERTED} IS NOT NULL"), "bad_number")
     )
-    return typed.select(*POST_LINES.names, *POSTS.names, _first_fault().alias("reason"))
+    return nan_to_null(timed.select(*POST_LINES.names, *POSTS.names, reason.alias("reason")))
 
 
-def _as_text(text: Column) -> Column:
-    return text
-
-
-def _first_fault() -> Column:
-    def unreadable(name: str) -> str:
-        given = "!= 'NaN'" if POSTS[name].dataType == DoubleType() else "IS NOT NULL"
-        return f"({name} IS NULL AND {name}_text {given})"
-
-    return F.expr(
-        f"""CASE WHEN size(fields) != {len(FIELD_ORDER)} OR array_join(fields, ',') != csv_text
-                     THEN 'bad_shape'
-                 WHEN post_id IS NULL THEN 'missing_id'
-                 WHEN {unreadable("post_timestamp")} THEN 'bad_timestamp'
-                 WHEN {" OR ".join(map(unreadable, NUMBERS))} THEN 'bad_number' END"""
-    )
+def _matches(text: Column, forms: Mapping[DataType, str]) -> Column:
+    """Whether the text is one RFC 4180 record whose fields are empty or of their type's form."""
+    optional = {kind: f'(?:"(?:{form})?"|{form}|)' for kind, form in forms.items()}
+    fields = [optional.get(field.dataType, _ANY_FIELD) for field in _RECORD]
+    return text.rlike(rf"\A{','.join(fields)}\z")

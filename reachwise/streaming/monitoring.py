@@ -10,6 +10,7 @@ from reachwise.operators.preparation import fill_missing, modelling_rows
 from reachwise.operators.ranges import Ranges
 from reachwise.operators.scoring import SCORE, score_linear
 from reachwise.schema import SEGMENT
+from reachwise.streaming.feed import once_each
 from reachwise.streaming.sinks import Destination
 
 
@@ -19,8 +20,8 @@ def watch_daily_error(feed: DataFrame, weights: DataFrame, to: Destination) -> S
     scored = score_linear(complete, weights).where("has_model = 1")
     deliveries = scored.selectExpr(
         "delivery_id", "date(measured_at) AS measured_day", "platform", SCORE, "reach_log"
-    ).dropDuplicates(["delivery_id"])
-    daily = error_profile(deliveries, SCORE, "reach_log", ["measured_day", "platform"])
+    )
+    daily = error_profile(once_each(deliveries), SCORE, "reach_log", ["measured_day", "platform"])
     return to.replace(daily.withColumnRenamed("n_rows", "n_deliveries"))
 
 

@@ -21,6 +21,7 @@ from reachwise.operators.preparation import (
 from reachwise.operators.ranges import Ranges, clip_to_ranges
 from reachwise.operators.scoring import SCORE, score_linear
 from reachwise.schema import COUNTS, SEGMENT
+from reachwise.streaming.feed import once_each
 from reachwise.streaming.sinks import Destination, KeyedTable
 
 DELIVERY = ("post_id", "delivery_id", "measured_at", *SEGMENT)
@@ -29,8 +30,8 @@ EARLIEST_MEASUREMENT = Precedence(LATEST_MEASUREMENT.key, LATEST_MEASUREMENT.ord
 
 
 def land_deliveries(feed: DataFrame, to: Destination) -> StreamingQuery:
-    """Append each delivery once. The state store remembers the ids, and nothing else."""
-    return to.append(feed.dropDuplicates(["delivery_id"]))
+    """Append each delivery to a raw table exactly once."""
+    return to.append(once_each(feed))
 
 
 def prepare_arrivals(feed: DataFrame, state: PreparationState, to: Destination) -> StreamingQuery:
@@ -67,5 +68,5 @@ def raise_alerts(feed: DataFrame, thresholds: Lookup, to: Destination) -> Stream
     """Keep for each post the earliest measurement whose reach met its segment's threshold."""
     measured = drop_negative(fill_missing(feed, {}), ["reach"]).where("measured_at IS NOT NULL")
     compared = thresholds.attach_to(add_features(measured), SEGMENT, "inner")
-    qualifying = compared.where("reach_log >= threshold").select(*DELIVERY, "reach_log", "threshold")
-    return to.for_each_batch(qualifying, alerts(to).merge)
+    candidates = compared.select(*DELIVERY, "reach_log", "threshold")
+    return to.for_each_batch(candidates.where("reach_log >= threshold"), alerts(to).merge)

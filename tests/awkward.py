@@ -45,7 +45,8 @@ def write_awkward_tables(folder: Path) -> None:
     write_table(folder, "post_lines", POST_LINES, _lines(rng, train), files=2)
     write_table(folder, "post_feed", POST_FEED, _feed(rng, train[::4] + test), files=3)
     write_table(folder, "saved_weights", WEIGHTS_TABLE, _weights())
-    old = [f for f in WEIGHTS_TABLE if f.name not in (*SLOPES, "intercept", "model_type", "target_col")]
+    newer = (*SLOPES, "intercept", "model_type", "target_col")
+    old = [field for field in WEIGHTS_TABLE if field.name not in newer]
     write_table(folder, "legacy_weights", StructType(old), _weights()[:3])
 
 
@@ -199,7 +200,8 @@ def _feed(rng, posts) -> list[dict]:
     deliveries = []
     for post in posts:
         for _ in range(rng.randint(1, 4)):
-            delivery = post | {"received_at": datetime(2024, 4, 1), "measured_at": rng.choice(times)}
+            arrival = {"received_at": datetime(2024, 4, 1), "measured_at": rng.choice(times)}
+            delivery = post | arrival
             if post["platform"] == "Instagram":
                 delivery["reach"] = rng.choice([None, -1, *rng.sample(range(100, 9000), 8)])
                 delivery["post_type"] = rng.choice(["Image", "Image", "Reel"])

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from reachwise.operators import lookup
 from reachwise.session import build_session
 from reachwise.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -52,3 +53,10 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def tiny_broadcasts(monkeypatch):
+    """Limits so low that a handful of groups takes the path meant for millions."""
+    monkeypatch.setattr(lookup, "IN_MEMORY_ROWS", 3)
+    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)

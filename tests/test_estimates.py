@@ -49,7 +49,8 @@ def test_estimated_cutoffs(spark, data_dir):
     scored = evaluation.scored_test_posts(spark, data_dir)
     assert_same_rows(scored, run_sql(data_dir, evaluation_sql.SCORED_TEST_POSTS))
     segments = scored.toPandas().groupby(list(SEGMENT))
-    found = by_key(evaluation.approx_validation_cutoffs(spark, data_dir), *SEGMENT, "measure", "pct")
+    cutoffs = evaluation.approx_validation_cutoffs(spark, data_dir)
+    found = by_key(cutoffs, *SEGMENT, "measure", "pct")
     assert len(found) == 6 * segments.ngroups and {key[3] for key in found} == {1, 90, 99}
     for (platform, post_type, measure, pct), row in found.items():
         values = segments.get_group((platform, post_type))[measure]

@@ -58,10 +58,11 @@ def test_forest_weights_on_awkward_posts(spark, awkward_dir):
 def test_training_keeps_the_family_that_the_comparison_selects(spark, small_dir, linear):
     families = by_key(forests.select_model_family(spark, small_dir), "model_type")
     sizes = (len(linear), linear.n_samples.sum())
-    assert families["linear"][1:] == pytest.approx(("reach_log", *sizes, linear.r_squared.mean(), 0))
     winner = assert_sound_forest_weights(runs.train_models(spark, small_dir), linear)
-    assert families["rf"][1:] == pytest.approx(("engagement_rate", *sizes, winner.r_squared.mean(), 1))
-    assert winner.r_squared.mean() > linear.r_squared.mean()
+    linear_fit, forest_fit = linear.r_squared.mean(), winner.r_squared.mean()
+    assert families["linear"][1:] == pytest.approx(("reach_log", *sizes, linear_fit, 0))
+    assert families["rf"][1:] == pytest.approx(("engagement_rate", *sizes, forest_fit, 1))
+    assert forest_fit > linear_fit
 
 
 def test_forests_beat_the_segment_mean_before_and_after_saving(spark, small_dir, held_out):

@@ -38,7 +38,8 @@ def test_calendar_parts_ignore_the_session_zone(spark):
 def test_only_exact_real_times_are_read(spark):
     bad = ["", "2023-02-29 00:00:00", "2023-01-01 00:00:60", "2023-01-01", "0000-01-01 00:00:00"]
     bad += ["2023-01-01 00:00:00\n", " 2023-01-01 00:00:00", "2023-01-01 00:00:00.5", None]
-    found = evaluate(spark, "t string", ["2023-03-12 02:30:00", *bad], text.parse_timestamp(F.col("t")))
+    texts = ["2023-03-12 02:30:00", *bad]
+    found = evaluate(spark, "t string", texts, text.parse_timestamp(F.col("t")))
     assert found == [datetime(2023, 3, 12, 2, 30), *[None] * len(bad)]
 
 
@@ -84,7 +85,8 @@ def test_correlation_labels(spark):
 
 def test_the_overall_grade_is_the_worse_one(spark):
     rows = [(0.7, 0.7), (0.7, 0.5), (0.3, 0.9), (0.29, 0.9), (None, 0.0)]
-    found = evaluate(spark, "a double, b double", rows, labels.overall_grade(F.col("a"), F.col("b")))
+    grade = labels.overall_grade(F.col("fit"), F.col("recall"))
+    found = evaluate(spark, "fit double, recall double", rows, grade)
     assert found == ["Excellent", "Good", "Moderate", "Needs Improvement", "Needs Improvement"]
 
 

@@ -1,7 +1,6 @@
 import numpy as np
 import pytest
 
-from reachwise.operators import lookup
 from reachwise.operators.iterative import fit_huber, fit_logistic
 from reachwise.queries.inputs import Inputs
 from reachwise.queries.trends import logistic_trending_weights
@@ -57,10 +56,9 @@ def test_huber_converges_when_nearly_every_row_is_an_outlier(spark):
     assert_least_huber_loss(fit_huber(posts), posts)
 
 
-def test_huber_with_more_groups_than_a_broadcast_holds(spark, monkeypatch, tiny_dir):
+def test_huber_with_more_groups_than_a_broadcast_holds(spark, tiny_broadcasts, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     posts = inputs.usable(inputs.train).select(*SEGMENT, *FEATURES, "reach_log")
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 5)
     assert_least_huber_loss(fit_huber(posts), posts)
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from reachwise.operators import lookup
-from reachwise.operators.lookup import Lookup, attach, collect_at_most
+from reachwise.operators.lookup import Lookup, collect_at_most
 from tests.helpers import assert_same_rows, frame, physical_plan
 
 
@@ -16,14 +16,14 @@ def table(spark):
     return spark.range(60).selectExpr("id AS key", "id * id AS square")
 
 
-def test_a_small_table_is_broadcast_and_the_rows_stay_put(rows, table):
-    plan = physical_plan(attach(rows, table, ["key"]))
+@pytest.mark.parametrize("compute", [Lookup.of, Lookup.stored])
+def test_a_small_table_is_broadcast_and_the_rows_stay_put(rows, table, compute):
+    plan = physical_plan(compute(table).attach_to(rows, ["key"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_large_table_joins_alike_with_hot_and_null_keys(monkeypatch, rows, table, how):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 30)
+def test_a_large_table_joins_alike_with_hot_and_null_keys(tiny_broadcasts, rows, table, how):
     large = Lookup.of(table)
     assert not large.small
     assert_same_rows(large.attach_to(rows, ["key"], how), rows.join(table, "key", how))

@@ -22,7 +22,8 @@ def test_gaps_take_the_interpolated_median_once(spark):
     assert column(filled, "x") == [1, 2, 3, 4, 2.5, 2.5]
     assert column(filled, "empty") == [None] * 6
     assert column(filled, "text") == ["", " a", "None", "b", "None", "None"]
-    assert_same_rows(preparation.fill_all_missing(filled, preparation.learn_medians(filled)), filled)
+    refilled = preparation.fill_all_missing(filled, preparation.learn_medians(filled))
+    assert_same_rows(refilled, filled)
 
 
 def test_density_is_undefined_one_deviation_below_the_mean_age(spark):
@@ -35,7 +36,9 @@ def test_density_is_undefined_one_deviation_below_the_mean_age(spark):
     assert column(unscaled, "engagement_density") == [6 / 21, 1]
 
 
-@pytest.mark.parametrize(("age", "scale"), [(0.1, AgeScale(0.1, 1.0)), (None, AgeScale(None, None))])
+@pytest.mark.parametrize(
+    ("age", "scale"), [(0.1, AgeScale(0.1, 1.0)), (None, AgeScale(None, None))]
+)
 def test_ages_without_spread(spark, age, scale):
     posts = frame(spark, "audience_age double", [age] * 33).repartition(4)
     state = preparation.learn_state(posts)
@@ -60,8 +63,10 @@ def test_a_missing_text_time_gives_null_calendar_parts(spark):
 def test_similar_spellings_get_columns_of_their_own(spark):
     seen = frame(spark, "post_type string", ["Video", "Video", "VIDEO", "Video ", None])
     categories = preparation.learn_categories(seen, ["post_type"])
-    encoded = preparation.one_hot(frame(spark, "post_type string", ["Video", None, "new"]), categories)
-    assert encoded.columns[1:] == [f"post_type_{n}" for n in ("none", "video_2", "video", "video_3")]
+    later = frame(spark, "post_type string", ["Video", None, "new"])
+    encoded = preparation.one_hot(later, categories)
+    names = ("none", "video_2", "video", "video_3")
+    assert encoded.columns[1:] == [f"post_type_{name}" for name in names]
     assert [row[1:] for row in encoded.collect()] == [(0, 0, 1, 0), (1, 0, 0, 0), (0, 0, 0, 0)]
 
 
@@ -106,6 +111,7 @@ def test_clipping_keeps_nulls_and_values_on_a_bound(spark):
 
 
 def test_a_column_without_a_training_range_is_not_clipped(spark):
-    ranges, posts = learn_ranges(frame(spark, "x double", [None]), ["x"]), frame(spark, "x double", [3.0])
+    ranges = learn_ranges(frame(spark, "x double", [None]), ["x"])
+    posts = frame(spark, "x double", [3.0])
     assert tuple(clip_to_ranges(posts, ranges, count_as="changed").first()) == (3, 0)
     assert tuple(audit_ranges(posts, ranges).first()) == ("x", None, None, 3, 3, 0, 0, 0)

@@ -5,7 +5,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reachwise.operators import lookup
 from reachwise.operators.quantiles import estimate_medians, quantiles
 from tests.helpers import by_key, frame
 
@@ -41,8 +40,7 @@ def test_hard_distributions_come_out_exactly(spark):
     assert_exact(spark, hard_groups())
 
 
-def test_more_groups_than_a_broadcast_holds(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", 10)
+def test_more_groups_than_a_broadcast_holds(spark, tiny_broadcasts):
     assert_exact(spark, hard_groups())
 
 
@@ -54,7 +52,8 @@ def test_any_doubles_come_out_exactly(spark, groups):
 
 def test_missing_values_and_null_keys_are_ignored(spark):
     rows = [("a", x, None) for x in [1.0, 2.0, 3.0, 4.0, None, math.nan]] + [(None, 9.0, 9)]
-    found = quantiles(frame(spark, "key string, x double, y long", rows), ["x", "y"], [0.5], ["key"])
+    table = frame(spark, "key string, x double, y long", rows)
+    found = quantiles(table, ["x", "y"], [0.5], ["key"])
     assert list(map(tuple, found.frame.collect())) == [("a", "x", 0.5, 4, 2.5)]
 
 

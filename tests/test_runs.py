@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 
 from reachwise import cli
-from reachwise.operators.ensembles import ForestSettings
+from reachwise.operators.forests import ForestSettings
 from reachwise.operators.ranges import Range
 from reachwise.operators.scoring import SCORE, EngagementModel
 from reachwise.plans import stages
@@ -22,7 +22,7 @@ from tests.helpers import assert_same_rows, by_key, column
 
 @pytest.fixture(scope="module")
 def settings(tiny_dir):
-    return RunSettings(f"{tiny_dir}/base_posts.parquet", forest=ForestSettings(5, 4))
+    return RunSettings(f"{tiny_dir}/base_posts.parquet", forest=ForestSettings(5, 4, 4))
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,9 @@ def test_a_run_leaves_every_report(finished):
         assert sum(column(finished.read(name), "n_rows")) == n_scored
 
 
-def test_a_stopped_run_goes_on_to_the_same_result(spark, warehouse, settings, finished, monkeypatch):
+def test_a_stopped_run_goes_on_to_the_same_result(
+    spark, warehouse, settings, finished, monkeypatch
+):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -120,7 +122,8 @@ def test_clipping_and_calibration_can_be_switched(spark, warehouse, tiny_dir):
     assert shifted.r_squared > plain.r_squared
     assert shifted.pearson_r == pytest.approx(plain.pearson_r)
 
-    validate(warehouse, old_model, posts, dict.fromkeys(FEATURES, Range(1.0, 1.0)), calibration="off")
+    all_ones = dict.fromkeys(FEATURES, Range(1.0, 1.0))
+    validate(warehouse, old_model, posts, all_ones, calibration="off")
     assert {round(score, 9) for score in column(warehouse.read(SCORED_TABLE), SCORE)} == {0, 1}
 
 

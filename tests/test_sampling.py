@@ -42,9 +42,11 @@ def test_copies_of_one_row_go_their_own_ways(spark, monkeypatch):
 
 def test_equal_draws_at_the_cut_are_drawn_again(spark, monkeypatch):
     fair = sampling.uniform
-    monkeypatch.setattr(
-        sampling, "uniform", lambda c, seed, why: F.lit(0.5) if why[-1] == "0" else fair(c, seed, why)
-    )
+
+    def tied_at_first(columns, seed, purpose):
+        return F.lit(0.5) if purpose.endswith(" 0") else fair(columns, seed, purpose)
+
+    monkeypatch.setattr(sampling, "uniform", tied_at_first)
     assert column(sampling.split_train_test(spark.range(10)), "dataset").count("train") == 7
 
 
@@ -59,7 +61,8 @@ def test_places_are_apportioned_within_one(sizes, share):
     places = math.floor(sum(sizes) * share)
     given_out = sampling.apportion(places, dict(enumerate(sizes)))
     assert sum(given_out.values()) == places
-    assert all(abs(given_out[i] * sum(sizes) - places * n) < sum(sizes) for i, n in enumerate(sizes))
+    for stratum, size in enumerate(sizes):
+        assert abs(given_out[stratum] * sum(sizes) - places * size) < sum(sizes)
 
 
 def test_rare_and_null_labels_are_strata_too(spark):
@@ -76,9 +79,8 @@ def test_rare_and_null_labels_are_strata_too(spark):
 
 def test_row_ids_are_distinct_and_lasting(spark):
     rows = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), (None, None)]
-    one, other = (
-        sampling.add_row_ids(frame(spark, "x string, y string", order)) for order in (rows, rows[::-1])
-    )
+    one = sampling.add_row_ids(frame(spark, "x string, y string", rows))
+    other = sampling.add_row_ids(frame(spark, "x string, y string", rows[::-1]))
     assert len(set(column(one, "post_id"))) == len(rows)
     assert_same_rows(one, other)
 

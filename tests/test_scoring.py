@@ -13,7 +13,8 @@ WEIGHTS_ROW = ("Instagram", "Image", 0.5, 0.25, 0.25, 2.0, 1.0, -1.0, 10.0, 0.9,
 
 def test_a_segment_without_weights_scores_zero_whatever_its_counts(spark):
     rows = [(p, "Image", x, 2.0, 3.0, 0.0) for p in ("Instagram", "instagram") for x in (1.0, None)]
-    scored = score_linear(frame(spark, FEATURE_LAYOUT, rows), frame(spark, WEIGHTS_TABLE, [WEIGHTS_ROW]))
+    weights = frame(spark, WEIGHTS_TABLE, [WEIGHTS_ROW])
+    scored = score_linear(frame(spark, FEATURE_LAYOUT, rows), weights)
     assert [row[-2:] for row in scored.collect()] == [(11, 1), (None, 1), (0, 0), (0, 0)]
 
 
@@ -104,7 +105,8 @@ def test_grid_edges(spark, points, cells):
 
 
 def test_correlations_use_each_pairs_own_finite_rows(spark):
-    rows = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 6.0, 0.1), (None, 0.0, 7.0), (9.0, np.inf, None)]
+    rows = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 6.0, 0.1)]
+    rows += [(None, 0.0, 7.0), (9.0, np.inf, None)]
     numbers = frame(spark, "x double, y double, z double", rows).repartition(3)
     found = by_key(correlation.correlate(numbers, [("x", "y"), ("x", "z")]), "col2")
     assert found["y"][2:6] == pytest.approx((3, 1, "very strong", "positive"))

@@ -29,7 +29,11 @@ STREAMS = {
     "prepare_features": (posts.prepare_arrivals, lambda given: [given.state], Destination.read),
     "score_posts": (
         posts.score_arrivals,
-        lambda given: [given.saved_weights, given.medians, learn_ranges(given.featured(given.train))],
+        lambda given: [
+            given.saved_weights,
+            given.medians,
+            learn_ranges(given.featured(given.train)),
+        ],
         Destination.read,
     ),
     "segment_weights": (track_weights, lambda given: [given.medians], Destination.read),

@@ -43,7 +43,9 @@ def test_the_top_tenth_trends_and_ties_all_pass(spark):
 
 
 def test_zscores_are_zero_without_spread(spark):
-    posts = segments(spark, three=[1.0, 2.0, 3.0], equal=[0.1] * 7, single=[None, 4.0], null=[1.0, 5.0])
+    posts = segments(
+        spark, three=[1.0, 2.0, 3.0], equal=[0.1] * 7, single=[None, 4.0], null=[1.0, 5.0]
+    )
     assert grouped(trends.add_zscores(posts, {"reach_log": "z"}), "z") == {
         "three": [-1, 0, 1],
         "equal": [0] * 7,
@@ -67,5 +69,6 @@ def test_labelling_moves_no_post(spark, tiny_dir):
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, tiny_dir):
-    plan = physical_plan(trends.top_per_group(Inputs(spark, tiny_dir).train, ["platform"], ["reach"], 5))
+    posts = Inputs(spark, tiny_dir).train
+    plan = physical_plan(trends.top_per_group(posts, ["platform"], ["reach"], 5))
     assert "Partial" in plan[plan.index("Exchange") :].split("WindowGroupLimit")[1]
