@@ -12,6 +12,7 @@ from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
 from reachwise.plans import ingest
 from reachwise.plans.stages import STAGES, RunSettings, run_stages
 from reachwise.plans.validation import diagnose_saved
+from reachwise.queries import all_queries
 from reachwise.schema import COUNTS, SEED
 from reachwise.session import build_session
 from reachwise.sources.files import FILE_FORMATS, read_posts
@@ -84,6 +85,12 @@ def _export(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return ingest.export_csv(warehouse, options.table, warehouse.read(options.table))
 
 
+def _query(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of tables and store its result under the same name."""
+    warehouse.write(options.name, all_queries()[options.name](warehouse.spark, options.data_dir))
+    return warehouse.read(options.name)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reachwise")
     parser.add_argument("--warehouse", required=True, help="folder of the tables and models")
@@ -122,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     correlate.add_argument("--against", default="reach")
     correlate.add_argument("--source", choices=DATA_SOURCES, default="train")
 
+    query = command(_query)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("data_dir")
+
     command(_diagnose)
     command(_tables)
     command(_sql).add_argument("text")

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.frames import local_table, one_row_each
 from reachwise.functions.labels import correlation_direction, correlation_strength
 from reachwise.functions.statistics import deviation, finite, mean, pearson, pearson_p_value
 from reachwise.schema import require_columns
@@ -29,7 +30,7 @@ def summarize_columns(
         )
         for column in columns
     ]
-    return _one_row_each(_finite_columns(frame, keys, columns), keys, summaries)
+    return one_row_each(_finite_columns(frame, keys, columns), summaries, keys)
 
 
 def correlate(frame: DataFrame, pairs: Pairs, keys: Sequence[str] = ()) -> DataFrame:
@@ -38,11 +39,15 @@ def correlate(frame: DataFrame, pairs: Pairs, keys: Sequence[str] = ()) -> DataF
     Each pair uses its own rows, those where both of its columns have a value.
     """
     numbers = _finite_columns(frame, keys, (column for pair in pairs for column in pair))
-    values = ", ".join(f"{index}, `{x}`, `{y}`" for index, (x, y) in enumerate(pairs))
-    stacked = numbers.select(*keys, F.expr(f"stack({len(pairs)}, {values}) AS (_pair, _x, _y)"))
-    measured = stacked.groupBy(*keys, "_pair").agg(
-        F.expr("count(_x, _y) AS n_pairs"), pearson("_x", "_y").alias("correlation")
-    )
+    if not keys:
+        # A row of nulls counts for nothing, but gives every pair its result when there is no other.
+        blank = [None] * len(numbers.columns)
+        numbers = numbers.union(local_table(frame.sparkSession, [blank], numbers.schema))
+    # Stacked, because one wide aggregation of many pairs is too large for generated code.
+    values = ", ".join(f"struct(`{x}` AS x, `{y}` AS y)" for x, y in pairs)
+    stacked = numbers.select(*keys, F.expr(f"posexplode(array({values})) AS (_pair, _values)"))
+    by_pair = stacked.select(*keys, "_pair", "_values.*").groupBy(*keys, "_pair")
+    measured = by_pair.agg(F.expr("count(x, y) AS n_pairs"), pearson("x", "y").alias("correlation"))
     first, second = (F.get(F.lit(list(side)), "_pair") for side in zip(*pairs))
     return measured.select(
         *keys,
@@ -67,7 +72,7 @@ def correlation_report(frame: DataFrame, pairs: Pairs) -> DataFrame:
         for first, second in pairs
     ]
     numbers = _finite_columns(frame, [], (column for pair in pairs for column in pair))
-    report = _one_row_each(numbers, [], reports)
+    report = one_row_each(numbers, reports)
     profiles = [name for name in report.columns if name.startswith(("col1_", "col2_"))]
     return report.select("col1", "col2", *_labelled(F.col("correlation")), *profiles)
 
@@ -90,8 +95,3 @@ def _profile(column: str) -> dict[str, Column]:
 def _labelled(r: Column) -> list[Column]:
     strength, direction = correlation_strength(r), correlation_direction(r)
     return [r, strength.alias("strength"), direction.alias("direction")]
-
-
-def _one_row_each(frame: DataFrame, keys: Sequence[str], records: Sequence[Column]) -> DataFrame:
-    gathered = frame.groupBy(*keys).agg(F.array(*records).alias("_records"))
-    return gathered.select(*keys, F.inline("_records"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.frames import cached
 from reachwise.operators.lookup import Lookup
 from reachwise.operators.moments import (
     PAIRS,
@@ -22,7 +23,6 @@ from reachwise.operators.moments import (
     solve_least_squares,
 )
 from reachwise.schema import MIN_SAMPLES, SEGMENT, SLOPES
-from reachwise.session import cached
 
 HUBER_THRESHOLD = 0.5
 RIDGE = 0.001

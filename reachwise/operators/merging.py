@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.operators.lookup import fits_broadcast
 from reachwise.schema import require_columns
 
-BROADCAST_KEYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Precedence:
@@ -39,22 +38,19 @@ class Precedence:
 
         With few updates, only the stored rows that they touch are shuffled.
         """
-        keys = self._few_keys(updates)
-        if keys is None:
+        keys = updates.select(self.key)
+        if not fits_broadcast(keys):
             return self.winners(stored.unionByName(updates))
-        contested = stored.join(keys, self.key, "left_semi").unionByName(updates)
-        merged = stored.join(keys, self.key, "left_anti").unionByName(self.winners(contested))
-        return merged.select(*stored.columns)
+        contested = stored.join(F.broadcast(keys), self.key, "left_semi").unionByName(updates)
+        untouched = stored.join(F.broadcast(keys), self.key, "left_anti")
+        return untouched.unionByName(self.winners(contested)).select(*stored.columns)
 
     def touched(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in the updates."""
-        keys = self._few_keys(updates)
-        if keys is None:
-            keys = updates.select(self.key).distinct()
+        keys = updates.select(self.key).distinct()
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
         return stored.join(keys, self.key, "left_semi")
 
-    def _few_keys(self, updates: DataFrame) -> DataFrame | None:
-        return F.broadcast(updates.select(self.key)) if updates.count() <= BROADCAST_KEYS else None
-
 
 LATEST_MEASUREMENT = Precedence("post_id", ("measured_at", "delivery_id"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reachwise.functions.labels import fit_warning, grade, overall_grade
 from reachwise.functions.statistics import leading_bits, pearson, pearson_p_value
-from reachwise.operators.insights import first_rows
 from reachwise.operators.lookup import computed
+from reachwise.operators.ranking import first_rows
 from reachwise.schema import require_columns
 
 GRID_BINS = 20

@@ -117,6 +117,12 @@ def nan_to_null(posts: DataFrame) -> DataFrame:
     return posts.withColumns({c: F.expr(f"if(isnan(`{c}`), NULL, `{c}`)") for c in floating})
 
 
+def name_segments(posts: DataFrame) -> DataFrame:
+    """Call a missing platform or post type ``None``, so that every post has a segment."""
+    require_columns(posts, SEGMENT)
+    return posts.fillna(dict.fromkeys(SEGMENT, MISSING_TEXT))
+
+
 def fill_missing(posts: DataFrame, medians: Medians, text: Sequence[str] = SEGMENT) -> DataFrame:
     """Fill numbers, which become doubles, with their median, and ``text`` columns with ``None``."""
     numbers = [column for column in posts.columns if column in medians]

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.frames import one_row_each
 from reachwise.functions.statistics import DOUBLE_BITS, leading_bits
 from reachwise.operators.lookup import Lookup
 from reachwise.schema import require_columns
@@ -85,7 +86,7 @@ def estimate_medians(
         )
         for column, value in values.items()
     ]
-    return frame.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+    return one_row_each(frame, estimates)
 
 
 def rough_quantiles(
@@ -159,7 +160,11 @@ def _first_pass(
 
 
 def _histogram(values: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
-    """Each cell's size and extremes, the number of values before it and the first one after."""
+    """One row per cell with its ``_size`` and its extremes ``_low`` and ``_high``.
+
+    ``_before`` counts the group's values in lower cells and ``_total`` all of them. ``_next`` is
+    the smallest value of the following cell.
+    """
     cells = values.groupBy(*group, cell.alias("_cell")).agg(
         F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
@@ -174,7 +179,11 @@ def _histogram(values: DataFrame, group: Sequence[str], cell: Column) -> DataFra
 
 
 def _cell_of_rank(cells: DataFrame, request: Sequence[str]) -> DataFrame:
-    """Keep the cell that holds ``_rank``, and read off the values that its extremes reveal."""
+    """Keep the cell that holds ``_rank``, which from here on counts within that cell.
+
+    ``_beyond`` carries the smallest value above the cell from pass to pass. ``lower`` and ``upper``
+    stay null until the cell's extremes reveal them.
+    """
 
     def value_at(rank: str) -> str:
         return f"""CASE WHEN {rank} = _size THEN coalesce(_beyond, _high)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.frames import one_row_each
 from reachwise.functions.features import clamp
 from reachwise.schema import COUNTS, FEATURES, require_columns
 
@@ -84,4 +85,4 @@ def audit_ranges(posts: DataFrame, ranges: Ranges) -> DataFrame:
         )
         for column, bounds in ranges.items()
     ]
-    return posts.agg(F.array(*audits).alias("audits")).select(F.inline("audits"))
+    return one_row_each(posts, audits)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.frames import one_row_each
 from reachwise.functions.weights import weighted_sum
 from reachwise.operators.forests import SegmentForests
 from reachwise.operators.lookup import attach, computed
@@ -28,6 +29,9 @@ class EngagementModel:
     weights: DataFrame
     forests: SegmentForests | None = None
 
+    def __post_init__(self) -> None:
+        require_columns(self.weights, _coefficient_columns(self.weights))
+
     def target(self) -> str:
         """The column that the model predicts. Old weights tables do not name it."""
         named = "target_col" in self.weights.columns and self.weights.first()
@@ -48,11 +52,10 @@ def scoring_coefficients(weights: DataFrame, keep: Sequence[str] = SEGMENT) -> D
     These are the raw slopes. The old layout lacks them, and gives its relative weights instead,
     with an intercept of 0.
     """
-    has_slopes = SLOPES[0] in weights.columns
-    sources = [*SLOPES, "intercept"] if has_slopes else list(WEIGHTS)
+    sources = _coefficient_columns(weights)
     require_columns(weights, [*keep, *sources])
-    renamed = [F.expr(f"{source} AS {name}") for source, name in zip(sources, COEFFICIENTS)]
-    return weights.select(*keep, *renamed, "intercept" if has_slopes else F.expr("0d AS intercept"))
+    renamed = zip([*sources, "0d"], [*COEFFICIENTS, "intercept"])
+    return weights.select(*keep, *(F.expr(f"{source} AS {name}") for source, name in renamed))
 
 
 def score_linear(posts: DataFrame, weights: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
@@ -90,7 +93,7 @@ def describe_targets(posts: DataFrame, targets: Sequence[str]) -> DataFrame:
         )
         for target in targets
     ]
-    return posts.agg(F.array(*descriptions).alias("targets")).select(F.inline("targets"))
+    return one_row_each(posts, descriptions)
 
 
 def calibration_sample(
@@ -121,3 +124,7 @@ def align_scale(
         pairs = scored.select(actual, SCORE).dropna()
         offset = calibration_sample(pairs, actual, sample_size).first().score_offset
     return scored.withColumns({SCORE: F.col(SCORE) + offset, "score_offset": F.lit(offset)})
+
+
+def _coefficient_columns(weights: DataFrame) -> tuple[str, ...]:
+    return (*SLOPES, "intercept") if SLOPES[0] in weights.columns else WEIGHTS

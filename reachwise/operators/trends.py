@@ -6,7 +6,7 @@ segment's posts. Statistics are aggregated and joined back, and the posts stay w
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.functions.features import log_count
@@ -14,6 +14,7 @@ from reachwise.functions.statistics import deviation, mean
 from reachwise.functions.weights import leading_interaction, of_largest_weight, weighted_sum
 from reachwise.operators.lookup import Lookup, attach
 from reachwise.operators.quantiles import quantiles
+from reachwise.operators.ranking import top_per_group
 from reachwise.schema import FEATURES, SEGMENT, WEIGHTS, ZSCORES, require_columns
 
 TRENDING_PERCENTILE = 90.0
@@ -33,11 +34,14 @@ def trending_thresholds(
     percentile: float = TRENDING_PERCENTILE,
     accuracy: int | None = None,
 ) -> Lookup:
-    """Each group's ``threshold``: a percentile of ``column``, exact unless given an accuracy."""
+    """Each group's ``threshold``: a percentile of ``column``, exact unless given an accuracy.
+
+    ``reach_log`` is ranked by the ``reach`` that it was made from, if that is still there. The
+    order is the same, and ranks among whole numbers are found in one pass less.
+    """
     require_columns(posts, [column])
     ranked, scale = column, F.col
     if column == "reach_log" and "reach" in posts.columns:
-        # The order is the same, and ranks among whole numbers are found in one pass less.
         posts, ranked, scale = posts.where("reach > -1"), "reach", log_count
     found = quantiles(posts, [ranked], [percentile / 100], keys, accuracy, scale)
     return _thresholds_of(found, ranked)
@@ -118,17 +122,6 @@ def trending_only(labelled: DataFrame) -> DataFrame:
     return labelled.where("is_trending = 1")
 
 
-def top_per_group(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
-) -> DataFrame:
-    """The first rows of each group with their ``place``.
-
-    Spark trims each task's rows to ``size`` per group before the shuffle (``WindowGroupLimit``).
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("place", place).where(f"place <= {size}")
-
-
 def explain_top_posts(
     labelled: DataFrame, weights: DataFrame, size: int = TOP_POSTS, rank_by: str = "reach_log"
 ) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from reachwise.frames import cached, union_all
 from reachwise.functions.text import parse_timestamp
 from reachwise.operators.merging import LATEST_MEASUREMENT, Precedence
 from reachwise.operators.preparation import TIMESTAMP, nan_to_null
 from reachwise.operators.sampling import add_row_ids, split_train_test
 from reachwise.schema import POST_FEED, POSTS, SEED, SEGMENT, conform
-from reachwise.session import cached, union_all
 from reachwise.sources.files import read_csv, write_csv
 from reachwise.sources.lines import parse_lines
 from reachwise.sources.warehouse import (
@@ -124,17 +124,26 @@ def describe_stages(warehouse: Warehouse) -> DataFrame:
     stages = [(s, t) for s in DATA_SOURCES for t in DATA_TYPES if stage_table(s, t) in stored]
     if not stages:
         raise MissingInputError(f"There are no stage tables in {warehouse.root.path}")
-    return union_all(
-        warehouse.read_stage(source, data_type).selectExpr(
-            f"'{stage_table(source, data_type)}' AS table_name",
-            f"'{source}' AS data_source",
-            f"'{data_type}' AS data_type",
-            "count(*) AS n_rows",
-            "count(DISTINCT post_id) AS n_posts",
-            f"count(DISTINCT {', '.join(SEGMENT)}) AS n_segments",
-            f"count(*) - count({', '.join(SEGMENT)}) AS n_null_key_rows",
-        )
-        for source, data_type in stages
+    return union_all(_describe_stage(warehouse, *stage) for stage in stages)
+
+
+def _describe_stage(warehouse: Warehouse, source: str, data_type: str) -> DataFrame:
+    table, segment = warehouse.read_stage(source, data_type), ", ".join(SEGMENT)
+    # Counted apart, since two distinct counts in one aggregation would multiply the rows.
+    n_posts = table.selectExpr("count(DISTINCT post_id)").scalar()
+    counts = table.selectExpr(
+        "count(*) AS n_rows",
+        f"count(DISTINCT {segment}) AS n_segments",
+        f"count(*) - count({segment}) AS n_null_key_rows",
+    )
+    return counts.select(
+        F.lit(stage_table(source, data_type)).alias("table_name"),
+        F.lit(source).alias("data_source"),
+        F.lit(data_type).alias("data_type"),
+        "n_rows",
+        n_posts.alias("n_posts"),
+        "n_segments",
+        "n_null_key_rows",
     )
 
 

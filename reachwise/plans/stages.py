@@ -3,24 +3,24 @@
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachwise.frames import local_table
 from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
 from reachwise.plans.ingest import split_posts, split_table, store_posts
 from reachwise.plans.preparation import prepare_held_out_set, prepare_training_set
 from reachwise.plans.training import train
-from reachwise.plans.validation import validate_saved
+from reachwise.plans.validation import METRICS_TABLE, validate_saved
 from reachwise.schema import SEED
-from reachwise.session import local_table
 from reachwise.sources.files import read_posts
 from reachwise.sources.folder import Folder
-from reachwise.sources.models import DEFAULT_MODEL, STATE_TABLE, load_weights
+from reachwise.sources.models import STATE_TABLE, load_weights, model_versions
 from reachwise.sources.versions import Version
 from reachwise.sources.warehouse import (
+    DATA_SOURCES,
     MissingInputError,
     Warehouse,
     read_versions,
@@ -28,14 +28,20 @@ from reachwise.sources.warehouse import (
     write_version,
 )
 
-_RECORD = (
-    StructType()
-    .add("stage", "string")
-    .add("n_rows", "long")
-    .add("model_type", "string")
-    .add("r_squared", "double")
+STAGES = (
+    "split",
+    "import_train",
+    "import_test",
+    "preprocess_train",
+    "preprocess_test",
+    "train",
+    "test",
 )
 
+# The two things that stages read or write besides tables.
+_BASE, _MODEL = "base data", "saved model"
+_RECORD = "stage string, n_rows long, model_type string, r_squared double"
+
 Quality = tuple[str, float | None]
 
 
@@ -52,54 +58,12 @@ class RunSettings:
 
 @dataclass(frozen=True)
 class _Stage:
-    """A step of the run, with everything that its result depends on.
-
-    ``work`` gets the rows of ``table``, or those of the base data if that is ``None``.
-    """
-
-    work: Callable[[Warehouse, RunSettings, DataFrame], Quality | None]
-    table: str | None
-    also_needs: tuple[tuple[str, str], ...] = ()
-    settings: tuple[str, ...] = ()
-
-
-def _split(warehouse: Warehouse, settings: RunSettings, rows: DataFrame) -> None:
-    split_posts(warehouse, rows, settings.train_percent, settings.seed)
-
-
-def _import(source: str, warehouse: Warehouse, _: RunSettings, rows: DataFrame) -> None:
-    store_posts(warehouse, stage_table(source, "raw"), rows)
-
-
-def _prepare_train(warehouse: Warehouse, _: RunSettings, rows: DataFrame) -> None:
-    prepare_training_set(warehouse, rows)
+    """A step of the run. ``work`` is given the rows of the first thing that it reads."""
 
-
-def _prepare_test(warehouse: Warehouse, _: RunSettings, rows: DataFrame) -> None:
-    prepare_held_out_set(warehouse, rows)
-
-
-def _train(warehouse: Warehouse, settings: RunSettings, _: DataFrame) -> Quality:
-    weights = train(warehouse, settings=settings.forest).weights
-    return tuple(weights.agg(F.first("model_type"), F.avg("r_squared")).first())
-
-
-def _test(warehouse: Warehouse, *_: object) -> Quality:
-    return load_weights(warehouse).first().model_type, validate_saved(warehouse).first().r_squared
-
-
-_STAGES = {
-    "split": _Stage(_split, None, settings=("train_percent", "seed")),
-    "import_train": _Stage(partial(_import, "train"), split_table("train")),
-    "import_test": _Stage(partial(_import, "test"), split_table("test")),
-    "preprocess_train": _Stage(_prepare_train, stage_table("train", "raw")),
-    "preprocess_test": _Stage(
-        _prepare_test, stage_table("test", "raw"), ((STATE_TABLE, "tables"),)
-    ),
-    "train": _Stage(_train, stage_table("train", "processed"), settings=("forest",)),
-    "test": _Stage(_test, stage_table("test", "processed"), ((DEFAULT_MODEL, "models"),)),
-}
-STAGES = tuple(_STAGES)
+    work: Callable[[DataFrame], Quality | None]
+    reads: tuple[str, ...]
+    writes: tuple[str, ...]
+    settings: tuple = ()
 
 
 def run_stages(
@@ -107,47 +71,96 @@ def run_stages(
 ) -> DataFrame:
     """Run all stages in order, or one named stage, and return a row on each.
 
-    A finished stage leaves a record of the inputs that it saw. With ``resume`` it is skipped while
-    they are unchanged, so a stopped run goes on where it was and a redone stage redoes those
-    after it.
+    Without a base path, a whole run starts from the raw tables. A finished stage leaves a record
+    of the inputs that it saw. With ``resume`` it is skipped while they are unchanged, so a stopped
+    run goes on where it was, and a redone stage redoes those that depend on it.
     """
-    if stage is not None and stage not in STAGES:
-        raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
-    names = STAGES if stage is None else [stage]
-    records = [_run_stage(warehouse, settings, name, resume) for name in names]
-    return read_versions(warehouse.spark, records)
-
-
-def _run_stage(warehouse: Warehouse, settings: RunSettings, name: str, resume: bool) -> Version:
-    stage, log = _STAGES[name], warehouse.versions(name, "stages")
-    inputs = _fingerprint(warehouse, settings, name)
-    record = log.latest()
-    if resume and record is not None and record.tag == inputs:
-        return record
-    if stage.table is None:
-        rows = read_posts(warehouse.spark, settings.base_path, settings.base_format)
+    if stage is None:
+        names = STAGES if settings.base_path else STAGES[STAGES.index("preprocess_train") :]
+    elif stage in STAGES:
+        names = (stage,)
     else:
-        rows = warehouse.read(stage.table)
-    quality = stage.work(warehouse, settings, rows) or (None, None)
-    summary = local_table(warehouse.spark, [(name, rows.count(), *quality)], _RECORD)
-    write_version(log, summary, tag=inputs)
-    return log.latest()
-
-
-def _fingerprint(warehouse: Warehouse, settings: RunSettings, name: str) -> str:
-    """A digest of a stage's inputs and settings. Fails if one of the inputs is missing."""
-    stage = _STAGES[name]
-    parts = [getattr(settings, setting) for setting in stage.settings]
-    needs = list(stage.also_needs)
-    if stage.table is not None:
-        needs.append((stage.table, "tables"))
-    elif settings.base_path and (base := Folder(warehouse.spark, settings.base_path)).exists():
-        parts += [base.path, base.size_in_bytes(), base.modified_at()]
-    else:
-        raise MissingInputError(f"The stage {name} finds no base data at {settings.base_path}")
-    for item, area in needs:
-        version = warehouse.versions(item, area).latest()
-        if version is None:
-            raise MissingInputError(f"The stage {name} needs {area}/{item}; run the earlier stages")
-        parts.append(version.token)
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+        raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
+    run = _Run(warehouse, settings)
+    return read_versions(warehouse.spark, [run.complete(name, resume) for name in names])
+
+
+class _Run:
+    def __init__(self, warehouse: Warehouse, settings: RunSettings):
+        self.warehouse, self.settings = warehouse, settings
+        train_split, test_split = map(split_table, DATA_SOURCES)
+        train_raw, test_raw = (stage_table(source, "raw") for source in DATA_SOURCES)
+        train_set, test_set = (stage_table(source, "processed") for source in DATA_SOURCES)
+        self.stages = {
+            "split": _Stage(
+                lambda rows: split_posts(warehouse, rows, settings.train_percent, settings.seed),
+                reads=(_BASE,),
+                writes=(train_split, test_split),
+                settings=(float(settings.train_percent), settings.seed),
+            ),
+            "import_train": _Stage(
+                lambda rows: store_posts(warehouse, train_raw, rows),
+                reads=(train_split,),
+                writes=(train_raw,),
+            ),
+            "import_test": _Stage(
+                lambda rows: store_posts(warehouse, test_raw, rows),
+                reads=(test_split,),
+                writes=(test_raw,),
+            ),
+            "preprocess_train": _Stage(
+                lambda rows: prepare_training_set(warehouse, rows),
+                reads=(train_raw,),
+                writes=(train_set, STATE_TABLE),
+            ),
+            "preprocess_test": _Stage(
+                lambda rows: prepare_held_out_set(warehouse, rows),
+                reads=(test_raw, STATE_TABLE),
+                writes=(test_set,),
+            ),
+            "train": _Stage(
+                self._train, reads=(train_set,), writes=(_MODEL,), settings=(settings.forest,)
+            ),
+            "test": _Stage(self._test, reads=(test_set, _MODEL), writes=(METRICS_TABLE,)),
+        }
+
+    def complete(self, name: str, resume: bool) -> Version:
+        """Run a stage unless it is up to date, and return its record."""
+        stage, log = self.stages[name], self.warehouse.versions(name, "stages")
+        stamps = {item: self._stamp(item) for item in stage.reads}
+        if missing := [item for item, stamp in stamps.items() if stamp is None]:
+            raise MissingInputError(f"The stage {name} finds no {' and no '.join(missing)}")
+        inputs = hashlib.sha256(repr((stamps, stage.settings)).encode()).hexdigest()[:16]
+        record = log.latest()
+        if resume and record and record.tag == inputs and all(map(self._stamp, stage.writes)):
+            return record
+
+        rows = self._rows(stage.reads[0])
+        quality = stage.work(rows) or (None, None)
+        summary, layout = (name, rows.count(), *quality), StructType.fromDDL(_RECORD)
+        write_version(log, local_table(self.warehouse.spark, [summary], layout), tag=inputs)
+        return log.latest()
+
+    def _stamp(self, item: str) -> str | None:
+        """Text that changes whenever the item does; ``None`` if it does not exist."""
+        if item == _BASE:
+            base = self.settings.base_path and Folder(self.warehouse.spark, self.settings.base_path)
+            if not base or not base.exists():
+                return None
+            return f"{base.path} {base.size_in_bytes()} {base.modified_at()}"
+        stored = model_versions(self.warehouse) if item == _MODEL else self.warehouse.versions(item)
+        latest = stored.latest()
+        return latest and latest.token
+
+    def _rows(self, item: str) -> DataFrame:
+        if item != _BASE:
+            return self.warehouse.read(item)
+        return read_posts(self.warehouse.spark, self.settings.base_path, self.settings.base_format)
+
+    def _train(self, _: DataFrame) -> Quality:
+        weights = train(self.warehouse, settings=self.settings.forest).weights
+        return tuple(weights.agg(F.first("model_type"), F.avg("r_squared")).first())
+
+    def _test(self, _: DataFrame) -> Quality:
+        verdict = validate_saved(self.warehouse).first()
+        return load_weights(self.warehouse).first().model_type, verdict.r_squared

@@ -5,3 +5,33 @@ the job in ``reachwise.plans`` or ``reachwise.streaming`` with a lasting ``Wareh
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL as a cross-check.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "storage",
+    "features",
+    "profiles",
+    "weights",
+    "forests",
+    "trends",
+    "scores",
+    "evaluation",
+    "runs",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -40,7 +40,7 @@ def preparation_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_training_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fill values estimated in one pass, for when the further exact passes cost too much."""
+    """The fill values from fixed-size sketches, which never need a second pass over the posts."""
     return estimate_medians(Inputs(spark, data_dir).train, NUMBERS)
 
 

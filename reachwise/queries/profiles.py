@@ -5,11 +5,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachwise.frames import union_all
 from reachwise.operators import correlation, diagnostics
-from reachwise.operators.preparation import fill_missing
+from reachwise.operators.preparation import name_segments
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import COUNTS, NUMBERS, SEGMENT
-from reachwise.session import union_all
 
 AGAINST_REACH = tuple((count, "reach") for count in COUNTS)
 
@@ -36,7 +36,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, each interaction's correlation with reach and the chance that it is noise."""
-    posts = fill_missing(Inputs(spark, data_dir).train, medians={})
+    posts = name_segments(Inputs(spark, data_dir).train)
     return correlation.correlate(posts, AGAINST_REACH, SEGMENT).selectExpr(
         *SEGMENT, "col1 AS metric", "n_pairs", "correlation", "strength", "p_value"
     )
@@ -50,6 +50,6 @@ def segment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different posts, creators and campaigns each segment's weights rest on."""
-    posts = fill_missing(Inputs(spark, data_dir).train, medians={})
+    posts = name_segments(Inputs(spark, data_dir).train)
     names = {f"{thing}_id": f"approx_{thing}s" for thing in ("post", "influencer", "campaign")}
     return diagnostics.estimate_distinct(posts, names)

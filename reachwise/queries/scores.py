@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachwise.operators import diagnostics, scoring
-from reachwise.operators.preparation import add_features, fill_missing, modelling_rows
+from reachwise.operators.preparation import add_features, modelling_rows, name_segments
 from reachwise.operators.ranges import (
     audit_ranges,
     clip_to_ranges,
@@ -73,13 +73,13 @@ def feature_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out segments that the saved model cannot score, and how many posts they hold."""
     inputs = Inputs(spark, data_dir)
-    return diagnostics.missing_segments(fill_missing(inputs.test, medians={}), inputs.saved_weights)
+    return diagnostics.missing_segments(name_segments(inputs.test), inputs.saved_weights)
 
 
 def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-row health check of the saved model: coverage, training quality and outliers."""
     inputs = Inputs(spark, data_dir)
-    weights, posts = inputs.saved_weights, fill_missing(inputs.test, medians={})
+    weights, posts = inputs.saved_weights, name_segments(inputs.test)
     return diagnostics.diagnose(posts, weights, learn_count_ranges(inputs.train))
 
 

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachwise.frames import union_all
 from reachwise.operators.scoring import COEFFICIENTS, EngagementModel, scoring_coefficients
 from reachwise.plans import ingest
 from reachwise.plans.preparation import prepare_held_out_set, prepare_training_set
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import BASE_POSTS, SEGMENT, conform
-from reachwise.session import in_parallel, union_all
+from reachwise.session import in_parallel
 from reachwise.sources.models import MODEL_FORMS, load_weights, save_model
 from reachwise.sources.warehouse import DATA_SOURCES, Warehouse, stage_table
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachwise.operators.preparation import drop_negative
 from reachwise.operators.ranges import learn_count_ranges, learn_ranges
 from reachwise.operators.trends import trending_thresholds
 from reachwise.queries.inputs import Inputs
@@ -58,7 +59,7 @@ def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each post, from the moment that it first counted as trending."""
     inputs = Inputs(spark, data_dir, fill=["reach"])
     feed, to = _open(inputs, "trending_alerts")
-    thresholds = trending_thresholds(inputs.featured(inputs.train))
+    thresholds = trending_thresholds(drop_negative(inputs.featured(inputs.train), ["reach"]))
     posts.raise_alerts(feed, thresholds, to).awaitTermination()
     return posts.alerts(to).read()
 

@@ -1,14 +1,6 @@
 """DuckDB cross-checks of the queries in ``trends``."""
 
-from reachwise.queries.inputs_sql import (
-    LABELLED,
-    SEGMENT,
-    each,
-    featured,
-    filled,
-    flagged,
-    zscore,
-)
+from reachwise.queries.inputs_sql import LABELLED, SEGMENT, each, featured, filled, flagged, zscore
 
 _WEIGHTS = ("alpha_likes", "beta_comments", "gamma_shares")
 _ZSCORES = each(zscore("@_log_log") + " AS @_zscore")

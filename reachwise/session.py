@@ -1,16 +1,11 @@
-"""Session defaults, and small helpers for running Spark jobs."""
+"""Session defaults, and running several Spark jobs from one application."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from functools import reduce
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
 
@@ -51,24 +46,3 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[
             return [job.result() for job in running]
         finally:
             pool.shutdown(cancel_futures=True)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for several passes. Lost blocks are recomputed from their lineage."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], layout: StructType) -> DataFrame:
-    """A table of a few values held by the application. Arrow spares it the Python workers."""
-    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames that have the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), frames)

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,18 +32,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """The path of a scratch folder that is removed at the end of the block."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield folder.path
-    finally:
-        folder.remove()
-
-
-def materialize(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which cuts its lineage."""
     path = f"{scratch_folder(frame.sparkSession, purpose).path}/rows"
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

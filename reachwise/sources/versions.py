@@ -68,7 +68,11 @@ class VersionedFolder:
         if not _NAME.fullmatch(name):
             raise ValueError(f"A tag holds only letters, digits and underscores, not {tag!r}")
         target = self.folder.make(name)
-        yield target.path
+        try:
+            yield target.path
+        except Exception:
+            target.remove()
+            raise
         (target / _MARKER).touch()
         if not append:
             for old in self._written:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reachwise.operators.diagnostics import count_problems, mark_covered
 from reachwise.operators.lookup import computed
 from reachwise.operators.metrics import error_profile
-from reachwise.operators.preparation import fill_missing, modelling_rows
+from reachwise.operators.preparation import modelling_rows, name_segments
 from reachwise.operators.ranges import Ranges
 from reachwise.operators.scoring import SCORE, score_linear
 from reachwise.schema import SEGMENT
@@ -30,5 +30,5 @@ def watch_coverage(
 ) -> StreamingQuery:
     """Keep per segment whether it has a model, and its unusable and out-of-range counts."""
     trained = computed(weights.select(*SEGMENT))
-    problems = count_problems(fill_missing(feed, {}), count_ranges)
+    problems = count_problems(name_segments(feed), count_ranges)
     return to.replace(problems, lambda totals: mark_covered(totals, trained))

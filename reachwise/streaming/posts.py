@@ -16,6 +16,7 @@ from reachwise.operators.preparation import (
     drop_negative,
     essential_columns,
     fill_missing,
+    name_segments,
     prepare,
 )
 from reachwise.operators.ranges import Ranges, clip_to_ranges
@@ -66,7 +67,7 @@ def alerts(at: Destination) -> KeyedTable:
 
 def raise_alerts(feed: DataFrame, thresholds: Lookup, to: Destination) -> StreamingQuery:
     """Keep for each post the earliest measurement whose reach met its segment's threshold."""
-    measured = drop_negative(fill_missing(feed, {}), ["reach"]).where("measured_at IS NOT NULL")
+    measured = drop_negative(name_segments(feed), ["reach"]).where("measured_at IS NOT NULL")
     compared = thresholds.attach_to(add_features(measured), SEGMENT, "inner")
     candidates = compared.select(*DELIVERY, "reach_log", "threshold")
     return to.for_each_batch(candidates.where("reach_log >= threshold"), alerts(to).merge)

@@ -8,12 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reachwise.operators.merging import Precedence
 from reachwise.sources.folder import Folder
-from reachwise.sources.warehouse import (
-    MissingInputError,
-    Warehouse,
-    read_versions,
-    write_version,
-)
+from reachwise.sources.warehouse import MissingInputError, Warehouse, read_versions, write_version
 
 MAX_PENDING_BATCHES = 100
 

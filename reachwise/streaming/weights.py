@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reachwise.frames import cached, union_all
 from reachwise.operators.linear import weights_from_moments
 from reachwise.operators.merging import LATEST_MEASUREMENT
 from reachwise.operators.moments import (
@@ -20,7 +21,6 @@ from reachwise.operators.moments import (
 )
 from reachwise.operators.preparation import Medians, modelling_rows
 from reachwise.schema import COUNTS, SEGMENT
-from reachwise.session import cached, union_all
 from reachwise.streaming.posts import DELIVERY
 from reachwise.streaming.sinks import Destination, KeyedTable
 

@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from reachwise.session import local_table
+from reachwise.frames import local_table
 
 TABLES = (
     "train_posts",

@@ -102,9 +102,18 @@ def test_unknown_stages_and_missing_inputs_are_refused(warehouse, settings):
     with pytest.raises(MissingInputError, match="train_data_processed"):
         run_stages(warehouse, settings, "train")
     with pytest.raises(MissingInputError, match="no base data"):
+        run_stages(warehouse, RunSettings(f"{settings.base_path}.absent"))
+    with pytest.raises(MissingInputError, match="no train_data_raw"):
         run_stages(warehouse, RunSettings())
 
 
+def test_a_stage_whose_output_is_gone_runs_again(warehouse, settings):
+    run_stages(warehouse, settings, "split")
+    shutil.rmtree(warehouse.versions("test_split").folder.path)
+    run_stages(warehouse, settings, "split")
+    assert warehouse.read("test_split").count() == 90
+
+
 def test_training_saves_nothing_without_a_segment(spark, warehouse, tiny_dir):
     prepare_training_set(warehouse, Inputs(spark, tiny_dir).train)
     with pytest.raises(NothingToFitError):
@@ -135,7 +144,7 @@ def test_validation_needs_weights_and_test_posts_but_no_training_posts(spark, tm
     assert runs.validate_saved_weights(spark, str(tmp_path)).first().n_rows > 200
 
 
-def test_the_command_line(spark, finished, tmp_path, capsys):
+def test_the_command_line(spark, finished, tiny_dir, tmp_path, capsys):
     def run(root, *words):
         status = cli.main(["--warehouse", str(root), *map(str, words)])
         printed = capsys.readouterr()
@@ -149,5 +158,6 @@ def test_the_command_line(spark, finished, tmp_path, capsys):
     assert run(tmp_path, "tables") == (0, "test_split\ntrain_data_raw\ntrain_split\n")
     assert "positive" in run(tmp_path, "correlate", "likes")[1]
     assert run(tmp_path, "correlate", "views") == (1, "reachwise: Missing columns: views\n")
+    assert "row_share" in run(tmp_path, "query", "missing_segments", tiny_dir)[1]
     assert run(tmp_path, "diagnose")[0] == 1
     assert "n_outlier_cells" in run(finished.root.path, "diagnose")[1]

@@ -111,3 +111,4 @@ def test_correlations_use_each_pairs_own_finite_rows(spark):
     found = by_key(correlation.correlate(numbers, [("x", "y"), ("x", "z")]), "col2")
     assert found["y"][2:6] == pytest.approx((3, 1, "very strong", "positive"))
     assert found["z"][2:] == (3, None, None, None, None)
+    assert column(correlation.correlate(numbers.limit(0), [("x", "y")]), "n_pairs") == [0]

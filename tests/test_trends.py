@@ -1,6 +1,7 @@
 import math
 
 from reachwise.operators import trends
+from reachwise.operators.ranking import top_per_group
 from reachwise.queries.inputs import Inputs
 from tests.helpers import by_key, frame, physical_plan
 
@@ -70,5 +71,5 @@ def test_labelling_moves_no_post(spark, tiny_dir):
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, tiny_dir):
     posts = Inputs(spark, tiny_dir).train
-    plan = physical_plan(trends.top_per_group(posts, ["platform"], ["reach"], 5))
+    plan = physical_plan(top_per_group(posts, ["platform"], ["reach"], 5))
     assert "Partial" in plan[plan.index("Exchange") :].split("WindowGroupLimit")[1]

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from reachwise.sources.scratch import materialize, shared_folder, temporary_folder
+from reachwise.sources.scratch import materialize, shared_folder
 from reachwise.sources.warehouse import MissingInputError, Warehouse
 from tests.helpers import column
 
@@ -37,7 +37,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, mode):
     doomed = spark.range(99).selectExpr("if(id = 98, raise_error('stopped'), id) AS id")
     with pytest.raises(PySparkException):
         warehouse.write("numbers", doomed, mode)
-    assert ids(warehouse) == [0, 1]
+    assert ids(warehouse) == [0, 1] and warehouse.versions("numbers").superseded() == []
     warehouse.write("numbers", warehouse.read("numbers").selectExpr("id + 5 AS id"))
     assert ids(warehouse) == [5, 6]
 
@@ -76,9 +76,7 @@ def test_sql_sees_the_stored_tables_and_leaves_no_views(spark, warehouse):
 def test_scratch_data_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3), "trial").inputFiles())
-    with temporary_folder(spark, "trial") as path:
-        assert Path(path).parent == Path(shared) and Path(path).is_dir()
-    assert not Path(path).exists() and Path(shared).exists()
+    assert Path(Warehouse.scratch(spark).root.path).parent == Path(shared)
 
 
 def test_a_cluster_must_name_its_shared_folder():
