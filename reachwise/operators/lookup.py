@@ -34,9 +34,11 @@ class Lookup:
 
     @classmethod
     def stored(cls, table: DataFrame) -> "Lookup":
-        """Compute a table onto shared storage and measure it there."""
+        """Compute a table onto shared storage and measure its rows and their length there."""
         frame = materialize(table, "lookup")
-        return cls(frame, small=fits_broadcast(frame))
+        size = frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))")
+        n_rows, n_bytes = size.first()
+        return cls(frame, small=n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES)
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """Apply a filter or projection, which needs no new measuring."""
@@ -52,12 +54,6 @@ class Lookup:
         return _skew_proof_join(rows, self.frame, keys, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's rows and, by their length as text, its bytes."""
-    n_rows, n_bytes = table.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
-    return n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES
-
-
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a per-group table to ``rows``, without shuffling them if the table is small."""
     return Lookup.of(table).attach_to(rows, keys, how)

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.operators.lookup import fits_broadcast
 from reachwise.schema import require_columns
 
+# The bitmap of updated keys has at most 2**20 rows of two longs, which bounds its broadcast.
+_WORD_BITS = 20
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -34,23 +36,21 @@ class Precedence:
         return best.select(self.key, "_winner.*", *self.sticky).select(*rows.columns)
 
     def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """Merge updates into a table that already has one row per key.
+        """Merge updates into a table with one row per key. Untouched rows are not shuffled."""
+        contested, untouched = self.sort_out(stored, updates)
+        return untouched.unionByName(self.winners(contested.unionByName(updates)))
+
+    def sort_out(self, stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide stored rows into those that may have an update and those that surely have none.
 
-        With few updates, only the stored rows that they touch are shuffled.
+        Each updated key sets one bit of a fixed-size bitmap. A key that merely shares such a bit
+        lands in the first part, which costs a little work and changes no result.
         """
-        keys = updates.select(self.key)
-        if not fits_broadcast(keys):
-            return self.winners(stored.unionByName(updates))
-        contested = stored.join(F.broadcast(keys), self.key, "left_semi").unionByName(updates)
-        untouched = stored.join(F.broadcast(keys), self.key, "left_anti")
-        return untouched.unionByName(self.winners(contested)).select(*stored.columns)
-
-    def touched(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in the updates."""
-        keys = updates.select(self.key).distinct()
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
-        return stored.join(keys, self.key, "left_semi")
+        word = F.expr(f"shiftrightunsigned(xxhash64(`{self.key}`), {64 - _WORD_BITS})")
+        bit = F.expr(f"shiftleft(1L, int(xxhash64(`{self.key}`) & 63))")
+        bitmap = F.broadcast(updates.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+        return stored.join(bitmap, is_set, "left_semi"), stored.join(bitmap, is_set, "left_anti")
 
 
 LATEST_MEASUREMENT = Precedence("post_id", ("measured_at", "delivery_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachwise.frames import local_table
+from reachwise.frames import local_table, union_all
 from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
 from reachwise.plans.ingest import split_posts, split_table, store_posts
 from reachwise.plans.preparation import prepare_held_out_set, prepare_training_set
@@ -82,7 +82,7 @@ def run_stages(
     else:
         raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
     run = _Run(warehouse, settings)
-    return read_versions(warehouse.spark, [run.complete(name, resume) for name in names])
+    return union_all(read_versions(warehouse.spark, [run.complete(name, resume)]) for name in names)
 
 
 class _Run:

@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,13 +31,16 @@ def build_session(
     builder = SparkSession.builder.appName("reachwise")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage with few bytes but much work, which adaptive execution would merge."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(spark.sparkContext.defaultParallelism, int(configured))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS)))
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -81,9 +81,10 @@ class KeyedTable:
         return self.precedence.merge(settled, read_versions(self._spark, versions[1:]))
 
     def winners_for(self, rows: DataFrame) -> DataFrame:
-        """The present winners of the keys that occur in ``rows``."""
+        """The present winners of the keys that occur in ``rows``, and maybe of a few others."""
         stored = read_versions(self._spark, self._versions.current())
-        return self.precedence.winners(self.precedence.touched(stored, rows))
+        contested, _ = self.precedence.sort_out(stored, rows)
+        return self.precedence.winners(contested)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones, wherever the new row wins."""

@@ -40,6 +40,7 @@ def test_no_stage_loses_an_awkward_row(spark, awkward_dir):
     n_rows = Inputs(spark, awkward_dir).table("base_posts").count()
     n_train = int(n_rows * 0.7)
     report = by_key(runs.run_all_stages(spark, awkward_dir), "stage")
+    assert tuple(report) == STAGES
     assert [report[name].n_rows for name in STAGES] == [n_rows, *[n_train, n_rows - n_train] * 3]
     assert all(report[name][2:] == (None, None) for name in STAGES[:5])
     assert report["train"].model_type == report["test"].model_type

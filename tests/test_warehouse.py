@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
@@ -74,12 +75,25 @@ def test_sql_sees_the_stored_tables_and_leaves_no_views(spark, warehouse):
 
 
 def test_scratch_data_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
+    shared = urlparse(shared_folder(spark)).path
     assert all(shared in path for path in materialize(spark.range(3), "trial").inputFiles())
-    assert Path(Warehouse.scratch(spark).root.path).parent == Path(shared)
+    assert shared in Warehouse.scratch(spark).root.path
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_on(master, settings):
+    """A stand-in for a session, with only what finding the shared folder takes."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    named = {"spark.checkpoint.dir": "hdfs:///shared"}
+    assert shared_folder(session_on("yarn", named)) == "hdfs:///shared"
+    assert shared_folder(session_on("local[2]", named)) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_on("yarn", {}))
+    local = session_on("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) and Path(shared_folder(local)).is_dir()
