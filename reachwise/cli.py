@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from reachwise.operators.correlation import correlation_report
 from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
+from reachwise.operators.scoring import EngagementModel
 from reachwise.plans import ingest
 from reachwise.plans.stages import STAGES, RunSettings, run_stages
 from reachwise.plans.validation import diagnose_saved
 from reachwise.queries import all_queries
 from reachwise.schema import COUNTS, SEED
 from reachwise.session import build_session
-from reachwise.sources.files import FILE_FORMATS, read_posts
+from reachwise.sources.files import FILE_FORMATS, read_posts, read_weights
+from reachwise.sources.models import save_model
 from reachwise.sources.synthetic import DEFAULT_SIZE, generate_posts
 from reachwise.sources.warehouse import DATA_SOURCES, WRITE_MODES, Warehouse, stage_table
 
@@ -59,6 +61,12 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return name
 
 
+def _adopt(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    """Make a weights table from elsewhere the saved model."""
+    weights = read_weights(warehouse.spark, options.path, options.format)
+    return save_model(warehouse, EngagementModel(weights))
+
+
 def _correlate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Correlate columns of a raw table with another one."""
     pairs = [(column, options.against) for column in options.columns]
@@ -124,6 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     load.add_argument("--mode", choices=WRITE_MODES, default="replace")
 
+    adopt = command(_adopt)
+    adopt.add_argument("path")
+    adopt.add_argument("--format", choices=FILE_FORMATS, default="csv")
+
     correlate = command(_correlate)
     correlate.add_argument("columns", nargs="*", default=list(COUNTS))
     correlate.add_argument("--against", default="reach")

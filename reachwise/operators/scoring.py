@@ -33,9 +33,12 @@ class EngagementModel:
         require_columns(self.weights, _coefficient_columns(self.weights))
 
     def target(self) -> str:
-        """The column that the model predicts. Old weights tables do not name it."""
-        named = "target_col" in self.weights.columns and self.weights.first()
-        return named.target_col if named else "reach_log"
+        """The column that the model predicts."""
+        return self._label("target_col", "reach_log")
+
+    def family(self) -> str:
+        """``linear`` or ``rf``."""
+        return self._label("model_type", "linear")
 
     def score(self, posts: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
         """Score with the segment's forest, or with its stored weights where there is none."""
@@ -45,6 +48,10 @@ class EngagementModel:
         predicted = self.forests.predict(scored, "_by_forest")
         return predicted.withColumn(SCORE, F.coalesce("_by_forest", SCORE)).drop("_by_forest")
 
+    def _label(self, column: str, in_old_layout: str) -> str:
+        row = column in self.weights.columns and self.weights.first()
+        return row[column] if row else in_old_layout
+
 
 def scoring_coefficients(weights: DataFrame, keep: Sequence[str] = SEGMENT) -> DataFrame:
     """``alpha``, ``beta``, ``gamma`` and ``intercept`` from either layout of a weights table.

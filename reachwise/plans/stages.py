@@ -1,6 +1,5 @@
 """All stages from the base data to the verdict, behind one entry point that can resume."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reachwise.frames import local_table, union_all
 from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
+from reachwise.operators.scoring import EngagementModel
 from reachwise.plans.ingest import split_posts, split_table, store_posts
 from reachwise.plans.preparation import prepare_held_out_set, prepare_training_set
 from reachwise.plans.training import train
@@ -18,7 +18,7 @@ from reachwise.schema import SEED
 from reachwise.sources.files import read_posts
 from reachwise.sources.folder import Folder
 from reachwise.sources.models import STATE_TABLE, load_weights, model_versions
-from reachwise.sources.versions import Version
+from reachwise.sources.versions import Version, tag_for
 from reachwise.sources.warehouse import (
     DATA_SOURCES,
     MissingInputError,
@@ -130,7 +130,7 @@ class _Run:
         stamps = {item: self._stamp(item) for item in stage.reads}
         if missing := [item for item, stamp in stamps.items() if stamp is None]:
             raise MissingInputError(f"The stage {name} finds no {' and no '.join(missing)}")
-        inputs = hashlib.sha256(repr((stamps, stage.settings)).encode()).hexdigest()[:16]
+        inputs = tag_for(stamps, stage.settings)
         record = log.latest()
         if resume and record and record.tag == inputs and all(map(self._stamp, stage.writes)):
             return record
@@ -163,4 +163,4 @@ class _Run:
 
     def _test(self, _: DataFrame) -> Quality:
         verdict = validate_saved(self.warehouse).first()
-        return load_weights(self.warehouse).first().model_type, verdict.r_squared
+        return EngagementModel(load_weights(self.warehouse)).family(), verdict.r_squared

@@ -1,13 +1,14 @@
-"""Posts in files: reading CSV, JSON, ORC and Parquet, and exporting CSV without loss."""
+"""Reading posts and weights from CSV, JSON, ORC and Parquet, and writing CSV without loss."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reachwise.operators.preparation import TIMESTAMP, nan_to_null
-from reachwise.schema import POSTS
+from reachwise.schema import POSTS, WEIGHTS_TABLE
 from reachwise.sources.folder import Folder
 from reachwise.sources.warehouse import MissingInputError
 
@@ -46,16 +47,16 @@ def read_posts(spark: SparkSession, path: str, file_format: str = "parquet") ->
     A number that does not fit its column fails the read. Times given as text stay text, for the
     import to parse. CSV records may span lines, so large CSV input should come in many files.
     """
-    if file_format not in FILE_FORMATS:
-        raise ValueError(f"The format is one of {FILE_FORMATS}, not {file_format!r}")
-    reader = spark.read.format(file_format).option("mode", "FAILFAST")
-    if file_format == "csv":
-        reader = reader.options(**_CSV, multiLine=True)
-    found = reader.load(require_path(spark, path))
-    posts = found.toDF(*map(standard_name, found.columns))
-    declared = [field for field in POSTS if field.name in posts.columns and field.name != TIMESTAMP]
-    typed = {field.name: F.col(field.name).cast(field.dataType) for field in declared}
-    return nan_to_null(posts.withColumns(typed))
+    typed = [field for field in POSTS if field.name != TIMESTAMP]
+    return _read_standardized(spark, path, file_format, typed)
+
+
+def read_weights(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """Read a weights table made elsewhere, whose names may be spelled like ``Alpha_Likes``."""
+    weights = _read_standardized(spark, path, file_format, WEIGHTS_TABLE)
+    if "target_col" in weights.columns:
+        weights = weights.withColumn("target_col", F.lower("target_col"))
+    return weights
 
 
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -74,3 +75,18 @@ def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     headers = reader.csv(require_path(spark, path)).columns
     fields = [layout[h] if h in layout.names else StructField(h, StringType()) for h in headers]
     return reader.schema(StructType(fields)).csv(path)
+
+
+def _read_standardized(
+    spark: SparkSession, path: str, file_format: str, fields: Iterable[StructField]
+) -> DataFrame:
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"The format is one of {FILE_FORMATS}, not {file_format!r}")
+    reader = spark.read.format(file_format).option("mode", "FAILFAST")
+    if file_format == "csv":
+        reader = reader.options(**_CSV, multiLine=True)
+    found = reader.load(require_path(spark, path))
+    named = found.toDF(*map(standard_name, found.columns))
+    present = [field for field in fields if field.name in named.columns]
+    typed = {field.name: F.col(field.name).cast(field.dataType) for field in present}
+    return nan_to_null(named.withColumns(typed))

@@ -5,6 +5,7 @@ cannot rewrite a table that it reads. Here every write goes to a new numbered su
 only once its marker file exists. A folder has one writer at a time.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -26,6 +27,11 @@ class Version:
     tag: str
 
 
+def tag_for(*inputs: object) -> str:
+    """A tag by which a later run can tell whether a version was made from these same inputs."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+
+
 class VersionedFolder:
     """A folder whose content is its latest replacing write plus the appends after it."""
 

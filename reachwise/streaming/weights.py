@@ -21,6 +21,7 @@ from reachwise.operators.moments import (
 )
 from reachwise.operators.preparation import Medians, modelling_rows
 from reachwise.schema import COUNTS, SEGMENT
+from reachwise.sources.versions import tag_for
 from reachwise.streaming.posts import DELIVERY
 from reachwise.streaming.sinks import Destination, KeyedTable
 
@@ -40,11 +41,11 @@ class RunningWeights:
     def apply(self, deliveries: DataFrame) -> None:
         """Take in a batch. Taking in the same batch again changes nothing.
 
-        The sums carry the version of the posts that they describe. If a stop came between the two
-        writes, the versions differ and the sums are counted afresh.
+        The sums are tagged with the posts and medians that they rest on. After a stop between the
+        two writes, or a restart with other medians, the tag differs and they are counted afresh.
         """
         sums = self._warehouse.versions(self._sums_table).latest()
-        if sums is None or sums.tag != self._posts.version():
+        if sums is None or sums.tag != self._basis():
             self._posts.merge(deliveries)
             self._store(self._terms(self._posts.read()))
             return
@@ -54,6 +55,9 @@ class RunningWeights:
             self._posts.merge(deliveries)
             self._store(union_all([so_far, self._terms(before, sign=-1), self._terms(after)]))
 
+    def _basis(self) -> str:
+        return tag_for(self._posts.version(), sorted(self._medians.items()))
+
     def _terms(self, posts: DataFrame, sign: int = 1) -> DataFrame:
         rows = as_variables(modelling_rows(posts, self._medians), SEGMENT, "reach_log")
         return rows.selectExpr(
@@ -65,7 +69,7 @@ class RunningWeights:
 
     def _store(self, terms: DataFrame) -> None:
         totals = terms.groupBy(*SEGMENT).agg(*(F.expr(f"sum({c}) AS {c}") for c in SUM_COLUMNS))
-        self._warehouse.write(self._sums_table, totals, tag=self._posts.version())
+        self._warehouse.write(self._sums_table, totals, tag=self._basis())
         moments = moments_from_sums(self._warehouse.read(self._sums_table))
         self._warehouse.write(self._weights_table, weights_from_moments(moments))
 

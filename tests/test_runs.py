@@ -8,7 +8,7 @@ from reachwise.operators.forests import ForestSettings
 from reachwise.operators.ranges import Range
 from reachwise.operators.scoring import SCORE, EngagementModel
 from reachwise.plans import stages
-from reachwise.plans.preparation import prepare_training_set
+from reachwise.plans.preparation import prepare_held_out_set, prepare_training_set
 from reachwise.plans.stages import STAGES, RunSettings, run_stages
 from reachwise.plans.training import NothingToFitError, train
 from reachwise.plans.validation import SCORED_TABLE, validate
@@ -162,3 +162,14 @@ def test_the_command_line(spark, finished, tiny_dir, tmp_path, capsys):
     assert "row_share" in run(tmp_path, "query", "missing_segments", tiny_dir)[1]
     assert run(tmp_path, "diagnose")[0] == 1
     assert "n_outlier_cells" in run(finished.root.path, "diagnose")[1]
+
+
+@pytest.mark.parametrize("table", ["saved_weights", "legacy_weights"])
+def test_weights_from_elsewhere_can_be_validated(spark, warehouse, tiny_dir, tmp_path, table):
+    inputs = Inputs(spark, tiny_dir)
+    weights = inputs.table(table).toPandas().replace("reach_log", "Reach_log")
+    weights.rename(columns=str.title).to_csv(tmp_path / "weights.csv", index=False)
+    assert cli.main(["--warehouse", warehouse.root.path, "adopt", f"{tmp_path}/weights.csv"]) == 0
+    assert_same_rows(load_weights(warehouse), inputs.table(table), tolerance=0)
+    prepare_held_out_set(warehouse, inputs.test, refit=True)
+    assert run_stages(warehouse, RunSettings(), "test").first()[:3] == ("test", 240, "linear")

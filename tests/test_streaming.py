@@ -116,6 +116,26 @@ def test_weights_recover_from_a_stop_between_their_writes(
     trial.check()
 
 
+def test_weights_are_counted_afresh_when_the_medians_change(spark, awkward_dir, tmp_path):
+    trial = Trial(spark, "segment_weights", awkward_dir, tmp_path)
+    (medians,) = trial.fixed
+    trial.fixed = [dict.fromkeys(medians, 5.0)]
+    trial.run(new_files=2)
+    trial.fixed = [medians]
+    trial.run(new_files=1)
+    trial.check()
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tiny_dir):
+    to = Destination(warehouse, "raw", interval="1 second")
+    query = posts.land_deliveries(read_feed(spark, f"{tiny_dir}/post_feed.parquet"), to)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and warehouse.tables() == ["raw"] and not to.read().isEmpty()
+    finally:
+        query.stop()
+
+
 def test_small_merges_do_not_rewrite_a_large_table(spark, warehouse):
     def rows(count, version):
         return spark.range(count).selectExpr("md5(string(id)) AS key", f"{version} AS version")
