@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from statistics import NormalDist
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachwise.operators.quantiles import rough_quantiles
+from reachwise.functions.statistics import leading_bits
 
 EDGES_SUFFIX = "_edges"
 
@@ -20,6 +20,9 @@ _BIN_BITS = 5
 MAX_BINS = 2**_BIN_BITS
 # Bins cover equal steps of a normal distribution, out to this many deviations on either side.
 _SPAN = 3.2
+# Histogram cells tell values apart to about three significant digits.
+_CELL_BITS = 10
+_FLOOD_LIMIT = 8
 
 
 def edge_columns(inputs: Sequence[str]) -> list[str]:
@@ -35,18 +38,20 @@ def learn_edges(
 ) -> DataFrame:
     """Per group, ``n_rows`` and for each input ``<input>_edges``, the upper ends of its bins.
 
-    The edges are quantiles, closer together in the tails, where the remarkable posts are.
+    The edges are quantiles, closer together in the tails, where the remarkable posts are. They come
+    from a histogram rather than a sketch, and so do not depend on the order of the rows.
     """
     if not 2 <= max_bins <= MAX_BINS:
         raise ValueError(f"The number of bins lies between 2 and {MAX_BINS}, unlike {max_bins}")
     fractions = [NormalDist().cdf(step) for step in np.linspace(-_SPAN, _SPAN, max_bins + 1)[1:-1]]
-    filled = rows.select(*keys, *(F.expr(f"{_without_gaps(name)} AS `{name}`") for name in inputs))
+    cells = _histogram(rows, inputs, keys)
+    wanted = cells.withColumn("fraction", F.explode(F.lit(np.array(fractions))))
+    found = wanted.where("fraction * total > up_to - weight AND fraction * total <= up_to")
     edges = [
-        F.expr(f"sort_array(collect_set(if(column_name = '{name}', quantile, NULL))) AS `{column}`")
-        for name, column in zip(inputs, edge_columns(inputs))
+        F.expr(f"sort_array(collect_set(if(input = {index}, high, NULL))) AS `{column}`")
+        for index, column in enumerate(edge_columns(inputs))
     ]
-    found = rough_quantiles(filled, inputs, fractions, keys)
-    return found.groupBy(*keys).agg(F.expr("max(n_values) AS n_rows"), *edges)
+    return found.groupBy(*keys).agg(F.expr("max(n_rows) AS n_rows"), *edges)
 
 
 def with_bins(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -63,6 +68,25 @@ def with_bins(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.drop(*edge_columns(inputs), *values)
 
 
+def _histogram(rows: DataFrame, inputs: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per cell of each input, its ``high`` end, its ``weight`` and the weight ``up_to`` there.
+
+    The weight is the number of rows, but held to a part of all other cells' rows. Otherwise a flood
+    of copies would draw every edge to itself.
+    """
+    values = ", ".join(map(_without_gaps, inputs))
+    stacked = rows.select(*keys, F.expr(f"posexplode(array({values})) AS (input, value)"))
+    cells = stacked.groupBy(*keys, "input", leading_bits("value", _CELL_BITS).alias("cell"))
+    of_input = Window.partitionBy(*keys, "input")
+    return (
+        cells.agg(F.expr("count(*) AS size"), F.expr("max(value) AS high"))
+        .withColumn("n_rows", F.sum("size").over(of_input))
+        .withColumn("weight", F.expr(f"least(size, (n_rows - size) DIV {_FLOOD_LIMIT} + 1)"))
+        .withColumn("up_to", F.sum("weight").over(of_input.orderBy("cell")))
+        .withColumn("total", F.sum("weight").over(of_input))
+    )
+
+
 def _without_gaps(name: str) -> str:
     """Trees cannot take a missing value, so it enters as 0."""
     return f"nanvl(coalesce(double(`{name}`), 0d), 0d)"

@@ -20,9 +20,7 @@ from reachwise.schema import require_columns
 DEFAULT_ACCURACY = 10_000
 
 _BITS_PER_PASS = (13, 33, DOUBLE_BITS)
-_ROUGH_BITS = 10
 _WHOLE_NUMBER_CELLS = 2**17
-_INTERPOLATED = "fraction * (n_values - 1)"
 _REQUEST = ("fraction", "n_values", "position")
 
 
@@ -50,7 +48,7 @@ def quantiles(
     quantile = f"if(lower = upper OR position = floor(position), lower, {between}) AS quantile"
     result = [*keys, "column_name", "fraction", "n_values", F.expr(quantile)]
     scaled = {side: scale(side) for side in ("lower", "upper")}
-    found = values_around(frame, columns, fractions, keys, F.expr(_INTERPOLATED))
+    found = values_around(frame, columns, fractions, keys, F.expr("fraction * (n_values - 1)"))
     return found.narrowed(lambda table: table.withColumns(scaled).select(*result))
 
 
@@ -89,19 +87,6 @@ def estimate_medians(
     return one_row_each(frame, estimates)
 
 
-def rough_quantiles(
-    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], keys: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of ``quantiles`` to about three significant digits, from a single pass.
-
-    Unlike a sketch's estimates, they do not depend on the order of the rows.
-    """
-    values, position = _values(frame, columns, keys), F.expr(_INTERPOLATED)
-    cell, quantile = leading_bits("_value", _ROUGH_BITS), F.expr("_high AS quantile")
-    cells = _first_pass(values, [*keys, "_column"], fractions, position, cell)
-    return cells.select(*keys, _column_name(columns), "fraction", "n_values", quantile)
-
-
 def values_around(
     frame: DataFrame,
     columns: Sequence[str],
@@ -117,10 +102,7 @@ def values_around(
     values, group = _values(frame, columns, keys), [*keys, "_column"]
     request, unsettled = [*group, *_REQUEST], "lower IS NULL OR upper IS NULL"
 
-    # Both terms keep the order of the values, so their sum does, and it cuts wherever either cuts.
-    whole = F.expr(f"floor(least(greatest(_value, 0), {_WHOLE_NUMBER_CELLS}))")
-    coarse = leading_bits("_value", _BITS_PER_PASS[0]) + whole
-    found = Lookup.of(_first_pass(values, group, fractions, position, coarse))
+    found = Lookup.of(_first_pass(values, group, fractions, position))
     for bits in _BITS_PER_PASS[1:]:
         pending = found.narrowed(lambda table: table.where(unsettled))
         if pending.frame.isEmpty():
@@ -143,15 +125,13 @@ def _values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> Da
 
 
 def _first_pass(
-    values: DataFrame,
-    group: Sequence[str],
-    fractions: Sequence[float],
-    position: Column,
-    cell: Column,
+    values: DataFrame, group: Sequence[str], fractions: Sequence[float], position: Column
 ) -> DataFrame:
     """The cell of each wanted position, found together with the group sizes that it depends on."""
+    # Both terms keep the order of the values, so their sum does, and it cuts wherever either cuts.
+    whole = F.expr(f"floor(least(greatest(_value, 0), {_WHOLE_NUMBER_CELLS}))")
     cells = (
-        _histogram(values, group, cell)
+        _histogram(values, group, leading_bits("_value", _BITS_PER_PASS[0]) + whole)
         .selectExpr("*", "_total AS n_values", f"explode({_as_array(fractions)}) AS fraction")
         .withColumn("position", position)
         .selectExpr("*", "floor(position) AS _rank", "double(NULL) AS _beyond")

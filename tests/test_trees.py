@@ -66,3 +66,10 @@ def test_bins_follow_each_groups_own_edges(spark, max_bins):
     assert len(edges["wide"]) == max_bins - 1 and edges["one"] == [7]
     for row in with_bins(attach(rows, learned, ["key"]), ["x"]).collect():
         assert row.x_bin == np.searchsorted(edges[row.key], row.x or 0.0)
+
+
+def test_a_flood_of_one_value_leaves_the_others_their_bins(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 1000, id, 500) AS x")
+    (learned,) = learn_edges(rows, ["x"], [], 32).collect()
+    assert learned.n_rows == 200_000
+    assert np.diff([0, *learned.x_edges, 999]).max() < 120
