@@ -1,7 +1,13 @@
 """Working folders on shared storage, so that intermediate results outlive any executor."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,31 +15,69 @@ from reachwise.sources.folder import Folder, OwnedFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session without separate executors may leave it unset; it uses the temporary folder.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reachwise-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
-    """Make a new folder in the shared folder. It is removed when the application ends."""
-    folder = Folder(spark, shared_folder(spark)).make(f"{purpose}-{uuid.uuid4().hex}")
+    """Make a new folder in the shared folder.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
+    folder = Folder(spark, shared_folder(spark)).make(f"reachwise-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving. Whatever reads them must be done by then.
+
+    As a decorator it suits a job that writes all its results to lasting tables.
+    """
+    made: list[OwnedFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which cuts its lineage."""
-    path = f"{scratch_folder(frame.sparkSession, purpose).path}/rows"
+    return _store(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and remove the scratch tables that led to it."""
+
+    @wraps(operator)
+    def run(frame: DataFrame, *args, **options) -> DataFrame:
+        folder = scratch_folder(frame.sparkSession, operator.__name__.strip("_"))
+        with scratch_scope():
+            return _store(operator(frame, *args, **options), folder)
+
+    return run
+
+
+def _store(frame: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
