@@ -186,7 +186,7 @@ def _scan_for(docs: DataFrame, text_col: str, windows: BenchmarkWindows) -> Data
         text_of(text_col),
         F.col("hit_spans"),
     )
-    all_items = F.sort_array(F.array_union(earlier, "item_ids"))
+    all_items = F.sort_array(F.array_union(earlier, F.array_compact("item_ids")))
     return scanned.withColumn("item_ids", all_items).drop(earlier)
 
 

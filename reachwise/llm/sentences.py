@@ -1,12 +1,20 @@
-"""Sentences as lists of words, spelled so that the usual disguises of a word fall away."""
+"""Sentences as sets of words, spelled so that the usual disguises of a word fall away."""
 
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reachwise.llm.arrays import binary_array, offsets_of, ranges, run_offsets, run_starts
+from reachwise.llm.arrays import (
+    binary_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    run_starts,
+)
 from reachwise.llm.words import ALPHANUMERIC, Words
 
 # Longer words and sentences are cut into several; nothing is left out.
@@ -23,8 +31,8 @@ _MARKS[ord("\n")] = _SPACE | _STOP | _LINE_BREAK
 @dataclass(frozen=True)
 class Sentences:
     words: pa.Array  # distinct, each between two spaces
-    sequence: np.ndarray  # each occurrence, as a position in ``words``
-    word_offsets: np.ndarray  # first occurrence of each sentence
+    sequence: np.ndarray  # the distinct words of each sentence, as positions in ``words``
+    word_offsets: np.ndarray  # where each sentence begins in ``sequence``
     offsets: np.ndarray  # first sentence of each text
 
     @classmethod
@@ -36,7 +44,7 @@ class Sentences:
         """
         runs = Words.of(pc.utf8_lower(texts), ALPHANUMERIC, fold_case=False)
         lengths = runs.ends - runs.starts
-        owners = np.repeat(np.arange(len(texts)), runs.counts)
+        owners = owners_of(runs.offsets)
         before = np.roll(np.bitwise_or.reduceat(_MARKS.take(runs.data), runs.starts), 1)
         before[run_starts(owners)] = _MARKS[ord("\n")]
 
@@ -53,7 +61,10 @@ class Sentences:
         coded = binary_array(letters, cuts).dictionary_encode()
         edge, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
         words = pc.binary_join_element_wise(edge, coded.dictionary, edge, nothing)
-        return cls(words, coded.indices.to_numpy(), word_offsets, first_sentence[by_text])
+        sequence = coded.indices.to_numpy()
+        is_new = ~pd.Series(owners_of(word_offsets) << 32 | sequence).duplicated().to_numpy()
+        word_offsets = offsets_of(is_new)[word_offsets]
+        return cls(words, sequence[is_new], word_offsets, first_sentence[by_text])
 
 
 def _at_most(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

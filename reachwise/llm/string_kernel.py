@@ -21,13 +21,13 @@ _CHUNK_BYTES = 2**15
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    length: int = 3
-    max_gaps: int = 3
-    decay: float = 0.6
+    length: int = 5
+    max_gaps: int = 2
+    decay: float = 0.8
 
     def __post_init__(self):
-        if not (1 <= self.length <= 4 and 0 <= self.max_gaps <= 15):
-            raise ValueError("length must be from 1 to 4, and max_gaps from 0 to 15")
+        if not (1 <= self.length <= 5 and 0 <= self.max_gaps <= 15):
+            raise ValueError("length must be from 1 to 5, and max_gaps from 0 to 15")
 
     def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The strings' unit vectors in sparse form: string, subsequence as an integer, value."""

@@ -5,20 +5,32 @@ is approximated from its values against a few hundred landmark words (Nyström),
 linear in those and is fitted by Newton's method on the squared hinge loss (Chapelle 2007).
 
 A label may belong to a sentence or to a longer text. All sentences of a harmless text are harmless.
-Of a toxic text, the sentences that the machine itself finds worst are taken as toxic and the others
-stay unlabelled (multiple-instance learning, Andrews et al. 2002). A text is as toxic as its worst
-sentence.
+Of a toxic text, the tenth that the machine itself finds worst is taken as toxic and the rest stays
+unlabelled (multiple-instance learning, Andrews et al. 2002). Each toxic sentence is also learned
+with a stray character in every word, so that the weaker match of a disguised insult is enough.
+
+A logistic curve turns the margins of a text's worst sentence and worst tenth into its score.
 """
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.llm.arrays import list_array, owners_of, reduce_rows
+from reachwise.llm.arrays import (
+    binary_array,
+    bytes_of,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    reduce_rows,
+)
 from reachwise.llm.blocks import (
     BLOCK_BYTES,
     Columns,
@@ -39,15 +51,15 @@ MAX_TRAINING_BYTES = 8 * 2**20
 
 _TRAINING_BYTES_PER_TASK = 2**20
 _TRAINING_BLOCK_BYTES = BLOCK_BYTES // 8
-# A sentence of a toxic text is labelled toxic if it is the worst one or has this margin.
-_WITNESS_MARGIN = 0.5
-# The logistic curve from margins to scores. It puts the default threshold at a margin of 0.
-_SLOPE, _SHIFT = 5.0, float(np.log(THRESHOLD / (1 - THRESHOLD)))
-_STEM_BYTES = 4
+_WORST_ONE_IN = 10
+_STEM_BYTES = 6
+# A word or stem counts as seen in this many more texts of either label, so rare ones lean little.
+_LEANING_PRIOR = 8
+_CURVE_PENALTY, _CURVE_STEPS = 0.1, 30
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class SentenceMachine:
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
@@ -57,13 +69,32 @@ class ToxicityModel:
         per_word = self.landmarks.weighted_sums(sentences.words, self.coefficients)
         return reduce_rows(per_word[sentences.sequence], sentences.word_offsets) + self.bias
 
+    def evidence(self, texts: pa.Array) -> Columns:
+        """Per text, the margin of its ``worst`` sentence and the mean one of its worst ``tenth``."""
+        sentences = Sentences.of(texts)
+        margins, offsets = self.margins(sentences).clip(-1, 1), sentences.offsets
+        is_worst = _among_worst(margins, offsets)
+        n_worst = reduce_rows(is_worst * 1, offsets, empty=1)
+        return {
+            "worst": reduce_rows(margins, offsets, np.maximum, empty=-1),
+            "tenth": reduce_rows(margins * is_worst, offsets, empty=-1) / n_worst,
+            "n_sentences": np.diff(offsets),
+            "n_toxic_sentences": reduce_rows((margins > 0) * 1, offsets),
+        }
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    machine: SentenceMachine
+    curve: np.ndarray
+
 
 @scratch_scope()
 def fit_toxicity(
     labelled: DataFrame,
-    n_landmarks: int = 512,
+    n_landmarks: int = 384,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    cost: float = 1.0,
+    cost: float = 0.3,
     n_steps: int = 6,
     max_training_bytes: int = MAX_TRAINING_BYTES,
     text_col: str = "text",
@@ -76,50 +107,46 @@ def fit_toxicity(
     of the ``n_steps`` Newton steps is one Spark job.
 
     Rows without a label or a text teach nothing, and repeated rows count once. Without a toxic
-    example, as from an empty table, the model finds everything harmless.
+    example, as from an empty table, the model predicts that nothing is toxic.
     """
     label = (F.col(label_col).cast("int") > 0).alias("label")
     examples = labelled.select(label, text_of(text_col).alias("text"))
     n_tasks = max(max_training_bytes // _TRAINING_BYTES_PER_TASK, 1)
-    sample = labelled_sample(examples, max_training_bytes).distinct().repartition(n_tasks)
+    sample = labelled_sample(examples, max_training_bytes).repartition(n_tasks, "text").distinct()
     sample = materialize(sample, "toxicity-examples")
 
     landmarks = Landmarks(kernel, _landmark_words(sample, n_landmarks))
     # Maps similarities and a constant to Nyström features and that constant.
     to_features = np.pad(landmarks.nystrom_map(), (0, 1))
     to_features[-1, -1] = 1
-    model = ToxicityModel(landmarks, np.zeros(len(landmarks)), 0.0)
+    machine = SentenceMachine(landmarks, np.zeros(len(landmarks)), 0.0)
     for _ in range(n_steps):
-        moments = _violator_moments(sample, model)
+        moments = _violator_moments(sample, machine)
         gram, pull = to_features.T @ moments[:, :-1] @ to_features, to_features.T @ moments[:, -1]
         # The bias is drawn towards -1, so that what was never seen is harmless.
         pull[-1] -= 1 / cost
         weights = to_features @ np.linalg.solve(gram + np.eye(len(gram)) / cost, pull)
-        model = ToxicityModel(landmarks, weights[:-1], float(weights[-1]))
-    return model
+        machine = SentenceMachine(landmarks, weights[:-1], float(weights[-1]))
+    return ToxicityModel(machine, _fit_curve(sample, machine))
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """Add a ``score`` from 0 to 1 for the worst sentence of each whole text, without a shuffle.
+    """Add a ``score`` from 0 to 1 from all sentences of each text, without a shuffle.
 
-    ``predicted`` is 1 from ``threshold`` on, and ``n_toxic_sentences`` counts the sentences that
-    reach it. The score orders texts but is not a calibrated probability. A text that is null or has
-    no word scores 0. Every row is kept, equal texts get equal scores, and columns named like the
-    results are replaced.
+    It estimates the chance of the toxic label if both labels were equally common. ``predicted`` is
+    1 from ``threshold`` on, and ``n_toxic_sentences`` counts the sentences with a positive margin.
+    A text that is null or has no word scores 0. Every row is kept, equal texts get equal scores,
+    and columns named like the results are replaced.
     """
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> Columns:
-        sentences = Sentences.of(texts)
-        scores = (1 + np.tanh((_SLOPE * shared.value.margins(sentences) + _SHIFT) / 2)) / 2
-        worst = reduce_rows(scores, sentences.offsets, np.maximum)
-        return {
-            "score": worst,
-            "predicted": worst >= threshold,
-            "n_toxic_sentences": reduce_rows((scores >= threshold) * 1, sentences.offsets),
-        }
+        evidence = shared.value.machine.evidence(texts)
+        scores = _logistic(_curve_inputs(evidence) @ shared.value.curve)
+        scores[evidence["n_sentences"] == 0] = 0
+        return {**evidence, "score": scores, "predicted": scores >= threshold}
 
     layout = "score double, predicted int, n_toxic_sentences long"
     return with_computed(docs, layout, score, text_of(text_col))
@@ -135,59 +162,74 @@ def drop_toxic(
 
 
 def _landmark_words(sample: DataFrame, n_landmarks: int) -> pa.Array:
-    """The words whose letter sequences lean most towards toxic texts.
+    """The words that lean most towards toxic texts, by the texts that hold them or a stem of them.
 
-    A third are taken from harmless texts, so that the machine can tell insults from look-alikes.
+    A third also occur in harmless texts, so that the machine can tell insults from look-alikes.
     """
 
     def count(block: pa.RecordBatch) -> Iterator[Columns]:
-        sentences = Sentences.of(block["text"])
-        n_words = np.diff(sentences.word_offsets[sentences.offsets])
-        is_toxic = np.repeat(block["label"].to_numpy(zero_copy_only=False), n_words)
-        toxic, harmless = (
-            np.bincount(sentences.sequence[side], minlength=len(sentences.words))
-            for side in (is_toxic, ~is_toxic)
-        )
-        yield {"word": sentences.words, "toxic": toxic, "harmless": harmless}
-
-    def sums(*columns: Column) -> list[Column]:
-        return [F.sum(column).alias(name) for column, name in zip(columns, ("toxic", "harmless"))]
-
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    counted = map_blocks(sample, "word binary, toxic long, harmless long", count)
-    words = materialize(counted.groupBy("word").agg(*sums(toxic, harmless)), "labelled-words")
-    n_toxic, n_harmless = (n or 1 for n in words.agg(*sums(toxic, harmless)).first())
-    share_toxic = n_toxic / (n_toxic + n_harmless)
-
-    places = F.sequence(F.lit(1), F.greatest(F.length("word") - _STEM_BYTES + 1, F.lit(1)))
-    stems = F.transform(places, lambda at: F.col("word").substr(at, F.lit(_STEM_BYTES)))
-    by_stem = words.withColumn("stem", F.explode(stems))
-    leaning = F.log((toxic / share_toxic + 4) / (harmless / (1 - share_toxic) + 4))
-    leanings = by_stem.groupBy("stem").agg(*sums(toxic, harmless))
-    rated = (
-        by_stem.join(leanings.select("stem", leaning.alias("leaning")), "stem")
-        .groupBy("word", "toxic", "harmless")
-        .agg(F.avg("leaning").alias("leaning"))
+        sentences, n_texts = Sentences.of(block["text"]), Counter()
+        spellings = sentences.words.to_pylist()
+        by_text = np.split(sentences.sequence, sentences.word_offsets[sentences.offsets[1:-1]])
+        for label, sequence in zip(block["label"].to_pylist(), by_text):
+            words = {spellings[word] for word in sequence.tolist()}
+            n_texts.update((word, False, label) for word in words)
+            n_texts.update({(stem, True, label) for word in words for stem in _stems(word)})
+        if n_texts:
+            yield dict(zip(("term", "is_stem", "label"), zip(*n_texts)), n=list(n_texts.values()))
+
+    label, n = F.col("label"), F.col("n")
+    counted = map_blocks(sample, "term binary, is_stem boolean, label boolean, n long", count)
+    terms = counted.groupBy("term", "is_stem").agg(
+        F.sum(F.when(label, n).otherwise(0)).alias("toxic"),
+        F.sum(F.when(~label, n).otherwise(0)).alias("harmless"),
+    )
+    terms = materialize(terms, "labelled-terms")
+    n_toxic, n_harmless = (total or 1 for total in terms.groupBy().sum("toxic", "harmless").first())
+    toxic = F.col("toxic") * ((n_toxic + n_harmless) / n_toxic) + _LEANING_PRIOR
+    harmless = F.col("harmless") * ((n_toxic + n_harmless) / n_harmless) + _LEANING_PRIOR
+    terms = terms.withColumn("leaning", F.log(toxic / harmless))
+
+    places = F.sequence(F.lit(1), F.greatest(F.length("term") - _STEM_BYTES + 1, F.lit(1)))
+    own_stems = F.transform(places, lambda at: F.col("term").substr(at, F.lit(_STEM_BYTES)))
+    stems = terms.where("is_stem").selectExpr("term AS stem", "leaning AS stem_leaning")
+    ranked = (
+        terms.where("NOT is_stem")
+        .withColumn("stem", F.explode(own_stems))
+        .join(stems, "stem")
+        .groupBy("term", "harmless")
+        .agg(F.max(F.col("leaning") + F.col("stem_leaning")).alias("rating"))
     )
-    ranked = rated.orderBy(F.desc(F.col("leaning") * F.log(2 + toxic + harmless)), "word")
-    look_alikes = ranked.where(harmless > 0).limit(n_landmarks // 3)
-    insults = ranked.where(harmless == 0).limit(n_landmarks - n_landmarks // 3)
-    chosen = sorted(bytes(row.word) for row in insults.union(look_alikes).collect())
+    ranked = materialize(ranked, "rated-words").orderBy(F.desc("rating"), "term")
+    look_alikes = ranked.where("harmless > 0").limit(n_landmarks // 3)
+    insults = ranked.where("harmless = 0").limit(n_landmarks - n_landmarks // 3)
+    chosen = sorted(bytes(row.term) for row in insults.union(look_alikes).collect())
     return pa.array(chosen, pa.large_binary())
 
 
-def _violator_moments(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
+def _stems(word: bytes) -> list[bytes]:
+    return [word[at : at + _STEM_BYTES] for at in range(max(len(word) - _STEM_BYTES + 1, 1))]
+
+
+def _among_worst(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark the tenth of each text's sentences with the largest margins, and those tied with it."""
+    texts = owners_of(offsets)
+    last_place = offsets[:-1] + (np.diff(offsets) - 1) // _WORST_ONE_IN
+    return margins >= margins[np.lexsort((-margins, texts))][last_place[texts]]
+
+
+def _violator_moments(sample: DataFrame, machine: SentenceMachine) -> np.ndarray:
     """Sum ``x [x, y]`` over the labelled sentences within the margin.
 
     ``x`` holds a sentence's similarities to the landmarks and a 1, and ``y`` is its label as ±1.
     """
-    shared, size = share(sample.sparkSession, model), len(model.landmarks) + 1
+    shared, size = share(sample.sparkSession, machine), len(machine.landmarks) + 1
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros((size, size + 1))
         for block in text_blocks(batches, _TRAINING_BLOCK_BYTES):
-            examples = _violators(block, shared.value)
-            total += examples[:, :-1].T @ examples
+            for examples in _violators(block, shared.value):
+                total += examples[:, :-1].T @ examples
         yield {"moments": list_array(np.array([0, total.size]), total.ravel())}
 
     # One matrix for each task, and the number of tasks follows from the bound on the sample.
@@ -196,19 +238,62 @@ def _violator_moments(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
     return parts.combine_chunks().flatten().to_numpy().reshape(-1, size, size + 1).sum(axis=0)
 
 
-def _violators(block: pa.RecordBatch, model: ToxicityModel) -> np.ndarray:
+def _violators(block: pa.RecordBatch, machine: SentenceMachine) -> Iterator[np.ndarray]:
+    """Rows ``[x, y]`` for the labelled sentences, and once more for the toxic ones in disguise."""
     sentences = Sentences.of(block["text"])
-    margins, texts = model.margins(sentences), owners_of(sentences.offsets)
-    in_toxic = block["label"].to_numpy(zero_copy_only=False)[texts]
-    worst = reduce_rows(margins, sentences.offsets, np.maximum)[texts]
-    labels = np.where(in_toxic, 1.0, -1.0)
-    is_labelled = ~in_toxic | (margins >= np.minimum(worst, _WITNESS_MARGIN))
-    chosen = np.flatnonzero(is_labelled & (labels * margins < 1))
-
+    margins = machine.margins(sentences)
+    in_toxic = block["label"].to_numpy(zero_copy_only=False)[owners_of(sentences.offsets)]
+    labels = np.where(in_toxic, _among_worst(margins, sentences.offsets), -1)
+    yield _examples(sentences, labels * (labels * margins < 1), machine.landmarks)
+    if machine.coefficients.any():
+        disguised = replace(sentences, words=_with_stray_byte(sentences.words))
+        labels = (labels > 0) & (machine.margins(disguised) < 1)
+        yield _examples(disguised, labels, machine.landmarks)
+
+
+def _with_stray_byte(words: pa.Array) -> pa.Array:
+    """Insert a byte that no text has into each word, at a place that its letters decide."""
+    data, offsets = bytes_of(words)
+    draws = (mix(reduce_rows(data.astype(np.int64), offsets) + len(data)) >> 1).view(np.int64)
+    places = offsets[:-1] + 2 + draws % np.maximum(np.diff(offsets) - 3, 1)
+    return binary_array(np.insert(data, places, 0xFF), offsets + np.arange(len(offsets)))
+
+
+def _examples(sentences: Sentences, labels: np.ndarray, landmarks: Landmarks) -> np.ndarray:
+    """The rows of the sentences whose label is not 0."""
+    chosen = np.flatnonzero(labels)
     starts, lengths = sentences.word_offsets[chosen], np.diff(sentences.word_offsets)[chosen]
-    per_word = model.landmarks.similarities(sentences.words)
-    sums = np.zeros((len(chosen), len(model.landmarks)), np.float32)
+    used, sequence = np.unique(sentences.sequence[ranges(starts, lengths)], return_inverse=True)
+    per_word, firsts = landmarks.similarities(sentences.words.take(used)), offsets_of(lengths)
+    sums = np.zeros((len(chosen), len(landmarks)), np.float32)
     for position in range(lengths.max(initial=0)):
         longer = np.flatnonzero(lengths > position)
-        sums[longer] += per_word[sentences.sequence[starts[longer] + position]]
+        sums[longer] += per_word[sequence[firsts[longer] + position]]
     return np.column_stack([sums, np.ones(len(chosen)), labels[chosen]])
+
+
+def _fit_curve(sample: DataFrame, machine: SentenceMachine) -> np.ndarray:
+    """Logistic regression on two numbers per sampled text, with both labels weighted equally."""
+    shared = share(sample.sparkSession, machine)
+    layout = "worst double, tenth double"
+    rated = with_computed(sample, layout, lambda t: shared.value.evidence(t), F.col("text"))
+    table = rated.drop("text").toArrow()
+    inputs, labels = _curve_inputs(table), table["label"].to_numpy().astype(int)
+    n_per_label = np.bincount(labels, minlength=2)[labels]
+    targets = (labels * n_per_label + 1) / (n_per_label + 2)
+    weights = len(labels) / (2 * n_per_label)
+    curve = np.zeros(inputs.shape[1])
+    for _ in range(_CURVE_STEPS):
+        fitted = _logistic(inputs @ curve)
+        slope = inputs.T @ (weights * (fitted - targets)) + _CURVE_PENALTY * curve
+        bend = (inputs.T * weights * fitted * (1 - fitted)) @ inputs
+        curve -= np.linalg.solve(bend + _CURVE_PENALTY * np.eye(len(curve)), slope)
+    return curve
+
+
+def _curve_inputs(evidence: Columns | pa.Table) -> np.ndarray:
+    return np.column_stack([evidence["worst"], evidence["tenth"], np.ones(len(evidence["worst"]))])
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
