@@ -5,11 +5,14 @@ number of groups, so each such table is measured before it is sent to the execut
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachwise.frames import cached
 from reachwise.sources.scratch import materialize
 
 IN_MEMORY_ROWS = 10_000
@@ -26,18 +29,25 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
-        """Compute a table that is expected to be tiny into memory, or store it if it is not."""
-        head = table.limit(IN_MEMORY_ROWS + 1).toArrow()
-        if head.num_rows > IN_MEMORY_ROWS or head.nbytes > BROADCAST_BYTES:
-            return cls.stored(table)
-        return cls(table.sparkSession.createDataFrame(head, table.schema), small=True)
+        """Compute a table that is expected to be tiny into memory, or store it if it is not.
+
+        The executors withhold any row that is too long, so what is fetched is bounded in bytes.
+        """
+        layout, row = table.schema.toNullable(), F.col("row")
+        packed = table.select(F.struct("*").cast(layout).alias("row"))
+        if_short = F.when(_length(row) <= BROADCAST_BYTES / IN_MEMORY_ROWS, row).alias("row")
+        with nullcontext() if table.isLocal() else cached(packed):
+            head = packed.select(if_short).limit(IN_MEMORY_ROWS + 1).toArrow()["row"]
+            if len(head) > IN_MEMORY_ROWS or head.null_count:
+                return cls.stored(packed.select("row.*"))
+        rows = pa.Table.from_struct_array(head.combine_chunks())
+        return cls(table.sparkSession.createDataFrame(rows, layout), small=True)
 
     @classmethod
     def stored(cls, table: DataFrame) -> "Lookup":
         """Compute a table onto shared storage and measure its rows and their length there."""
         frame = materialize(table, "lookup")
-        size = frame.selectExpr("count(*)", "sum(octet_length(string(struct(*))))")
-        n_rows, n_bytes = size.first()
+        n_rows, n_bytes = frame.agg(F.count("*"), F.sum(_length(F.struct("*")))).first()
         return cls(frame, small=n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES)
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> "Lookup":
@@ -66,23 +76,26 @@ def computed(table: DataFrame) -> DataFrame:
     return frame.coalesce(1) if frame.isLocal() else frame
 
 
-def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch rows that shape a plan, such as future column names, and refuse too many."""
-    rows = table.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"There are more than {limit} {what}")
-    return rows
+def _length(row: Column) -> Column:
+    return F.octet_length(row.cast("string"))
 
 
 def _skew_proof_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Broadcast the entries of the most frequent keys and shuffle only the rows of the others.
 
-    Once the top ``k`` keys are taken out, no remaining key holds more than ``1/k`` of the rows.
+    Keys are taken for as long as their measured entries fit into a broadcast. Once the top ``k``
+    are taken out, no remaining key holds more than ``1/k`` of the rows.
     """
     key = F.struct(*keys)
     sizes = rows.groupBy(key.alias("_hot_key")).count()
     hottest = sizes.orderBy(F.desc("count")).limit(IN_MEMORY_ROWS)
-    hot_keys = F.broadcast(materialize(hottest.select("_hot_key"), "hot-keys"))
+    total = F.sum(_length(F.struct("*"))).alias("length")
+    lengths = hottest.join(table.groupBy(key.alias("_hot_key")).agg(total), "_hot_key", "left")
+    length = _length(F.col("_hot_key")) + F.coalesce("length", F.lit(0))
+    so_far = Window.orderBy(F.desc("count"), "_hot_key")
+    measured = lengths.withColumn("sum", F.sum(length).over(so_far))
+    fitting = measured.where(F.col("sum") <= BROADCAST_BYTES).select("_hot_key")
+    hot_keys = F.broadcast(materialize(fitting, "hot-keys"))
 
     def part(frame: DataFrame, side: str) -> DataFrame:
         return frame.join(hot_keys, key == F.col("_hot_key"), side)

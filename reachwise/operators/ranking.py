@@ -1,4 +1,4 @@
-"""Top-k lists. Every task keeps only its own best rows, so nothing is sorted as a whole."""
+"""Top-k lists and running sums, for which nothing is sorted as a whole."""
 
 from collections.abc import Sequence
 
@@ -23,3 +23,25 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, size: int
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("place", place).where(f"place <= {size}")
+
+
+def with_running_sums(
+    frame: DataFrame, keys: Sequence[str], cell: Column, order: Order, columns: Sequence[str]
+) -> DataFrame:
+    """Add ``<column>_so_far``, the group's sum up to and with each row, and ``<column>_total``.
+
+    Rows are ordered by ``cell`` and then by ``order``; keys and cells are not null. A task sorts
+    either the rows of one cell or the sums of a group's cells, but never a whole group.
+    """
+    celled, of_cell = frame.withColumn("_cell", cell), [*keys, "_cell"]
+    by_cell = Window.partitionBy(*keys).orderBy("_cell")
+    all_cells = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = celled.groupBy(*of_cell).agg(*(F.sum(name).alias(name) for name in columns))
+    offsets = sums.select(
+        *of_cell,
+        *((F.sum(name).over(by_cell) - F.col(name)).alias(f"{name}_so_far") for name in columns),
+        *(F.sum(name).over(all_cells).alias(f"{name}_total") for name in columns),
+    )
+    within = Window.partitionBy(*of_cell).orderBy(*order)
+    running = {f"{c}_so_far": F.col(f"{c}_so_far") + F.sum(c).over(within) for c in columns}
+    return celled.join(offsets, of_cell).withColumns(running).drop("_cell")

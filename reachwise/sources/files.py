@@ -1,9 +1,9 @@
 """Reading posts and weights from CSV, JSON, ORC and Parquet, and writing CSV without loss."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -41,19 +41,31 @@ def standard_name(header: str) -> str:
     return _RENAMED.get(name, name)
 
 
-def read_posts(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_posts(
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    *,
+    single_lines: bool = False,
+    json_fields: Sequence[str] | None = None,
+) -> DataFrame:
     """Read raw posts with standard column names and types, and null for NaN.
 
     A number that does not fit its column fails the read. Times given as text stay text, for the
-    import to parse. CSV records may span lines, so large CSV input should come in many files.
+    import to parse. A CSV file is one task, as records may span lines, unless ``single_lines``
+    promises that they do not. JSON is scanned once more to find its fields unless they are named.
     """
+    reader = _reader(spark, file_format, single_lines)
+    if json_fields and file_format == "json":
+        reader = reader.schema(StructType([StructField(f, StringType()) for f in json_fields]))
     typed = [field for field in POSTS if field.name != TIMESTAMP]
-    return _read_standardized(spark, path, file_format, typed)
+    return _standardized(reader.load(require_path(spark, path)), typed)
 
 
 def read_weights(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read a weights table made elsewhere, whose names may be spelled like ``Alpha_Likes``."""
-    weights = _read_standardized(spark, path, file_format, WEIGHTS_TABLE)
+    found = _reader(spark, file_format).load(require_path(spark, path))
+    weights = _standardized(found, WEIGHTS_TABLE)
     if "target_col" in weights.columns:
         weights = weights.withColumn("target_col", F.lower("target_col"))
     return weights
@@ -77,15 +89,14 @@ def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     return reader.schema(StructType(fields)).csv(path)
 
 
-def _read_standardized(
-    spark: SparkSession, path: str, file_format: str, fields: Iterable[StructField]
-) -> DataFrame:
+def _reader(spark: SparkSession, file_format: str, single_lines: bool = False) -> DataFrameReader:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"The format is one of {FILE_FORMATS}, not {file_format!r}")
     reader = spark.read.format(file_format).option("mode", "FAILFAST")
-    if file_format == "csv":
-        reader = reader.options(**_CSV, multiLine=True)
-    found = reader.load(require_path(spark, path))
+    return reader.options(**_CSV, multiLine=not single_lines) if file_format == "csv" else reader
+
+
+def _standardized(found: DataFrame, fields: Iterable[StructField]) -> DataFrame:
     named = found.toDF(*map(standard_name, found.columns))
     present = [field for field in fields if field.name in named.columns]
     typed = {field.name: F.col(field.name).cast(field.dataType) for field in present}

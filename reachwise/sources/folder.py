@@ -37,6 +37,21 @@ class Folder:
         """Create an empty file at this path; fails if there is one."""
         self._files.create(self._location, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create or overwrite a small file at this path."""
+        stream = self._files.create(self._location, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def make(self, name: str) -> "OwnedFolder":
         """Create a subfolder that did not exist before."""
         child = OwnedFolder(self.spark, f"{self.path}/{name}")
@@ -52,5 +67,10 @@ class OwnedFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Move an entry to a new path on the same file system."""
+        if not self._files.rename((self / name)._location, Folder(self.spark, target)._location):
+            raise OSError(f"{self.path}/{name} cannot be moved to {target}")
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)

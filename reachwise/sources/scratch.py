@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
@@ -77,6 +76,21 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     return run
 
 
+class ScratchSlot:
+    """The state of a loop. Storing the next table removes the one before."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folder: OwnedFolder | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, scratch_folder(frame.sparkSession, self._purpose)
+        stored = _store(frame, self._folder)
+        if earlier:
+            earlier.remove()
+        return stored
+
+
 def _store(frame: DataFrame, folder: Folder) -> DataFrame:
     path = f"{folder.path}/rows"
     frame.write.parquet(path)

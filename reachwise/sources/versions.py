@@ -2,7 +2,8 @@
 
 Spark's overwrite mode deletes the old data first, so a job that stops half way loses it, and a job
 cannot rewrite a table that it reads. Here every write goes to a new numbered subfolder and counts
-only once its marker file exists. A folder has one writer at a time.
+only once its marker file exists. A folder has one writer at a time. For other programs, its file
+``_CURRENT`` lists the subfolders that make up the content, one per line.
 """
 
 import hashlib
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from reachwise.sources.folder import Folder, OwnedFolder
 
 _MARKER = "_COMPLETE"
+_POINTER = "_CURRENT"
 _NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>replace|append)-(?P<token>[0-9a-f]+)-?(?P<tag>\w*)")
 
 
@@ -80,6 +82,8 @@ class VersionedFolder:
             target.remove()
             raise
         (target / _MARKER).touch()
+        live = sorted(path.rpartition("/")[2] for path in earlier) if append else []
+        (self.folder / _POINTER).write_text("".join(f"{entry}\n" for entry in [*live, name]))
         if not append:
             for old in self._written:
                 if old.path not in earlier:

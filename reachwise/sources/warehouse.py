@@ -1,12 +1,16 @@
 """Named Parquet tables under one root folder."""
 
+import json
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from reachwise.frames import local_table
 from reachwise.schema import conform
 from reachwise.session import in_parallel
 from reachwise.sources.folder import Folder
@@ -19,6 +23,7 @@ DATA_TYPES = ("raw", "processed")
 
 _IDENTIFIER = re.compile(r"[a-z][a-z0-9_]*")
 _STREAM_SINK_LOG = "_spark_metadata"
+_LAYOUT_FILE = "_layout.json"
 
 
 class MissingInputError(FileNotFoundError):
@@ -34,7 +39,10 @@ def stage_table(source: str, data_type: str) -> str:
 
 def read_versions(spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
     """The rows that ``write_version`` stored in the given versions."""
-    return spark.read.parquet(*(f"{version.path}/rows" for version in versions))
+    reader, layout = spark.read, Folder(spark, versions[-1].path) / _LAYOUT_FILE
+    if layout.exists():
+        reader = reader.schema(StructType.fromJson(json.loads(layout.read_text())))
+    return reader.parquet(*(f"{version.path}/rows" for version in versions))
 
 
 def write_version(
@@ -43,6 +51,7 @@ def write_version(
     """Store ``frame`` as the next version of ``target``."""
     with target.writing(append=append, tag=tag) as path:
         frame.write.parquet(f"{path}/rows")
+        (Folder(frame.sparkSession, path) / _LAYOUT_FILE).write_text(frame.schema.json())
 
 
 class Warehouse:
@@ -90,8 +99,7 @@ class Warehouse:
         """Store a table. If it exists, ``mode`` says to replace it, append to it or fail."""
         if mode not in WRITE_MODES:
             raise ValueError(f"The mode is one of {WRITE_MODES}, not {mode!r}")
-        if self._is_stream_sink(name):
-            raise FileExistsError(f"The table {name!r} is written by a stream")
+        self._refuse_stream_sink(name)
         if mode == "fail" and self.exists(name):
             raise FileExistsError(f"The table {name!r} already exists")
         append = mode == "append" and self.exists(name)
@@ -106,21 +114,57 @@ class Warehouse:
         """Replace several independent tables side by side."""
         in_parallel(self.spark, [partial(self.write, *table) for table in tables.items()])
 
+    def write_divided(
+        self, frame: DataFrame, table_col: str, tables: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Replace several tables in one pass, each with the rows that name it in ``table_col``.
+
+        ``tables`` gives the columns of each. Its other columns should be null in those rows.
+        """
+        for name in tables:
+            self._refuse_stream_sink(name)
+        staging = (self.root / "staging").make(uuid.uuid4().hex)
+        try:
+            frame.write.partitionBy(table_col).parquet(f"{staging.path}/rows")
+            for name, columns in tables.items():
+                part, layout = f"rows/{table_col}={name}", frame.select(*columns).schema
+                if not (staging / part).exists():
+                    self.write(name, local_table(self.spark, [], layout))
+                    continue
+                with self.versions(name).writing() as path:
+                    staging.hand_over(part, f"{path}/rows")
+                    (Folder(self.spark, path) / _LAYOUT_FILE).write_text(layout.json())
+        finally:
+            staging.remove()
+
+    def superseded(self) -> list[str]:
+        """The replaced and unfinished writes of all areas, which a retention policy may delete."""
+        places = ((area, name) for area in self.root.names() for name in (self.root / area).names())
+        named = ((area, name) for area, name in places if _IDENTIFIER.fullmatch(name))
+        return [path for area, name in named for path in self.versions(name, area).superseded()]
+
     def sql(self, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run Spark SQL over the stored tables, with optional ``:name`` parameters.
+        """Run a Spark SQL query over the stored tables, with optional ``:name`` parameters.
 
+        The tables' names hold within this query only, and hide the session's views of those names.
         An unknown table or invalid text raises Spark's ``AnalysisException``.
         """
-        words = set(re.findall(r"\w+", text.lower()))
-        views = []
+        used = sorted(set(re.findall(r"\w+", text.lower())).intersection(self.tables()))
+        views = {name: f"{name}_{uuid.uuid4().hex}" for name in used}
+        if views:
+            bound = ", ".join(f"`{name}` AS (TABLE {view})" for name, view in views.items())
+            text = f"WITH {bound} ({text.rstrip().removesuffix(';')}\n)"
         try:
-            for name in words.intersection(self.tables()):
-                self.read(name).createTempView(name)
-                views.append(name)
+            for name, view in views.items():
+                self.read(name).createTempView(view)
             return self.spark.sql(text, args=dict(args or {}))
         finally:
-            for name in views:
-                self.spark.catalog.dropTempView(name)
+            for view in views.values():
+                self.spark.catalog.dropTempView(view)
+
+    def _refuse_stream_sink(self, name: str) -> None:
+        if self._is_stream_sink(name):
+            raise FileExistsError(f"The table {name!r} is written by a stream")
 
     def _is_stream_sink(self, name: str) -> bool:
         return (self.versions(name).folder / _STREAM_SINK_LOG).exists()

@@ -1,7 +1,10 @@
 """Building small frames and comparing results."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -76,6 +79,23 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def spark_usage(spark):
+    """Afterwards, the ``n_jobs`` that ran inside and their ``shuffled_rows``."""
+    context, group, usage = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield usage
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    usage.n_jobs = len(jobs)
+    usage.shuffled_rows = sum(store.lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+
 def _sorted_rows(table) -> list[dict]:
     doubles = [field.name for field in table.schema if field.type == "double"]
     others = [name for name in table.column_names if name not in doubles]

@@ -1,8 +1,8 @@
 import pytest
 
 from reachwise.operators import lookup
-from reachwise.operators.lookup import Lookup, collect_at_most
-from tests.helpers import assert_same_rows, frame, physical_plan
+from reachwise.operators.lookup import Lookup
+from tests.helpers import assert_same_rows, column, frame, physical_plan
 
 
 @pytest.fixture
@@ -34,7 +34,22 @@ def test_a_few_heavy_rows_are_not_small(spark, monkeypatch):
     assert not Lookup.of(frame(spark, "key string", ["x" * 2000])).small
 
 
-def test_too_many_rows_are_refused_rather_than_cut(table):
-    assert len(collect_at_most(table, 60, "squares")) == 60
-    with pytest.raises(ValueError, match="more than 59 squares"):
-        collect_at_most(table, 59, "squares")
+def test_the_entries_of_hot_keys_are_broadcast_only_as_far_as_they_fit(spark, rows, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2500)
+    heavy = spark.range(60).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    sent = []
+    monkeypatch.setattr(lookup.F, "broadcast", lambda side: sent.append(side) or side)
+    assert_same_rows(Lookup.of(heavy).attach_to(rows, ["key"]), rows.join(heavy, "key", "left"))
+    assert 7 in column(sent[-1], "key") and sent[-1].count() == 2
+
+
+def test_a_table_too_large_for_memory_is_computed_once(spark, tiny_broadcasts):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    assert Lookup.of(spark.range(50).mapInArrow(counted, "id long")).frame.count() == 50
+    assert n_computed.value == 50

@@ -5,7 +5,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from reachwise.sources.scratch import materialize, shared_folder
+from reachwise.session import in_parallel
+from reachwise.sources.scratch import (
+    ScratchSlot,
+    keeps_only_result,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from reachwise.sources.warehouse import MissingInputError, Warehouse
 from tests.helpers import column
 
@@ -74,6 +81,49 @@ def test_sql_sees_the_stored_tables_and_leaves_no_views(spark, warehouse):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_sql_is_not_disturbed_by_a_view_of_the_same_name(spark, warehouse):
+    warehouse.write("numbers", spark.range(50).repartition(4))
+    spark.range(1).createTempView("numbers")
+    text = "WITH odd AS (FROM numbers SELECT * WHERE id % 2 = 1) TABLE odd ORDER BY id DESC; "
+    assert column(warehouse.sql(text), "id") == list(range(49, 0, -2))
+    assert spark.table("numbers").count() == 1 and spark.catalog.dropTempView("numbers")
+
+
+def test_other_programs_can_tell_which_writes_are_current(spark, warehouse):
+    for mode in ("replace", "replace", "append"):
+        Warehouse(spark, warehouse.root.path).write("numbers", spark.range(2), mode)
+    folder = Path(warehouse.versions("numbers").folder.path)
+    replaced, *current = sorted(path.name for path in folder.iterdir() if path.is_dir())
+    assert (folder / "_CURRENT").read_text().split() == current
+    assert warehouse.superseded() == [str(folder / replaced)]
+
+
+def test_one_pass_fills_several_tables_even_empty_ones(spark, warehouse):
+    rows = spark.range(5).selectExpr("id", "-id AS minus", "if(id < 2, 'low', 'high') AS side")
+    warehouse.write_divided(rows, "side", {"low": ["id"], "high": ["id", "minus"], "none": ["id"]})
+    assert [ids(warehouse, name) for name in ("low", "high", "none")] == [[0, 1], [2, 3, 4], []]
+    assert warehouse.read("low").columns == ["id"] and not (warehouse.root / "staging").names()
+
+
+def test_scratch_tables_go_when_their_job_is_done(spark):
+    def remains(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    made = []
+
+    @keeps_only_result
+    def doubled(numbers):
+        made.extend(in_parallel(spark, [lambda: materialize(numbers, "trial")]))
+        return made[0].selectExpr("2 * id AS id")
+
+    outside, slot = materialize(spark.range(2), "trial"), ScratchSlot("trial")
+    with scratch_scope():
+        first = slot.store(doubled(outside))
+        second = slot.store(first)
+        assert sorted(column(second, "id")) == [0, 2] and not remains(first) and not remains(*made)
+    assert remains(outside) and not remains(second)
+
+
 def test_scratch_data_lies_in_the_shared_folder(spark):
     shared = urlparse(shared_folder(spark)).path
     assert all(shared in path for path in materialize(spark.range(3), "trial").inputFiles())
@@ -82,10 +132,7 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
 
 def session_on(master, settings):
     """A stand-in for a session, with only what finding the shared folder takes."""
-    chosen = [None]
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
@@ -93,7 +140,7 @@ def test_only_a_local_session_may_leave_the_shared_folder_unset():
     named = {"spark.checkpoint.dir": "hdfs:///shared"}
     assert shared_folder(session_on("yarn", named)) == "hdfs:///shared"
     assert shared_folder(session_on("local[2]", named)) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
-    local = session_on("local[2]", {})
-    assert shared_folder(local) == shared_folder(local) and Path(shared_folder(local)).is_dir()
+    for cluster in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(session_on(cluster, {}))
+    assert Path(urlparse(shared_folder(session_on("local[2]", {}))).path).is_dir()
