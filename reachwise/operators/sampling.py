@@ -1,31 +1,37 @@
 """Repeatable random splits and samples of exact sizes.
 
 Every row draws a number from its own values, so the outcome depends only on the rows and the seed.
-A split then looks up the draw at which to cut, which needs no global sort.
+Rows are counted in cells of these draws, and only the few cells that matter are ever shuffled.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import random
+from bisect import bisect_right
+from collections.abc import Callable
 from fractions import Fraction
-from typing import Any
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reachwise.frames import local_table
 from reachwise.functions.randomness import uniform
-from reachwise.operators.lookup import collect_at_most
-from reachwise.operators.quantiles import values_around
+from reachwise.operators.lookup import Lookup, attach, computed
+from reachwise.operators.ranking import with_running_sums
 from reachwise.schema import SEED, require_columns
 from reachwise.session import task_count
 from reachwise.sources.scratch import materialize
 
 COPY_NUMBER = "copy_number"
 COPIES_PER_TASK = 100_000
-MAX_STRATA = 1_000
+# The cell at a split's cut is divided further until it has at most this many rows to rank.
+ROWS_AT_CUT = 1_000_000
 
-_MAX_DRAWS = 10
-
-Sizes = Mapping[Any, int]
+_BITS_PER_PASS = (10, 20, 30, 40)
+_SAMPLE_BITS = 13
+# A cell holds a flood of copies if it has this many rows more than twice the average.
+_FLOOD_MARGIN = 20
 
 
 def number_copies(frame: DataFrame) -> DataFrame:
@@ -52,10 +58,27 @@ def add_row_ids(frame: DataFrame, column: str = "post_id") -> DataFrame:
 
 
 def sample_rows(frame: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Draw ``size`` rows, or all if there are fewer, uniformly and without replacement."""
-    numbered = number_copies(frame)
-    drawn = numbered.withColumn("_draw", uniform(numbered.columns, seed, "sample"))
-    return drawn.orderBy("_draw", *frame.columns).limit(size).select(*frame.columns)
+    """Draw ``size`` rows, or all if there are fewer, uniformly and without replacement.
+
+    The seed picks ranks, and only the cells that hold one of them are put in order.
+    """
+    drawn = frame.withColumn("_draw", uniform(frame.columns, seed, "sample"))
+    celled = drawn.withColumn("_cell", _cell(_SAMPLE_BITS))
+    sizes = sorted(celled.groupBy("_cell").count().collect())
+    starts = [0, *accumulate(n_rows for _, n_rows in sizes)]
+    ranks: dict[int, list[int]] = {}
+    for rank in random.Random(seed).sample(range(starts[-1]), min(size, starts[-1])):
+        place = bisect_right(starts, rank) - 1
+        ranks.setdefault(sizes[place][0], []).append(rank - starts[place])
+
+    layout = StructType.fromDDL("_cell long, _ranks array<long>")
+    by_cell = local_table(frame.sparkSession, ranks.items(), layout)
+    wanted = attach(celled, by_cell, ["_cell"], "inner")
+    distinct = wanted.groupBy(*wanted.columns).agg(F.expr("count(*) AS _copies"))
+    in_order = Window.partitionBy("_cell").orderBy("_draw", *frame.columns)
+    own = "explode(filter(_ranks, rank -> rank >= _up_to - _copies AND rank < _up_to))"
+    ranked = distinct.withColumn("_up_to", F.sum("_copies").over(in_order))
+    return ranked.withColumn("_rank", F.expr(own)).select(*frame.columns)
 
 
 def split_train_test(frame: DataFrame, train_percent: float = 70, seed: int = SEED) -> DataFrame:
@@ -63,8 +86,8 @@ def split_train_test(frame: DataFrame, train_percent: float = 70, seed: int = SE
     if not 0 < train_percent < 100:
         raise ValueError(f"The train percentage lies strictly between 0 and 100: {train_percent}")
 
-    def quotas(sizes: Sizes) -> Sizes:
-        return {stratum: math.floor(n * (train_percent / 100)) for stratum, n in sizes.items()}
+    def quotas(sizes: DataFrame, n_rows: int) -> DataFrame:
+        return sizes.withColumn("_quota", F.lit(math.floor(n_rows * (train_percent / 100))))
 
     return _split(frame, F.lit(0), quotas, seed)
 
@@ -77,41 +100,74 @@ def split_stratified(
     if not 0 < test_fraction < 1:
         raise ValueError(f"The test fraction lies strictly between 0 and 1: {test_fraction}")
 
-    def quotas(sizes: Sizes) -> Sizes:
-        n_rows = sum(sizes.values())
-        return apportion(n_rows - math.ceil(n_rows * Fraction(str(test_fraction))), sizes)
+    def quotas(sizes: DataFrame, n_rows: int) -> DataFrame:
+        return apportion(sizes, n_rows - math.ceil(n_rows * Fraction(str(test_fraction))), n_rows)
 
     return _split(frame, F.xxhash64(label), quotas, seed)
 
 
-def apportion(places: int, sizes: Sizes) -> Sizes:
-    """Share out whole places in proportion to the sizes, by largest remainder."""
-    total = sum(sizes.values())
-    shares = {stratum: divmod(places * size, total) for stratum, size in sizes.items()}
-    left_over = places - sum(whole for whole, _ in shares.values())
-    favoured = sorted(shares, key=lambda stratum: (-shares[stratum][1], stratum))[:left_over]
-    return {stratum: whole + (stratum in favoured) for stratum, (whole, _) in shares.items()}
+def apportion(sizes: DataFrame, places: int, total: int) -> DataFrame:
+    """Give each ``_stratum`` a whole ``_quota`` for its ``_size``, by largest remainder."""
+    claim = f"cast(_size AS decimal(19)) * {places}"
+    shares = sizes.selectExpr(
+        "*", f"{claim} DIV {total} AS _whole", f"{claim} % {total} AS _rest", "1 AS _one"
+    )
+    cell = F.struct(-F.col("_rest"), F.shiftright("_stratum", 56))
+    ranked = with_running_sums(shares, [], cell, ["_stratum"], ["_whole", "_one"])
+    quota = f"_whole + int(_one_so_far <= {places} - _whole_total) AS _quota"
+    return ranked.selectExpr(*sizes.columns, quota)
 
 
 def _split(
-    frame: DataFrame, stratum: Column, train_quotas: Callable[[Sizes], Sizes], seed: int
+    frame: DataFrame, stratum: Column, quotas: Callable[[DataFrame, int], DataFrame], seed: int
 ) -> DataFrame:
-    """Send the lowest draws of each stratum to training, as many as its quota says."""
-    numbered = number_copies(frame)
-    for attempt in range(_MAX_DRAWS):
-        draw = uniform(numbered.columns, seed, f"split {attempt}")
-        drawn = materialize(numbered.withColumns({"_stratum": stratum, "_draw": draw}), "split")
-        sizes = dict(collect_at_most(drawn.groupBy("_stratum").count(), MAX_STRATA, "labels"))
-        last_place = _per_stratum(list(train_quotas(sizes).items())) - 1
-        cuts = values_around(drawn, ["_draw"], [0], ["_stratum"], last_place).frame.collect()
-        # Two rows may, very rarely, draw the same number right at the cut. Then all draw again.
-        if all(cut.lower < cut.upper or cut.position == cut.n_values - 1 for cut in cuts):
-            highest = _per_stratum([(cut["_stratum"], cut.lower) for cut in cuts])
-            dataset = F.when(F.col("_draw") <= highest, "train").otherwise("test")
-            return drawn.select(*frame.columns, dataset.alias("dataset"))
-    raise RuntimeError("The rows keep drawing equal numbers, so they cannot be cut exactly")
-
-
-def _per_stratum(values: Sequence[tuple[Any, float]]) -> Column:
-    choices = (F.when(F.col("_stratum") == stratum, value) for stratum, value in values)
-    return F.coalesce(*choices, F.lit(None).cast("double"))
+    """Send the lowest draws of each stratum to training, as many as its quota says.
+
+    Equal rows draw alike, so a few copies stay together. Those of a flood each draw anew.
+    """
+    draw = uniform(frame.columns, seed, "split")
+    drawn = frame.withColumns({"_stratum": stratum, "_draw": draw})
+    bits, *finer = _BITS_PER_PASS
+    cells = computed(_cell_sizes(drawn, bits))
+    sizes = dict(cells.groupBy("_cell").sum("_size").collect())
+    n_rows = sum(sizes.values())
+    if floods := [cell for cell, n in sizes.items() if n > 2 * n_rows / 2**bits + _FLOOD_MARGIN]:
+        numbered = number_copies(drawn.where(_cell(bits).isin(floods)))
+        redrawn = numbered.withColumn("_draw", uniform(numbered.columns, seed, "split again"))
+        redrawn = materialize(redrawn.drop(COPY_NUMBER), "floods")
+        drawn = drawn.where(~_cell(bits).isin(floods)).unionByName(redrawn)
+        cells = computed(_cell_sizes(drawn, bits))
+
+    strata = cells.groupBy("_stratum").agg(F.sum("_size").alias("_size"))
+    cuts = _cells_at_cut(cells, quotas(strata, n_rows))
+    while finer and not cuts.frame.where(f"_size > {ROWS_AT_CUT}").isEmpty():
+        at_cut = cuts.attach_to(drawn, ["_stratum"], "inner").where(_cell(bits) == F.col("_cell"))
+        bits, *finer = finer
+        cuts = _cells_at_cut(_cell_sizes(at_cut, bits), cuts.frame)
+
+    placed, cut = cuts.attach_to(drawn, ["_stratum"]), F.coalesce("_cell", F.lit(-1))
+    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw", *frame.columns))
+
+    def labelled(rows: DataFrame, is_train: Column) -> DataFrame:
+        dataset = F.when(is_train, "train").otherwise("test")
+        return rows.select(*frame.columns, dataset.alias("dataset"))
+
+    clear = labelled(placed.where(_cell(bits) != cut), _cell(bits) < cut)
+    return clear.union(labelled(placed.where(_cell(bits) == cut), rank <= F.col("_quota")))
+
+
+def _cell(bits: int) -> Column:
+    return F.floor(F.col("_draw") * 2**bits)
+
+
+def _cell_sizes(drawn: DataFrame, bits: int) -> DataFrame:
+    return drawn.groupBy("_stratum", _cell(bits).alias("_cell")).agg(F.expr("count(*) AS _size"))
+
+
+def _cells_at_cut(cells: DataFrame, quotas: DataFrame) -> Lookup:
+    """The cell with each stratum's last training row, and the ``_quota`` that is left for it."""
+    up_to = F.sum("_size").over(Window.partitionBy("_stratum").orderBy("_cell"))
+    counted = cells.withColumn("_before", up_to - F.col("_size"))
+    joined = counted.join(quotas.select("_stratum", "_quota"), "_stratum")
+    left = joined.selectExpr("_stratum", "_cell", "_size", "_quota - _before AS _quota")
+    return Lookup.of(left.where("_quota BETWEEN 1 AND _size"))

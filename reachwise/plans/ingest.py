@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from reachwise.frames import cached, union_all
+from reachwise.frames import union_all
 from reachwise.functions.text import parse_timestamp
 from reachwise.operators.merging import LATEST_MEASUREMENT, Precedence
 from reachwise.operators.preparation import TIMESTAMP, nan_to_null
@@ -12,6 +12,7 @@ from reachwise.operators.sampling import add_row_ids, split_train_test
 from reachwise.schema import POST_FEED, POSTS, SEED, SEGMENT, conform
 from reachwise.sources.files import read_csv, write_csv
 from reachwise.sources.lines import parse_lines
+from reachwise.sources.scratch import scratch_scope
 from reachwise.sources.warehouse import (
     DATA_SOURCES,
     DATA_TYPES,
@@ -23,6 +24,7 @@ from reachwise.sources.warehouse import (
 QUARANTINE_TABLE = "quarantined_lines"
 UNASSIGNED_TABLE = "unassigned_data_raw"
 
+_LINE, _FAULT = ("line_id", "dataset"), ("file_name", "reason", "csv_text")
 _KEEP_ORIGIN = Precedence(LATEST_MEASUREMENT.key, LATEST_MEASUREMENT.order, sticky=("imported",))
 
 
@@ -31,17 +33,14 @@ def split_table(source: str) -> str:
     return f"{source}_split"
 
 
+@scratch_scope()
 def split_posts(
     warehouse: Warehouse, posts: DataFrame, train_percent: float = 70, seed: int = SEED
 ) -> None:
     """Cut posts at random into a train and a test set of exact sizes, and store both."""
-    split = split_train_test(posts, train_percent, seed)
-    warehouse.write_all(
-        {
-            split_table(source): split.where(F.col("dataset") == source).drop("dataset")
-            for source in DATA_SOURCES
-        }
-    )
+    names = {source: split_table(source) for source in DATA_SOURCES}
+    split = split_train_test(posts, train_percent, seed).replace(names, subset="dataset")
+    warehouse.write_divided(split, "dataset", dict.fromkeys(names.values(), posts.columns))
 
 
 def store_posts(warehouse: Warehouse, name: str, posts: DataFrame, mode: str = "replace") -> None:
@@ -65,20 +64,25 @@ def import_lines(warehouse: Warehouse, lines: DataFrame) -> list[str]:
 
     Lines meant for neither set get a table of their own. Returns the names of the raw tables.
     """
-    dataset = F.col("dataset")
-    belongs = {stage_table(source, "raw"): dataset == source for source in DATA_SOURCES}
-    belongs[UNASSIGNED_TABLE] = dataset.isNull() | ~dataset.isin(*DATA_SOURCES)
-    faulty_text = F.expr("if(reason IS NULL, NULL, csv_text)")
-    with cached(parse_lines(lines).withColumn("csv_text", faulty_text)) as parsed:
-        accepted = parsed.where("reason IS NULL").select("line_id", "dataset", *POSTS.names)
-        raw = {name: accepted.where(condition) for name, condition in belongs.items()}
-        warehouse.write_all({**raw, QUARANTINE_TABLE: _rejected(parsed)})
-    return list(raw)
+    raw, accepted = {s: stage_table(s, "raw") for s in DATA_SOURCES}, F.col("reason").isNull()
+    table = F.when(~accepted, QUARANTINE_TABLE)
+    for source, name in raw.items():
+        table = table.when(F.col("dataset") == source, name)
+    routed = parse_lines(lines).select(
+        *_LINE,
+        *(F.when(accepted, F.col(name)).alias(name) for name in POSTS.names),
+        *(F.when(~accepted, F.col(name)).alias(name) for name in _FAULT),
+        table.otherwise(UNASSIGNED_TABLE).alias("destination"),
+    )
+    tables = dict.fromkeys([*raw.values(), UNASSIGNED_TABLE], [*_LINE, *POSTS.names])
+    warehouse.write_divided(routed, "destination", {**tables, QUARANTINE_TABLE: [*_LINE, *_FAULT]})
+    return list(tables)
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Check an export without importing it: replace only the quarantine table."""
-    warehouse.write(QUARANTINE_TABLE, _rejected(parse_lines(lines)))
+    faulty = parse_lines(lines).where("reason IS NOT NULL")
+    warehouse.write(QUARANTINE_TABLE, faulty.select(*_LINE, *_FAULT))
 
 
 def start_current_posts(warehouse: Warehouse, name: str, posts: DataFrame) -> None:
@@ -147,11 +151,6 @@ def _describe_stage(warehouse: Warehouse, source: str, data_type: str) -> DataFr
     )
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
-    faulty = parsed.where("reason IS NOT NULL")
-    return faulty.select("line_id", "dataset", "file_name", "reason", "csv_text")
-
-
 def _with_action(posts: DataFrame) -> DataFrame:
     action = "if(delivery_id IS NULL, 'kept', if(imported, 'updated', 'inserted')) AS action"
     return posts.selectExpr("*", action).drop("imported")

@@ -2,15 +2,13 @@ import math
 from collections import Counter
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reachwise.operators import sampling
 from reachwise.queries import scores, storage, trends
 from reachwise.queries.evaluation_sql import SCORED_TEST_POSTS
 from reachwise.queries.inputs import Inputs
-from tests.helpers import assert_same_rows, column, frame, run_sql
+from tests.helpers import assert_same_rows, column, frame, run_sql, spark_usage
 
 
 @pytest.mark.parametrize(
@@ -40,14 +38,23 @@ def test_copies_of_one_row_go_their_own_ways(spark, monkeypatch):
     assert copies.count("train") / 2050 == pytest.approx(0.7, abs=0.04)
 
 
-def test_equal_draws_at_the_cut_are_drawn_again(spark, monkeypatch):
-    fair = sampling.uniform
+def test_the_cut_is_exact_among_equal_draws_and_after_further_passes(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "ROWS_AT_CUT", 3)
+    rows = spark.range(7003).selectExpr("id % 1000 AS value")
+    assert column(sampling.split_train_test(rows), "dataset").count("train") == 4902
 
-    def tied_at_first(columns, seed, purpose):
-        return F.lit(0.5) if purpose.endswith(" 0") else fair(columns, seed, purpose)
 
-    monkeypatch.setattr(sampling, "uniform", tied_at_first)
-    assert column(sampling.split_train_test(spark.range(10)), "dataset").count("train") == 7
+def test_splits_and_samples_shuffle_few_of_the_rows(spark):
+    rows = spark.range(0, 1_000_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS value")
+    for draw in (sampling.split_train_test, lambda table: sampling.sample_rows(table, 100)):
+        with spark_usage(spark) as usage:
+            draw(rows).write.format("noop").mode("overwrite").save()
+        assert 0 < usage.shuffled_rows < 60_000
+
+
+def test_a_sample_takes_copies_one_by_one(spark):
+    sample = sampling.sample_rows(spark.range(100_000).selectExpr("id % 200 AS value"), 100)
+    assert sample.count() == 100 and sample.distinct().count() > 65
 
 
 @pytest.mark.parametrize("percent", [0, 100, -5, math.nan])
@@ -56,13 +63,19 @@ def test_one_sided_splits_are_refused(spark, percent):
         sampling.split_train_test(spark.range(3), percent)
 
 
-@given(st.lists(st.integers(1, 10**13), min_size=1, max_size=6), st.floats(0, 1))
-def test_places_are_apportioned_within_one(sizes, share):
-    places = math.floor(sum(sizes) * share)
-    given_out = sampling.apportion(places, dict(enumerate(sizes)))
-    assert sum(given_out.values()) == places
-    for stratum, size in enumerate(sizes):
-        assert abs(given_out[stratum] * sum(sizes) - places * size) < sum(sizes)
+def test_places_are_apportioned_within_one(spark):
+    sizes = [10**13, 10**13 - 1, 7, 7, 7, 1]
+    places = sum(sizes) * 7 // 9
+    strata = frame(spark, "_stratum long, _size long", enumerate(sizes))
+    given_out = sampling.apportion(strata, places, sum(sizes)).collect()
+    assert sum(quota for *_, quota in given_out) == places
+    assert all(abs(quota * sum(sizes) - places * size) < sum(sizes) for _, size, quota in given_out)
+
+
+def test_any_number_of_labels_can_be_strata(spark):
+    split = sampling.split_stratified(spark.range(7500).selectExpr("id % 2500 AS label"), "label")
+    held_out = column(split.where("dataset = 'test'"), "label")
+    assert len(held_out) == len(set(held_out)) == 1500
 
 
 def test_rare_and_null_labels_are_strata_too(spark):
