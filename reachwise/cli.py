@@ -18,7 +18,6 @@ from reachwise.schema import COUNTS, SEED
 from reachwise.session import build_session
 from reachwise.sources.files import FILE_FORMATS, read_posts, read_weights
 from reachwise.sources.models import save_model
-from reachwise.sources.synthetic import DEFAULT_SIZE, generate_posts
 from reachwise.sources.warehouse import DATA_SOURCES, WRITE_MODES, Warehouse, stage_table
 
 
@@ -38,12 +37,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _generate(warehouse: Warehouse, options: argparse.Namespace) -> str:
-    """Write invented posts with known effects to a new Parquet folder."""
-    generate_posts(warehouse.spark, options.size, options.seed).write.parquet(options.path)
-    return options.path
-
-
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Split, import, prepare, train and validate, going on from the stages already done."""
     forest = ForestSettings(n_trees=options.trees, max_depth=options.depth, seed=options.seed)
@@ -56,7 +49,8 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """Store files of posts that are already split as a raw table."""
     name = stage_table(options.source, "raw")
-    posts = read_posts(warehouse.spark, options.path, options.format)
+    hints = {"single_lines": options.single_lines, "json_fields": options.json_fields}
+    posts = read_posts(warehouse.spark, options.path, options.format, **hints)
     ingest.store_posts(warehouse, name, posts, options.mode)
     return name
 
@@ -83,6 +77,11 @@ def _tables(warehouse: Warehouse, _: argparse.Namespace) -> str:
     return "\n".join(warehouse.tables())
 
 
+def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> str:
+    """List the folders of replaced and unfinished writes, which are safe to delete."""
+    return "\n".join(warehouse.superseded())
+
+
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over the stored tables."""
     return warehouse.sql(options.text)
@@ -111,11 +110,6 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    generate = command(_generate)
-    generate.add_argument("path")
-    generate.add_argument("--size", type=int, default=DEFAULT_SIZE)
-    generate.add_argument("--seed", type=int, default=SEED)
-
     run = command(_run)
     run.add_argument("--base", help="file or folder of the unsplit posts")
     run.add_argument("--format", choices=FILE_FORMATS, default=RunSettings.base_format)
@@ -131,6 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("path")
     load.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     load.add_argument("--mode", choices=WRITE_MODES, default="replace")
+    load.add_argument("--single-lines", action="store_true", help="no CSV record spans lines")
+    load.add_argument("--json-fields", nargs="+", help="the fields to read, which saves a scan")
 
     adopt = command(_adopt)
     adopt.add_argument("path")
@@ -147,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_diagnose)
     command(_tables)
+    command(_superseded)
     command(_sql).add_argument("text")
     command(_export).add_argument("table")
     return parser

@@ -1,8 +1,8 @@
 """Standard errors of the weights by the Poisson bootstrap.
 
 Drawing n of n rows with replacement takes each row a Poisson(1) number of times, nearly
-independently of the others. So each task can resample its own rows, all refits share one scan,
-and only their sums are shuffled.
+independently of the others. So each task can resample its own rows and all refits share one scan.
+The distinct rows are shuffled once, to number their copies, and after that only the refits' sums.
 """
 
 import math

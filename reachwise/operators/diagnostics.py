@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from reachwise.operators.lookup import attach, computed
 from reachwise.operators.ranges import Ranges, blank_hidden_counts, count_outside
 from reachwise.schema import COUNTS, MIN_SAMPLES, SEGMENT, require_columns
-
-MAX_GRID_SIDE = 10_000
+from reachwise.session import task_count
 
 # 2**14 hashes per sketch: exact up to that many values, and within about 0.8 % beyond.
 _SKETCH_SIZE = 14
@@ -24,13 +23,14 @@ def segment_sizes(posts: DataFrame, keys: Sequence[str] = SEGMENT) -> DataFrame:
 def spread_over(summary: DataFrame, side: DataFrame) -> DataFrame:
     """Repeat each row of a summary for every row of ``side``, to lay out a report as a grid.
 
-    ``side`` travels as one list, so it is refused if it is too long for any grid.
+    This is a product, so it is for summaries only, never for posts. ``side`` is cut into strips and
+    each task pairs some rows with some strips, so a grid of any size is spread evenly.
     """
-    side = computed(side)
-    if side.count() > MAX_GRID_SIDE:
-        raise ValueError(f"A grid cannot have more than {MAX_GRID_SIDE} entries along one side")
-    entries = side.agg(F.collect_list(F.struct(*side.columns))).scalar()
-    return summary.withColumn("_entries", entries).select(*summary.columns, F.inline("_entries"))
+    n_strips = task_count(summary.sparkSession)
+    strips = side.withColumn("_strip", F.pmod(F.hash(*side.columns), F.lit(n_strips)))
+    repeated = summary.withColumn("_strip", F.expr(f"explode(sequence(0, {n_strips - 1}))"))
+    spread = repeated.repartition(n_strips, *repeated.columns)
+    return attach(spread, strips, ["_strip"], "inner").drop("_strip")
 
 
 def segment_grid(posts: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:

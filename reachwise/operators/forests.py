@@ -1,32 +1,30 @@
-"""One random forest per segment, all grown in a single job.
+"""One random forest per segment, with exact splits and no limit on depth, all grown together.
 
-MLlib fits one model per call, which would mean a loop of a dozen jobs per segment with every forest
-held by the application. Here Spark reduces each segment to a bounded table of examples (see
-``binning``) and deals it out to one task per batch of trees. The trees stay in a table. Predicting
-is a join, too: each combination of bins that occurs is sent through the trees once.
+MLlib fits one model per call, on binned inputs and to depth 30 at most, and holds it in the
+application. Here the trees stay in a table. Spark aggregations split each node of more than
+``ROWS_PER_TASK`` examples (see ``wide_nodes``), and a task grows all that lies below a smaller one
+(see ``trees``), as in Panda et al. 2009. Both take the same best split, so that limit changes only
+the plan. Predicting is a join of the rows with the subtrees that they reach.
 """
 
-from collections.abc import Sequence
+import math
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reachwise.functions.weights import relative_weights
 from reachwise.operators import trees
-from reachwise.operators.binning import (
-    EDGES_SUFFIX,
-    MAX_BINS,
-    bin_columns,
-    edge_columns,
-    learn_edges,
-    with_bins,
-)
+from reachwise.operators.bagging import with_draws
 from reachwise.operators.lookup import Lookup, attach, computed
-from reachwise.operators.trees import apply_tree, grow_tree
+from reachwise.operators.metrics import r_squared
+from reachwise.operators.trees import apply_trees, grow_trees
+from reachwise.operators.wide_nodes import best_splits
 from reachwise.schema import (
     FEATURES,
     MIN_SAMPLES,
@@ -38,13 +36,14 @@ from reachwise.schema import (
     require_columns,
 )
 from reachwise.session import task_count
-from reachwise.sources.scratch import materialize
+from reachwise.sources.scratch import ScratchSlot, keeps_only_result, materialize
 
 OPTIONAL_INPUTS = ("engagement_density",)
-TREES_PER_BATCH = 20
+ROWS_PER_TASK = 2**15
+# A segment that fits into a task is sent to one task for each batch of this many trees.
+TREES_PER_BATCH = 10
 
-# A target whose variance is below this share of its mean square counts as constant.
-_CONSTANT = 1e-13
+_IMPORTANCE = "_importance"
 
 # The tree functions travel with their tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(trees)
@@ -52,12 +51,15 @@ cloudpickle.register_pickle_by_value(trees)
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the segment forests, and of the trending classifier with its own depth."""
+    """The size of the segment forests, and the depth and bins of the MLlib trending classifier.
+
+    A tree without a ``max_depth`` has about as many nodes as its segment has rows.
+    """
 
     n_trees: int = 100
-    max_depth: int = 12
+    max_depth: int | None = None
     classifier_depth: int = 8
-    max_bins: int = MAX_BINS
+    classifier_bins: int = 64
     seed: int = SEED
 
 
@@ -68,8 +70,9 @@ DEFAULT_FOREST = ForestSettings()
 class SegmentForests:
     """Fitted forests as two tables.
 
-    ``segments`` has the keys, ``n_trees`` and the bin edges of each input. ``trees`` has one row
-    per ``tree``, with the keys, a ``batch`` number and the inputs' ``importances``.
+    ``segments`` has the keys, ``n_trees``, the layout of the trees and each input's importance.
+    ``trees`` has one row per part: the keys, the ``batch`` (its first tree), the ``path`` from the
+    root in 0s and 1s, and either the ``nodes`` from there on or one ``input`` and ``threshold``.
     """
 
     segments: DataFrame
@@ -81,36 +84,66 @@ class SegmentForests:
 
     @property
     def inputs(self) -> list[str]:
-        edges = self.segments.columns[len(self.keys) + 1 :]
-        return [name.removesuffix(EDGES_SUFFIX) for name in edges]
+        rated = self.segments.columns[len(self.keys) :]
+        return [name.removesuffix(_IMPORTANCE) for name in rated if name.endswith(_IMPORTANCE)]
 
     def predict(self, posts: DataFrame, column: str) -> DataFrame:
-        """Add each post's prediction; null without a forest or with an undefined feature."""
-        keys, bins = self.keys, bin_columns(self.inputs)
-        require_columns(posts, [*keys, *self.inputs])
-        binned = with_bins(attach(posts, self.segments, keys), self.inputs)
-        cells = binned.where("n_trees IS NOT NULL").select(*keys, *bins).distinct()
-        predicted = Lookup.stored(self.predict_cells(cells)).attach_to(binned, [*keys, *bins])
+        """Add each post's prediction; null without a forest or with an undefined feature.
+
+        Each distinct combination of inputs goes through the trees once. A forest of which some
+        tree does not vote, as after the loss of a file, fails the job.
+        """
+        require_columns(posts, [*self.keys, *self.inputs])
+        values = _input_values(self.inputs)
+        point, located = [*self.keys, *values], posts.withColumns(values)
+        votes = self.votes(located.select(*point).distinct())
+        mean = f"""if(sum(size(votes)) = max(n_trees), sum({_total("votes")}) / max(n_trees),
+                      raise_error('A forest has lost trees')) AS _prediction"""
+        predicted = Lookup.stored(votes.groupBy(*point).agg(F.expr(mean))).attach_to(located, point)
         defined = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
-        prediction = F.expr(f"if({defined}, prediction, NULL)")
+        prediction = F.expr(f"if({defined}, _prediction, NULL)")
         return predicted.select(*posts.columns, prediction.alias(column))
 
-    def predict_cells(self, cells: DataFrame) -> DataFrame:
-        """Add ``prediction``, the mean over the trees, to distinct rows of keys and bins."""
-        keys, bins = self.keys, bin_columns(self.inputs)
-
-        def vote(rows: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
-            binned = rows[bins].to_numpy()
-            total = sum(apply_tree(tree, binned) for tree in batch["tree"])
-            return rows.assign(total=total, n_votes=len(batch))
+    def votes(self, points: DataFrame) -> DataFrame:
+        """Each row with a forest once per ``batch``, with the ``votes`` of that batch's trees."""
+        node, inputs = [*self.keys, "batch", "path"], list(_input_values(self.inputs))
+        layouts = self.segments.select(*self.keys, "n_trees", "batch_size")
+        dealt = _at_roots(attach(points, layouts, self.keys, "inner"))
+        if depth := self.segments.agg(F.max("split_depth")).first()[0]:
+            splits = self.trees.where("input IS NOT NULL").select(*node, "input", "threshold")
+            splits, slot = Lookup.stored(splits), ScratchSlot("routed")
+            for _ in range(depth):
+                dealt = _descend(splits.attach_to(dealt, node), inputs).select(*dealt.columns)
+                dealt = dealt if splits.small else slot.store(dealt)
+
+        def vote(rows: pa.Table, part: pa.Table) -> pa.Table:
+            votes = np.zeros((len(rows), 0))
+            if len(rows) and len(part):
+                x = np.array([rows[name].to_numpy() for name in inputs])
+                votes = apply_trees(part["nodes"][0].as_py(), rows["batch_size"][0].as_py(), x)
+            offsets = np.arange(len(rows) + 1, dtype=np.int32) * votes.shape[1]
+            return rows.append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
+
+        subtrees = self.trees.where("nodes IS NOT NULL").select(*node, "nodes")
+        paired = _spread(dealt, node).cogroup(_spread(subtrees, node))
+        return paired.applyInArrow(vote, extended(dealt, "votes array<double>"))
+
+
+def grow_forests(
+    posts: DataFrame,
+    keys: Sequence[str] = SEGMENT,
+    target: str = "engagement_rate",
+    *,
+    settings: ForestSettings = DEFAULT_FOREST,
+    min_samples: int = MIN_SAMPLES,
+) -> SegmentForests:
+    """The forests of all segments with at least ``min_samples`` complete rows.
 
-        batches = self.trees.groupBy(*keys).agg(F.expr("collect_set(batch) AS batches"))
-        dealt = attach(cells, batches, keys, "inner")
-        dealt = dealt.select(*cells.columns, F.expr("explode(batches) AS batch"))
-        layout = extended(dealt, "total double, n_votes int")
-        paired = _by_batch(dealt, keys).cogroup(_by_batch(self.trees, keys))
-        votes = paired.applyInPandas(vote, layout)
-        return votes.groupBy(*cells.columns).agg(F.expr("sum(total) / sum(n_votes) AS prediction"))
+    They read the three features, and ``engagement_density`` if it is present. Each tree learns from
+    as many rows as its segment has, drawn with replacement.
+    """
+    growth = _Growth(posts, keys, target, settings, min_samples)
+    return growth.forests(growth.resampled())
 
 
 def fit_forests(
@@ -121,77 +154,186 @@ def fit_forests(
     settings: ForestSettings = DEFAULT_FOREST,
     min_samples: int = MIN_SAMPLES,
 ) -> tuple[DataFrame, SegmentForests]:
-    """The weights table and the forests of all segments with at least ``min_samples`` rows.
+    """The weights table together with the forests of ``grow_forests``.
 
-    The forests read the three features, and ``engagement_density`` if it is present. The raw
-    weights are the importances of the three features, and R² is measured in-sample.
+    The raw weights are the importances of the three features, and R² is measured in-sample.
     """
-    require_columns(posts, [*keys, *FEATURES, target])
-    inputs = [*FEATURES, *(name for name in OPTIONAL_INPUTS if name in posts.columns)]
-    rows = posts.select(*keys, *inputs, F.expr(f"double(`{target}`) AS y"))
-    rows = rows.dropna(subset=[*keys, *FEATURES, "y"])
+    forests = grow_forests(posts, keys, target, settings=settings, min_samples=min_samples)
+    rows = _complete_rows(posts, keys, target).select(*keys, *forests.inputs, "y")
+    fit = r_squared("_fitted", "y").alias("r_squared")
+    quality = forests.predict(rows, "_fitted").groupBy(*keys).agg(fit)
+    raw = {name: F.col(f"{feature}{_IMPORTANCE}") for name, feature in zip(SLOPES, FEATURES)}
+    labels = {"intercept": F.lit(0.0), "model_type": F.lit("rf"), "target_col": F.lit(target)}
+    weights = attach(quality, forests.segments, keys, "inner").withColumns(raw | labels)
+    return computed(weights.withColumns(relative_weights()).select(*keys, *MODEL_COLUMNS)), forests
+
+
+def out_of_bag(
+    posts: DataFrame,
+    keep: Sequence[str] = ("post_id",),
+    keys: Sequence[str] = SEGMENT,
+    target: str = "engagement_rate",
+    *,
+    settings: ForestSettings = DEFAULT_FOREST,
+    min_samples: int = MIN_SAMPLES,
+) -> DataFrame:
+    """Grow the forests, and test them on their own rows through the trees that never drew those.
 
-    edges = learn_edges(rows, inputs, keys, settings.max_bins).where(f"n_rows >= {min_samples}")
-    size = F.lit(settings.n_trees).alias("n_trees")
-    segments = Lookup.of(edges.select(*keys, size, *edge_columns(inputs)))
-    binned = with_bins(segments.attach_to(rows, keys, "inner"), inputs)
-    alike = binned.groupBy(*keys, *bin_columns(inputs))
-    measures = ["count(*) AS n_rows", "avg(y) AS mean", "var_pop(y) AS variance"]
-    examples = materialize(alike.agg(*map(F.expr, measures)), "examples")
+    Gives each row's ``keep`` columns, keys and target, its ``fitted`` value over all trees, and the
+    mean ``out_of_bag`` of the ``n_oob`` trees that did not draw it, which is null if there is none.
+    """
+    growth = _Growth(posts, keys, target, settings, min_samples)
+    numbered = growth.resampled(keep).withColumn("_row", F.monotonically_increasing_id())
+    resampled = materialize(numbered, "resampled")
+    forests = growth.forests(resampled)
+    drawn = F.expr("array_join(transform(draws, n -> if(n > 0, '1', '0')), '') AS _drawn")
+    votes = forests.votes(resampled.select("*", drawn).drop("draws"))
+    unseen = "filter(votes, (vote, tree) -> substr(_drawn, batch + tree + 1, 1) = '0')"
+    per_row = votes.groupBy("_row", *keep, *keys, F.col("y").alias(target)).agg(
+        F.expr(f"sum({_total('votes')}) / sum(size(votes)) AS fitted"),
+        F.expr(f"int(sum(size({unseen}))) AS n_oob"),
+        F.expr(f"try_divide(sum({_total(unseen)}), sum(size({unseen}))) AS out_of_bag"),
+    )
+    return per_row.drop("_row")
+
+
+class _Growth:
+    """The rows that a set of forests learns from, and the size of each segment."""
+
+    def __init__(self, posts, keys, target, settings: ForestSettings, min_samples: int):
+        self.keys, self.settings = list(keys), settings
+        self.inputs = [*FEATURES, *(name for name in OPTIONAL_INPUTS if name in posts.columns)]
+        self.rows = _complete_rows(posts, keys, target).withColumns(_input_values(self.inputs))
+        sizes = self.rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
+        self.sizes = Lookup.of(
+            sizes.where(f"n_rows >= {min_samples}").selectExpr(
+                "*",
+                f"ceil(n_rows / {ROWS_PER_TASK}) AS n_blocks",
+                f"{settings.n_trees} AS n_trees",
+                f"if(n_blocks > 1, 1, {math.gcd(settings.n_trees, TREES_PER_BATCH)}) AS batch_size",
+            )
+        )
 
-    grown = materialize(_grow(examples, list(keys), bin_columns(inputs), settings), "trees")
-    forests = SegmentForests(segments.frame, grown)
-    return computed(_weights_table(forests, examples, target)), forests
+    def resampled(self, keep: Sequence[str] = ()) -> DataFrame:
+        rows = self.rows.select(*self.keys, *_input_values(self.inputs), "y", *keep)
+        return with_draws(rows, self.keys, self.sizes, self.settings.n_trees, self.settings.seed)
+
+    def forests(self, resampled: DataFrame) -> SegmentForests:
+        node, inputs = [*self.keys, "batch", "path"], list(_input_values(self.inputs))
+        own_draws = F.expr("slice(draws, batch + 1, batch_size) AS draws")
+        dealt = _at_roots(self.sizes.attach_to(resampled, self.keys, "inner"))
+        dealt = dealt.select(*node, *inputs, "y", own_draws, F.expr("n_blocks > 1 AS is_wide"))
+        any_wide = not self.sizes.frame.where("n_blocks > 1").isEmpty()
+        parts = _tree_parts(dealt, node, inputs, self.settings, any_wide)
+        return SegmentForests(computed(self._describe(parts)), parts)
+
+    def _describe(self, parts: DataFrame) -> DataFrame:
+        """An input's importance is its mean share of the error removed, over trees that split."""
+        shares = [f"{name}{_IMPORTANCE}" for name in self.inputs]
+        by_tree = parts.select(*self.keys, "batch", "path", F.posexplode("gains"))
+        per_tree = by_tree.groupBy(*self.keys, "batch", "pos").agg(
+            F.expr("count_if(pos = 0) AS n_parts"),
+            F.expr("max(length(path)) AS split_depth"),
+            *(F.expr(f"sum(col[{index}]) AS {name}") for index, name in enumerate(shares)),
+        )
+        total = " + ".join(shares)
+        per_forest = per_tree.groupBy(*self.keys).agg(
+            F.expr("sum(n_parts) AS n_parts"),
+            F.expr("max(split_depth) AS split_depth"),
+            *(F.expr(f"coalesce(avg(try_divide({n}, {total})), 0d) AS {n}") for n in shares),
+        )
+        layout = ("n_trees", "batch_size", "n_parts", "split_depth", F.expr("n_rows AS n_samples"))
+        return self.sizes.attach_to(per_forest, self.keys).select(*self.keys, *layout, *shares)
 
 
-def _grow(
-    examples: DataFrame, keys: list[str], bins: list[str], settings: ForestSettings
+@keeps_only_result
+def _tree_parts(
+    dealt: DataFrame, node: list[str], inputs: list[str], settings: ForestSettings, any_wide: bool
 ) -> DataFrame:
-    """Grow each tree on its own resample of the segment's rows."""
-    n_trees, max_depth, seed = settings.n_trees, settings.max_depth, settings.seed
-
-    def grow_batch(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        # Sorted and seeded by tree, so that a retried task grows the very same trees.
-        rows = rows.sort_values(bins)
-        binned, counts, means = (rows[names].to_numpy() for names in (bins, "n_rows", "mean"))
-        grown = []
-        for number in range(group[-1], min(group[-1] + TREES_PER_BATCH, n_trees)):
-            rng = np.random.default_rng([seed, number])
-            drawn = rng.multinomial(counts.sum(), counts / counts.sum())
-            used = drawn > 0
-            tree = grow_tree(binned[used], drawn[used].astype(float), means[used], max_depth, rng)
-            grown.append((*group, *tree))
-        return pd.DataFrame(grown)
-
-    first_trees = f"sequence(0, {n_trees - 1}, {TREES_PER_BATCH})"
-    dealt = examples.selectExpr("*", f"explode({first_trees}) AS batch")
-    layout = extended(dealt.select(*keys, "batch"), "tree binary, importances array<double>")
-    return _by_batch(dealt, keys).applyInPandas(grow_batch, layout)
-
-
-def _by_batch(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), *keys, "batch").groupBy(*keys, "batch")
-
-
-def _weights_table(forests: SegmentForests, examples: DataFrame, target: str) -> DataFrame:
-    """Mean importances, and the R² over the rows behind the examples (constant target: 1)."""
-    keys = forests.keys
-    n_split = "sum(aggregate(importances, 0d, (sum, share) -> sum + share))"
-    importances = forests.trees.groupBy(*keys).agg(
-        *(
-            F.expr(f"coalesce(try_divide(sum(importances[{index}]), {n_split}), 0d) AS {name}")
-            for index, name in enumerate(SLOPES)
+    parts = _subtrees(dealt.where("NOT is_wide"), node, inputs, settings)
+    parts = parts.selectExpr("*", "int(NULL) AS input", "double(NULL) AS threshold")
+    if any_wide:
+        alike = dealt.where("is_wide AND draws[0] > 0").groupBy(*node, *inputs, "y")
+        examples = alike.agg(F.expr("sum(draws[0]) AS weight"))
+        for level in _wide_levels(examples, node, inputs, settings):
+            parts = parts.unionByName(level, allowMissingColumns=True)
+    return parts
+
+
+def _wide_levels(
+    examples: DataFrame, node: list[str], inputs: list[str], settings: ForestSettings
+) -> Iterator[DataFrame]:
+    """Level by level, the splits of the wide nodes and the subtrees of the others."""
+    slot, columns = ScratchSlot("tree-examples"), examples.columns
+    deeper = "true" if settings.max_depth is None else f"length(path) < {settings.max_depth}"
+    while not (examples := slot.store(examples)).isEmpty():
+        nodes = examples.groupBy(*node).agg(
+            F.expr("count(*) AS n_examples"),
+            F.expr("sum(weight) AS size"),
+            F.expr("least(greatest(sum(weight * y) / sum(weight), min(y)), max(y)) AS mean"),
+            F.expr(f"min(y) < max(y) AND {deeper} AS may_split"),
         )
-    )
-    errors = "sum(n_rows * (variance + pow(mean - prediction, 2)))"
-    squares = "sum(n_rows * (variance + mean * mean))"
-    spread = f"({squares} - pow(sum(n_rows * mean), 2) / sum(n_rows))"
-    varies = f"{spread} > {_CONSTANT}d * {squares}"
-    by_segment = forests.predict_cells(examples).groupBy(*keys)
-    quality = by_segment.agg(
-        F.expr(f"if({varies}, 1 - {errors} / {spread}, 1d) AS r_squared"),
-        F.expr("sum(n_rows) AS n_samples"),
-    )
-    labels = {"intercept": F.lit(0.0), "model_type": F.lit("rf"), "target_col": F.lit(target)}
-    weights = quality.join(importances, keys).withColumns({**relative_weights(), **labels})
-    return weights.select(*keys, *MODEL_COLUMNS)
+        wide = Lookup.of(nodes.where(f"n_examples > {ROWS_PER_TASK}"))
+        impure = wide.attach_to(examples, node, "inner").where("may_split")
+        splits = Lookup.of(best_splits(impure, node, inputs))
+        gains = (F.expr(f"if(input = {index}, gain, 0d)") for index in range(len(inputs)))
+        yield splits.frame.withColumn("gains", F.array(F.array(*gains))).drop("gain")
+
+        # A wide node that cannot be split becomes one example, and so a leaf.
+        leaves = splits.attach_to(wide.frame, node, "left_anti")
+        leaves = leaves.select(*node, *(F.lit(0.0) for _ in inputs), "mean", "size")
+        narrow = wide.attach_to(examples, node, "left_anti").union(leaves)
+        narrow = narrow.withColumn("draws", F.array("weight"))
+        yield materialize(_subtrees(narrow, node, inputs, settings), "subtrees")
+        examples = _descend(splits.attach_to(examples, node, "inner"), inputs).select(*columns)
+
+
+def _subtrees(
+    examples: DataFrame, node: list[str], inputs: list[str], settings: ForestSettings
+) -> DataFrame:
+    seed, max_depth = settings.seed, math.inf if settings.max_depth is None else settings.max_depth
+
+    def grow(key: tuple, rows: pa.Table) -> pa.Table:
+        # Sorted and seeded by node, so that a retried task grows the very same trees.
+        rows = rows.sort_by([(name, "ascending") for name in [*inputs, "y"]])
+        batch, path = (value.as_py() for value in key[-2:])
+        rng = np.random.default_rng([seed, batch, zlib.crc32(path.encode())])
+        table = np.array([rows[name].to_numpy() for name in [*inputs, "y"]])
+        draws = rows["draws"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        firsts = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0)))
+        table, draws = table[:, firsts], np.add.reduceat(draws.T, firsts, axis=1, dtype=np.int64)
+        nodes, gains = grow_trees(table[:-1], table[-1], draws, max_depth - len(path), rng)
+        part = rows.select(node)[:1].append_column("nodes", pa.array([nodes]))
+        return part.append_column("gains", pa.array([gains.tolist()]))
+
+    layout = extended(examples.select(*node), "nodes binary, gains array<array<double>>")
+    return _spread(examples.select(*node, *inputs, "y", "draws"), node).applyInArrow(grow, layout)
+
+
+def _complete_rows(posts: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+    require_columns(posts, [*keys, *FEATURES, target])
+    rows = posts.withColumn("y", F.col(target).cast("double"))
+    return rows.dropna(subset=[*keys, *FEATURES, "y"])
+
+
+def _input_values(inputs: Sequence[str]) -> dict[str, Column]:
+    """Trees cannot take a missing value, so it enters as 0."""
+    return {f"_{name}": F.expr(f"nanvl(coalesce(double(`{name}`), 0d), 0d)") for name in inputs}
+
+
+def _at_roots(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "explode(sequence(0, n_trees - 1, batch_size)) batch", "'' AS path")
+
+
+def _descend(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Extend the path of the rows that have an ``input`` and a ``threshold``."""
+    side = (F.get(F.array(*inputs), "input") > F.col("threshold")).cast("int")
+    return rows.withColumn("path", F.concat_ws("", "path", side))
+
+
+def _spread(rows: DataFrame, node: Sequence[str]) -> GroupedData:
+    return rows.repartition(task_count(rows.sparkSession), *node).groupBy(*node)
+
+
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0d, (total, value) -> total + value)"

@@ -5,6 +5,7 @@ Newton steps together: each step is a weighted least-squares fit, and so one agg
 cached rows. A step that does not lower a group's loss is shortened in the next pass.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,8 @@ _MIN_DAMPING = 1e-6
 # Coefficient "0" is the prediction at the group's mean features, which keeps the sums well scaled.
 _TERMS = "0" + PREDICTORS
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Loss:
@@ -142,7 +145,9 @@ def _minimize(rows: DataFrame, keys: Sequence[str], start: DataFrame, loss: _Los
                 finished = search.frame.where(f"promise <= {_TOLERANCE}d")
                 advanced = _advance(working, keys, unfinished(), loss)
                 search = Lookup.of(advanced.unionByName(finished))
-    raise RuntimeError(f"No convergence after {_MAX_PHASES * _PASSES_PER_PHASE} passes")
+    n_groups = unfinished().frame.count()
+    _log.warning("%d groups have not converged; they keep their best fit so far", n_groups)
+    return _coefficients(search.frame)
 
 
 def _advance(rows: DataFrame, keys: Sequence[str], search: Lookup, loss: _Loss) -> DataFrame:

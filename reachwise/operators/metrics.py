@@ -127,21 +127,33 @@ def roc_auc(labelled: DataFrame, score: str, label: str, keys: Sequence[str]) ->
     return _merge_tallies(tallies, keys).select(*keys, "n_trending", "n_other", F.expr(area))
 
 
+def axis_bounds(predicted: str, actual: str) -> list[str]:
+    """The SQL aggregates for the ends of both axes of ``prediction_grid``."""
+    both = f"`{predicted}`, `{actual}`"
+    return [f"min(least({both})) AS axis_min", f"max(greatest({both})) AS axis_max"]
+
+
 def prediction_grid(
-    scored: DataFrame, predicted: str, actual: str, bins: int = GRID_BINS
+    scored: DataFrame,
+    predicted: str,
+    actual: str,
+    bins: int = GRID_BINS,
+    bounds: Sequence[float | None] | None = None,
 ) -> DataFrame:
-    """A scatter plot as a table: rows counted on a grid whose two axes share their bounds."""
+    """A scatter plot as a table: rows counted on a grid whose two axes share their bounds.
+
+    ``bounds`` saves a scan if the ``axis_bounds`` are already known.
+    """
     require_columns(scored, [predicted, actual])
-    both = f"`{predicted}`, `{actual}`"
-    low, high = scored.selectExpr(f"min(least({both}))", f"max(greatest({both}))").first()
+    low, high = bounds or scored.selectExpr(*axis_bounds(predicted, actual)).first()
 
     def bin_of(column: str) -> Column:
         below = F.floor(bins * (F.col(column) - low) / (high - low if high != low else 1.0))
         return F.when(below >= bins, bins).otherwise(below + 1).cast("int")
 
     cells = scored.groupBy(bin_of(actual).alias("actual_bin"), bin_of(predicted).alias("score_bin"))
-    bounds = {"axis_min": F.lit(low).cast("double"), "axis_max": F.lit(high).cast("double")}
-    return cells.agg(F.expr("count(*) AS n_rows")).dropna().withColumns(bounds)
+    axes = {"axis_min": F.lit(low).cast("double"), "axis_max": F.lit(high).cast("double")}
+    return cells.agg(F.expr("count(*) AS n_rows")).dropna().withColumns(axes)
 
 
 def prediction_samples(scored: DataFrame, predicted: str, actual: str, size: int = 5) -> DataFrame:

@@ -6,7 +6,8 @@ as constants, so it needs no shuffle and works on streams as well.
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from reachwise.functions.features import (
 )
 from reachwise.functions.statistics import deviation, mean
 from reachwise.functions.text import parse_timestamp
-from reachwise.operators.lookup import collect_at_most
+from reachwise.operators.lookup import Lookup, computed
 from reachwise.operators.quantiles import quantiles
+from reachwise.operators.ranking import with_running_sums
 from reachwise.schema import (
     CATEGORIES,
     COUNTS,
@@ -36,10 +38,10 @@ from reachwise.session import in_parallel
 
 AGE = "audience_age"
 TIMESTAMP = "post_timestamp"
-MAX_INDICATOR_COLUMNS = 2_000
 
 Medians = Mapping[str, float | None]
-Categories = Mapping[str, Mapping[str, int]]
+# For each text column, the name of the 0/1 column of each of its values.
+Indicators = Mapping[str, Mapping[str, str]]
 
 
 @dataclass(frozen=True)
@@ -54,12 +56,16 @@ class AgeScale:
 class PreparationState:
     """What is learned from training posts and applied unchanged to all later ones.
 
-    ``categories`` gives, per text column, the row count of each of its values.
+    ``categories`` is the table of ``learn_categories``.
     """
 
     medians: Medians
     age: AgeScale | None = None
-    categories: Categories = field(default_factory=dict)
+    categories: DataFrame | None = None
+
+    @cached_property
+    def indicators(self) -> Indicators:
+        return {} if self.categories is None else indicator_names(self.categories)
 
 
 def learn_state(
@@ -75,6 +81,8 @@ def learn_state(
         return medians, learn_age_scale(posts, medians[AGE]) if AGE in medians else None
 
     present = [column for column in categories if column in posts.columns]
+    if not present:
+        return PreparationState(*learn_numbers())
     (medians, age), counted = in_parallel(
         posts.sparkSession, [learn_numbers, lambda: learn_categories(posts, present)]
     )
@@ -98,17 +106,11 @@ def learn_age_scale(posts: DataFrame, median: float | None) -> AgeScale:
     return AgeScale(centre, 1.0 if spread == 0 else spread)
 
 
-def learn_categories(posts: DataFrame, columns: Sequence[str] = CATEGORIES) -> Categories:
-    """Count the values of each column. Each will become a column, so there cannot be many."""
+def learn_categories(posts: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+    """One row per ``column_name`` and distinct ``entry`` with its ``n_rows``, however many."""
     require_columns(posts, columns)
-    if not columns:
-        return {}
     values = posts.fillna(MISSING_TEXT).unpivot([], list(columns), "column_name", "entry")
-    counts = values.groupBy("column_name", "entry").count()
-    categories: dict[str, dict[str, int]] = {column: {} for column in columns}
-    for column, entry, n_rows in collect_at_most(counts, MAX_INDICATOR_COLUMNS, "categories"):
-        categories[column][entry] = n_rows
-    return categories
+    return computed(values.groupBy("column_name", "entry").agg(F.expr("count(*) AS n_rows")))
 
 
 def nan_to_null(posts: DataFrame) -> DataFrame:
@@ -194,11 +196,12 @@ def add_calendar(posts: DataFrame, column: str = TIMESTAMP) -> DataFrame:
     return posts.withColumns(calendar_parts(column))
 
 
-def indicator_names(categories: Categories) -> dict[str, dict[str, str]]:
+def indicator_names(categories: DataFrame) -> Indicators:
     """Name the 0/1 column of each value, in code point order of the values.
 
     Spark ignores case in column names, so ``Video`` and ``VIDEO`` are told apart by a number.
-    The more frequent spelling keeps the plain name.
+    The more frequent spelling keeps the plain name. The values become part of a table's layout, so
+    this is the one step that fetches them; ``category_flags`` does without.
     """
     taken: set[str] = set()
 
@@ -211,24 +214,41 @@ def indicator_names(categories: Categories) -> dict[str, dict[str, str]]:
         return name
 
     names = {}
-    for column, counts in categories.items():
-        by_frequency = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
-        named = {
-            entry: unused(f"{column}_{re.sub(r'[^a-z0-9]+', '_', entry.strip().lower())}")
-            for entry, _ in by_frequency
-        }
-        names[column] = dict(sorted(named.items()))
-    return names
+    for column, entry, _ in sorted(categories.collect(), key=lambda row: (-row.n_rows, *row)):
+        plain = re.sub(r"[^a-z0-9]+", "_", entry.strip().lower())
+        names.setdefault(column, {})[entry] = unused(f"{column}_{plain}")
+    return {column: dict(sorted(names[column].items())) for column in sorted(names)}
 
 
-def one_hot(posts: DataFrame, categories: Categories) -> DataFrame:
+def one_hot(posts: DataFrame, indicators: Indicators) -> DataFrame:
     """Add a 0/1 column per learned category. A value that was not learned gives only zeros."""
-    require_columns(posts, categories)
-    indicators = {}
-    for column, names in indicator_names(categories).items():
-        value = F.coalesce(column, F.lit(MISSING_TEXT))
-        indicators |= {name: (value == entry).cast("int") for entry, name in names.items()}
-    return posts.withColumns(indicators)
+    require_columns(posts, indicators)
+    # Written in hexadecimal, any text is safe in SQL, which is far quicker to build than columns.
+    flags = {
+        name: f"int(coalesce(`{column}`, '{MISSING_TEXT}') = string(X'{entry.encode().hex()}'))"
+        for column, names in indicators.items()
+        for entry, name in names.items()
+    }
+    kept = (f"`{name}`" for name in posts.columns if name not in flags)
+    return posts.selectExpr(*kept, *(f"{flag} AS `{name}`" for name, flag in flags.items()))
+
+
+def category_flags(
+    posts: DataFrame, categories: DataFrame, columns: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """Add ``<column>_flags``: one digit per learned category, in code point order, as one text."""
+    require_columns(posts, columns)
+    counted = categories.withColumn("n", F.lit(1))
+    ranked = with_running_sums(counted, ["column_name"], F.expr("left(entry, 2)"), ["entry"], ["n"])
+    places = Lookup.of(ranked.select("column_name", "entry", "n_so_far"))
+    sizes = dict(categories.groupBy("column_name").count().collect())
+    for column in columns:
+        own = places.narrowed(lambda table: table.where(F.col("column_name") == column))
+        named = posts.withColumn("entry", F.coalesce(column, F.lit(MISSING_TEXT)))
+        leading = F.expr("coalesce(lpad('1', int(n_so_far), '0'), '')")
+        flags = F.rpad(leading, sizes.get(column, 0), "0").alias(f"{column}_flags")
+        posts = own.attach_to(named, ["entry"]).select(*posts.columns, flags)
+    return posts
 
 
 def prepare(posts: DataFrame, state: PreparationState, target: str | None = "reach") -> DataFrame:
@@ -236,13 +256,13 @@ def prepare(posts: DataFrame, state: PreparationState, target: str | None = "rea
     if TIMESTAMP in posts.columns:
         posts = add_calendar(posts)
     featured = add_density(add_features(fill_all_missing(posts, state.medians), target), state.age)
-    present = {name: found for name, found in state.categories.items() if name in posts.columns}
+    present = {name: found for name, found in state.indicators.items() if name in posts.columns}
     return one_hot(featured, present)
 
 
 def essential_columns(prepared: DataFrame, state: PreparationState) -> DataFrame:
     """Keep what training and validation read: id, segment, features, targets and indicators."""
-    indicators = [n for names in indicator_names(state.categories).values() for n in names.values()]
+    indicators = [n for names in state.indicators.values() for n in names.values()]
     present = set(prepared.columns)
     return prepared.select(*(c for c in [*PROCESSED_COLUMNS, *indicators] if c in present))
 

@@ -122,14 +122,46 @@ def align_scale(
     """
     mean_score, mean_actual = scored.agg(F.avg(SCORE), F.avg(actual or SCORE)).first()
     if mean_score is None or usual.low is None or usual.low <= mean_score <= usual.high:
-        offset = 0.0
-    elif actual is None:
-        offset = (usual.low + usual.high) / 2 - mean_score
-    elif sample_size is None:
-        offset = mean_actual - mean_score
-    else:
+        return _shifted(scored, 0.0)
+    if actual is None:
+        return _shifted(scored, (usual.low + usual.high) / 2 - mean_score)
+    return _calibrated(scored, actual, mean_actual - mean_score, sample_size)
+
+
+def align_to_actual(scored: DataFrame, actual: str, sample_size: int | None = None) -> DataFrame:
+    """``align_scale`` with the usual range of the posts' own actual values.
+
+    One scan for the mean score's rank among them replaces the search for two percentiles.
+    """
+    mean_score, mean_actual = scored.agg(F.avg(SCORE), F.avg(actual)).first()
+    if mean_score is None or mean_actual is None:
+        return _shifted(scored, 0.0)
+    value = F.col(actual)
+    n_values, n_below, n_up_to, below, above = scored.dropna(subset=actual).agg(
+        F.count("*"),
+        F.count_if(value < mean_score),
+        F.count_if(value <= mean_score),
+        F.max(F.when(value < mean_score, value)),
+        F.min(F.when(value > mean_score, value)),
+    ).first()
+    # The first and the last position at which the interpolated sorted values equal the mean score.
+    first, last = n_below, n_up_to - 1
+    if 0 < n_below == n_up_to < n_values:
+        first = last = n_below - 1 + (mean_score - below) / (above - below)
+    low, high = (fraction * (n_values - 1) for fraction in USUAL_RANGE)
+    if low <= last and first <= high:
+        return _shifted(scored, 0.0)
+    return _calibrated(scored, actual, mean_actual - mean_score, sample_size)
+
+
+def _calibrated(scored: DataFrame, actual: str, offset: float, size: int | None) -> DataFrame:
+    if size is not None:
         pairs = scored.select(actual, SCORE).dropna()
-        offset = calibration_sample(pairs, actual, sample_size).first().score_offset
+        offset = calibration_sample(pairs, actual, size).first().score_offset
+    return _shifted(scored, offset)
+
+
+def _shifted(scored: DataFrame, offset: float) -> DataFrame:
     return scored.withColumns({SCORE: F.col(SCORE) + offset, "score_offset": F.lit(offset)})
 
 

@@ -1,87 +1,89 @@
-"""The step that a task of ``forests`` performs: one regression tree on binned examples.
+"""The step that a task of ``forests`` performs: regression trees with exact splits on few rows.
 
-A tree is an array of nodes, packed into bytes. An example moves from a node to ``first_child``, or
-to the node after that one if its bin of ``split_input`` is above ``split_bin``. A leaf is its own
-first child, and no bin is above its split.
+A batch of trees is one array of nodes, packed into bytes, that starts with the roots. A row moves
+``right`` if its ``input`` is above the node's ``number``. A leaf has no input, and its number is
+its prediction.
 """
 
 import numpy as np
 
-_NODE = np.dtype(
-    [("split_input", "u1"), ("split_bin", "u1"), ("first_child", "<i4"), ("value", "<f8")]
-)
-_NEVER = 255
-# Gains below this share of a node's squared values are rounding noise.
-_NOISE = 1e-24
-# Splits whose gains agree this closely are tied, and chance picks between them.
-_TIE = 1e-6
+_NODE = np.dtype([("input", "i1"), ("number", "<f8"), ("left", "<i4"), ("right", "<i4")])
+_LEAF = -1
+# Inputs whose gains agree this closely are tied, and chance picks between them.
+_TIE = 1e-9
 
 
-def grow_tree(
-    bins: np.ndarray, count: np.ndarray, y: np.ndarray, max_depth: int, rng: np.random.Generator
+def grow_trees(
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, rng: np.random.Generator
 ) -> tuple[bytes, np.ndarray]:
-    """Split level by level wherever that lowers the squared error of the counted examples.
+    """Grow a tree for each row of ``draws``, which says how often it drew each column of ``x``.
 
-    Returns the tree and each input's share of the error removed, all 0 if nothing was split.
+    A node takes the cut that lowers the squared error most, until its targets or its inputs are all
+    equal. Also returns, per tree and input, the error removed.
     """
-    n_inputs, n_bins = bins.shape[1], int(bins.max()) + 1
-    node, n_earlier = np.zeros(len(y), int), 0
-    levels, gains = [], np.zeros(n_inputs)
-    while len(node):
-        size = np.bincount(node, count)
-        mean = np.bincount(node, count * y) / size
-        gain, choice = np.zeros(len(size)), np.zeros(len(size), int)
-        if len(levels) < max_depth:
-            options = _split_gains(bins, n_bins, node, count, y - mean[node], size)
-            choice = (options * rng.uniform(1, 1 + _TIE, n_inputs * n_bins)).argmax(axis=1)
-            gain = options[np.arange(len(size)), choice]
-        splits = gain > _NOISE * size * mean**2
-        split_input, split_bin = np.divmod(choice, n_bins)
-        gains += np.bincount(split_input, gain * splits, n_inputs)
+    drawn = draws > 0
+    numbers = np.cumsum(drawn).reshape(drawn.shape) - 1
+    # For each input, the examples of one node after another, sorted by that input within a node.
+    order = np.array([numbers[:, ranked][drawn[:, ranked]] for ranked in np.argsort(x)])
+    rows = np.nonzero(drawn)[1]
+    x, y, weights = x[:, rows], y[rows], draws[drawn].astype(float)
+    sizes, trees = drawn.sum(axis=1), np.arange(len(draws))
+    levels, gains, n_nodes = [], np.zeros((len(draws), len(x))), 0
+    while len(sizes):
+        starts, nodes = np.cumsum(sizes) - sizes, np.arange(len(sizes))
+        node, places = np.repeat(nodes, sizes), np.arange(order.shape[1])
+        values, targets = np.take_along_axis(x, order, axis=1), y[order]
+        mean, options = _cut_gains(values, targets, weights[order], starts, node)
+        best = np.maximum.reduceat(options, starts, axis=1)
+        chosen = (best * rng.uniform(1, 1 + _TIE, best.shape)).argmax(axis=0)
+        gain, along = best[chosen, nodes], (chosen[node], places)
+        cuts = np.maximum.reduceat(places * (options[along] == gain[node]), starts)
+        low, high = (extreme.reduceat(targets[0], starts) for extreme in (np.minimum, np.maximum))
+        splits = (gain >= 0) & (low < high) & (len(levels) < max_depth)
+        np.add.at(gains, (trees, chosen), gain * splits)
 
-        child = 2 * (np.cumsum(splits) - 1)
-        first_child = n_earlier + np.where(splits, len(size) + child, np.arange(len(size)))
-        levels.append((split_input, np.where(splits, split_bin, _NEVER), first_child, mean))
-        n_earlier += len(size)
+        below, above = values[chosen, cuts], values[chosen, (cuts + 1) % len(places)]
+        middle = below / 2 + above / 2
+        number = np.where(splits, np.where(middle < above, middle, below), mean.clip(low, high))
+        n_nodes += len(sizes)
+        left = n_nodes + np.cumsum(splits) - 1
+        levels.append((np.where(splits, chosen, _LEAF), number, left, left + splits.sum()))
 
-        rest = np.flatnonzero(splits[node])
-        node = child[node] + _is_above(bins, split_input[node], split_bin[node])
-        bins, count, y, node = (values.take(rest, axis=0) for values in (bins, count, y, node))
+        side = np.zeros(len(y), np.int8)
+        side[order[along]] = splits[node] * (1 + (places > cuts[node]))
+        sides = side[order]
+        order = np.hstack([order[sides == which].reshape(len(x), -1) for which in (1, 2)])
+        n_left = (cuts + 1 - starts)[splits]
+        sizes, trees = np.append(n_left, sizes[splits] - n_left), np.tile(trees[splits], 2)
 
-    nodes = np.rec.fromarrays([np.concatenate(field) for field in zip(*levels)], _NODE)
-    return nodes.tobytes(), gains / (gains.sum() or 1)
+    packed = np.rec.fromarrays([np.concatenate(field) for field in zip(*levels)], _NODE)
+    return packed.tobytes(), gains
 
 
-def apply_tree(tree: bytes, bins: np.ndarray) -> np.ndarray:
-    """The value of the leaf in which each example ends."""
-    nodes = np.frombuffer(tree, _NODE)
-    split_input, split_bin, first_child = (nodes[name].astype(int) for name in _NODE.names[:3])
-    node, before = np.zeros(len(bins), int), None
-    while not np.array_equal(node, before):
-        before, node = node, first_child[node] + _is_above(bins, split_input[node], split_bin[node])
-    return nodes["value"][node]
+def apply_trees(packed: bytes, n_trees: int, x: np.ndarray) -> np.ndarray:
+    """For each column of ``x``, a row with the prediction of each tree."""
+    nodes = np.frombuffer(packed, _NODE)
+    inputs, numbers = nodes["input"].astype(int), nodes["number"].copy()
+    children = np.column_stack([nodes["left"], nodes["right"]]).astype(int).ravel()
+    at, rows = np.divmod(np.arange(n_trees * x.shape[1]), x.shape[1])
+    moving, flat = np.flatnonzero(inputs[at] != _LEAF), x.ravel()
+    while len(moving):
+        here = at[moving]
+        is_above = flat[inputs[here] * x.shape[1] + rows[moving]] > numbers[here]
+        at[moving] = here = children[2 * here + is_above]
+        moving = moving[inputs[here] != _LEAF]
+    return numbers[at].reshape(n_trees, -1).T
 
 
-def _is_above(bins: np.ndarray, split_input: np.ndarray, split_bin: np.ndarray) -> np.ndarray:
-    return bins[np.arange(len(bins)), split_input] > split_bin
-
-
-def _split_gains(
-    bins: np.ndarray,
-    n_bins: int,
-    node: np.ndarray,
-    count: np.ndarray,
-    residual: np.ndarray,
-    size: np.ndarray,
-) -> np.ndarray:
-    """Per node, the drop in squared error from cutting after each bin of each input."""
-    excess, gains = count * residual, []
-    for of_input in bins.T:
-        slot = node * n_bins + of_input
-        left, left_excess = (
-            np.bincount(slot, amount, len(size) * n_bins).reshape(-1, n_bins).cumsum(axis=1)
-            for amount in (count, excess)
-        )
-        balance = left * (1 - left / size[:, None])
-        gains.append(left_excess**2 / np.where(balance > 0, balance, np.inf))
-    return np.hstack(gains)
+def _cut_gains(
+    values: np.ndarray, y: np.ndarray, weights: np.ndarray, starts: np.ndarray, node: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes' means, and the error that a cut after each example removes; -1 where none fits."""
+    size = np.add.reduceat(weights[0], starts)
+    mean = np.add.reduceat(weights[0] * y[0], starts) / size
+    left = np.cumsum(weights, axis=1) - (np.cumsum(size) - size)[node]
+    # Residuals sum to 0 in every node, so this running sum starts afresh with each.
+    excess = np.cumsum(weights * (y - mean[node]), axis=1)
+    balance = left * (1 - left / size[node])
+    fits = (balance > 0) & (values < np.roll(values, -1, axis=1))
+    return mean, np.divide(excess**2, balance, out=np.full(values.shape, -1.0), where=fits)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reachwise.functions.features import log_count
 from reachwise.functions.statistics import deviation, mean
 from reachwise.functions.weights import leading_interaction, of_largest_weight, weighted_sum
+from reachwise.operators.linear import fit_linear
 from reachwise.operators.lookup import Lookup, attach
 from reachwise.operators.quantiles import quantiles
 from reachwise.operators.ranking import top_per_group
-from reachwise.schema import FEATURES, SEGMENT, WEIGHTS, ZSCORES, require_columns
+from reachwise.schema import FEATURES, MISSING_TEXT, SEGMENT, WEIGHTS, ZSCORES, require_columns
 
 TRENDING_PERCENTILE = 90.0
 TOP_POSTS = 5
@@ -33,16 +34,18 @@ def trending_thresholds(
     keys: Sequence[str] = SEGMENT,
     percentile: float = TRENDING_PERCENTILE,
     accuracy: int | None = None,
+    *,
+    log_of: str | None = None,
 ) -> Lookup:
     """Each group's ``threshold``: a percentile of ``column``, exact unless given an accuracy.
 
-    ``reach_log`` is ranked by the ``reach`` that it was made from, if that is still there. The
-    order is the same, and ranks among whole numbers are found in one pass less.
+    If ``column`` is ``ln(count + 1)``, ``log_of`` may name that count, to be ranked in its place.
+    The order is the same, and ranks among whole numbers are found in one pass less.
     """
     require_columns(posts, [column])
     ranked, scale = column, F.col
-    if column == "reach_log" and "reach" in posts.columns:
-        posts, ranked, scale = posts.where("reach > -1"), "reach", log_count
+    if log_of:
+        posts, ranked, scale = posts.where(F.col(log_of) > -1), log_of, log_count
     found = quantiles(posts, [ranked], [percentile / 100], keys, accuracy, scale)
     return _thresholds_of(found, ranked)
 
@@ -53,9 +56,11 @@ def label_trending(
     keys: Sequence[str] = SEGMENT,
     percentile: float = TRENDING_PERCENTILE,
     accuracy: int | None = None,
+    *,
+    log_of: str | None = None,
 ) -> DataFrame:
     """Add ``threshold`` and ``is_trending``, which is 1 at or above it, so that ties all pass."""
-    thresholds = trending_thresholds(posts, column, keys, percentile, accuracy)
+    thresholds = trending_thresholds(posts, column, keys, percentile, accuracy, log_of=log_of)
     return thresholds.attach_to(posts, keys).withColumn("is_trending", _reaches_threshold(column))
 
 
@@ -123,22 +128,30 @@ def trending_only(labelled: DataFrame) -> DataFrame:
 
 
 def explain_top_posts(
-    labelled: DataFrame, weights: DataFrame, size: int = TOP_POSTS, rank_by: str = "reach_log"
+    labelled: DataFrame,
+    weights: DataFrame,
+    size: int = TOP_POSTS,
+    rank_by: str = "reach_log",
+    group: str = "platform",
 ) -> DataFrame:
-    """Each platform's widest-reaching trending posts, rounded for a report and put into words."""
+    """Each group's widest-reaching trending posts, rounded for a report and put into words.
+
+    Z-scores and ``weights`` are per group and post type.
+    """
+    keys = [group, "post_type"]
     require_columns(labelled, ["post_id", "reach_log", rank_by])
-    trending = trending_only(add_zscores(labelled))
-    top = top_per_group(trending, ["platform"], [F.desc(rank_by), "post_id"], size)
+    trending = trending_only(add_zscores(labelled, keys=keys))
+    top = top_per_group(trending, [group], [F.desc(rank_by), "post_id"], size)
     explanation = F.format_string(
         _EXPLANATION,
         "weighted_score",
-        *SEGMENT,
+        *keys,
         "primary_driver",
         F.greatest(*WEIGHTS),
         "_leading_zscore",
     )
-    rounded = add_weighted_score(top, weights).select(
-        "platform",
+    rounded = add_weighted_score(top, weights, keys).select(
+        group,
         "place",
         "post_id",
         "post_type",
@@ -151,6 +164,20 @@ def explain_top_posts(
     return rounded.withColumn("explanation", explanation).drop("_leading_zscore")
 
 
+def trend_report(posts: DataFrame, group: str, size: int = TOP_POSTS) -> DataFrame:
+    """The whole analysis with any column in place of the platform: weigh, label and explain.
+
+    That column becomes ``group_value``, as text and with ``None`` where it is missing.
+    """
+    used = ["post_id", "post_type", *FEATURES, "reach", "reach_log"]
+    require_columns(posts, [group, *used])
+    keys = ["group_value", "post_type"]
+    value = F.coalesce(F.col(group).cast("string"), F.lit(MISSING_TEXT))
+    grouped = posts.select(value.alias("group_value"), *used)
+    labelled = label_trending(grouped, keys=keys)
+    return explain_top_posts(labelled, fit_linear(grouped, keys), size, "reach", "group_value")
+
+
 def _thresholds_of(found: Lookup, column: str) -> Lookup:
     return found.narrowed(
         lambda table: table.where(F.col("column_name") == column)

@@ -29,6 +29,8 @@ def start_weights(warehouse: Warehouse, history: DataFrame) -> None:
 
 def add_batch(warehouse: Warehouse, posts: DataFrame, batch: str) -> DataFrame:
     """Update the saved weights with a named batch of raw posts; return them with ``n_added``."""
+    if batch == HISTORY:
+        raise ValueError(f"The name {HISTORY!r} is kept for the posts of the first fit")
     others = warehouse.read(MOMENTS_TABLE).where(F.col("batch") != batch)
     _refit(warehouse, others.unionByName(_batch_moments(posts, load_state(warehouse), batch)))
     added = warehouse.read(MOMENTS_TABLE).where(F.col("batch") == batch)

@@ -158,7 +158,7 @@ class _Run:
         return read_posts(self.warehouse.spark, self.settings.base_path, self.settings.base_format)
 
     def _train(self, _: DataFrame) -> Quality:
-        weights = train(self.warehouse, settings=self.settings.forest).weights
+        weights = train(self.warehouse, settings=self.settings.forest)
         return tuple(weights.agg(F.first("model_type"), F.avg("r_squared")).first())
 
     def _test(self, _: DataFrame) -> Quality:

@@ -63,7 +63,7 @@ def trend_classification_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment, the chance that a trending post scores above one that does not trend."""
-    labelled = label_trending(Inputs(spark, data_dir).scored_test())
+    labelled = label_trending(Inputs(spark, data_dir).scored_test(), log_of="reach")
     return metrics.roc_auc(labelled, SCORE, "is_trending", SEGMENT)
 
 

@@ -1,7 +1,6 @@
 """Preparing posts for the models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reachwise.operators import preparation
 from reachwise.operators.quantiles import estimate_medians
@@ -53,14 +52,10 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out post's indicators over the training categories, as strings of digits."""
     inputs = Inputs(spark, data_dir)
-    categories = preparation.learn_categories(inputs.train)
-    flags = [
-        F.concat_ws("", *names.values()).alias(f"{column}_flags")
-        for column, names in preparation.indicator_names(categories).items()
-    ]
-    unseen = " + ".join(f"int(NOT contains({column}_flags, '1'))" for column in categories)
-    encoded = preparation.one_hot(inputs.test, categories)
-    return encoded.select("post_id", *flags).selectExpr("*", f"{unseen} AS n_unseen")
+    encoded = preparation.category_flags(inputs.test, preparation.learn_categories(inputs.train))
+    flags = [f"{column}_flags" for column in CATEGORIES]
+    unseen = " + ".join(f"int(NOT contains({name}, '1'))" for name in flags)
+    return encoded.selectExpr("post_id", *flags, f"{unseen} AS n_unseen")
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ class Inputs:
 
     def labelled_train(self) -> DataFrame:
         """The usable training posts with ``is_trending``."""
-        return label_trending(self.usable(self.train))
+        return label_trending(self.usable(self.train), log_of="reach")
 
     def scored_test(self) -> DataFrame:
         """The usable held-out posts, clamped to the training counts and scored as saved."""

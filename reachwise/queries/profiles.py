@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachwise.frames import union_all
 from reachwise.operators import correlation, diagnostics
+from reachwise.operators.drift import distribution_drift
 from reachwise.operators.preparation import name_segments
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import COUNTS, NUMBERS, SEGMENT
@@ -53,3 +54,9 @@ def approx_segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = name_segments(Inputs(spark, data_dir).train)
     names = {f"{thing}_id": f"approx_{thing}s" for thing in ("post", "influencer", "campaign")}
     return diagnostics.estimate_distinct(posts, names)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment, whether the held-out counts and ages are distributed as in training."""
+    inputs, columns = Inputs(spark, data_dir), [*COUNTS, "impressions", "reach", "audience_age"]
+    return distribution_drift(name_segments(inputs.train), name_segments(inputs.test), columns)

@@ -77,3 +77,26 @@ FROM (
 ) LEFT JOIN train USING ({SEGMENT})
 GROUP BY {SEGMENT}
 """
+
+_DRIFT_VALUES = each(
+    f"SELECT {NAMED_SEGMENT}, '@' column_name, is_train, if(@ >= 0, @, NULL) AS value FROM posts",
+    [*COUNTS, "impressions", "reach", "audience_age"],
+    " UNION ALL ",
+)
+
+FEATURE_DRIFT_REPORT = f"""
+WITH posts AS (
+    SELECT *, true AS is_train FROM train_posts UNION ALL SELECT *, false FROM test_posts
+), stacked AS ({_DRIFT_VALUES}), ranked AS (
+    SELECT {SEGMENT}, column_name,
+        count(if(is_train, value, NULL)) OVER whole AS n_train,
+        count(if(is_train, NULL, value)) OVER whole AS n_test,
+        count(if(is_train, value, NULL)) OVER (whole ORDER BY value) / nullif(n_train, 0)
+            - count(if(is_train, NULL, value)) OVER (whole ORDER BY value) / nullif(n_test, 0)
+            AS gap
+    FROM stacked WINDOW whole AS (PARTITION BY {SEGMENT}, column_name)
+)
+SELECT {SEGMENT}, column_name, n_train, n_test, max(abs(gap)) AS ks_distance,
+    (ks_distance > 1.358 * sqrt(1 / nullif(n_train, 0) + 1 / nullif(n_test, 0)))::INT AS drifted
+FROM ranked GROUP BY {SEGMENT}, column_name, n_train, n_test
+"""

@@ -1,13 +1,20 @@
 """DuckDB cross-checks of the queries in ``runs`` that involve no forest."""
 
 from reachwise.queries.inputs_sql import (
+    LATEST_DELIVERIES,
     MAE_RMSE,
+    PREDICTION,
     R_SQUARED,
+    SEGMENT,
     TREND_PRECISION,
     TREND_RECALL,
+    each,
+    featured,
+    filled,
     fitted,
     grade,
     judged,
+    not_negative,
     pearson,
     percentile,
     scored,
@@ -38,3 +45,30 @@ SELECT count(*) AS n_rows, count(*) FILTER (has_model = 0) AS n_without_model,
     max(shifted_by) AS score_offset, {R_SQUARED}, {MAE_RMSE}, {TREND_RECALL}
 FROM judged
 """
+
+
+def _rmse(weights: str, name: str) -> str:
+    return f"""(
+    SELECT {SEGMENT}, sqrt(avg(({PREDICTION} - reach_log) ** 2)) AS {name}
+    FROM test JOIN {weights} USING ({SEGMENT}) GROUP BY ALL)"""
+
+
+_COEFFICIENTS = ("alpha_raw", "beta_raw", "gamma_raw", "intercept")
+
+RETRAIN_AND_PROMOTE = f"""
+WITH posts AS (
+    SELECT DISTINCT * FROM train_posts ANTI JOIN post_feed USING (post_id)
+    UNION ALL BY NAME FROM {LATEST_DELIVERIES}
+), train AS {featured(not_negative(filled("posts", "posts")))},
+test AS {featured(not_negative(filled("test_posts", "posts")))},
+fresh AS {fitted("train")}
+SELECT {SEGMENT}, coalesce(trained.n, 0) AS n_train, coalesce(tested.n, 0) AS n_test,
+    new_rmse, saved_rmse,
+    if(saved.intercept IS NULL OR new_rmse < saved_rmse, 'new', 'saved') AS chosen,
+    {each("if(chosen = 'new', fresh.@, saved.@) AS @", _COEFFICIENTS)}
+FROM fresh FULL JOIN saved_weights saved USING ({SEGMENT})
+LEFT JOIN (SELECT {SEGMENT}, count(*) AS n FROM train GROUP BY ALL) trained USING ({SEGMENT})
+LEFT JOIN (SELECT {SEGMENT}, count(*) AS n FROM test GROUP BY ALL) tested USING ({SEGMENT})
+LEFT JOIN {_rmse("fresh", "new_rmse")} USING ({SEGMENT})
+LEFT JOIN {_rmse("saved_weights", "saved_rmse")} USING ({SEGMENT})
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reachwise.operators import diagnostics, scoring
+from reachwise.operators.forecast import forecast_reach
 from reachwise.operators.preparation import add_features, modelling_rows, name_segments
 from reachwise.operators.ranges import (
     audit_ranges,
@@ -43,6 +44,11 @@ def score_without_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.align_scale(scored, usual).select(*_POST, SCORE, "score_offset")
 
 
+def early_reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reach that each post of the feed will settle at, judged by its first day."""
+    return forecast_reach(Inputs(spark, data_dir).table("post_feed"))
+
+
 def target_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of both held-out targets; a mean score outside it calls for a shift."""
     inputs = Inputs(spark, data_dir)

@@ -59,7 +59,8 @@ def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each post, from the moment that it first counted as trending."""
     inputs = Inputs(spark, data_dir, fill=["reach"])
     feed, to = _open(inputs, "trending_alerts")
-    thresholds = trending_thresholds(drop_negative(inputs.featured(inputs.train), ["reach"]))
+    measured = drop_negative(inputs.featured(inputs.train), ["reach"])
+    thresholds = trending_thresholds(measured, log_of="reach")
     posts.raise_alerts(feed, thresholds, to).awaitTermination()
     return posts.alerts(to).read()
 

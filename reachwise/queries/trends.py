@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachwise.operators import breakdowns, sampling, trends
 from reachwise.operators.classifier import fit_classifier, held_out_metrics, hold_out
+from reachwise.operators.effects import creator_and_campaign_effects
 from reachwise.operators.iterative import fit_logistic
+from reachwise.operators.preparation import drop_negative
 from reachwise.operators.quantiles import DEFAULT_ACCURACY
 from reachwise.queries.inputs import Inputs
-from reachwise.schema import COUNTS, SEGMENT, ZSCORES
+from reachwise.schema import COUNTS, SEGMENT, ZSCORES, require_columns
 
 _POST = ("post_id", *SEGMENT)
 _LABEL = (*_POST, "reach_log", "threshold", "is_trending")
@@ -16,14 +18,14 @@ _LABEL = (*_POST, "reach_log", "threshold", "is_trending")
 def label_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training post with its segment's exact threshold and whether it gets there."""
     inputs = Inputs(spark, data_dir, fill=["reach"])
-    return trends.label_trending(inputs.featured(inputs.train)).select(*_LABEL)
+    return trends.label_trending(inputs.featured(inputs.train), log_of="reach").select(*_LABEL)
 
 
 def approx_label_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same labels from thresholds estimated in a single pass."""
     inputs = Inputs(spark, data_dir, fill=["reach"])
     posts = inputs.featured(inputs.train)
-    return trends.label_trending(posts, accuracy=DEFAULT_ACCURACY).select(*_LABEL)
+    return trends.label_trending(posts, accuracy=DEFAULT_ACCURACY, log_of="reach").select(*_LABEL)
 
 
 def segment_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,22 @@ def top_trending_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.explain_top_posts(inputs.labelled_train(), weights, rank_by="reach")
 
 
+def trend_report_by_group(
+    spark: SparkSession, data_dir: str, group: str = "campaign_id"
+) -> DataFrame:
+    """The five widest-reaching trending posts of each campaign, by that campaign's own weights."""
+    inputs = Inputs(spark, data_dir)
+    require_columns(inputs.train, [group, "post_id"])
+    return trends.trend_report(inputs.usable(inputs.train), group)
+
+
+def creator_campaign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor each creator and each campaign changes reach, the other being equal."""
+    inputs = Inputs(spark, data_dir, fill=["reach"])
+    effects = creator_and_campaign_effects(drop_negative(inputs.featured(inputs.train), ["reach"]))
+    return effects.selectExpr("kind", "entity_id", "n_rows", "exp(effect) AS reach_factor")
+
+
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a training run would cover, counted without fitting anything."""
     return breakdowns.summarize_training(Inputs(spark, data_dir).labelled_train())

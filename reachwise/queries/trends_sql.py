@@ -1,15 +1,25 @@
 """DuckDB cross-checks of the queries in ``trends``."""
 
-from reachwise.queries.inputs_sql import LABELLED, SEGMENT, each, featured, filled, flagged, zscore
+from reachwise.queries.inputs_sql import (
+    LABELLED,
+    SEGMENT,
+    each,
+    featured,
+    filled,
+    fitted,
+    flagged,
+    usable,
+    zscore,
+)
 
 _WEIGHTS = ("alpha_likes", "beta_comments", "gamma_shares")
 _ZSCORES = each(zscore("@_log_log") + " AS @_zscore")
 _ALL_POSTS = f"WITH posts AS {featured(filled('train_posts'))}"
 
 
-def _weighted(weights: str) -> str:
+def _weighted(weights: str, labelled: str = LABELLED) -> str:
     return f"""
-WITH {LABELLED}, joined AS (
+WITH {labelled}, joined AS (
     SELECT labelled.*, {_ZSCORES}, (w.n_samples IS NOT NULL)::INT AS has_weights,
         coalesce(w.alpha_likes, 0.33) AS alpha_likes,
         coalesce(w.beta_comments, 0.33) AS beta_comments,
@@ -38,7 +48,7 @@ SELECT post_id, {SEGMENT}, has_weights, weighted_score, greatest({each("@_zscore
 FROM weighted
 """
 
-TOP_TRENDING_POSTS = f"""{_weighted("saved_weights")}, top AS (
+_EXPLAINED_TOP = f"""top AS (
     SELECT platform,
         row_number() OVER (PARTITION BY platform ORDER BY reach DESC, post_id)::INT AS place,
         post_id, post_type, round_even(reach_log, 4) AS reach_log,
@@ -55,6 +65,17 @@ SELECT * EXCLUDE (leader), printf(
 FROM top
 """
 
+TOP_TRENDING_POSTS = f"{_weighted('saved_weights')}, {_EXPLAINED_TOP}"
+
+_BY_CAMPAIGN = f"""train AS (
+    SELECT * REPLACE (coalesce(campaign_id, 'None') AS platform) FROM {usable("train_posts")}
+), labelled AS {flagged("train", "reach_log", "is_trending")}"""
+
+TREND_REPORT_BY_GROUP = f"""
+SELECT platform AS group_value, * EXCLUDE (platform)
+FROM ({_weighted(fitted("train"), _BY_CAMPAIGN)}, {_EXPLAINED_TOP})
+"""
+
 TRAINING_SUMMARY = f"""
 WITH {LABELLED},
 eligible AS (SELECT {SEGMENT} FROM labelled GROUP BY ALL HAVING count(*) >= 10),

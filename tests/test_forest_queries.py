@@ -2,11 +2,20 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from reachwise.operators.scoring import SCORE
 from reachwise.queries import forests, runs, trends
-from reachwise.queries.inputs_sql import PREDICTION, TEST, TRAIN, fitted, flagged
+from reachwise.queries.inputs_sql import (
+    PREDICTION,
+    TEST,
+    TRAIN,
+    fitted,
+    flagged,
+    not_negative,
+    prepared,
+)
 from reachwise.queries.weights_sql import LINEAR_WEIGHTS
 from reachwise.schema import FEATURES, SEGMENT, SLOPES, WEIGHTS
 from tests.helpers import by_key, run_sql
@@ -80,6 +89,60 @@ def test_forests_beat_the_segment_mean_before_and_after_saving(spark, small_dir,
     assert verdict[:3] == pytest.approx(expected)
     assert verdict.mae == pytest.approx(error)
     assert verdict.pearson_r == pytest.approx(scored[SCORE].corr(scored.engagement_rate))
+    squared = ((scored[SCORE] - scored.engagement_rate) ** 2).mean()
+    assert verdict.rmse == pytest.approx(math.sqrt(squared))
+    assert verdict.r_squared == pytest.approx(1 - squared / scored.engagement_rate.var(ddof=0))
+    compared = ["engagement_rate", SCORE]
+    in_top = scored[compared] >= scored.groupby(KEYS)[compared].transform("quantile", 0.9)
+    assert verdict.trend_recall == pytest.approx(in_top[SCORE][in_top.engagement_rate].mean())
+
+
+def plain_forest(x, y, n_trees):
+    """The fitted values and importances of fully grown trees, one node at a time."""
+    rng, means, shares = np.random.default_rng(0), np.zeros(len(y)), np.zeros(len(x))
+    for _ in range(n_trees):
+        nodes, gains = [(rng.integers(len(y), size=len(y)), np.arange(len(y)))], np.zeros(len(x))
+        while nodes:
+            drawn, reached = nodes.pop()
+            ranked, n_left = drawn[x[:, drawn].argsort()], np.arange(1, len(drawn))
+            values = np.take_along_axis(x, ranked, axis=1)
+            excess = (y[ranked] - y[drawn].mean()).cumsum(axis=1)[:, :-1]
+            gain = excess**2 / (n_left - n_left**2 / len(drawn)) * (np.diff(values) > 0)
+            if gain.max(initial=0) < 1e-20:
+                means[reached] += y[drawn].mean() / n_trees
+                continue
+            jittered = gain * rng.uniform(1, 1.000001, (len(x), 1))
+            index, at = np.unravel_index(jittered.argmax(), gain.shape)
+            gains[index] += gain[index, at]
+            above = x[index] > values[index, at : at + 2].mean()
+            nodes += [(drawn[side[drawn]], reached[side[reached]]) for side in (above, ~above)]
+        shares += gains / gains.sum()
+    return means, shares
+
+
+def test_the_largest_segments_agree_with_a_plain_forest(spark, small_dir):
+    found = by_key(forests.forest_weights(spark, small_dir), *SEGMENT)
+    posts = run_sql(small_dir, f"FROM {not_negative(prepared('train_posts'))}").to_pandas()
+    for key, rows in sorted(posts.groupby(KEYS), key=lambda group: -len(group[1]))[:2]:
+        x, y = rows[[*FEATURES, "engagement_density"]].to_numpy().T, rows.engagement_rate.to_numpy()
+        means, shares = plain_forest(x, y, 100)
+        explained = 1 - np.mean((means - y) ** 2) / y.var()
+        assert found[key].r_squared == pytest.approx(explained, abs=0.06)
+        assert found[key][2:5] == pytest.approx(shares[:3] / shares[:3].sum(), abs=0.08)
+
+
+def test_trees_fit_the_rows_they_drew_and_predict_the_others(spark, small_dir, linear):
+    rows = forests.forest_out_of_bag(spark, small_dir).toPandas()
+    assert rows.groupby(KEYS).size().tolist() == linear.n_samples.tolist()
+    assert 35 < rows.n_oob.mean() < 39
+    alone = "QUALIFY count(*) OVER (PARTITION BY platform, post_type, likes, comments, shares) = 1"
+    ids = run_sql(small_dir, f"WITH {TRAIN} SELECT post_id FROM train {alone}")["post_id"]
+    unique = rows[rows.post_id.isin(ids.to_pylist())]
+    votes = unique.n_oob * unique.oob_rate + (100 - unique.n_oob) * unique.engagement_rate
+    assert len(unique) > 1000 and np.allclose(100 * unique.fitted_rate, votes)
+    usual = rows.groupby(KEYS).engagement_rate.transform("mean")
+    errors = [(guess - rows.engagement_rate).abs().mean() for guess in (rows.oob_rate, usual)]
+    assert errors[0] < 0.75 * errors[1]
 
 
 def test_the_choice_per_segment_follows_the_held_out_fit(spark, small_dir, held_out):

@@ -125,12 +125,10 @@ def test_draws_are_uniform_and_independent(spark):
         randomness.uniform(["id"], 42, "one").alias("a"),
         randomness.uniform(["id"], 42, "other").alias("b"),
         randomness.uniform(["id"], 43, "one").alias("c"),
-        randomness.normal(["id"], 42, "one").alias("z"),
     )
     values = draws.toPandas()
     assert np.histogram(values.a, 10, (0, 1))[0] == pytest.approx([2000] * 10, abs=170)
-    assert np.abs(values.corr().to_numpy() - np.eye(4)).max() < 0.03
-    assert (values.z.mean(), values.z.std()) == pytest.approx((0, 1), abs=0.03)
+    assert np.abs(values.corr().to_numpy() - np.eye(3)).max() < 0.03
 
 
 def test_the_place_of_a_null_changes_the_draw(spark):

@@ -104,3 +104,5 @@ def test_batches_refresh_the_saved_weights_and_count_once(spark, warehouse, awkw
         add_batch(warehouse, batch, name)
     everything = inputs.usable(inputs.train.unionByName(inputs.test))
     assert_same_rows(load_weights(warehouse), fit_linear(everything))
+    with pytest.raises(ValueError, match="history"):
+        add_batch(warehouse, first, "history")

@@ -1,7 +1,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from reachwise.frames import union_all
 from reachwise.operators import preparation
 from reachwise.operators.preparation import AgeScale, PreparationState
 from reachwise.operators.ranges import Range, audit_ranges, clip_to_ranges, learn_ranges
@@ -64,22 +66,36 @@ def test_similar_spellings_get_columns_of_their_own(spark):
     seen = frame(spark, "post_type string", ["Video", "Video", "VIDEO", "Video ", None])
     categories = preparation.learn_categories(seen, ["post_type"])
     later = frame(spark, "post_type string", ["Video", None, "new"])
-    encoded = preparation.one_hot(later, categories)
+    encoded = preparation.one_hot(later, preparation.indicator_names(categories))
     names = ("none", "video_2", "video", "video_3")
     assert encoded.columns[1:] == [f"post_type_{name}" for name in names]
     assert [row[1:] for row in encoded.collect()] == [(0, 0, 1, 0), (1, 0, 0, 0), (0, 0, 0, 0)]
 
 
-def test_an_id_column_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="categories"):
-        preparation.learn_categories(spark.range(5000).selectExpr("string(id) AS id"), ["id"])
+def test_thousands_of_categories_are_learned_saved_and_encoded(spark, warehouse, tiny_dir):
+    spelling = F.expr("concat('it\\'s \\\\ ', monotonically_increasing_id() % 2500)")
+    posts = union_all([Inputs(spark, tiny_dir).train] * 5).coalesce(1)
+    posts = posts.withColumn("sentiment", spelling)
+    prepare_training_set(warehouse, posts)
+    state, stored = load_state(warehouse), warehouse.read_stage("train")
+    assert state.categories.where("column_name = 'sentiment'").count() == 2500
+    assert sum(name.startswith("sentiment_") for name in stored.columns) == 2500
+    assert sum(column(stored.select("sentiment_it_s_2499"), "sentiment_it_s_2499")) == 1
 
+    flagged = preparation.category_flags(posts, state.categories, ["sentiment"])
+    flags = dict(flagged.select("sentiment", "sentiment_flags").collect())
+    expected = ["0" * place + "1" + "0" * (2499 - place) for place in range(2500)]
+    assert [flags[value] for value in sorted(flags)] == expected
 
-def test_the_state_survives_saving(warehouse):
-    categories = {"platform": {"": 1, "median": 2, "Twitter ": 3}}
+
+def test_the_state_survives_saving(spark, warehouse):
+    counts = [("platform", entry, 2) for entry in ("", "median", "Twitter ")]
+    categories = frame(spark, "column_name string, entry string, n_rows long", counts)
     state = PreparationState({"likes": 2.5, "reach": None}, AgeScale(33.3, 0.1), categories)
     save_state(warehouse, state)
-    assert load_state(warehouse) == state
+    loaded = load_state(warehouse)
+    assert (loaded.medians, loaded.age) == (state.medians, state.age)
+    assert_same_rows(loaded.categories, categories)
 
 
 def test_both_processed_tables_have_the_training_columns(spark, warehouse, awkward_dir):
@@ -97,7 +113,7 @@ def test_both_processed_tables_have_the_training_columns(spark, warehouse, awkwa
 
     prepare_held_out_set(warehouse, inputs.test, refit=True)
     assert "sentiment_mixed" in warehouse.read_stage("test").columns
-    assert "Mixed" not in load_state(warehouse).categories["sentiment"]
+    assert "Mixed" not in load_state(warehouse).indicators["sentiment"]
 
 
 def test_clipping_keeps_nulls_and_values_on_a_bound(spark):

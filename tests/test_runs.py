@@ -1,6 +1,7 @@
 import shutil
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 
 from reachwise import cli
@@ -14,10 +15,11 @@ from reachwise.plans.training import NothingToFitError, train
 from reachwise.plans.validation import SCORED_TABLE, validate
 from reachwise.queries import runs
 from reachwise.queries.inputs import Inputs
-from reachwise.schema import FEATURES
+from reachwise.schema import FEATURES, SEGMENT, WEIGHTS
 from reachwise.sources.models import load_weights
 from reachwise.sources.warehouse import MissingInputError, Warehouse
 from tests.helpers import assert_same_rows, by_key, column
+from tests.planted import planted_posts
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,20 @@ def test_a_run_leaves_every_report(finished):
         assert sum(column(finished.read(name), "n_rows")) == n_scored
 
 
+def test_the_training_reports_describe_the_saved_model(finished):
+    weights = load_weights(finished).toPandas().sort_values(list(SEGMENT), ignore_index=True)
+    files = sorted(finished.read("weights_report").inputFiles())
+    report = pd.concat(map(pd.read_parquet, files), ignore_index=True)
+    shown = [*SEGMENT, *WEIGHTS, "r_squared"]
+    pd.testing.assert_frame_equal(report[shown], weights[shown].round(4))
+    best = sorted(column(finished.read("top_segments"), "r_squared"))
+    assert best == pytest.approx(sorted(weights.r_squared)[-5:], abs=1e-4)
+    assert finished.read("weights_long").count() == 3 * len(weights)
+    assert finished.read("training_summary").first().n_segments == len(weights)
+    chosen = finished.read("model_comparison").where("selected = 1").first()
+    assert chosen.mean_r_squared == pytest.approx(weights.r_squared.mean())
+
+
 def test_a_stopped_run_goes_on_to_the_same_result(
     spark, warehouse, settings, finished, monkeypatch
 ):
@@ -151,12 +167,15 @@ def test_the_command_line(spark, finished, tiny_dir, tmp_path, capsys):
         printed = capsys.readouterr()
         return status, printed.out + printed.err
 
-    assert run(tmp_path, "generate", tmp_path / "base", "--size", 200)[0] == 0
+    planted_posts(spark, 200).drop("post_id").write.parquet(str(tmp_path / "base"))
     assert "|split|200 " in run(tmp_path, "run", "--base", tmp_path / "base", "--stage", "split")[1]
     export = run(tmp_path, "export", "train_split")[1].strip()
     assert run(tmp_path, "load", "train", export, "--format", "csv") == (0, "train_data_raw\n")
     assert "|140 " in run(tmp_path, "sql", "SELECT count(DISTINCT post_id) FROM train_data_raw")[1]
     assert run(tmp_path, "tables") == (0, "test_split\ntrain_data_raw\ntrain_split\n")
+    assert run(tmp_path, "superseded") == (0, "\n")
+    run(tmp_path, "export", "train_split")
+    assert run(tmp_path, "superseded") == (0, export.removesuffix("/csv") + "\n")
     assert "positive" in run(tmp_path, "correlate", "likes")[1]
     assert run(tmp_path, "correlate", "views") == (1, "reachwise: Missing columns: views\n")
     assert "row_share" in run(tmp_path, "query", "missing_segments", tiny_dir)[1]

@@ -4,7 +4,7 @@ from pyspark.errors import PySparkException
 
 from reachwise.operators import correlation, metrics
 from reachwise.operators.ranges import Range
-from reachwise.operators.scoring import SCORE, align_scale, score_linear
+from reachwise.operators.scoring import SCORE, align_scale, align_to_actual, score_linear
 from reachwise.schema import WEIGHTS_TABLE
 from tests.helpers import FEATURE_LAYOUT, by_key, column, frame
 
@@ -46,6 +46,22 @@ def test_scores_shift_only_when_strictly_out_of_range(spark, usual, actual, samp
     assert column(aligned, "score_offset") == [offset, offset]
 
 
+@pytest.mark.parametrize(
+    ("actuals", "means"),
+    [
+        ([0.0, 100.0], [-1, 0, 0.5, 1, 99, 99.5, 101]),
+        ([5.0], [4, 5]),
+        ([1.0] * 3 + [2.0] * 196 + [3.0] * 2, [1, 2, 2.5, 3]),
+    ],
+)
+def test_a_rank_decides_the_shift_as_the_percentiles_would(spark, actuals, means):
+    low, high = np.percentile(actuals, [1, 99])
+    for mean in means:
+        scored = frame(spark, f"{SCORE} double, actual double", [(mean * 1.0, y) for y in actuals])
+        offset = align_to_actual(scored, "actual").first().score_offset
+        assert offset == pytest.approx(0 if low <= mean <= high else np.mean(actuals) - mean)
+
+
 def test_regression_metrics_by_hand(spark):
     cases = {
         "shifted": ([11, 12, 13], [1, 2, 3]),

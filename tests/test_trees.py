@@ -1,75 +1,118 @@
+"""Trees in a task and across tasks, against one that tries every cut on the rows themselves."""
+
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from reachwise.operators.binning import learn_edges, with_bins
-from reachwise.operators.lookup import attach
-from reachwise.operators.trees import apply_tree, grow_tree
-from tests.helpers import frame
+from reachwise.operators import forests
+from reachwise.operators.bagging import with_draws
+from reachwise.operators.forests import ForestSettings, out_of_bag
+from reachwise.operators.lookup import Lookup
+from reachwise.operators.trees import apply_trees, grow_trees
+from reachwise.operators.wide_nodes import best_splits
+from tests.helpers import FEATURE_LAYOUT, assert_same_rows, by_key, frame
 
 
-def exhaustive_tree(bins, y, depth, gains):
-    """The fitted values of a tree that tries every cut on the rows themselves."""
-    cuts = [(i, values > cut) for i, values in enumerate(bins.T) for cut in np.unique(values)[:-1]]
-    fitted = np.full(len(y), y.mean())
-    if depth == 0 or not cuts:
-        return fitted
+def best_cut(x, y):
+    """The gain, input and threshold of the best cut, or ``None`` if the inputs are all equal."""
+    cuts = []
+    for index, values in enumerate(x):
+        distinct = np.unique(values)
+        for threshold in (distinct[1:] + distinct[:-1]) / 2:
+            sides = (y[values > threshold], y[values <= threshold])
+            gain = len(y) * y.var() - sum(len(side) * side.var() for side in sides)
+            cuts.append((gain, index, threshold))
+    return max(cuts, default=None)
 
-    def error(above):
-        return sum(side.sum() * y[side].var() for side in (above, ~above))
 
-    index, above = min(cuts, key=lambda cut: error(cut[1]))
-    gains[index] += len(y) * y.var() - error(above)
-    for side in (above, ~above):
-        fitted[side] = exhaustive_tree(bins[side], y[side], depth - 1, gains)
+def exhaustive_tree(x, y, depth, gains):
+    fitted = np.full(len(y), y.mean())
+    if depth and (cut := best_cut(x, y)):
+        gain, index, threshold = cut
+        gains[index] += gain
+        for side in (x[index] > threshold, x[index] <= threshold):
+            fitted[side] = exhaustive_tree(x[:, side], y[side], depth - 1, gains)
     return fitted
 
 
-@pytest.mark.parametrize("depth", [0, 1, 4, 30])
-@pytest.mark.parametrize("seed", range(3))
-def test_a_tree_on_merged_examples_equals_an_exhaustive_one_on_the_rows(seed, depth):
-    rng = np.random.default_rng(seed)
-    rows = rng.integers(0, [7, 4, 5], (1500, 3))
-    y = np.sin(rows[:, 0]) * rows[:, 1] + 0.3 * rows[:, 2] + rng.normal(size=1500)
-    examples, of_row, count = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
-    means = np.bincount(of_row, y) / count
-
-    tree, importances = grow_tree(examples, count.astype(float), means, depth, rng)
-    gains = np.zeros(3)
-    assert apply_tree(tree, rows) == pytest.approx(exhaustive_tree(rows, y, depth, gains))
-    assert importances == pytest.approx(gains / (gains.sum() or 1))
+@pytest.mark.parametrize("depth", [0, 1, 4, math.inf])
+def test_each_tree_of_a_batch_equals_an_exhaustive_one_on_its_sample(depth):
+    rng = np.random.default_rng(0)
+    x = rng.integers(0, [70, 4, 5], (500, 3)).T / 7
+    y = np.sin(x[0]) * x[1] + 0.3 * x[2] + rng.normal(size=500)
+    draws = rng.multinomial(500, np.full(500, 1 / 500), 3)
+    packed, found_gains = grow_trees(x, y, draws, depth, rng)
+    for tree, counts in enumerate(draws):
+        rows, gains = np.repeat(np.arange(500), counts), np.zeros(3)
+        expected = exhaustive_tree(x[:, rows], y[rows], depth, gains)
+        assert apply_trees(packed, 3, x[:, rows])[:, tree] == pytest.approx(expected)
+        assert found_gains[tree].sum() == pytest.approx(gains.sum())
+        assert depth > 1 or found_gains[tree] == pytest.approx(gains)
 
 
 def test_a_constant_target_is_never_split():
     rng = np.random.default_rng(0)
-    bins = rng.integers(0, 32, (300, 2))
-    tree, importances = grow_tree(bins, rng.integers(1, 9, 300) * 1.0, np.full(300, 0.1), 9, rng)
-    assert importances.tolist() == [0, 0]
-    assert apply_tree(tree, bins) == pytest.approx(np.full(300, 0.1))
+    x = rng.normal(size=(2, 300))
+    packed, gains = grow_trees(x, np.full(300, 0.1), rng.integers(1, 9, (1, 300)), 9, rng)
+    assert gains.tolist() == [[0, 0]] and set(apply_trees(packed, 1, x).flat) == {0.1}
 
 
-def test_twin_inputs_share_the_credit():
-    bins = np.repeat(np.arange(20)[:, None], 2, axis=1)
-    shares = [
-        grow_tree(bins, np.ones(20), np.arange(20.0), 3, np.random.default_rng(seed))[1]
-        for seed in range(200)
-    ]
-    assert np.mean(shares, axis=0) == pytest.approx([0.5, 0.5], abs=0.1)
+def test_a_cut_without_gain_and_adjacent_numbers_do_not_stop_a_tree():
+    close = np.nextafter(1.0, 2)
+    x, y = np.array([[0, 0, 1, 1], [1, close, 1, close]]), np.array([0.0, 1, 1, 0])
+    packed, _ = grow_trees(x, y, np.ones((1, 4), int), math.inf, np.random.default_rng(0))
+    assert apply_trees(packed, 1, x)[:, 0].tolist() == y.tolist()
 
 
-@pytest.mark.parametrize("max_bins", [2, 32])
-def test_bins_follow_each_groups_own_edges(spark, max_bins):
-    rng = np.random.default_rng(0)
-    groups = {"wide": rng.normal(size=5000) * 1e6, "few": [3.0, None, 3.0, -1.0], "one": [7.0]}
-    rows = frame(spark, "key string, x double", [(k, x) for k, xs in groups.items() for x in xs])
-    learned = learn_edges(rows, ["x"], ["key"], max_bins)
-    edges = {row.key: row.x_edges for row in learned.collect()}
-    assert len(edges["wide"]) == max_bins - 1 and edges["one"] == [7]
-    for row in with_bins(attach(rows, learned, ["key"]), ["x"]).collect():
-        assert row.x_bin == np.searchsorted(edges[row.key], row.x or 0.0)
-
-
-def test_a_flood_of_one_value_leaves_the_others_their_bins(spark):
-    rows = spark.range(200_000).selectExpr("if(id < 1000, id, 500) AS x")
-    (learned,) = learn_edges(rows, ["x"], [], 32).collect()
-    assert learned.n_rows == 200_000
-    assert np.diff([0, *learned.x_edges, 999]).max() < 120
+def test_twin_inputs_share_the_credit():
+    x = np.tile(np.arange(20.0), (2, 1))
+    _, gains = grow_trees(x, x[0], np.ones((200, 20), int), 3, np.random.default_rng(0))
+    assert gains.sum(axis=0) / gains.sum() == pytest.approx([0.5, 0.5], abs=0.1)
+
+
+def test_spark_finds_the_same_best_cut_inside_and_between_ranges(spark):
+    rng, rows, expected = np.random.default_rng(1), [], {}
+    for node in range(12):
+        centre, spread = [(0, 100), (1000, 1), (5, 1e-9), (7, 0)][node % 4]
+        x = centre + spread * rng.normal(size=(2, 150)).round(2)
+        y, weights = rng.normal(size=150), rng.integers(1, 4, 150)
+        size, mean = weights.sum(), np.average(y, weights=weights)
+        rows += [(node, *row, size, mean) for row in zip(*x, y, weights)]
+        expected[node] = best_cut(np.repeat(x, weights, axis=1), np.repeat(y, weights))
+    layout = "node int, a double, b double, y double, weight long, size long, mean double"
+    splits = best_splits(frame(spark, layout, rows).repartition(3), ["node"], ["a", "b"])
+    found = {row.node: (row.gain, row.input, row.threshold) for row in splits.collect()}
+    assert found == {node: pytest.approx(cut, rel=1e-12) for node, cut in expected.items() if cut}
+
+
+def test_every_sample_draws_as_many_rows_as_its_group_has(spark):
+    rows = spark.range(900).selectExpr("int(id < 300) AS key", "least(id, 600) AS value")
+    sizes = [(0, 600, 5), (1, 300, 1)]
+    groups = Lookup.of(frame(spark, "key int, n_rows long, n_blocks long", sizes))
+    drawn = with_draws(rows, ["key"], groups, 50, 1).toArrow()
+    for key, own in drawn.to_pandas().groupby("key"):
+        draws = np.stack(own.draws)
+        assert set(draws.sum(axis=0)) == {sizes[key][1]} == {len(own)}
+        assert (draws == 0).mean() == pytest.approx(1 / math.e, abs=0.02)
+        assert max(Counter(map(tuple, draws)).values()) == 1
+    assert_same_rows(with_draws(rows.repartition(7), ["key"], groups, 50, 1), drawn)
+
+
+def test_trees_wider_than_a_task_still_fit_their_rows_exactly(spark, monkeypatch):
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 120)
+    rng = np.random.default_rng(2)
+    x = rng.uniform(size=(500, 3))
+    rows = [("Wide", "", *own, own.sum(), f"{n}") for n, own in enumerate(x)]
+    rows += [("Alike", "", 1.0, 1.0, 1.0, y, "") for y in rng.uniform(size=400)]
+    rows += [("Narrow", "", *own, own[0], f"n{n}") for n, own in enumerate(x[:50])]
+    posts = frame(spark, f"{FEATURE_LAYOUT}, post_id string", rows)
+    found = out_of_bag(posts, target="reach_log", settings=ForestSettings(n_trees=12))
+    for row in by_key(found.where("post_id != ''"), "post_id").values():
+        own_votes = (12 - row.n_oob) * row.reach_log
+        assert 12 * row.fitted == pytest.approx(row.n_oob * (row.out_of_bag or 0) + own_votes)
+    table = found.toPandas().set_index("platform")
+    assert len(table) == len(rows)
+    assert (table.out_of_bag - table.reach_log)["Wide"].abs().mean() < 0.1
+    assert table.fitted["Alike"].tolist() == pytest.approx([0.5] * 400, abs=0.04)

@@ -73,3 +73,9 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, tiny_dir):
     posts = Inputs(spark, tiny_dir).train
     plan = physical_plan(top_per_group(posts, ["platform"], ["reach"], 5))
     assert "Partial" in plan[plan.index("Exchange") :].split("WindowGroupLimit")[1]
+
+
+def test_the_column_asked_for_is_the_one_that_is_ranked(spark):
+    reach = ("'a' AS platform", "'b' AS post_type", "id AS reach", "log10(id) AS reach_log")
+    labelled = trends.label_trending(spark.range(1, 101).selectExpr(*reach))
+    assert trends.trending_only(labelled).count() == 10
