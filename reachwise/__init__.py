@@ -1,3 +1,3 @@
 """Learn on Spark what a like, a comment and a share are worth for the reach of a post."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
