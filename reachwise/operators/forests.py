@@ -39,8 +39,8 @@ from reachwise.session import task_count
 from reachwise.sources.scratch import ScratchSlot, keeps_only_result, materialize
 
 OPTIONAL_INPUTS = ("engagement_density",)
-ROWS_PER_TASK = 2**15
-# A segment that fits into a task is sent to one task for each batch of this many trees.
+ROWS_PER_TASK = 300_000
+# A segment that fits into a task this many times gets one task for as many trees.
 TREES_PER_BATCH = 10
 
 _IMPORTANCE = "_importance"
@@ -125,7 +125,9 @@ class SegmentForests:
             return rows.append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
 
         subtrees = self.trees.where("nodes IS NOT NULL").select(*node, "nodes")
-        paired = _spread(dealt, node).cogroup(_spread(subtrees, node))
+        dealt, subtrees = _in_shards(dealt, subtrees, node)
+        shard = [*node, "shard"]
+        paired = _spread(dealt, shard).cogroup(_spread(subtrees, shard))
         return paired.applyInArrow(vote, extended(dealt, "votes array<double>"))
 
 
@@ -208,7 +210,7 @@ class _Growth:
         self.sizes = Lookup.of(
             sizes.where(f"n_rows >= {min_samples}").selectExpr(
                 "*",
-                f"ceil(n_rows / {ROWS_PER_TASK}) AS n_blocks",
+                f"ceil(n_rows * {TREES_PER_BATCH} / {ROWS_PER_TASK}) AS n_blocks",
                 f"{settings.n_trees} AS n_trees",
                 f"if(n_blocks > 1, 1, {math.gcd(settings.n_trees, TREES_PER_BATCH)}) AS batch_size",
             )
@@ -331,6 +333,21 @@ def _descend(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return rows.withColumn("path", F.concat_ws("", "path", side))
 
 
+def _in_shards(rows: DataFrame, subtrees: DataFrame, node: list[str]) -> list[DataFrame]:
+    """Divide the rows of a subtree that too many reach, and give each ``shard`` a copy of it."""
+    n_shards = F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS n_shards")
+    crowded = Lookup.of(rows.groupBy(*node).agg(n_shards).where("n_shards > 1"))
+    if crowded.frame.isEmpty():
+        return [side.withColumn("shard", F.lit(0)) for side in (rows, subtrees)]
+    n_shards = F.coalesce("n_shards", F.lit(1))
+    own = F.pmod(F.xxhash64(*rows.columns), n_shards)
+    every = F.explode(F.sequence(F.lit(0), n_shards - 1))
+    return [
+        crowded.attach_to(side, node).withColumn("shard", shard).drop("n_shards")
+        for side, shard in ((rows, own), (subtrees, every))
+    ]
+
+
 def _spread(rows: DataFrame, node: Sequence[str]) -> GroupedData:
     return rows.repartition(task_count(rows.sparkSession), *node).groupBy(*node)
 

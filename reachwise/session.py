@@ -15,6 +15,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat many small stages, whose generated classes need not be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # A write that is divided among a few tables then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streams remember every delivery id, which belongs on disk rather than on the heap.

@@ -106,7 +106,7 @@ def test_trees_wider_than_a_task_still_fit_their_rows_exactly(spark, monkeypatch
     x = rng.uniform(size=(500, 3))
     rows = [("Wide", "", *own, own.sum(), f"{n}") for n, own in enumerate(x)]
     rows += [("Alike", "", 1.0, 1.0, 1.0, y, "") for y in rng.uniform(size=400)]
-    rows += [("Narrow", "", *own, own[0], f"n{n}") for n, own in enumerate(x[:50])]
+    rows += [("Narrow", "", *own, own[0], f"n{n}") for n, own in enumerate(x[:12])]
     posts = frame(spark, f"{FEATURE_LAYOUT}, post_id string", rows)
     found = out_of_bag(posts, target="reach_log", settings=ForestSettings(n_trees=12))
     for row in by_key(found.where("post_id != ''"), "post_id").values():
