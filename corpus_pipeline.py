@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reachwise.llm.decontamination import decontaminate
 from reachwise.llm.jaccard_join import drop_near_duplicates
 from reachwise.llm.pieces import PieceModel
-from reachwise.llm.queries import encoded_and_verified, read_table, toxicity_model
+from reachwise.llm.queries import read_table, toxicity_model
+from reachwise.llm.segmentation import encode
 from reachwise.llm.suffix_dedup import remove_repeats
 from reachwise.llm.toxicity import drop_toxic
-from reachwise.sources.scratch import keeps_only_result
+from reachwise.sources.scratch import ScratchSlot
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's best segmentations, and whether decoding gives the text back."""
-    return encoded_and_verified(docs, PieceModel.load())
+    return encode(docs, PieceModel.load())
 
 
 STAGES = [
@@ -58,11 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet to the shared folder and read again by the next, after
     which it is removed.
     """
-    return _after_stages(read_table(spark, sf_dir, "documents"), len(STAGES), sf_dir)
-
-
-@keeps_only_result
-def _after_stages(docs: DataFrame, n_stages: int, sf_dir: str) -> DataFrame:
-    kept = _after_stages(docs, n_stages - 1, sf_dir) if n_stages > 1 else docs
-    _, stage = STAGES[n_stages - 1]
-    return stage(docs.sparkSession, kept, sf_dir)
+    docs, kept = read_table(spark, sf_dir, "documents"), ScratchSlot("corpus")
+    for _, stage in STAGES:
+        docs = kept.store(stage(spark, docs, sf_dir))
+    return docs

@@ -19,6 +19,8 @@ from reachwise.llm.arrays import offsets_of, run_offsets, run_starts
 # Working arrays take some tens of times the text. A longer text is never cut: it ends its block.
 BLOCK_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 
@@ -39,6 +41,7 @@ def with_computed(
 
     Only the inputs travel to Python, and the first one decides where the blocks are cut.
     """
+    _keep_batches_small(frame.sparkSession)
     fields = StructType.fromDDL(layout)
     schema = to_arrow_schema(fields)
 
@@ -73,6 +76,7 @@ def map_partitions(
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
+    _keep_batches_small(frame.sparkSession)
     fields = StructType.fromDDL(layout) if isinstance(layout, str) else layout
     schema = to_arrow_schema(fields)
     return frame.mapInArrow(lambda rows: (as_batch(made, schema) for made in work(rows)), fields)
@@ -113,3 +117,9 @@ class _WithCode:
 def spare_name() -> str:
     """A name for a helper column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Both the JVM and Python hold a batch several times."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachwise.llm.decontamination import find_contamination
-from reachwise.llm.documents import text_of
 from reachwise.llm.jaccard_join import jaccard_components
 from reachwise.llm.language_id import fit_languages, identify_languages
 from reachwise.llm.lm_scoring import score_texts, train_language_model
 from reachwise.llm.pieces import PieceModel
-from reachwise.llm.segmentation import decode, encode
+from reachwise.llm.segmentation import encode
 from reachwise.llm.spans import without_spans
 from reachwise.llm.suffix_dedup import find_repeats
 from reachwise.llm.token_counts import count_tokens
@@ -32,20 +31,11 @@ def is_held_out(modulus: int, remainder: int) -> Column:
     return F.coalesce(checksum % modulus == remainder, F.lit(False)).alias("held_out")
 
 
-def encoded_and_verified(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the best segmentations of each text, and whether the best one decodes to that text."""
-    decoded = decode(encode(docs, model), model)
-    checks = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "round_trip": F.col("decoded") == text_of("text"),
-    }
-    return decoded.withColumns(checks).drop("decoded")
-
-
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four likeliest SentencePiece segmentations, checked by decoding."""
-    encoded = encoded_and_verified(read_table(spark, data_dir, "documents"), PieceModel.load())
-    return encoded.select("doc_id", "n_tokens", "token_ids", "score", "alternatives", "round_trip")
+    encoded = encode(read_table(spark, data_dir, "documents"), PieceModel.load())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "score", "alternatives", "round_trip")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

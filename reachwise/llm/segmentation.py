@@ -31,7 +31,7 @@ from reachwise.llm.pieces import PieceModel, PreTokens
 _EDIT = "struct<position int, length int, token_ids array<int>>"
 _LAYOUT = (
     "token_ids array<int>, score double, "
-    f"alternatives array<struct<score double, edits array<{_EDIT}>>>"
+    f"alternatives array<struct<score double, edits array<{_EDIT}>>>, round_trip boolean"
 )
 
 
@@ -43,7 +43,7 @@ def encode(
     ``token_ids`` is the best one and ``score`` its natural log-probability. ``alternatives`` holds
     the next ones, best first, and fewer if the text has no more. Each is stored as the ``edits``
     that turn the best into it: replace ``length`` ids from the zero-based ``position`` on.
-    ``segmentations`` spells them out.
+    ``segmentations`` spells them out. ``round_trip`` says whether the ids decode to the text.
 
     Null and empty texts get no ids and score 0. Long texts are encoded whole. Of equally likely
     paths the one with the shorter last piece is best, so equal texts get equal results. Every row
@@ -161,10 +161,12 @@ def _encode(texts: pa.Array, model: PieceModel, n_best: int) -> Columns:
         return [(best_score - top + score, _edits(positions, best, path)) for score, path in others]
 
     bounds = pre_tokens.offsets.tolist()
+    id_lists = list_array(token_offsets[pre_tokens.offsets], ids)
     return {
-        "token_ids": list_array(token_offsets[pre_tokens.offsets], ids),
+        "token_ids": id_lists,
         "score": scores,
         "alternatives": list(map(alternatives, bounds, bounds[1:], scores.tolist())),
+        "round_trip": pc.equal(_decode(id_lists, model), texts.cast(pa.large_binary())),
     }
 
 

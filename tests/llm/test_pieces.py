@@ -77,7 +77,7 @@ def test_odd_and_long_texts_come_back_from_both_decoders(spark, piece_model):
     rows = by_key(result, "doc_id")
     for doc_id, text in enumerate(texts):
         row = rows[doc_id]
-        assert row.decoded == (text or "") == library.decode(row.token_ids)
+        assert row.decoded == (text or "") == library.decode(row.token_ids) and row.round_trip
         assert (row.n_tokens, row.best_score) == (len(row.token_ids), row.score)
         assert row.best_score <= row.forward_score <= 0 and row.row == "mine"
     assert (rows[0].token_ids, rows[0].alternatives, rows[0].forward_score) == ([], [], 0)
