@@ -7,7 +7,6 @@ docstrings say what happens with ties and other odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reachwise.llm.decontamination import decontaminate
 from reachwise.llm.jaccard_join import drop_near_duplicates

@@ -120,7 +120,8 @@ def _classify(texts: DataFrame, width: int, threshold: float) -> DataFrame:
         .select("digest", "check", "leader", n_links.alias("n_links"))
         .where("n_links > 0")
     )
-    return Lookup.stored(classes).attach_to(members, ["digest", "check"]).select(
+    classified = Lookup.stored(classes).attach_to(members, ["digest", "check"])
+    return classified.select(
         "doc",
         "n_shingles",
         F.coalesce("leader", "doc").alias("leader"),
@@ -143,7 +144,8 @@ def _members(texts: DataFrame, width: int) -> DataFrame:
         }
 
     layout = "digest long, check long, n_shingles long, repeats array<long>"
-    return materialize(with_computed(texts, layout, describe, F.col("text")).drop("text"), "members")
+    described = with_computed(texts, layout, describe, F.col("text"))
+    return materialize(described.drop("text"), "members")
 
 
 def _common_shingles(members: DataFrame) -> pd.Index:

@@ -88,7 +88,8 @@ class LanguageModels:
         """The exact bits of every text (columns) in every language (rows)."""
         grams, offsets = _grams(texts, self.order)
         sequence, distinct = pd.factorize(grams)
-        bits = [reduce_rows(t.code_lengths(distinct)[sequence], offsets) for t in self.trees.values()]
+        per_gram = (tree.code_lengths(distinct) for tree in self.trees.values())
+        bits = [reduce_rows(lengths[sequence], offsets) for lengths in per_gram]
         return np.array(bits).reshape(len(self.trees), len(texts))
 
 
@@ -116,7 +117,8 @@ def fit_languages(
             yield {"label": pa.repeat(label, len(distinct)), "gram": distinct, "n": counts}
 
     label = F.col(label_col).cast("string").alias("label")
-    sample = labelled_sample(docs.select(label, text_of(text_col).alias("text")), max_training_bytes)
+    examples = docs.select(label, text_of(text_col).alias("text"))
+    sample = labelled_sample(examples, max_training_bytes)
     partial = map_blocks(sample, "label string, gram long, n long", count)
     counts = partial.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow()
 
@@ -164,5 +166,6 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     packed = np.zeros((len(data), 8), np.uint8)
     for distance in range(order + 1):
         packed[:, distance] = np.roll(data, distance)
-        packed[ranges(offsets[:-1], np.minimum(np.diff(offsets), distance)), distance] = _BEFORE_TEXT
+        near_start = ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))
+        packed[near_start, distance] = _BEFORE_TEXT
     return packed.view("<i8").ravel(), offsets

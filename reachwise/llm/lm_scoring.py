@@ -33,7 +33,7 @@ BROADCAST_TOKENS = 2**19
 
 # Weight changes are summed as multiples of this, which is exact in any order and packs well.
 _CHANGE_STEP = 2.0**-8
-_PARTIAL_SCORES = "n_tokens long, n_known long, log_counts double, score double, unlisted array<long>"
+_PARTIAL = "n_tokens long, n_known long, log_counts double, score double, unlisted array<long>"
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def score_texts(
     """
     shared = share(docs.sparkSession, model.parameters)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    partial = with_computed(texts, _PARTIAL_SCORES, lambda t: _score(t, shared.value), F.col("text"))
+    partial = with_computed(texts, _PARTIAL, lambda t: _score(t, shared.value), F.col("text"))
     numbered = partial.drop("text").withColumn("row", F.monotonically_increasing_id())
     partial = materialize(numbered, "partial-scores")
 

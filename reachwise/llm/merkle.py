@@ -87,7 +87,8 @@ def changed_paragraphs(
     """
 
     def unmatched(sides: list[DataFrame], digest: str) -> list[DataFrame]:
-        keyed = [side.withColumn("key", F.struct("id", F.col(digest).alias("of"))) for side in sides]
+        key = F.struct("id", F.col(digest).alias("digest"))
+        keyed = [side.withColumn("key", key) for side in sides]
         return [
             own.join(other.select("key").distinct(), "key", "left_anti")
             for own, other in zip(keyed, reversed(keyed))

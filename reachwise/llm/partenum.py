@@ -77,7 +77,7 @@ def _two_of_three(per_part: np.ndarray) -> np.ndarray:
 
 
 def _best_ranked(merit: np.ndarray, offsets: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """Take each row's signatures by falling merit until missing them all takes too many differences.
+    """Take each row's signatures by falling merit until no partner could miss them all.
 
     Ties are ranked by position. A group's first and last signature each add one difference.
     """

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from reachwise.llm.arrays import mix, offsets_of, owners_of, ranges, reduce_rows
+from reachwise.llm.arrays import mix, offsets_of, ranges, reduce_rows
 from reachwise.llm.words import Words, window_hashes
 
 
@@ -28,7 +28,8 @@ class ShingleSets:
         offsets = offsets_of(np.maximum(n_full, counts > 0))
 
         shingles = np.zeros(offsets[-1], np.uint64)
-        shingles[ranges(offsets[:-1], n_full)] = window_hashes(hashes, width)[ranges(firsts, n_full)]
+        full = window_hashes(hashes, width)[words.window_starts(width)]
+        shingles[ranges(offsets[:-1], n_full)] = full
         placed = mix(hashes[ranges(firsts[short], counts[short])] ^ mix(ranges(0, counts[short])))
         shingles[offsets[short]] = reduce_rows(placed, offsets_of(counts[short]))
 

@@ -77,7 +77,7 @@ class Landmarks:
         return result
 
     def weighted_sums(self, strings: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``similarities(strings) @ coefficients``, at a cost that ignores the landmarks' number."""
+        """``similarities(strings) @ coefficients``, as fast for any number of landmarks."""
         per_holder = self._values * coefficients[self._owners]
         folded = np.bincount(owners_of(self._offsets), per_holder, len(self._codes))
         result = np.zeros(len(strings))
@@ -86,7 +86,7 @@ class Landmarks:
         return result
 
     def nystrom_map(self) -> np.ndarray:
-        """The matrix that turns similarities into features whose products approximate the kernel."""
+        """The map from similarities to features whose products approximate the kernel."""
         eigenvalues, vectors = np.linalg.eigh(self.similarities(self.strings).astype(float))
         kept = eigenvalues > 1e-4
         return vectors[:, kept] / np.sqrt(eigenvalues[kept])

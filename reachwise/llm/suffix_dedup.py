@@ -56,7 +56,8 @@ def find_repeats(
     found = spare_name()
     repeats = _repeats(keyed_texts(docs, id_col, text_col), _Sampling(min_words))
     marked = attach_findings(docs, document_key(id_col, text_col), repeats, found)
-    repeated, copied = (F.coalesce(F.col(found)[kind], no_spans()) for kind in ("repeated", "copied"))
+    repeated = F.coalesce(F.col(found).repeated, no_spans())
+    copied = F.coalesce(F.col(found).copied, no_spans())
     results = {
         "n_repeated_words": words_in(repeated),
         "n_copied_words": words_in(copied),
@@ -84,7 +85,8 @@ def remove_repeats(
     cut = found.withColumn("rest", without_spans(row[text_col], spans))
     is_whole, changed = F.size(spans) == 0, row.withField(text_col, rest)
     if length_col:
-        changed = changed.withField(length_col, F.length(rest).cast(docs.schema[length_col].dataType))
+        length = F.length(rest).cast(docs.schema[length_col].dataType)
+        changed = changed.withField(length_col, length)
     kept = cut.where(is_whole | rest.rlike(r"\S"))
     return kept.select(F.when(is_whole, row).otherwise(changed).alias("row")).select("row.*")
 
@@ -130,7 +132,7 @@ def _repeats(texts: DataFrame, sampling: _Sampling) -> DataFrame:
 
 
 def _suffixes(texts: DataFrame, sampling: _Sampling) -> DataFrame:
-    """The minimiser suffixes whose seed occurs twice, with the text of the windows they stand for."""
+    """The minimiser suffixes whose seed occurs twice, with the text of their windows."""
 
     def seeds(block: pa.RecordBatch) -> Iterator[Columns]:
         words = Words.of(block["text"], fold_case=False)
@@ -240,7 +242,7 @@ class _Slice:
 
 
 class _Neighbours:
-    """Word sequences read in one direction and sorted, with each one's match with its predecessor."""
+    """Word sequences read in one direction and sorted, with how far each matches the last."""
 
     def __init__(self, ids, starts: np.ndarray, direction: int, lengths: np.ndarray, depth: int):
         steps = np.arange(depth)
@@ -258,7 +260,7 @@ class _Neighbours:
 
 
 def _closed(matches: DataFrame) -> DataFrame:
-    """Settle the windows of seeds that reach over a slice's edge. Each slice sent one per window."""
+    """Settle the windows of seeds that reach over a slice's edge. Each slice sent its first."""
     place, same = F.struct("doc", "start_word"), Window.partitionBy("open_seed", "open_window")
     first, last = F.min(place).over(same), F.max(place).over(same)
     settled = matches.where("open_seed IS NOT NULL").withColumns(

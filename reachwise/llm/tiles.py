@@ -37,7 +37,8 @@ def verify_neighbourhoods(candidates: DataFrame, width: int, threshold: Fraction
     dealt = Lookup.stored(large).attach_to(members, ["pivot"]).fillna(1, ["n_strips"])
 
     strip, other = F.pmod(F.xxhash64("node"), "n_strips"), F.col("other")
-    tiled = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))).select(
+    every_strip = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
+    tiled = dealt.withColumn("other", every_strip).select(
         "pivot",
         (F.least(strip, other) * F.col("n_strips") + F.greatest(strip, other)).alias("tile"),
         F.signum(strip - other).cast("int").alias("side"),

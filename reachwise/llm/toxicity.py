@@ -70,7 +70,7 @@ class SentenceMachine:
         return reduce_rows(per_word[sentences.sequence], sentences.word_offsets) + self.bias
 
     def evidence(self, texts: pa.Array) -> Columns:
-        """Per text, the margin of its ``worst`` sentence and the mean one of its worst ``tenth``."""
+        """Per text, the margin of its ``worst`` sentence and the mean of its worst ``tenth``."""
         sentences = Sentences.of(texts)
         margins, offsets = self.margins(sentences).clip(-1, 1), sentences.offsets
         is_worst = _among_worst(margins, offsets)
@@ -112,8 +112,8 @@ def fit_toxicity(
     label = (F.col(label_col).cast("int") > 0).alias("label")
     examples = labelled.select(label, text_of(text_col).alias("text"))
     n_tasks = max(max_training_bytes // _TRAINING_BYTES_PER_TASK, 1)
-    sample = labelled_sample(examples, max_training_bytes).repartition(n_tasks, "text").distinct()
-    sample = materialize(sample, "toxicity-examples")
+    sample = labelled_sample(examples, max_training_bytes).distinct().repartition(n_tasks, "text")
+    sample = materialize(sample.sortWithinPartitions("text", "label"), "toxicity-examples")
 
     landmarks = Landmarks(kernel, _landmark_words(sample, n_landmarks))
     # Maps similarities and a constant to Nyström features and that constant.

@@ -273,7 +273,7 @@ def _fetch(entries: Iterable[dict]) -> Iterator[dict]:
 
 
 class _Originals:
-    """The responses that a task read last, so that a much revisited one is not fetched each time."""
+    """The responses that a task read last, so that a much revisited one is fetched once."""
 
     def __init__(self):
         self.records, self.n_bytes = {}, 0

@@ -1,4 +1,4 @@
-"""Reading the directory of a ZIP or ZIP64 file through range reads (PKWARE's APPNOTE, section 4)."""
+"""Reading the directory of a ZIP or ZIP64 file through range reads (PKWARE's APPNOTE)."""
 
 import struct
 import zlib

@@ -77,7 +77,8 @@ def test_documents_go_from_one_twentieth_of_their_words(spark):
 
 def test_spans_are_cut_out_without_a_shuffle(spark):
     texts = [f"Über 東京: {ITEM}. Middle {ITEM.upper()}", "clean", None, ITEM]
-    cleaned = decontaminate(frame(spark, "text string", texts), benchmark(spark, [(1, ITEM)]), "spans")
+    docs = frame(spark, "text string", texts)
+    cleaned = decontaminate(docs, benchmark(spark, [(1, ITEM)]), "spans")
     assert "Exchange" not in physical_plan(cleaned)
     assert column(cleaned, "text") == ["Über 東京: . Middle ", "clean", None, ""]
 

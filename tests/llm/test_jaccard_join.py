@@ -25,7 +25,8 @@ from tests.llm.corpus import (
 
 def brute_force(texts, width, threshold):
     def shingles(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     sets = [shingles(spaced_words(lower_ascii(text))) for text in texts]
     component, n_links = list(range(len(sets))), [0] * len(sets)

@@ -49,7 +49,8 @@ def test_overlapping_parts_of_passages(spark):
     for number in range(120):
         start = draw.randrange(90)
         part = passage[start : start + draw.choice([30, 49, 50, 51, 70])]
-        texts.append(f"{prose(number + 1, draw.randrange(40))}\n{'  '.join(part)} {prose(-number, 3)}")
+        opening = prose(number + 1, draw.randrange(40))
+        texts.append(f"{opening}\n{'  '.join(part)} {prose(-number, 3)}")
     texts += [*ODD_TEXTS, "again " * 120, f"{prose(500, 55)} and {prose(500, 55)}", prose(501, 300)]
     texts += [f"{prose(600 + n, 5)} {prose(502, 49)} {prose(700 + n, 5)}" for n in range(3)]
     assert_matches_brute_force(spark, texts, 50)

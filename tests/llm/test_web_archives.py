@@ -53,7 +53,7 @@ def test_the_directory_locates_every_member(monkeypatch, zip64):
         "empty": (b"", zipfile.ZIP_STORED),
         "indexes/index.cdxj": (b"deflated " * 400_000, zipfile.ZIP_DEFLATED),
     }
-    data = zipped(members, comment=b"a comment with PK\x05\x06 and more than an end record after it")
+    data = zipped(members, comment=b"a comment with PK\x05\x06 and then enough for an end record")
     assert (b"PK\x06\x06" in data) == zip64
     file = pa.BufferReader(data)
     found = {m.name: (b"".join(stream_member(file, m)), m.method) for m in list_members(file)}
@@ -118,7 +118,8 @@ def test_small_payloads_can_stay_responses(spark, tmp_path):
 
 
 def test_a_package_of_another_tool(spark, tmp_path):
-    chunked = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nno\r\n1\r\nt\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n"
+    chunked += b"2\r\nno\r\n1\r\nt\r\n0\r\n\r\n"
     plain = foreign_record("response", "application/http", chunked)
     packed = gzip.compress(foreign_record("resource", "text/plain", b"note"))
     entries = [("a.warc", 3, plain), ("b.warc.gz", 0, packed)]
