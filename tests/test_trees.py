@@ -12,7 +12,7 @@ from reachwise.operators.forests import ForestSettings, out_of_bag
 from reachwise.operators.lookup import Lookup
 from reachwise.operators.trees import apply_trees, grow_trees
 from reachwise.operators.wide_nodes import best_splits
-from tests.helpers import FEATURE_LAYOUT, assert_same_rows, by_key, frame
+from tests.helpers import FEATURE_LAYOUT, assert_same_rows, frame
 
 
 def best_cut(x, y):
@@ -109,10 +109,9 @@ def test_trees_wider_than_a_task_still_fit_their_rows_exactly(spark, monkeypatch
     rows += [("Narrow", "", *own, own[0], f"n{n}") for n, own in enumerate(x[:12])]
     posts = frame(spark, f"{FEATURE_LAYOUT}, post_id string", rows)
     found = out_of_bag(posts, target="reach_log", settings=ForestSettings(n_trees=12))
-    for row in by_key(found.where("post_id != ''"), "post_id").values():
-        own_votes = (12 - row.n_oob) * row.reach_log
-        assert 12 * row.fitted == pytest.approx(row.n_oob * (row.out_of_bag or 0) + own_votes)
     table = found.toPandas().set_index("platform")
-    assert len(table) == len(rows)
+    unique = table.drop("Alike").fillna(0)
+    votes = unique.n_oob * unique.out_of_bag + (12 - unique.n_oob) * unique.reach_log
+    assert len(table) == len(rows) and np.allclose(12 * unique.fitted, votes)
     assert (table.out_of_bag - table.reach_log)["Wide"].abs().mean() < 0.1
     assert table.fitted["Alike"].tolist() == pytest.approx([0.5] * 400, abs=0.04)
