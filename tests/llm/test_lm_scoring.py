@@ -86,6 +86,16 @@ def test_broadcast_and_joined_counts_give_the_same_scores(spark, model):
     assert len(found) == 3 and found == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("limit", [0, 1000, 10**6])
+def test_the_broadcast_list_is_bounded_and_holds_the_most_frequent_tokens(spark, limit):
+    counts = Counter(token for text in TRAINING for token in tokens_of(text))
+    model = train_language_model(documents(spark, TRAINING), n_steps=0, broadcast_tokens=limit)
+    listed = model.parameters.counts.tolist()
+    assert SHORTLIST <= len(listed) <= max(limit, SHORTLIST)
+    assert listed == sorted(counts.values(), reverse=True)[: len(listed)]
+    assert (len(listed) == len(counts)) == (limit >= len(counts))
+
+
 def test_empty_tables(spark, model):
     assert score_texts(documents(spark, []), model).collect() == []
     untrained = train_language_model(documents(spark, []))
