@@ -3,8 +3,10 @@
 1. Documents with equal shingle sets become one *set*, so copies are never compared.
 2. Each set emits its PartEnum signatures. Of the sets that share one, the least is their *pivot*.
 3. The sets with the same pivot form a *neighbourhood*. Any two similar sets meet in one, and a text
-   travels once per pivot, not once per signature or partner. Large ones are cut into tiles.
-4. A tile gets all its intersection sizes from one matrix product. It emits a spanning forest and
+   travels once per pivot, not once per signature or partner.
+4. The sets close to the centre of a large family are its *core*, and need no comparison with each
+   other. What remains of a large neighbourhood is cut into tiles.
+5. A tile gets all its intersection sizes from one matrix product. It emits a spanning forest and
    each set's number of links, but no pairs. The forests are then joined into components.
 """
 
@@ -27,16 +29,18 @@ from reachwise.llm.blocks import (
     with_computed,
 )
 from reachwise.llm.components import connected_components
+from reachwise.llm.cores import core_forests, find_cores
 from reachwise.llm.documents import attach_findings, document_key, keyed_texts
+from reachwise.llm.frequent import most_frequent
 from reachwise.llm.partenum import signatures
 from reachwise.llm.shingles import ShingleSets
-from reachwise.llm.tiles import verify_neighbourhoods
+from reachwise.llm.tiles import deal_into_tiles, verify_tiles
 from reachwise.operators.lookup import Lookup
 from reachwise.sources.scratch import keeps_only_result, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# How many of the most repeated shingles are broadcast in order to rank signatures.
+# At most this many of the most repeated shingles are broadcast in order to rank signatures.
 COMMON_SHINGLES = 2**18
 
 
@@ -58,7 +62,8 @@ def jaccard_components(
     different texts under one id are separate documents, and a null id counts as the largest. Long
     texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classify(keyed_texts(docs, id_col, text_col), shingle_words, threshold)
+    texts = keyed_texts(docs, id_col, text_col)
+    classes = _classify(texts, shingle_words, threshold, count_links=True)
     component = F.col("leader.id").alias("component_id")
     return classes.select(F.col("doc.id").alias(id_col), "n_shingles", component, "n_links")
 
@@ -75,7 +80,8 @@ def drop_near_duplicates(
     All columns stay as they are. Of rows equal in id and text, one is kept. Texts without words
     belong to no group, so they all stay.
     """
-    classes = _classify(keyed_texts(docs, id_col, text_col), shingle_words, threshold)
+    texts = keyed_texts(docs, id_col, text_col)
+    classes = _classify(texts, shingle_words, threshold, count_links=False)
     surplus = (
         classes.where("n_links > 0")
         .groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads"))
@@ -90,8 +96,11 @@ def drop_near_duplicates(
 
 
 @keeps_only_result
-def _classify(texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """For each row of ``keyed_texts``: ``doc``, ``n_shingles``, ``leader`` and ``n_links``."""
+def _classify(texts: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
+    """For each row of ``keyed_texts``: ``doc``, ``n_shingles``, ``leader`` and ``n_links``.
+
+    Without ``count_links`` the cores are wider, and ``n_links`` only tells whether there are any.
+    """
     ratio = Fraction(threshold).limit_denominator(10**6)
     if width < 1 or not 0 < ratio <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -107,7 +116,9 @@ def _classify(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     wanted = sets.join(pivots, "digest").select("doc", "node", "n_shingles", "copies", "pivots")
     candidates = Lookup.stored(wanted).attach_to(texts, ["doc"], "inner").drop("doc")
     candidates = materialize(candidates.dropDuplicates(["node"]), "candidates")
-    forests = materialize(verify_neighbourhoods(candidates, width, ratio), "forests")
+    cores = find_cores(candidates, width, (1 + ratio) / 2 if count_links else ratio)
+    verified = verify_tiles(deal_into_tiles(candidates, cores), width, ratio)
+    forests = materialize(verified.union(core_forests(cores)), "forests")
 
     roots = connected_components(forests.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = forests.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -150,7 +161,7 @@ def _members(texts: DataFrame, width: int) -> DataFrame:
 
 def _common_shingles(members: DataFrame) -> pd.Index:
     counts = members.select(F.explode("repeats").alias("shingle")).groupBy("shingle").count()
-    most = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES)
+    most = most_frequent(materialize(counts, "repeated-shingles"), COMMON_SHINGLES)
     return pd.Index(most.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 

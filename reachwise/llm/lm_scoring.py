@@ -5,8 +5,7 @@ text. They are identified by 64-bit hashes. ``maxent`` describes the model.
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,14 +25,13 @@ from reachwise.llm.blocks import (
     with_computed,
 )
 from reachwise.llm.documents import text_of
+from reachwise.llm.frequent import most_frequent
 from reachwise.llm.maxent import SHORTLIST, WIDTH, Descent, Parameters, Tokens, rare_classes
 from reachwise.sources.scratch import keeps_only_result, materialize
 
 # The counts of at most this many tokens are broadcast. Those of all others are joined.
 BROADCAST_TOKENS = 2**19
 
-# Counts fall into levels on a logarithmic scale, about 500 for all that a long can hold.
-_LEVELS_PER_DOUBLING = 8
 # Weight changes are summed as multiples of this, which is exact in any order and packs well.
 _CHANGE_STEP = 2.0**-8
 _PARTIAL = "n_tokens long, n_known long, log_counts double, score double, unlisted array<long>"
@@ -68,15 +66,15 @@ def train_language_model(
     """
     texts = docs.select(text_of(text_col).alias("text"))
     vocabulary = materialize(_count_tokens(texts), "vocabulary")
-    levelled = vocabulary.withColumn("level", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING))
-    totals = levelled.groupBy("rare_class", "level").agg(F.sum("count"), F.count("*")).collect()
-    (counts, distinct), per_level = np.zeros((2, WIDTH), np.int64), Counter()
-    for rare_class, level, n_tokens, n_distinct in totals:
-        counts[rare_class] += n_tokens
-        distinct[rare_class] += n_distinct
-        per_level[level] += n_distinct
-
-    listed = _most_frequent(levelled, per_level, broadcast_tokens)
+    totals = vocabulary.groupBy("rare_class").agg(F.sum("count"), F.count("*")).collect()
+    counts, distinct = np.zeros((2, WIDTH), np.int64)
+    for rare_class, n_tokens, n_distinct in totals:
+        counts[rare_class], distinct[rare_class] = n_tokens, n_distinct
+
+    listed = most_frequent(vocabulary, broadcast_tokens).toArrow()
+    if len(listed) < SHORTLIST:
+        listed = vocabulary.orderBy(F.desc("count"), "token").limit(SHORTLIST).toArrow()
+    listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
     columns = (listed[name].to_numpy() for name in ("token", "count", "rare_class"))
     parameters = Parameters(*columns, counts + distinct, hash_bits)
     for step in range(n_steps):
@@ -142,24 +140,6 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(levelled: DataFrame, per_level: Mapping[int, int], limit: int) -> pa.Table:
-    """The highest levels that fit into ``limit`` tokens, or at least the shortlist, in order.
-
-    Whole levels are picked by a filter. Sorting out the first ``limit`` tokens would instead send
-    that many from every partition to one task.
-    """
-    lowest, n_taken = None, 0
-    for level in sorted(per_level, reverse=True):
-        if n_taken + per_level[level] > limit:
-            break
-        lowest, n_taken = level, n_taken + per_level[level]
-    if n_taken >= SHORTLIST:
-        chosen = levelled.where(F.col("level") >= lowest)
-    else:
-        chosen = levelled.orderBy(F.desc("count"), "token").limit(SHORTLIST)
-    return chosen.drop("level").toArrow().sort_by([("count", "descending"), ("token", "ascending")])
-
-
 def _mix_in_changes(texts: DataFrame, parameters: Parameters, learning_rate: float) -> None:
     shared = share(texts.sparkSession, parameters)
     outcomes = [f"outcome_{number}" for number in range(WIDTH)]

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.llm.arrays import offsets_of, owners_of, run_offsets, run_starts
@@ -23,33 +23,53 @@ STRIP_SHINGLES = 500_000
 _MATRIX_CELLS = 2**22
 
 
-def verify_neighbourhoods(candidates: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Find the links among sets of ``node, text, n_shingles, copies, pivots`` that share a pivot.
+def strips_for(n_sets: Column, n_shingles: Column) -> Column:
+    """The number of strips into which so many sets, with so many shingles in all, are dealt."""
+    load = F.greatest(n_sets / STRIP_SETS, n_shingles / STRIP_SHINGLES)
+    return F.least(F.ceil(load), n_sets)
 
-    Gives a row for each linked set and tile: ``node``, the smallest node it reaches there as
-    ``root``, and as ``n_links`` the copies of its partners. A pair with several pivots in common
-    counts under the smallest only.
+
+def deal_into_tiles(candidates: DataFrame, cores: Lookup) -> DataFrame:
+    """Repeat each set of ``node, text, n_shingles, copies, pivots`` for every tile that needs it.
+
+    A pair is settled under its smallest common pivot, or by the core that holds both, so each row
+    lists those ``earlier`` places. The largest *circle* of a large neighbourhood, sets with the
+    same first such place, gets strips of its own, which meet only the strips of the other sets.
     """
-    members = candidates.withColumn("pivot", F.explode("pivots"))
-    load = F.greatest(F.count("*") / STRIP_SETS, F.sum("n_shingles") / STRIP_SHINGLES)
-    n_strips = F.least(F.ceil(load), F.count("*")).cast("int").alias("n_strips")
-    large = members.groupBy("pivot").agg(n_strips).where("n_strips > 1")
-    dealt = Lookup.stored(large).attach_to(members, ["pivot"]).fillna(1, ["n_strips"])
-
-    strip, other = F.pmod(F.xxhash64("node"), "n_strips"), F.col("other")
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1))
-    tiled = dealt.withColumn("other", every_strip).select(
+    centres = cores.narrowed(lambda table: table.select("node", "centre"))
+    is_earlier = "place < pivot OR (rank = 0 AND centre IS NOT NULL)"
+    members = (
+        centres.attach_to(candidates, ["node"])
+        .withColumn("pivot", F.explode("pivots"))
+        .withColumn("earlier", F.expr(f"filter(sort_array(pivots), (place, rank) -> {is_earlier})"))
+        .withColumn("circle", F.get("earlier", 0))
+    )
+    dealt = _large_layouts(members).attach_to(members, ["pivot"])
+    n_outer, n_inner, other = F.col("n_outer"), F.col("n_inner"), F.col("other")
+    is_inner, draw = F.col("circle") == F.col("largest_circle"), F.xxhash64("node")
+    strip = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    met = F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))).alias("other")
+    repeated = dealt.fillna({"n_outer": 1, "n_inner": 0}).select("*", met)
+    return repeated.select(
         "pivot",
-        (F.least(strip, other) * F.col("n_strips") + F.greatest(strip, other)).alias("tile"),
+        (F.least(strip, other) * (n_outer + n_inner) + F.greatest(strip, other)).alias("tile"),
         F.signum(strip - other).cast("int").alias("side"),
         "node",
         "copies",
-        F.filter("pivots", lambda pivot: pivot < F.col("pivot")).alias("earlier"),
+        "earlier",
         "text",
     )
-    in_order = tiled.repartition(
-        task_count(candidates.sparkSession), "pivot", "tile"
-    ).sortWithinPartitions("pivot", "tile", "side")
+
+
+def verify_tiles(tiled: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Find the links within each tile between sets that have no earlier place in common.
+
+    Gives a row for each linked set and tile: ``node``, the smallest node it reaches there as
+    ``root``, and as ``n_links`` the copies of its partners.
+    """
+    spread = tiled.repartition(task_count(tiled.sparkSession), "pivot", "tile")
+    in_order = spread.sortWithinPartitions("pivot", "tile", "side")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_Tiles(rows, width, threshold).forest() for rows in _whole_tiles(batches))
@@ -57,6 +77,27 @@ def verify_neighbourhoods(candidates: DataFrame, width: int, threshold: Fraction
     return map_partitions(in_order, "node long, root long, n_links long", verify)
 
 
+def _large_layouts(members: DataFrame) -> Lookup:
+    """Per ``pivot`` of several strips, its ``largest_circle`` and the strips in and outside it."""
+    sizes = ("n_sets", "n_shingles")
+    circles = members.groupBy("pivot", "circle").agg(
+        F.count("*").alias("n_sets"), F.sum("n_shingles").alias("n_shingles")
+    )
+    largest = F.max(F.when(F.col("circle").isNotNull(), F.struct(*sizes, "circle")))
+    totals = circles.groupBy("pivot").agg(
+        largest.alias("largest"), *(F.sum(size).alias(size) for size in sizes)
+    )
+    inner = [F.coalesce(F.col("largest")[size], F.lit(0)) for size in sizes]
+    outer = [F.col(size) - inside for size, inside in zip(sizes, inner)]
+    layouts = totals.where(strips_for(*map(F.col, sizes)) > 1).select(
+        "pivot",
+        F.col("largest.circle").alias("largest_circle"),
+        strips_for(*inner).alias("n_inner"),
+        strips_for(*outer).alias("n_outer"),
+    )
+    return Lookup.stored(layouts)
+
+
 class _Tiles:
     """Consecutive whole tiles. In a tile of two strips, the rows of side -1 come first."""
 

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from reachwise.llm import tiles
 from reachwise.llm.arrays import mix, offsets_of
+from reachwise.llm.cores import core_forests, find_cores
 from reachwise.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from reachwise.llm.partenum import signatures
 from reachwise.llm.shingles import ShingleSets
+from tests.helpers import column, frame
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -89,6 +91,34 @@ def test_small_tiles_and_shuffled_joins_lose_nothing(spark, monkeypatch, tiny_br
     assert sorted(found.collect()) == brute_force(texts, 5, Fraction(4, 5))
 
 
+def test_cores_change_neither_links_nor_components(spark, monkeypatch):
+    """Versions of one text at every distance from it, on both sides of a core's edge."""
+    monkeypatch.setattr(tiles, "STRIP_SETS", 7)
+    draw, texts = random.Random(4), [prose(5, 150)] * 3
+    for number in range(150):
+        words = texts[0].split()
+        for at in draw.sample(range(len(words)), 1 + number % 6):
+            words[at] = draw.choice(["this", "that", f"own{number}"])
+        texts.append(" ".join(words))
+    draw.shuffle(texts)
+    docs, expected = documents(spark, texts), brute_force(texts, 5, Fraction(4, 5))
+    assert sorted(jaccard_components(docs).collect()) == expected
+    leaders = sorted({component for _, _, component, _ in expected})
+    assert 1 < len(leaders) and sorted(column(drop_near_duplicates(docs), "doc_id")) == leaders
+
+
+def test_the_work_on_a_close_family_grows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "STRIP_SETS", 10)
+    rows = [(node, f"{prose(1, 100)} own{node}", 97, 2, [3, 1, 2]) for node in range(1000)]
+    rows.append((1000, prose(2, 101), 97, 1, [1, 2]))
+    layout = "node long, text string, n_shingles long, copies long, pivots array<long>"
+    candidates = frame(spark, layout, rows)
+    cores = find_cores(candidates, 5, Fraction(9, 10))
+    assert column(core_forests(cores), "n_links") == [2 * 999] * 1000
+    # Under the first pivot only, the stranger meets the family's hundred strips and its own.
+    assert tiles.deal_into_tiles(candidates, cores).count() == 1000 + 100 + 1
+
+
 def test_one_row_of_each_group_stays(spark):
     long, text, other = prose(1, 400_000), prose(2, 50), prose(3, 50)
     rows = [(1, long), (2, f"{long} more"), (None, text), (7, text), (7, text), (8, f"{text} more")]
