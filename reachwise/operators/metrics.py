@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reachwise.functions.labels import fit_warning, grade, overall_grade
 from reachwise.functions.statistics import leading_bits, pearson, pearson_p_value
-from reachwise.operators.lookup import computed
 from reachwise.operators.ranking import first_rows
 from reachwise.schema import require_columns
 
@@ -160,13 +159,15 @@ def prediction_samples(scored: DataFrame, predicted: str, actual: str, size: int
     """The first posts by id with their errors, and the ratio of their mean score to mean actual."""
     require_columns(scored, ["post_id", predicted, actual])
     posts = scored.selectExpr("post_id", f"`{actual}` AS actual", f"`{predicted}` AS score")
-    first = computed(first_rows(posts, ["post_id"], size))
-    ratio = first.selectExpr(f"try_divide(avg(score), avg(actual) + {_TINY}d)")
-    return first.select(
-        "*",
-        F.expr("score - actual AS difference"),
-        F.expr(f"100 * abs(score - actual) / (abs(actual) + {_TINY}d) AS error_pct"),
-        ratio.scalar().alias("scale_ratio"),
+    gathered = first_rows(posts, ["post_id"], size).selectExpr(
+        "array_sort(collect_list(struct(*))) AS samples",
+        f"try_divide(avg(score), avg(actual) + {_TINY}d) AS scale_ratio",
+    )
+    return gathered.select(F.inline("samples"), "scale_ratio").selectExpr(
+        "* EXCEPT (scale_ratio)",
+        "score - actual AS difference",
+        f"100 * abs(score - actual) / (abs(actual) + {_TINY}d) AS error_pct",
+        "scale_ratio",
     )
 
 

@@ -1,5 +1,6 @@
 """Applying a model to posts, and bringing its scores onto the scale of the target."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachwise.frames import one_row_each
+from reachwise.functions.statistics import leading_bits
 from reachwise.functions.weights import weighted_sum
 from reachwise.operators.forests import SegmentForests
 from reachwise.operators.lookup import attach, computed
@@ -21,6 +23,9 @@ CALIBRATION_SAMPLE = 100
 # The usual range of a target runs from its 1st to its 99th percentile.
 USUAL_RANGE = (0.01, 0.99)
 
+# Eight cells for each doubling, and so under 35,000 for all doubles.
+_CELL_BITS = 4
+
 
 @dataclass(frozen=True)
 class EngagementModel:
@@ -131,11 +136,33 @@ def align_scale(
 def align_to_actual(scored: DataFrame, actual: str, sample_size: int | None = None) -> DataFrame:
     """``align_scale`` with the usual range of the posts' own actual values.
 
-    One scan for the mean score's rank among them replaces the search for two percentiles.
+    No percentile is searched for. The scan for the means also counts the actual values in coarse
+    cells, and only if those leave a doubt does a second one find the mean score's exact rank.
     """
-    mean_score, mean_actual = scored.agg(F.avg(SCORE), F.avg(actual)).first()
-    if mean_score is None or mean_actual is None:
+    cells = scored.groupBy(leading_bits(actual, _CELL_BITS)).agg(
+        F.count(SCORE).alias("n_scores"),
+        F.sum(SCORE).alias("scores"),
+        F.count(actual).alias("n"),
+        F.sum(F.col(actual).cast("double")).alias("total"),
+        F.min(actual).alias("low"),
+        F.max(actual).alias("high"),
+    ).collect()
+    filled = [own for own in cells if own.n]
+    n_scores, n_values = sum(own.n_scores for own in cells), sum(own.n for own in filled)
+    if not n_scores or not n_values:
         return _shifted(scored, 0.0)
+    mean_score = math.fsum(own.scores or 0 for own in cells) / n_scores
+    mean_actual = math.fsum(own.total for own in filled) / n_values
+
+    low, high = (fraction * (n_values - 1) for fraction in USUAL_RANGE)
+    last_below = sum(own.n for own in filled if own.high < mean_score) - 1
+    first_above = n_values - sum(own.n for own in filled if own.low > mean_score)
+    if (low <= last_below and first_above <= high) or _is_usual(scored, actual, mean_score):
+        return _shifted(scored, 0.0)
+    return _calibrated(scored, actual, mean_actual - mean_score, sample_size)
+
+
+def _is_usual(scored: DataFrame, actual: str, mean_score: float) -> bool:
     value = F.col(actual)
     n_values, n_below, n_up_to, below, above = scored.dropna(subset=actual).agg(
         F.count("*"),
@@ -149,9 +176,7 @@ def align_to_actual(scored: DataFrame, actual: str, sample_size: int | None = No
     if 0 < n_below == n_up_to < n_values:
         first = last = n_below - 1 + (mean_score - below) / (above - below)
     low, high = (fraction * (n_values - 1) for fraction in USUAL_RANGE)
-    if low <= last and first <= high:
-        return _shifted(scored, 0.0)
-    return _calibrated(scored, actual, mean_actual - mean_score, sample_size)
+    return low <= last and first <= high
 
 
 def _calibrated(scored: DataFrame, actual: str, offset: float, size: int | None) -> DataFrame:

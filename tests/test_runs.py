@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reachwise import cli
 from reachwise.operators.forests import ForestSettings
@@ -15,6 +16,7 @@ from reachwise.plans.training import NothingToFitError, train
 from reachwise.plans.validation import SCORED_TABLE, validate
 from reachwise.queries import runs
 from reachwise.queries.inputs import Inputs
+from reachwise.queries.weights import linear_weights
 from reachwise.schema import FEATURES, SEGMENT, WEIGHTS
 from reachwise.sources.models import load_weights
 from reachwise.sources.warehouse import MissingInputError, Warehouse
@@ -139,6 +141,15 @@ def test_training_saves_nothing_without_a_segment(spark, warehouse, tiny_dir):
         load_weights(warehouse)
 
 
+def test_training_copes_with_thousands_of_categories(spark, warehouse, settings, small_dir):
+    spelling = F.expr("concat('mood ', pmod(xxhash64(post_id), 3500))")
+    raw = Inputs(spark, small_dir).train.withColumn("sentiment", spelling)
+    prepare_training_set(warehouse, raw)
+    assert len(warehouse.read_stage("train").columns) > 2500
+    fitted = by_key(train(warehouse, settings=settings.forest), *SEGMENT)
+    assert fitted.keys() == by_key(linear_weights(spark, small_dir), *SEGMENT).keys()
+
+
 def test_clipping_and_calibration_can_be_switched(spark, warehouse, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     old_model, posts = EngagementModel(inputs.table("legacy_weights")), inputs.usable(inputs.test)

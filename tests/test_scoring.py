@@ -6,7 +6,7 @@ from reachwise.operators import correlation, metrics
 from reachwise.operators.ranges import Range
 from reachwise.operators.scoring import SCORE, align_scale, align_to_actual, score_linear
 from reachwise.schema import WEIGHTS_TABLE
-from tests.helpers import FEATURE_LAYOUT, by_key, column, frame
+from tests.helpers import FEATURE_LAYOUT, by_key, column, frame, spark_usage
 
 WEIGHTS_ROW = ("Instagram", "Image", 0.5, 0.25, 0.25, 2.0, 1.0, -1.0, 10.0, 0.9, 10, "linear", "y")
 
@@ -62,6 +62,17 @@ def test_a_rank_decides_the_shift_as_the_percentiles_would(spark, actuals, means
         assert offset == pytest.approx(0 if low <= mean <= high else np.mean(actuals) - mean)
 
 
+def test_scores_well_within_the_range_are_aligned_in_one_scan(spark):
+    rows = [(None, 1.0), (50.0, None), *((50.0, y * 1.0) for y in range(100))]
+    scored = frame(spark, f"{SCORE} double, actual double", rows)
+    with spark_usage(spark) as one_scan:
+        scored.groupBy().sum().collect()
+    with spark_usage(spark) as usage:
+        aligned = align_to_actual(scored, "actual")
+    assert usage.n_jobs == one_scan.n_jobs and set(column(aligned, "score_offset")) == {0}
+    assert align_to_actual(scored.where("actual IS NULL"), "actual").first().score_offset == 0
+
+
 def test_regression_metrics_by_hand(spark):
     cases = {
         "shifted": ([11, 12, 13], [1, 2, 3]),
