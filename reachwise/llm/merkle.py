@@ -2,7 +2,8 @@
 
 A paragraph is a line. A section ends with an empty line, or with a paragraph that its own digest
 picks, one in eight. Such boundaries depend on no other paragraph, so an insertion changes only the
-section it falls into. Each level hashes the level below with SHA-256 under its own prefix.
+section it falls into. The leaves are a paragraph's clauses, so an edited paragraph still resembles
+its old self. Each level hashes the level below with SHA-256 under its own prefix.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,22 +12,24 @@ from pyspark.sql import functions as F
 from reachwise.llm.documents import bind, text_of
 
 _DIGEST_LENGTH = 64
+# After punctuation and its space, or after full-width punctuation, which takes no space.
+_CLAUSE_END = "(?<=[.!?,;:] )|(?<=[。！？，；：])"
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a text: ``root``, and ``sections`` of a ``digest`` and their ``leaves``.
+    """The tree of a text: its ``root`` and ``sections``, their ``paragraphs``, their ``leaves``.
 
-    A leaf is a paragraph's digest followed by its length in characters, line break included.
-    Roots are equal exactly when the texts are. A null text has the tree of the empty text.
+    Sections and paragraphs have a ``digest``. That of a paragraph, like a leaf, is followed by its
+    length in characters, line break included. Roots are equal exactly when the texts are. A null
+    text has the tree of the empty text.
     """
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    leaves = F.transform(paragraphs, lambda p: F.concat(_digest("p", p), F.length(p) + 1))
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
 
     def tree(sections: Column) -> Column:
         root = _digest("r", F.array_join(sections.digest, ","))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    return bind(bind(leaves, _sections), tree)
+    return bind(bind(paragraphs, _sections), tree)
 
 
 def fingerprint(docs: DataFrame, text_col: str = "text", tree_col: str = "tree") -> DataFrame:
@@ -40,15 +43,14 @@ def fingerprint(docs: DataFrame, text_col: str = "text", tree_col: str = "tree")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """From 0 to 1, the share of two trees' characters that lie in paragraphs that both have.
+    """From 0 to 1, the share of two trees' characters that lie in clauses that both have.
 
-    Equal roots give 1 at once. Order is ignored, and a repeated paragraph counts once.
+    Equal roots give 1 at once. Order is ignored, and a repeated clause counts once.
     """
-    own, other = (F.array_distinct(F.flatten(tree.sections.leaves)) for tree in (left, right))
-    shared = 2 * _characters(F.array_intersect(own, other))
-    return F.when(left.root == right.root, 1.0).otherwise(
-        shared / (_characters(own) + _characters(other))
-    )
+    own, other = (F.flatten(F.flatten(tree.sections.paragraphs).leaves) for tree in (left, right))
+    n_either = _characters(F.array_union(own, other))
+    share = bind(_characters(F.array_intersect(own, other)), lambda n: 2 * n / (n + n_either))
+    return F.when(left.root == right.root, 1.0).otherwise(share)
 
 
 def edited_range(old: Column, new: Column) -> Column:
@@ -71,7 +73,7 @@ def edited_range(old: Column, new: Column) -> Column:
             ),
         )
 
-    head = _common_paragraphs(old.sections, new.sections, lambda leaves: leaves)
+    head = _common_paragraphs(old.sections, new.sections, lambda digests: digests)
     return F.when(old.root != new.root, bind(head, located))
 
 
@@ -98,12 +100,13 @@ def changed_paragraphs(
     trees = unmatched([snapshot.select(*columns) for snapshot in (old, new)], "tree.root")
     by_section = F.posexplode("tree.sections").alias("section", "branch")
     sections = unmatched([side.select("id", by_section) for side in trees], "branch.digest")
-    by_leaf = F.posexplode("branch.leaves").alias("paragraph", "leaf")
-    removed, added = unmatched([side.select("id", "section", by_leaf) for side in sections], "leaf")
+    by_paragraph = F.posexplode("branch.paragraphs.digest").alias("paragraph", "digest")
+    paragraphs = [side.select("id", "section", by_paragraph) for side in sections]
+    removed, added = unmatched(paragraphs, "digest")
     changes = removed.withColumn("change", F.lit("removed")).unionByName(
         added.withColumn("change", F.lit("added"))
     )
-    n_chars = (_length(F.col("leaf")) - 1).alias("n_chars")
+    n_chars = (_length(F.col("digest")) - 1).alias("n_chars")
     return changes.select(
         F.col("id").alias(id_col), "change", "section", "paragraph", n_chars
     ).distinct()
@@ -113,24 +116,34 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
-def _sections(leaves: Column) -> Column:
-    def end_after(leaf: Column, index: Column) -> Column:
-        closes = (_length(leaf) == 1) | (leaf < "2") | (index + 1 == F.size(leaves))
+def _paragraph(line: Column) -> Column:
+    def branch(leaves: Column) -> Column:
+        digest = F.concat(_digest("p", F.array_join(leaves, ",")), F.length(line) + 1)
+        return F.struct(digest.alias("digest"), leaves.alias("leaves"))
+
+    clauses = F.split(F.concat(line, F.lit("\n")), _CLAUSE_END)
+    return bind(F.transform(clauses, lambda c: F.concat(_digest("c", c), F.length(c))), branch)
+
+
+def _sections(paragraphs: Column) -> Column:
+    def end_after(digest: Column, index: Column) -> Column:
+        closes = (_length(digest) == 1) | (digest < "2") | (index + 1 == F.size(paragraphs))
         return F.when(closes, index + 1)
 
     def section(own: Column) -> Column:
-        return F.struct(_digest("s", F.array_join(own, ",")).alias("digest"), own.alias("leaves"))
+        digest = _digest("s", F.array_join(own.digest, ","))
+        return F.struct(digest.alias("digest"), own.alias("paragraphs"))
 
     def cut_at(ends: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.slice(ends, 1, F.size(ends) - 1))
-        parts = F.zip_with(starts, ends, lambda start, end: F.slice(leaves, start + 1, end - start))
+        parts = F.zip_with(starts, ends, lambda at, end: F.slice(paragraphs, at + 1, end - at))
         return F.transform(parts, section)
 
-    return bind(F.array_compact(F.transform(leaves, end_after)), cut_at)
+    return bind(F.array_compact(F.transform(paragraphs.digest, end_after)), cut_at)
 
 
-def _length(leaf: Column) -> Column:
-    return F.substring(leaf, _DIGEST_LENGTH + 1, 10).cast("long")
+def _length(digest: Column) -> Column:
+    return F.substring(digest, _DIGEST_LENGTH + 1, 10).cast("long")
 
 
 def _characters(leaves: Column) -> Column:
@@ -138,7 +151,7 @@ def _characters(leaves: Column) -> Column:
 
 
 def _n_paragraphs(sections: Column) -> Column:
-    return F.aggregate(sections, F.lit(0), lambda total, section: total + F.size(section.leaves))
+    return F.aggregate(sections, F.lit(0), lambda total, own: total + F.size(own.paragraphs))
 
 
 def _common_length(left: Column, right: Column) -> Column:
@@ -151,7 +164,7 @@ def _common_paragraphs(left: Column, right: Column, in_order) -> Column:
     """How many leading paragraphs two lists of sections share."""
 
     def count(n_equal: Column) -> Column:
-        opened = (in_order(F.get(sections, n_equal).leaves) for sections in (left, right))
+        opened = (in_order(F.get(side, n_equal).paragraphs.digest) for side in (left, right))
         within = F.coalesce(_common_length(*opened), F.lit(0))
         return _n_paragraphs(F.slice(left, 1, n_equal)) + within
 

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,17 +10,23 @@ from reachwise.llm.merkle import changed_paragraphs, edited_range, fingerprint,
 from tests.helpers import by_key, frame, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
-PARAGRAPHS = [prose(seed, 8) for seed in range(60)]
+PARAGRAPHS = [f"{prose(seed % 7, 3)}, {prose(seed, 8)}." for seed in range(60)]
+CLAUSE = r"[^\n]*?(?:[.!?,;:] |[。！？，；：\n])"
 
 
 def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def clauses_of(*paragraphs: str) -> list[str]:
+    return [clause for line in paragraphs for clause in re.findall(CLAUSE, line + "\n")]
+
+
 def root_of(text: str | None) -> str:
     sections = [[]]
     for paragraph in (text or "").split("\n"):
-        sections[-1].append(f"{sha('p' + paragraph)}{len(paragraph) + 1}")
+        leaves = ",".join(f"{sha('c' + clause)}{len(clause)}" for clause in clauses_of(paragraph))
+        sections[-1].append(f"{sha('p' + leaves)}{len(paragraph) + 1}")
         if not paragraph or sections[-1][-1][0] in "01":
             sections.append([])
     return sha("r" + ",".join(sha("s" + ",".join(leaves)) for leaves in sections if leaves))
@@ -28,6 +35,7 @@ def root_of(text: str | None) -> str:
 def test_roots_match_a_tree_built_by_hand(spark):
     many_lines = "\n".join(map(str, range(100_000)))
     texts = [*ODD_TEXTS, "\n", "a\n", "a\n\nb", "a\nb", "\n".join(PARAGRAPHS), many_lines]
+    texts += ["a. ", "a. b", "a.  b", ". . ", "一。二，😀"]
     trees = fingerprint(with_clashing_columns(documents(spark, texts), "tree"))
     assert "Python" not in physical_plan(trees)
     rows = by_key(trees.select("doc_id", "tree.root"), "doc_id")
@@ -46,13 +54,20 @@ def test_likeness_and_edited_ranges_match_the_paragraphs(spark):
     trees = fingerprint(fingerprint(texts, "old", "old"), "new", "new")
     found = trees.select(likeness(F.col("old"), F.col("new")), edited_range(trees.old, trees.new))
     for (old, new), (share, place) in zip(pairs, found.collect(), strict=True):
-        both, left, right = (sum(len(p) + 1 for p in s) for s in ({*old} & {*new}, {*old}, {*new}))
+        before, after = set(clauses_of(*old)), set(clauses_of(*new))
+        both, left, right = (sum(map(len, own)) for own in (before & after, before, after))
         assert share == pytest.approx(2 * both / (left + right))
         start = len(os.path.commonprefix([old, new]))
         kept = len(os.path.commonprefix([old[start:][::-1], new[start:][::-1]]))
         assert place == (None if old == new else (start, len(old) - kept, len(new) - kept))
 
 
+def test_an_edited_paragraph_resembles_its_old_self(spark):
+    texts = frame(spark, "old string, new string", [("One. Two, three.", "One. Two, seven.")])
+    trees = fingerprint(fingerprint(texts, "old", "old"), "new", "new")
+    assert trees.select(likeness(trees.old, trees.new)).first()[0] == pytest.approx(10 / 17)
+
+
 def test_changed_paragraphs_of_two_snapshots(spark):
     edited = [*PARAGRAPHS[:10], "inserted", *PARAGRAPHS[10:40], *PARAGRAPHS[41:]]
     old = fingerprint(documents(spark, ["\n".join(PARAGRAPHS), "same", "same"], [1, None, None]))
@@ -61,7 +76,8 @@ def test_changed_paragraphs_of_two_snapshots(spark):
     expected = [(1, "added", 8), (1, "removed", len(PARAGRAPHS[40])), (2, "added", 0)]
     assert [(row.doc_id, row.change, row.n_chars) for row in changes] == expected
     sections = new.where("doc_id = 1").first().tree.sections
-    assert sections[changes[0].section].leaves[changes[0].paragraph].startswith(sha("pinserted"))
+    inserted = sections[changes[0].section].paragraphs[changes[0].paragraph]
+    assert inserted.leaves == [sha("cinserted\n") + "9"]
 
 
 def test_an_empty_table_stays_empty(spark):
