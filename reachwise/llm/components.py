@@ -1,9 +1,12 @@
 """Connected components by alternating large and small stars (Kiveris et al. 2014)."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.sources.scratch import keeps_only_result, materialize
+from reachwise.operators.lookup import Lookup
+from reachwise.sources.scratch import ScratchSlot, keeps_only_result
 
 
 @keeps_only_result
@@ -11,11 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``a, b``: every ``node`` that reaches a smaller one, and the smallest as ``root``.
 
     The number of passes grows with the logarithm of a component's size. A node's neighbours are
-    never gathered: each pass takes their minimum, which is combined before the shuffle.
+    never gathered: each pass takes their minimum, which is combined before the shuffle, and looks
+    it up for each link, so that the links of a huge star stay spread over the tasks.
     """
-    links = materialize(_downwards(edges, "a", "b"), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+    slot = ScratchSlot("links")
+    links = slot.store(_downwards(edges, "a", "b"))
+    for star in cycle([_large_star, _small_star]):
+        if _are_stars(links):
+            break
+        links = slot.store(star(links))
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -31,14 +38,15 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = links.join(least, "low", "left").withColumn("low", F.coalesce("least", "low"))
-    return _downwards(moved, "high", "low")
+    marked = Lookup.stored(least).attach_to(links, ["low"])
+    return _downwards(marked.withColumn("low", F.coalesce("least", "low")), "high", "low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return _downwards(links.join(least, "high").select("low", "least").union(least), "low", "least")
+    marked = Lookup.stored(least).attach_to(links, ["high"])
+    return _downwards(marked.withColumn("end", F.explode(F.array("high", "low"))), "end", "least")
 
 
 def _are_stars(links: DataFrame) -> bool:

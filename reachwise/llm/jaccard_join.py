@@ -122,15 +122,16 @@ def _classify(texts: DataFrame, width: int, threshold: float, count_links: bool)
 
     roots = connected_components(forests.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = forests.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    placed = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    leaders = placed.groupBy("root").agg(F.min("doc").alias("leader"))
     n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
-    classes = (
-        placed.join(links, "node", "left")
-        .join(leaders, "root")
-        .select("digest", "check", "leader", n_links.alias("n_links"))
+    linked = (
+        sets.join(roots, "node", "left")
+        .join(links, "node", "left")
+        .withColumns({"root": F.coalesce("root", "node"), "n_links": n_links})
         .where("n_links > 0")
     )
+    linked = materialize(linked, "linked-sets")
+    leaders = Lookup.stored(linked.groupBy("root").agg(F.min("doc").alias("leader")))
+    classes = leaders.attach_to(linked, ["root"]).select("digest", "check", "leader", "n_links")
     classified = Lookup.stored(classes).attach_to(members, ["digest", "check"])
     return classified.select(
         "doc",
