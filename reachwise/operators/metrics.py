@@ -56,6 +56,16 @@ def error_profile(
     return scored.groupBy(*keys).agg(*error_aggregates(predicted, actual))
 
 
+def merge_error_profiles(profiles: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``error_profile`` over all its rows, from those of separate parts of them."""
+    return profiles.groupBy(*keys).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("try_divide(sum(n_rows * bias), sum(n_rows)) AS bias"),
+        F.expr("try_divide(sum(n_rows * mae), sum(n_rows)) AS mae"),
+        F.expr("sqrt(try_divide(sum(n_rows * rmse * rmse), sum(n_rows))) AS rmse"),
+    )
+
+
 def regression_metrics(
     scored: DataFrame, predicted: str, actual: str, keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -20,7 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A write that is divided among a few tables then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Streams remember every delivery id, which belongs on disk rather than on the heap.
+    # Nothing bounds the groups of a running aggregate, so its state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

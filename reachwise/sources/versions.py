@@ -40,12 +40,14 @@ class VersionedFolder:
     def __init__(self, folder: Folder):
         self.folder = folder
         self._written: list[OwnedFolder] = []
+        self._complete: set[str] = set()
 
     def current(self) -> list[Version]:
         """The versions that make up the content, oldest first."""
         versions = []
         for name in reversed(self._names()):
-            if (self.folder / f"{name[0]}/{_MARKER}").exists():
+            if name[0] in self._complete or (self.folder / f"{name[0]}/{_MARKER}").exists():
+                self._complete.add(name[0])
                 path = f"{self.folder.path}/{name[0]}"
                 versions.append(Version(path, name["token"], name["tag"]))
                 if name["kind"] == "replace":

@@ -104,7 +104,7 @@ class Warehouse:
             raise FileExistsError(f"The table {name!r} already exists")
         append = mode == "append" and self.exists(name)
         if append:
-            layout = self.read(name).schema
+            layout = read_versions(self.spark, [self.versions(name).latest()]).schema
             if extra := sorted(set(frame.columns) - set(layout.names)):
                 raise ValueError(f"The table {name!r} has no columns {', '.join(extra)}")
             frame = conform(frame, layout)

@@ -1,10 +1,7 @@
 """The feed of post measurements as a stream."""
 
 import posixpath
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reachwise.operators.preparation import nan_to_null
@@ -29,18 +26,3 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     else:
         limit = {"maxFilesPerTrigger": files_per_batch}
     return nan_to_null(spark.readStream.schema(POST_FEED).options(**limit).parquet(path))
-
-
-def once_each(deliveries: DataFrame) -> DataFrame:
-    """Let each ``delivery_id`` through once, however much later it is sent again.
-
-    The state store remembers the ids and nothing else. A stream's ``dropDuplicates`` has no map
-    side, so a flood of copies would all meet in one task. Each task therefore first drops the
-    repeats within every batch of rows that it reads.
-    """
-
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["delivery_id"], return_index=True)[1])
-
-    return deliveries.mapInArrow(drop_repeats, deliveries.schema).dropDuplicates(["delivery_id"])

@@ -5,14 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reachwise.operators.diagnostics import count_problems, mark_covered
 from reachwise.operators.lookup import computed
-from reachwise.operators.metrics import error_profile
+from reachwise.operators.metrics import error_profile, merge_error_profiles
 from reachwise.operators.preparation import modelling_rows, name_segments
 from reachwise.operators.ranges import Ranges
 from reachwise.operators.scoring import SCORE, score_linear
 from reachwise.schema import SEGMENT
-from reachwise.streaming.feed import once_each
+from reachwise.streaming.deliveries import store_once
 from reachwise.streaming.sinks import Destination
 
+_DAY = ("measured_day", "platform")
+
 
 def watch_daily_error(feed: DataFrame, weights: DataFrame, to: Destination) -> StreamingQuery:
     """Keep the model's errors per day of measurement and platform, over complete deliveries."""
@@ -21,8 +23,15 @@ def watch_daily_error(feed: DataFrame, weights: DataFrame, to: Destination) -> S
     deliveries = scored.selectExpr(
         "delivery_id", "date(measured_at) AS measured_day", "platform", SCORE, "reach_log"
     )
-    daily = error_profile(once_each(deliveries), SCORE, "reach_log", ["measured_day", "platform"])
-    return to.replace(daily.withColumnRenamed("n_rows", "n_deliveries"))
+
+    def corrected(fresh: DataFrame) -> DataFrame:
+        daily = error_profile(fresh, SCORE, "reach_log", _DAY)
+        if to.warehouse.exists(to.table):
+            so_far = to.read().withColumnRenamed("n_deliveries", "n_rows")
+            daily = merge_error_profiles(daily.unionByName(so_far), _DAY)
+        return daily.withColumnRenamed("n_rows", "n_deliveries")
+
+    return store_once(deliveries, to, "replace", corrected)
 
 
 def watch_coverage(

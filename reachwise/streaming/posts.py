@@ -22,7 +22,7 @@ from reachwise.operators.preparation import (
 from reachwise.operators.ranges import Ranges, clip_to_ranges
 from reachwise.operators.scoring import SCORE, score_linear
 from reachwise.schema import COUNTS, SEGMENT
-from reachwise.streaming.feed import once_each
+from reachwise.streaming.deliveries import store_once
 from reachwise.streaming.sinks import Destination, KeyedTable
 
 DELIVERY = ("post_id", "delivery_id", "measured_at", *SEGMENT)
@@ -32,7 +32,7 @@ EARLIEST_MEASUREMENT = Precedence(LATEST_MEASUREMENT.key, LATEST_MEASUREMENT.ord
 
 def land_deliveries(feed: DataFrame, to: Destination) -> StreamingQuery:
     """Append each delivery to a raw table exactly once."""
-    return to.append(once_each(feed))
+    return store_once(feed, to)
 
 
 def prepare_arrivals(feed: DataFrame, state: PreparationState, to: Destination) -> StreamingQuery:

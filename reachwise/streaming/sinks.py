@@ -26,7 +26,7 @@ class Destination:
     interval: str | None = None
 
     def read(self) -> DataFrame:
-        """What ``append`` or ``replace`` has stored so far."""
+        """What the stream has stored so far."""
         return self.warehouse.read(self.table)
 
     def append(self, rows: DataFrame) -> StreamingQuery:

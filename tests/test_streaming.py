@@ -11,12 +11,13 @@ from reachwise.operators.ranges import learn_count_ranges, learn_ranges
 from reachwise.operators.trends import trending_thresholds
 from reachwise.queries import streams_sql
 from reachwise.queries.inputs import Inputs
+from reachwise.schema import POST_FEED
 from reachwise.sources.warehouse import Warehouse
 from reachwise.streaming import monitoring, posts
 from reachwise.streaming.feed import read_feed
 from reachwise.streaming.sinks import Destination, KeyedTable
 from reachwise.streaming.weights import track_weights
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, column, frame, run_sql
 
 # Per stream: the job, what it fixes before the start, and how its table is read.
 STREAMS = {
@@ -116,6 +117,36 @@ def test_weights_recover_from_a_stop_between_their_writes(
     trial.check()
 
 
+@pytest.mark.parametrize("name", ["import_posts", "daily_error"])
+def test_a_stop_before_the_ids_are_noted_doubles_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    def failing_merge(*_):
+        raise OSError("stopped")
+
+    trial = Trial(spark, name, awkward_dir, tmp_path)
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(KeyedTable, "merge", failing_merge)
+            trial.run(new_files=1)
+        trial.run(new_files=0)
+    trial.run(new_files=1)
+    trial.check()
+
+
+def test_any_id_lands_once_through_floods_and_empty_batches(spark, warehouse, tmp_path):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    batches = [edges + [63] * 5000, [], edges + [-2, 62, 65], [62, 127, 127]]
+    folder, to = str(tmp_path / "feed"), Destination(warehouse, "raw")
+    for ids in batches:
+        rows = frame(spark, POST_FEED.toNullable(), [{"delivery_id": own} for own in ids])
+        rows.write.mode("append").parquet(folder)
+        query = posts.land_deliveries(read_feed(spark, folder), to)
+        query.awaitTermination()
+    assert sorted(column(to.read(), "delivery_id")) == sorted(set().union(*batches))
+    assert query.lastProgress.stateOperators == []
+
+
 def test_weights_are_counted_afresh_when_the_medians_change(spark, awkward_dir, tmp_path):
     trial = Trial(spark, "segment_weights", awkward_dir, tmp_path)
     (medians,) = trial.fixed
