@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reachwise.llm.documents import bind, text_of
 
 _DIGEST_LENGTH = 64
-# After punctuation and its space, or after full-width punctuation, which takes no space.
-_CLAUSE_END = "(?<=[.!?,;:] )|(?<=[。！？，；：])"
+# Up to and with the next stops, commas and similar marks of any script, or the line break.
+_CLAUSE = r"[^\p{Po}\n]*+[\p{Po}\n]++ ?"
 
 
 def merkle_tree(text: Column) -> Column:
@@ -121,7 +121,7 @@ def _paragraph(line: Column) -> Column:
         digest = F.concat(_digest("p", F.array_join(leaves, ",")), F.length(line) + 1)
         return F.struct(digest.alias("digest"), leaves.alias("leaves"))
 
-    clauses = F.split(F.concat(line, F.lit("\n")), _CLAUSE_END)
+    clauses = F.regexp_extract_all(F.concat(line, F.lit("\n")), F.lit(_CLAUSE), 0)
     return bind(F.transform(clauses, lambda c: F.concat(_digest("c", c), F.length(c))), branch)
 
 

@@ -11,7 +11,7 @@ from tests.helpers import by_key, frame, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 PARAGRAPHS = [f"{prose(seed % 7, 3)}, {prose(seed, 8)}." for seed in range(60)]
-CLAUSE = r"[^\n]*?(?:[.!?,;:] |[。！？，；：\n])"
+CLAUSE = r"[^.,。，\n]*[.,。，\n]+ ?"
 
 
 def sha(text: str) -> str:
