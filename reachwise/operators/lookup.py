@@ -4,6 +4,7 @@ There are usually a few dozen segments, but the operators accept any keys and no
 number of groups, so each such table is measured before it is sent to the executors.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
@@ -86,7 +87,7 @@ def _skew_proof_join(rows: DataFrame, table: DataFrame, keys: list[str], how: st
     Keys are taken for as long as their measured entries fit into a broadcast. Once the top ``k``
     are taken out, no remaining key holds more than ``1/k`` of the rows.
     """
-    key = F.struct(*keys)
+    key, spare = F.struct(*keys), f"_{uuid.uuid4().hex}"
     sizes = rows.groupBy(key.alias("_hot_key")).count()
     hottest = sizes.orderBy(F.desc("count")).limit(IN_MEMORY_ROWS)
     total = F.sum(_length(F.struct("*"))).alias("length")
@@ -94,11 +95,11 @@ def _skew_proof_join(rows: DataFrame, table: DataFrame, keys: list[str], how: st
     length = _length(F.col("_hot_key")) + F.coalesce("length", F.lit(0))
     so_far = Window.orderBy(F.desc("count"), "_hot_key")
     measured = lengths.withColumn("sum", F.sum(length).over(so_far))
-    fitting = measured.where(F.col("sum") <= BROADCAST_BYTES).select("_hot_key")
+    fitting = measured.where(F.col("sum") <= BROADCAST_BYTES).select("_hot_key").toDF(spare)
     hot_keys = F.broadcast(materialize(fitting, "hot-keys"))
 
     def part(frame: DataFrame, side: str) -> DataFrame:
-        return frame.join(hot_keys, key == F.col("_hot_key"), side)
+        return frame.join(hot_keys, key == F.col(spare), side)
 
     hot = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), keys, how)
     others = part(rows, "left_anti").join(table, keys, how)
