@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             # No test runs long enough to repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
+            # Past its limit the status store forgets skipped stages first, even the newest.
+            "spark.ui.retainedStages": "1000000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, which must not leak into zone-less times.
             "spark.sql.session.timeZone": "America/New_York",
