@@ -14,6 +14,7 @@ from reachwise.llm.lm_scoring import score_texts, train_language_model
 from reachwise.llm.pieces import PieceModel
 from reachwise.llm.segmentation import encode
 from reachwise.llm.spans import without_spans
+from reachwise.llm.substring_dedup import dedup_substrings
 from reachwise.llm.suffix_dedup import find_repeats
 from reachwise.llm.token_counts import count_tokens
 from reachwise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -123,3 +124,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "copied_spans",
         without_spans(F.col("text"), F.col("copied_spans")).alias("text"),
     )
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 20-word windows, and a digest of the rest."""
+    return dedup_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )

@@ -57,3 +57,27 @@ SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT count(*) FROM links WHERE links.doc = docs.doc) AS n_links
 FROM docs
 """
+
+DEDUPLICATED_SUBSTRINGS = r"""
+WITH docs AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS MATERIALIZED (
+    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM docs
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20
+), later AS (
+    SELECT doc_id, place FROM windows
+    QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM placed ANTI JOIN (SELECT doc_id, unnest(range(place, place + 20)) AS place FROM later)
+        USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(rest, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""

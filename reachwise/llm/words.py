@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reachwise.llm.arrays import (
     GOLDEN,
     binary_array,
     bytes_of,
+    list_array,
     mix,
     offsets_of,
     ranges,
@@ -58,6 +60,20 @@ class Words:
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return binary_array(self.data, edges).take(2 * np.arange(len(self.starts)))
 
+    def ids(self) -> np.ndarray:
+        """Numbers that are equal exactly where the words are. They hold within this block only."""
+        return self.strings().dictionary_encode().indices.to_numpy()
+
+    def outside(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Mark the words that lie in none of these stretches, which may overlap."""
+        opened, closed = (np.bincount(at, minlength=len(self.starts) + 1) for at in (firsts, ends))
+        return np.cumsum(opened - closed)[:-1] == 0
+
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """For each text, its marked words with one space between them."""
+        by_text = list_array(offsets_of(kept)[self.offsets], self.strings().filter(kept))
+        return pc.binary_join(by_text, pa.scalar(b" ", pa.large_binary()))
+
     def excerpts(self, first: np.ndarray, last: np.ndarray) -> list[bytes]:
         """The text from each ``first`` word through its ``last`` one."""
         bounds = zip(self.starts[first].tolist(), self.ends[last].tolist())

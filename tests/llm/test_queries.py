@@ -28,7 +28,9 @@ def figures(data_dir: str, statement: str, result) -> list:
     return [values[0].as_py() for values in sql(data_dir, statement, result).columns]
 
 
-@pytest.mark.parametrize("name", ["benchmark_contamination", "similar_documents"])
+@pytest.mark.parametrize(
+    "name", ["benchmark_contamination", "similar_documents", "deduplicated_substrings"]
+)
 def test_queries_match_their_sql(spark, small_dir, name):
     expected = sql(small_dir, getattr(queries_sql, name.upper()))
     assert_same_rows(getattr(queries, name)(spark, small_dir), expected)
