@@ -44,7 +44,7 @@ class SortedList:
         self.ranges = run_offsets(range_starts)
 
     def neighbours(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some of these entries at a time, each with an entry of its range exactly one edit away."""
+        """Pairs of one of these entries and an entry of its range one edit away, a few at once."""
         own_range = owners_of(self.ranges)[queries]
         entries, ends = self.ranges[own_range], self.ranges[own_range + 1]
         depths = np.zeros(len(queries), np.int64)

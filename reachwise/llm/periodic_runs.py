@@ -2,8 +2,8 @@
 
 In the matrix of a text's words against themselves, a run of period q is a stretch of matches on the
 diagonal of lag q. The words are read once, from left to right. A word's earlier occurrences add one
-to the match lengths of their lags. A diagonal that gets no match ends, and gives a run at once if it
-is long enough. Only the active diagonals are stored.
+to the match lengths of their lags. A diagonal that gets no match ends, and gives a run at once if
+it is long enough. Only the active diagonals are stored.
 
 Following every occurrence would take quadratic time. These rules skip most and lose no run:
 
