@@ -38,3 +38,8 @@ def one_row_each(
     """Compute several structs of aggregates in one scan, and make a row of each."""
     gathered = frame.groupBy(*keys).agg(F.array(*records).alias("_records"))
     return gathered.select(*keys, F.inline("_records"))
+
+
+def one_group(column: str) -> Column:
+    """A key of 0 for every row. On a literal, Catalyst would turn its joins into nested loops."""
+    return F.pmod(F.xxhash64(column), F.lit(1))

@@ -1,13 +1,15 @@
-"""Repeatable random splits and samples of exact sizes.
+"""Repeatable random splits, folds and samples of exact sizes.
 
-Every row draws a number from its own values, so the outcome depends only on the rows and the seed.
-Rows are counted in cells of these draws, and only the few cells that matter are ever shuffled.
+Every row draws a number from its own values, and the second, third, ... of several equal rows also
+from that count. The outcome thus depends only on the rows and the seed, and yet a group of equal
+rows is shared out hypergeometrically, as if the rows had been shuffled one by one. The parts are
+then cut at exact ranks of the draws, which are found without sorting them.
 """
 
 import math
 import random
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -15,23 +17,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reachwise.frames import local_table
-from reachwise.functions.randomness import uniform
+from reachwise.frames import local_table, one_group
+from reachwise.functions.randomness import random_bits, uniform
 from reachwise.operators.lookup import Lookup, attach, computed
 from reachwise.operators.ranking import with_running_sums
+from reachwise.operators.repeats import distinct_hashes
 from reachwise.schema import SEED, require_columns
 from reachwise.session import task_count
 from reachwise.sources.scratch import materialize
 
 COPY_NUMBER = "copy_number"
 COPIES_PER_TASK = 100_000
-# The cell at a split's cut is divided further until it has at most this many rows to rank.
-ROWS_AT_CUT = 1_000_000
+# The cell of draws around a cut is divided further until it has at most this many to rank.
+ROWS_AT_CUT = 100_000
 
-_BITS_PER_PASS = (10, 20, 30, 40)
+_BITS_PER_PASS = 10
+_DRAW_BITS = 64
 _SAMPLE_BITS = 13
-# A cell holds a flood of copies if it has this many rows more than twice the average.
-_FLOOD_MARGIN = 20
+
+# From each ``_stratum`` with its ``_size``, and all rows' number, to the ``_ranks`` of its cuts.
+_CutRanks = Callable[[DataFrame, int], DataFrame]
 
 
 def number_copies(frame: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def sample_rows(frame: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     The seed picks ranks, and only the cells that hold one of them are put in order.
     """
     drawn = frame.withColumn("_draw", uniform(frame.columns, seed, "sample"))
-    celled = drawn.withColumn("_cell", _cell(_SAMPLE_BITS))
+    celled = drawn.withColumn("_cell", F.floor(F.col("_draw") * 2**_SAMPLE_BITS))
     sizes = sorted(celled.groupBy("_cell").count().collect())
     starts = [0, *accumulate(n_rows for _, n_rows in sizes)]
     ranks: dict[int, list[int]] = {}
@@ -86,10 +91,10 @@ def split_train_test(frame: DataFrame, train_percent: float = 70, seed: int = SE
     if not 0 < train_percent < 100:
         raise ValueError(f"The train percentage lies strictly between 0 and 100: {train_percent}")
 
-    def quotas(sizes: DataFrame, n_rows: int) -> DataFrame:
-        return sizes.withColumn("_quota", F.lit(math.floor(n_rows * (train_percent / 100))))
+    def ranks(sizes: DataFrame, n_rows: int) -> DataFrame:
+        return sizes.withColumn("_ranks", F.lit([math.floor(n_rows * (train_percent / 100))]))
 
-    return _split(frame, F.lit(0), quotas, seed)
+    return _named_sides(_deal(frame, [], 2, ranks, seed))
 
 
 def split_stratified(
@@ -100,10 +105,28 @@ def split_stratified(
     if not 0 < test_fraction < 1:
         raise ValueError(f"The test fraction lies strictly between 0 and 1: {test_fraction}")
 
-    def quotas(sizes: DataFrame, n_rows: int) -> DataFrame:
-        return apportion(sizes, n_rows - math.ceil(n_rows * Fraction(str(test_fraction))), n_rows)
+    def ranks(sizes: DataFrame, n_rows: int) -> DataFrame:
+        n_train = n_rows - math.ceil(n_rows * Fraction(str(test_fraction)))
+        return apportion(sizes, n_train, n_rows).withColumn("_ranks", F.array("_quota"))
+
+    return _named_sides(_deal(frame, [label], 2, ranks, seed))
+
+
+def assign_folds(
+    frame: DataFrame, keys: Sequence[str] = (), n_folds: int = 5, seed: int = SEED
+) -> DataFrame:
+    """Add ``fold``, from 1. Within each group, the sizes of the folds differ by at most one."""
+    require_columns(frame, keys)
+    if n_folds < 2:
+        raise ValueError(f"There are at least two folds, not {n_folds}")
+
+    def ranks(sizes: DataFrame, _: int) -> DataFrame:
+        # The stratum is a seeded hash, so chance picks the folds that get one row more.
+        rank = f"(_size * cut + pmod(_stratum, {n_folds})) DIV {n_folds}"
+        return sizes.selectExpr("*", f"transform(sequence(1, {n_folds - 1}), cut -> {rank}) _ranks")
 
-    return _split(frame, F.xxhash64(label), quotas, seed)
+    dealt = _deal(frame, keys, n_folds, ranks, seed)
+    return dealt.withColumn("fold", F.col("_part") + 1).drop("_part")
 
 
 def apportion(sizes: DataFrame, places: int, total: int) -> DataFrame:
@@ -118,56 +141,73 @@ def apportion(sizes: DataFrame, places: int, total: int) -> DataFrame:
     return ranked.selectExpr(*sizes.columns, quota)
 
 
-def _split(
-    frame: DataFrame, stratum: Column, quotas: Callable[[DataFrame, int], DataFrame], seed: int
-) -> DataFrame:
-    """Send the lowest draws of each stratum to training, as many as its quota says.
+def _named_sides(dealt: DataFrame) -> DataFrame:
+    return dealt.withColumn("dataset", F.expr("if(_part = 0, 'train', 'test')")).drop("_part")
+
 
-    Equal rows draw alike, so a few copies stay together. Those of a flood each draw anew.
+def _deal(
+    frame: DataFrame, strata: Sequence[str], n_parts: int, ranks: _CutRanks, seed: int
+) -> DataFrame:
+    """Add ``_part``: how many of its stratum's cuts a row lies at or beyond, in a random order."""
+    draw = random_bits(frame.columns, seed, "split")
+    stratum = random_bits(strata, seed, "stratum") if strata else one_group(frame.columns[0])
+    drawn, draws = _draw_copies_apart(frame.withColumns({"_stratum": stratum, "_draw": draw}))
+    sizes = computed(draws.groupBy("_stratum").agg(F.expr("count(*) AS _size")))
+    n_rows, largest = (n or 0 for n in sizes.selectExpr("sum(_size)", "max(_size)").first())
+    cuts = _draws_at_ranks(draws, ranks(sizes, n_rows), largest)
+    passed = (f"if(get(_cuts, {cut}) <= _draw, 1, 0)" for cut in range(n_parts - 1))
+    part = F.expr(" + ".join(passed)).alias("_part")
+    return attach(drawn, cuts, ["_stratum"]).select(*frame.columns, part)
+
+
+def _draw_copies_apart(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``_draw`` of their own each, and a stored table of just strata and draws.
+
+    While the repeated draws fit a broadcast, only their rows are shuffled to be numbered.
     """
-    draw = uniform(frame.columns, seed, "split")
-    drawn = frame.withColumns({"_stratum": stratum, "_draw": draw})
-    bits, *finer = _BITS_PER_PASS
-    cells = computed(_cell_sizes(drawn, bits))
-    sizes = dict(cells.groupBy("_cell").sum("_size").collect())
-    n_rows = sum(sizes.values())
-    if floods := [cell for cell, n in sizes.items() if n > 2 * n_rows / 2**bits + _FLOOD_MARGIN]:
-        numbered = number_copies(drawn.where(_cell(bits).isin(floods)))
-        redrawn = numbered.withColumn("_draw", uniform(numbered.columns, seed, "split again"))
-        redrawn = materialize(redrawn.drop(COPY_NUMBER), "floods")
-        drawn = drawn.where(~_cell(bits).isin(floods)).unionByName(redrawn)
-        cells = computed(_cell_sizes(drawn, bits))
-
-    strata = cells.groupBy("_stratum").agg(F.sum("_size").alias("_size"))
-    cuts = _cells_at_cut(cells, quotas(strata, n_rows))
-    while finer and not cuts.frame.where(f"_size > {ROWS_AT_CUT}").isEmpty():
-        at_cut = cuts.attach_to(drawn, ["_stratum"], "inner").where(_cell(bits) == F.col("_cell"))
-        bits, *finer = finer
-        cuts = _cells_at_cut(_cell_sizes(at_cut, bits), cuts.frame)
-
-    placed, cut = cuts.attach_to(drawn, ["_stratum"]), F.coalesce("_cell", F.lit(-1))
-    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw", *frame.columns))
-
-    def labelled(rows: DataFrame, is_train: Column) -> DataFrame:
-        dataset = F.when(is_train, "train").otherwise("test")
-        return rows.select(*frame.columns, dataset.alias("dataset"))
-
-    clear = labelled(placed.where(_cell(bits) != cut), _cell(bits) < cut)
-    return clear.union(labelled(placed.where(_cell(bits) == cut), rank <= F.col("_quota")))
+    tallied = materialize(distinct_hashes(drawn, "_draw", along="_stratum"), "draws")
+    repeated = Lookup.of(tallied.where("is_repeated").select("_draw"))
+    single_draws = tallied.where("NOT is_repeated").select("_stratum", "_draw")
+    if repeated.frame.isEmpty():
+        return drawn, single_draws
+
+    alike = repeated.attach_to(drawn, ["_draw"], "left_semi") if repeated.small else drawn
+    own = F.expr(f"if({COPY_NUMBER} = 0, _draw, xxhash64(_draw, {COPY_NUMBER}))")
+    copies = materialize(number_copies(alike).withColumn("_draw", own).drop(COPY_NUMBER), "copies")
+    if not repeated.small:
+        return copies, copies.select(*single_draws.columns)
+    singles = repeated.attach_to(drawn, ["_draw"], "left_anti")
+    return singles.unionByName(copies), single_draws.union(copies.select(*single_draws.columns))
+
+
+def _draws_at_ranks(draws: DataFrame, ranks: DataFrame, largest: int) -> DataFrame:
+    """Each stratum's ``_cuts``: its draws at its ``_ranks``, which count from 0.
+
+    Draws are counted in cells by their leading bits. Only the cells that hold a rank are divided
+    further, and in the end only theirs are put in order.
+    """
+    bits, cells = 0, Lookup.of(ranks.selectExpr("_stratum", "0L AS _cell", "_ranks"))
+    while largest > ROWS_AT_CUT and bits + _BITS_PER_PASS < _DRAW_BITS:
+        cells = Lookup.of(_cells_with_ranks(_inside(draws, cells, bits), bits + _BITS_PER_PASS))
+        bits, largest = bits + _BITS_PER_PASS, cells.frame.agg(F.max("_size")).first()[0] or 0
+    found = _cells_with_ranks(_inside(draws, cells, bits).repartition("_stratum"), _DRAW_BITS)
+    cuts = "flatten(collect_list(array_repeat(_cell, size(_ranks)))) AS _cuts"
+    return found.groupBy("_stratum").agg(F.expr(cuts))
 
 
-def _cell(bits: int) -> Column:
-    return F.floor(F.col("_draw") * 2**bits)
+def _inside(draws: DataFrame, cells: Lookup, bits: int) -> DataFrame:
+    return cells.attach_to(draws, ["_stratum"], "inner").where(F.col("_cell") == _cell(bits))
 
 
-def _cell_sizes(drawn: DataFrame, bits: int) -> DataFrame:
-    return drawn.groupBy("_stratum", _cell(bits).alias("_cell")).agg(F.expr("count(*) AS _size"))
+def _cells_with_ranks(draws: DataFrame, bits: int) -> DataFrame:
+    """The finer cells into which the ``_ranks`` of each ``_cell`` fall, and their ranks there."""
+    finer = draws.groupBy("_stratum", "_cell", "_ranks", _cell(bits).alias("_finer")).count()
+    up_to = F.sum("count").over(Window.partitionBy("_stratum", "_cell").orderBy("_finer"))
+    moved = "transform(_ranks, rank -> rank - _up_to + count)"
+    own = f"filter({moved}, rank -> rank >= 0 AND rank < count) AS _ranks"
+    columns = ("_stratum", "_finer AS _cell", "count AS _size", own)
+    return finer.withColumn("_up_to", up_to).selectExpr(*columns).where("size(_ranks) > 0")
 
 
-def _cells_at_cut(cells: DataFrame, quotas: DataFrame) -> Lookup:
-    """The cell with each stratum's last training row, and the ``_quota`` that is left for it."""
-    up_to = F.sum("_size").over(Window.partitionBy("_stratum").orderBy("_cell"))
-    counted = cells.withColumn("_before", up_to - F.col("_size"))
-    joined = counted.join(quotas.select("_stratum", "_quota"), "_stratum")
-    left = joined.selectExpr("_stratum", "_cell", "_size", "_quota - _before AS _quota")
-    return Lookup.of(left.where("_quota BETWEEN 1 AND _size"))
+def _cell(bits: int) -> Column:
+    return F.shiftright("_draw", _DRAW_BITS - bits) if bits else F.lit(0)

@@ -9,6 +9,7 @@ from reachwise.operators.bootstrap import bootstrap_weights
 from reachwise.operators.iterative import fit_huber
 from reachwise.operators.linear import compare_with_plain_sum, fit_linear
 from reachwise.operators.preparation import learn_medians, modelling_rows
+from reachwise.plans.cross_validation import cross_validate
 from reachwise.plans.refresh import add_batch, start_weights
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import COUNTS, FIT_COLUMNS, MISSING_TEXT, SEGMENT, WEIGHTS
@@ -109,6 +110,11 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.backtest_by_month(_training_posts(spark, data_dir))
 
 
+def cross_validate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training post scored by weights from the four fifths of its segment that lack it."""
+    return cross_validate(Warehouse.scratch(spark), _training_posts(spark, data_dir))
+
+
 def _training_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return inputs.usable(inputs.train)

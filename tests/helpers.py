@@ -81,7 +81,7 @@ def physical_plan(table: DataFrame) -> str:
 
 @contextmanager
 def spark_usage(spark):
-    """Afterwards, the ``n_jobs`` that ran inside and their ``shuffled_rows``."""
+    """Afterwards, the ``n_jobs`` that ran inside, and the rows and bytes that they moved."""
     context, group, usage = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -93,7 +93,11 @@ def spark_usage(spark):
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     usage.n_jobs = len(jobs)
-    usage.shuffled_rows = sum(store.lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    attempts = [store.lastStageAttempt(stage) for stage in stages]
+    usage.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in attempts)
+    usage.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in attempts)
+    usage.most_tasks = max((stage.numCompleteTasks() for stage in attempts), default=0)
+    usage.read_rows = sum(stage.inputRecords() for stage in attempts)
 
 
 def _sorted_rows(table) -> list[dict]:

@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows, column, frame, physical_plan
 @pytest.fixture
 def rows(spark):
     key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 > 0 THEN id % 90 END"
-    return spark.range(900).selectExpr(f"{key} AS key", "id")
+    return spark.range(900).selectExpr(f"{key} AS key", "id AS _hot_key")
 
 
 @pytest.fixture

@@ -52,6 +52,45 @@ def test_splits_and_samples_shuffle_few_of_the_rows(spark):
         assert 0 < usage.shuffled_rows < 60_000
 
 
+def test_a_split_shuffles_only_a_few_bytes_for_a_row_without_a_copy(spark):
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("sha2(string(id), 512) AS caption")
+    with spark_usage(spark) as usage:
+        sampling.split_train_test(rows).write.format("noop").mode("overwrite").save()
+    assert usage.shuffled_bytes < 10 * 200_000
+
+
+def test_groups_of_equal_rows_of_any_size_divide_as_chance_says(spark):
+    value = "CASE WHEN id < 20000 THEN id DIV 2 WHEN id < 50000 THEN -1 - (id - 20000) DIV 15 END"
+    split = sampling.split_train_test(spark.range(150_000).selectExpr(f"{value} AS value"))
+    groups = split.groupBy("value").agg(F.count("*"), F.count_if(F.col("dataset") == "train"))
+    found = Counter(row[1:] for row in groups.collect())
+    assert sum(n_train * n_groups for (_, n_train), n_groups in found.items()) == 105_000
+    for size, n_groups in [(2, 10_000), (15, 2_000)]:
+        for n_train in range(size + 1):
+            ways = math.comb(105_000, n_train) * math.comb(45_000, size - n_train)
+            expected = n_groups * ways / math.comb(150_000, size)
+            assert abs(found[size, n_train] - expected) < 4 * math.sqrt(expected) + 1
+    (of_flood,) = (n_train for size, n_train in found if size == 100_000)
+    assert abs(of_flood - 70_000) < 4 * math.sqrt(100_000 * 0.7 * 0.3 / 3)
+
+
+def test_folds_are_even_in_every_group_and_the_same_under_every_plan(spark, monkeypatch, request):
+    groups = ("nullif(floor(sqrt(id)), 7) AS group", "id DIV 2 AS value")
+    rows = spark.range(1600).selectExpr(*groups)
+    folded = sampling.assign_folds(rows, ["group"]).toArrow()
+    assert_same_rows(folded.drop_columns("fold"), rows)
+    table = folded.to_pandas().fillna(-1)
+    sizes = table.groupby(["group", "fold"]).size().unstack(fill_value=0)
+    assert list(sizes) == [1, 2, 3, 4, 5] and (sizes.max(axis=1) - sizes.min(axis=1)).max() == 1
+    assert (table.groupby("value").fold.nunique() > 1).mean() == pytest.approx(0.81, abs=0.06)
+
+    monkeypatch.setattr(sampling, "ROWS_AT_CUT", 10)
+    request.getfixturevalue("tiny_broadcasts")
+    assert_same_rows(sampling.assign_folds(rows.repartition(3), ["group"]), folded)
+    with pytest.raises(ValueError, match="two folds"):
+        sampling.assign_folds(rows, n_folds=1)
+
+
 def test_a_sample_takes_copies_one_by_one(spark):
     sample = sampling.sample_rows(spark.range(100_000).selectExpr("id % 200 AS value"), 100)
     assert sample.count() == 100 and sample.distinct().count() > 65
