@@ -2,29 +2,32 @@
 
 MLlib fits one model per call, on binned inputs and to depth 30 at most, and holds it in the
 application. Here the trees stay in a table. Spark aggregations split each node of more than
-``ROWS_PER_TASK`` examples (see ``wide_nodes``), and a task grows all that lies below a smaller one
-(see ``trees``), as in Panda et al. 2009. Both take the same best split, so that limit changes only
-the plan. Predicting is a join of the rows with the subtrees that they reach.
+``ROWS_PER_TASK`` rows (see ``crowns``), and a task grows all that lies below a smaller one (see
+``trees``), as in Panda et al. 2009. Both take the same best split, so that limit changes only the
+plan. Predicting streams the subtrees past blocks of rows (see ``voting``).
 """
 
 import math
-import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from reachwise.frames import union_all
 from reachwise.functions.weights import relative_weights
 from reachwise.operators import trees
 from reachwise.operators.bagging import with_draws
+from reachwise.operators.crowns import grow_crowns
 from reachwise.operators.lookup import Lookup, attach, computed
 from reachwise.operators.metrics import r_squared
-from reachwise.operators.trees import apply_trees, grow_trees
-from reachwise.operators.wide_nodes import best_splits
+from reachwise.operators.trees import SplitRule, grow_trees
+from reachwise.operators.voting import tally_votes
 from reachwise.schema import (
     FEATURES,
     MIN_SAMPLES,
@@ -35,15 +38,21 @@ from reachwise.schema import (
     extended,
     require_columns,
 )
-from reachwise.session import task_count
-from reachwise.sources.scratch import ScratchSlot, keeps_only_result, materialize
+from reachwise.session import in_turns
+from reachwise.sources.scratch import keeps_only_result, materialize
 
 OPTIONAL_INPUTS = ("engagement_density",)
 ROWS_PER_TASK = 300_000
-# A segment that fits into a task this many times gets one task for as many trees.
-TREES_PER_BATCH = 10
+# A segment that fits into a task is copied to this many, which share its trees.
+TASKS_PER_SEGMENT = 8
+IMPORTANCE = "_importance"
+# A part of a forest: either the subtrees that a task grew, or one split of a crown.
+PART = """batch int, batch_size int, part int, nodes binary, gains array<array<double>>,
+          counts array<long>, input int, threshold double, left int, right int, mean double"""
 
-_IMPORTANCE = "_importance"
+# A task grows as many trees side by side as have about this many rows together.
+_ROWS_AT_ONCE = 40_000
+_MEAN_VOTE = "if(n_votes = n_trees, total / n_trees, raise_error('A forest has lost trees'))"
 
 # The tree functions travel with their tasks, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(trees)
@@ -51,15 +60,10 @@ cloudpickle.register_pickle_by_value(trees)
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the segment forests, and the depth and bins of the MLlib trending classifier.
-
-    A tree without a ``max_depth`` has about as many nodes as its segment has rows.
-    """
+    """The size of a forest. A tree without a ``max_depth`` has about as many nodes as rows."""
 
     n_trees: int = 100
     max_depth: int | None = None
-    classifier_depth: int = 8
-    classifier_bins: int = 64
     seed: int = SEED
 
 
@@ -70,9 +74,10 @@ DEFAULT_FOREST = ForestSettings()
 class SegmentForests:
     """Fitted forests as two tables.
 
-    ``segments`` has the keys, ``n_trees``, the layout of the trees and each input's importance.
-    ``trees`` has one row per part: the keys, the ``batch`` (its first tree), the ``path`` from the
-    root in 0s and 1s, and either the ``nodes`` from there on or one ``input`` and ``threshold``.
+    ``segments`` has the keys, ``n_trees``, the size of the forest and each input's importance.
+    ``trees`` has one row per part: the keys, the ``batch`` (its first tree), the number of the
+    ``part`` (0 at the root), and either the ``nodes`` from there on, or an ``input`` and a
+    ``threshold`` that lead to the parts ``left`` and ``right``.
     """
 
     segments: DataFrame
@@ -85,50 +90,31 @@ class SegmentForests:
     @property
     def inputs(self) -> list[str]:
         rated = self.segments.columns[len(self.keys) :]
-        return [name.removesuffix(_IMPORTANCE) for name in rated if name.endswith(_IMPORTANCE)]
+        return [name.removesuffix(IMPORTANCE) for name in rated if name.endswith(IMPORTANCE)]
 
     def predict(self, posts: DataFrame, column: str) -> DataFrame:
         """Add each post's prediction; null without a forest or with an undefined feature.
 
-        Each distinct combination of inputs goes through the trees once. A forest of which some
-        tree does not vote, as after the loss of a file, fails the job.
+        Each distinct combination of inputs goes through the trees once.
         """
         require_columns(posts, [*self.keys, *self.inputs])
         values = _input_values(self.inputs)
         point, located = [*self.keys, *values], posts.withColumns(values)
-        votes = self.votes(located.select(*point).distinct())
-        mean = f"""if(sum(size(votes)) = max(n_trees), sum({_total("votes")}) / max(n_trees),
-                      raise_error('A forest has lost trees')) AS _prediction"""
-        predicted = Lookup.stored(votes.groupBy(*point).agg(F.expr(mean))).attach_to(located, point)
-        defined = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
-        prediction = F.expr(f"if({defined}, _prediction, NULL)")
+        voted = self.votes(located.select(*point).distinct()).select(*point, "_prediction")
+        predicted = Lookup.stored(voted).attach_to(located, point)
+        needed = (f"`{name}` IS NOT NULL" for name in self.inputs if name not in OPTIONAL_INPUTS)
+        prediction = F.expr(f"if({' AND '.join(needed)}, _prediction, NULL)")
         return predicted.select(*posts.columns, prediction.alias(column))
 
     def votes(self, points: DataFrame) -> DataFrame:
-        """Each row with a forest once per ``batch``, with the ``votes`` of that batch's trees."""
-        node, inputs = [*self.keys, "batch", "path"], list(_input_values(self.inputs))
-        layouts = self.segments.select(*self.keys, "n_trees", "batch_size")
-        dealt = _at_roots(attach(points, layouts, self.keys, "inner"))
-        if depth := self.segments.agg(F.max("split_depth")).first()[0]:
-            splits = self.trees.where("input IS NOT NULL").select(*node, "input", "threshold")
-            splits, slot = Lookup.stored(splits), ScratchSlot("routed")
-            for _ in range(depth):
-                dealt = _descend(splits.attach_to(dealt, node), inputs).select(*dealt.columns)
-                dealt = dealt if splits.small else slot.store(dealt)
-
-        def vote(rows: pa.Table, part: pa.Table) -> pa.Table:
-            votes = np.zeros((len(rows), 0))
-            if len(rows) and len(part):
-                x = np.array([rows[name].to_numpy() for name in inputs])
-                votes = apply_trees(part["nodes"][0].as_py(), rows["batch_size"][0].as_py(), x)
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * votes.shape[1]
-            return rows.append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
-
-        subtrees = self.trees.where("nodes IS NOT NULL").select(*node, "nodes")
-        dealt, subtrees = _in_shards(dealt, subtrees, node)
-        shard = [*node, "shard"]
-        paired = _spread(dealt, shard).cogroup(_spread(subtrees, shard))
-        return paired.applyInArrow(vote, extended(dealt, "votes array<double>"))
+        """The points that have a forest, with its ``_prediction`` and the sums of ``tally_votes``.
+
+        A forest of which some tree does not vote, as after the loss of a file, fails the job.
+        """
+        sizes = self.segments.select(*self.keys, "n_trees", "n_parts", "n_crown_nodes")
+        points = attach(points, sizes, self.keys, "inner")
+        tallied = tally_votes(points, self.trees, self.keys, list(_input_values(self.inputs)))
+        return tallied.withColumn("_prediction", F.expr(_MEAN_VOTE))
 
 
 def grow_forests(
@@ -144,8 +130,7 @@ def grow_forests(
     They read the three features, and ``engagement_density`` if it is present. Each tree learns from
     as many rows as its segment has, drawn with replacement.
     """
-    growth = _Growth(posts, keys, target, settings, min_samples)
-    return growth.forests(growth.resampled())
+    return _regression(posts, keys, target, settings, min_samples).forests()
 
 
 def fit_forests(
@@ -160,11 +145,11 @@ def fit_forests(
 
     The raw weights are the importances of the three features, and R² is measured in-sample.
     """
-    forests = grow_forests(posts, keys, target, settings=settings, min_samples=min_samples)
-    rows = _complete_rows(posts, keys, target).select(*keys, *forests.inputs, "y")
-    fit = r_squared("_fitted", "y").alias("r_squared")
-    quality = forests.predict(rows, "_fitted").groupBy(*keys).agg(fit)
-    raw = {name: F.col(f"{feature}{_IMPORTANCE}") for name, feature in zip(SLOPES, FEATURES)}
+    growth = _regression(posts, keys, target, settings, min_samples)
+    forests = growth.forests()
+    fit = r_squared("_prediction", "y").alias("r_squared")
+    quality = forests.votes(growth.examples()).groupBy(*keys).agg(fit, F.expr("count(*) n_samples"))
+    raw = {name: F.col(f"{feature}{IMPORTANCE}") for name, feature in zip(SLOPES, FEATURES)}
     labels = {"intercept": F.lit(0.0), "model_type": F.lit("rf"), "target_col": F.lit(target)}
     weights = attach(quality, forests.segments, keys, "inner").withColumns(raw | labels)
     return computed(weights.withColumns(relative_weights()).select(*keys, *MODEL_COLUMNS)), forests
@@ -184,173 +169,134 @@ def out_of_bag(
     Gives each row's ``keep`` columns, keys and target, its ``fitted`` value over all trees, and the
     mean ``out_of_bag`` of the ``n_oob`` trees that did not draw it, which is null if there is none.
     """
-    growth = _Growth(posts, keys, target, settings, min_samples)
-    numbered = growth.resampled(keep).withColumn("_row", F.monotonically_increasing_id())
-    resampled = materialize(numbered, "resampled")
-    forests = growth.forests(resampled)
-    drawn = F.expr("array_join(transform(draws, n -> if(n > 0, '1', '0')), '') AS _drawn")
-    votes = forests.votes(resampled.select("*", drawn).drop("draws"))
-    unseen = "filter(votes, (vote, tree) -> substr(_drawn, batch + tree + 1, 1) = '0')"
-    per_row = votes.groupBy("_row", *keep, *keys, F.col("y").alias(target)).agg(
-        F.expr(f"sum({_total('votes')}) / sum(size(votes)) AS fitted"),
-        F.expr(f"int(sum(size({unseen}))) AS n_oob"),
-        F.expr(f"try_divide(sum({_total(unseen)}), sum(size({unseen}))) AS out_of_bag"),
+    growth = _regression(posts, keys, target, settings, min_samples)
+    resampled = materialize(growth.resampled(keep), "resampled")
+    return growth.forests(resampled).votes(resampled).select(
+        *keep,
+        *keys,
+        F.col("y").alias(target),
+        F.expr("_prediction AS fitted"),
+        F.expr("n_unseen AS n_oob"),
+        F.expr("try_divide(unseen_total, n_unseen) AS out_of_bag"),
     )
-    return per_row.drop("_row")
-
-
-class _Growth:
-    """The rows that a set of forests learns from, and the size of each segment."""
-
-    def __init__(self, posts, keys, target, settings: ForestSettings, min_samples: int):
-        self.keys, self.settings = list(keys), settings
-        self.inputs = [*FEATURES, *(name for name in OPTIONAL_INPUTS if name in posts.columns)]
-        self.rows = _complete_rows(posts, keys, target).withColumns(_input_values(self.inputs))
-        sizes = self.rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
-        self.sizes = Lookup.of(
-            sizes.where(f"n_rows >= {min_samples}").selectExpr(
-                "*",
-                f"ceil(n_rows * {TREES_PER_BATCH} / {ROWS_PER_TASK}) AS n_blocks",
-                f"{settings.n_trees} AS n_trees",
-                f"if(n_blocks > 1, 1, {math.gcd(settings.n_trees, TREES_PER_BATCH)}) AS batch_size",
-            )
-        )
+
+
+class Growth:
+    """Forests in the making: the rows that they learn from, with a target ``y``, and how."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        inputs: Sequence[str],
+        settings: ForestSettings,
+        rule: SplitRule = SplitRule(),
+        min_samples: int = 1,
+    ):
+        self.keys, self.inputs, self.settings = list(keys), list(inputs), settings
+        depth = math.inf if settings.max_depth is None else settings.max_depth
+        self.rule, self.values = replace(rule, max_depth=depth), list(_input_values(inputs))
+        self.rows = rows.withColumns(_input_values(inputs))
+        sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))
+        layout = {"n_blocks": F.ceil(F.col("n_rows") / ROWS_PER_TASK), "_group": F.xxhash64(*keys)}
+        self.sizes = Lookup.of(sizes.where(f"n_rows >= {min_samples}").withColumns(layout))
+
+    def examples(self, keep: Sequence[str] = ()) -> DataFrame:
+        return self.rows.select(*self.keys, *self.values, "y", *keep)
 
     def resampled(self, keep: Sequence[str] = ()) -> DataFrame:
-        rows = self.rows.select(*self.keys, *_input_values(self.inputs), "y", *keep)
-        return with_draws(rows, self.keys, self.sizes, self.settings.n_trees, self.settings.seed)
-
-    def forests(self, resampled: DataFrame) -> SegmentForests:
-        node, inputs = [*self.keys, "batch", "path"], list(_input_values(self.inputs))
-        own_draws = F.expr("slice(draws, batch + 1, batch_size) AS draws")
-        dealt = _at_roots(self.sizes.attach_to(resampled, self.keys, "inner"))
-        dealt = dealt.select(*node, *inputs, "y", own_draws, F.expr("n_blocks > 1 AS is_wide"))
-        any_wide = not self.sizes.frame.where("n_blocks > 1").isEmpty()
-        parts = _tree_parts(dealt, node, inputs, self.settings, any_wide)
+        """The examples with their ``draws`` by each tree."""
+        n_trees, seed = self.settings.n_trees, self.settings.seed
+        return with_draws(self.examples(keep), self.keys, self.sizes, n_trees, seed)
+
+    def forests(self, resampled: DataFrame | None = None) -> SegmentForests:
+        """Grow them, from the given result of ``resampled`` if the caller has it stored."""
+        rows = self.resampled() if resampled is None else resampled
+        parts = keeps_only_result(self._parts)(self.sizes.attach_to(rows, self.keys, "inner"))
         return SegmentForests(computed(self._describe(parts)), parts)
 
+    def _parts(self, rows: DataFrame) -> DataFrame:
+        if self.sizes.frame.where("n_blocks > 1").isEmpty():
+            return self._whole_trees(rows)
+        rows = materialize(rows, "resampled")
+        whole = self._whole_trees(rows.where("n_blocks = 1"))
+        return whole.unionByName(self._crowned_trees(rows.where("n_blocks > 1")))
+
+    def _whole_trees(self, rows: DataFrame) -> DataFrame:
+        n_trees, each = self.settings.n_trees, math.ceil(self.settings.n_trees / TASKS_PER_SEGMENT)
+        dealt = rows.withColumn("batch", F.explode(F.lit(list(range(0, n_trees, each)))))
+        own = {"draws": F.expr(f"slice(draws, batch + 1, {each})"), "part": F.lit(0)}
+        turns = in_turns(dealt.withColumns(own), self.keys, F.expr(f"batch DIV {each}"))
+        return self._subtrees(turns, self.keys, level_starts=[0])
+
+    def _crowned_trees(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select("_group", *self.values, "y", "draws")
+        crowns = grow_crowns(rows, self.values, self.rule, self.settings.seed, ROWS_PER_TASK)
+        below = crowns.examples.withColumn("draws", F.array("n_draws"))
+        below = in_turns(below, ["_group", "part"], F.col("batch"))
+        gains = (F.expr(f"if(input = {index}, gain, 0d)") for index in range(len(self.inputs)))
+        as_part = {"batch_size": F.lit(1), "nodes": F.lit(None), "gains": F.array(F.array(*gains))}
+        parts = [self._subtrees(below, ["_group"], crowns.level_starts)]
+        parts += [level.withColumns(as_part).select(*parts[0].columns) for level in crowns.splits]
+        names = self.sizes.narrowed(lambda sizes: sizes.select("_group", *self.keys))
+        return names.attach_to(union_all(parts), ["_group"], "inner").drop("_group")
+
+    def _subtrees(self, rows: DataFrame, group: list[str], level_starts: list[int]) -> DataFrame:
+        """Grow all below each ``part``, for as many trees from ``batch`` on as there are draws."""
+        rule, seed, columns = self.rule, self.settings.seed, [*self.values, "y"]
+        node = ["_task", *group, "batch", "part"]
+        layout = extended(rows.select(*group), PART).toNullable()
+        schema = to_arrow_schema(layout)
+
+        def grow(key: tuple, own: pa.Table) -> pa.Table:
+            # Sorted and seeded by node, so that a retried task grows the very same trees.
+            own = own.sort_by([(name, "ascending") for name in columns])
+            place = {name: value.as_py() for name, value in zip(node, key)}
+            table = np.array([own[name].to_numpy() for name in columns])
+            draws = own["draws"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
+            firsts = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0)))
+            table, draws = table[:, firsts], np.add.reduceat(draws.T, firsts, 1, np.int64)
+            depth = bisect_right(level_starts, place["part"]) - 1
+            from_here, parts = replace(rule, max_depth=rule.max_depth - depth), []
+            for first in range(0, len(draws), step := max(_ROWS_AT_ONCE // len(firsts), 1)):
+                tree, chosen = place["batch"] + first, draws[first : first + step]
+                rng = np.random.default_rng([seed, tree, place["part"]])
+                nodes, gains, counts = grow_trees(table[:-1], table[-1], chosen, from_here, rng)
+                grown = {"nodes": nodes, "gains": gains.tolist(), "batch_size": len(chosen)}
+                counts = None if counts is None else counts.ravel()
+                parts.append(place | grown | {"batch": tree, "counts": counts})
+            return pa.Table.from_pylist(parts, schema)
+
+        return rows.select(*node, *columns, "draws").groupBy(*node).applyInArrow(grow, layout)
+
     def _describe(self, parts: DataFrame) -> DataFrame:
         """An input's importance is its mean share of the error removed, over trees that split."""
-        shares = [f"{name}{_IMPORTANCE}" for name in self.inputs]
-        by_tree = parts.select(*self.keys, "batch", "path", F.posexplode("gains"))
+        shares = [f"`{name}{IMPORTANCE}`" for name in self.inputs]
+        by_tree = parts.select(*self.keys, "batch", "input", F.posexplode("gains"))
         per_tree = by_tree.groupBy(*self.keys, "batch", "pos").agg(
             F.expr("count_if(pos = 0) AS n_parts"),
-            F.expr("max(length(path)) AS split_depth"),
+            F.expr("count(input) AS n_crown_nodes"),
             *(F.expr(f"sum(col[{index}]) AS {name}") for index, name in enumerate(shares)),
         )
         total = " + ".join(shares)
-        per_forest = per_tree.groupBy(*self.keys).agg(
+        return per_tree.groupBy(*self.keys).agg(
+            F.lit(self.settings.n_trees).alias("n_trees"),
             F.expr("sum(n_parts) AS n_parts"),
-            F.expr("max(split_depth) AS split_depth"),
+            F.expr("sum(n_crown_nodes) AS n_crown_nodes"),
             *(F.expr(f"coalesce(avg(try_divide({n}, {total})), 0d) AS {n}") for n in shares),
         )
-        layout = ("n_trees", "batch_size", "n_parts", "split_depth", F.expr("n_rows AS n_samples"))
-        return self.sizes.attach_to(per_forest, self.keys).select(*self.keys, *layout, *shares)
 
 
-@keeps_only_result
-def _tree_parts(
-    dealt: DataFrame, node: list[str], inputs: list[str], settings: ForestSettings, any_wide: bool
-) -> DataFrame:
-    parts = _subtrees(dealt.where("NOT is_wide"), node, inputs, settings)
-    parts = parts.selectExpr("*", "int(NULL) AS input", "double(NULL) AS threshold")
-    if any_wide:
-        alike = dealt.where("is_wide AND draws[0] > 0").groupBy(*node, *inputs, "y")
-        examples = alike.agg(F.expr("sum(draws[0]) AS weight"))
-        for level in _wide_levels(examples, node, inputs, settings):
-            parts = parts.unionByName(level, allowMissingColumns=True)
-    return parts
-
-
-def _wide_levels(
-    examples: DataFrame, node: list[str], inputs: list[str], settings: ForestSettings
-) -> Iterator[DataFrame]:
-    """Level by level, the splits of the wide nodes and the subtrees of the others."""
-    slot, columns = ScratchSlot("tree-examples"), examples.columns
-    deeper = "true" if settings.max_depth is None else f"length(path) < {settings.max_depth}"
-    while not (examples := slot.store(examples)).isEmpty():
-        nodes = examples.groupBy(*node).agg(
-            F.expr("count(*) AS n_examples"),
-            F.expr("sum(weight) AS size"),
-            F.expr("least(greatest(sum(weight * y) / sum(weight), min(y)), max(y)) AS mean"),
-            F.expr(f"min(y) < max(y) AND {deeper} AS may_split"),
-        )
-        wide = Lookup.of(nodes.where(f"n_examples > {ROWS_PER_TASK}"))
-        impure = wide.attach_to(examples, node, "inner").where("may_split")
-        splits = Lookup.of(best_splits(impure, node, inputs))
-        gains = (F.expr(f"if(input = {index}, gain, 0d)") for index in range(len(inputs)))
-        yield splits.frame.withColumn("gains", F.array(F.array(*gains))).drop("gain")
-
-        # A wide node that cannot be split becomes one example, and so a leaf.
-        leaves = splits.attach_to(wide.frame, node, "left_anti")
-        leaves = leaves.select(*node, *(F.lit(0.0) for _ in inputs), "mean", "size")
-        narrow = wide.attach_to(examples, node, "left_anti").union(leaves)
-        narrow = narrow.withColumn("draws", F.array("weight"))
-        yield materialize(_subtrees(narrow, node, inputs, settings), "subtrees")
-        examples = _descend(splits.attach_to(examples, node, "inner"), inputs).select(*columns)
-
-
-def _subtrees(
-    examples: DataFrame, node: list[str], inputs: list[str], settings: ForestSettings
-) -> DataFrame:
-    seed, max_depth = settings.seed, math.inf if settings.max_depth is None else settings.max_depth
-
-    def grow(key: tuple, rows: pa.Table) -> pa.Table:
-        # Sorted and seeded by node, so that a retried task grows the very same trees.
-        rows = rows.sort_by([(name, "ascending") for name in [*inputs, "y"]])
-        batch, path = (value.as_py() for value in key[-2:])
-        rng = np.random.default_rng([seed, batch, zlib.crc32(path.encode())])
-        table = np.array([rows[name].to_numpy() for name in [*inputs, "y"]])
-        draws = rows["draws"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        firsts = np.flatnonzero(np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0)))
-        table, draws = table[:, firsts], np.add.reduceat(draws.T, firsts, axis=1, dtype=np.int64)
-        nodes, gains = grow_trees(table[:-1], table[-1], draws, max_depth - len(path), rng)
-        part = rows.select(node)[:1].append_column("nodes", pa.array([nodes]))
-        return part.append_column("gains", pa.array([gains.tolist()]))
-
-    layout = extended(examples.select(*node), "nodes binary, gains array<array<double>>")
-    return _spread(examples.select(*node, *inputs, "y", "draws"), node).applyInArrow(grow, layout)
-
-
-def _complete_rows(posts: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+def _regression(
+    posts: DataFrame, keys: Sequence[str], target: str, settings: ForestSettings, min_samples: int
+) -> Growth:
     require_columns(posts, [*keys, *FEATURES, target])
-    rows = posts.withColumn("y", F.col(target).cast("double"))
-    return rows.dropna(subset=[*keys, *FEATURES, "y"])
+    targeted = posts.withColumn("y", F.col(target).cast("double"))
+    rows = targeted.dropna(subset=[*keys, *FEATURES, "y"])
+    inputs = [*FEATURES, *(name for name in OPTIONAL_INPUTS if name in posts.columns)]
+    return Growth(rows, keys, inputs, settings, min_samples=min_samples)
 
 
 def _input_values(inputs: Sequence[str]) -> dict[str, Column]:
     """Trees cannot take a missing value, so it enters as 0."""
     return {f"_{name}": F.expr(f"nanvl(coalesce(double(`{name}`), 0d), 0d)") for name in inputs}
-
-
-def _at_roots(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "explode(sequence(0, n_trees - 1, batch_size)) batch", "'' AS path")
-
-
-def _descend(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Extend the path of the rows that have an ``input`` and a ``threshold``."""
-    side = (F.get(F.array(*inputs), "input") > F.col("threshold")).cast("int")
-    return rows.withColumn("path", F.concat_ws("", "path", side))
-
-
-def _in_shards(rows: DataFrame, subtrees: DataFrame, node: list[str]) -> list[DataFrame]:
-    """Divide the rows of a subtree that too many reach, and give each ``shard`` a copy of it."""
-    n_shards = F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS n_shards")
-    crowded = Lookup.of(rows.groupBy(*node).agg(n_shards).where("n_shards > 1"))
-    if crowded.frame.isEmpty():
-        return [side.withColumn("shard", F.lit(0)) for side in (rows, subtrees)]
-    n_shards = F.coalesce("n_shards", F.lit(1))
-    own = F.pmod(F.xxhash64(*rows.columns), n_shards)
-    every = F.explode(F.sequence(F.lit(0), n_shards - 1))
-    return [
-        crowded.attach_to(side, node).withColumn("shard", shard).drop("n_shards")
-        for side, shard in ((rows, own), (subtrees, every))
-    ]
-
-
-def _spread(rows: DataFrame, node: Sequence[str]) -> GroupedData:
-    return rows.repartition(task_count(rows.sparkSession), *node).groupBy(*node)
-
-
-def _total(values: str) -> str:
-    return f"aggregate({values}, 0d, (total, value) -> total + value)"

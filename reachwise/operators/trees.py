@@ -1,89 +1,135 @@
-"""The step that a task of ``forests`` performs: regression trees with exact splits on few rows.
+"""The step that a task of ``forests`` performs: trees with exact splits on few rows.
 
 A batch of trees is one array of nodes, packed into bytes, that starts with the roots. A row moves
 ``right`` if its ``input`` is above the node's ``number``. A leaf has no input, and its number is
 its prediction.
 """
 
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
+
 import numpy as np
 
-_NODE = np.dtype([("input", "i1"), ("number", "<f8"), ("left", "<i4"), ("right", "<i4")])
-_LEAF = -1
+NODE = np.dtype([("input", "i1"), ("number", "<f8"), ("left", "<i4"), ("right", "<i4")])
+LEAF = -1
 # Inputs whose gains agree this closely are tied, and chance picks between them.
 _TIE = 1e-9
 
 
+@dataclass(frozen=True)
+class SplitRule:
+    """How a node is split: by the cut that lowers the weighted squared error most.
+
+    For targets of 0 and 1 that error is half the Gini impurity and a leaf's mean is a probability,
+    so the same rule classifies. ``class_weights``, each at least 1, are those of the two labels.
+    A node tries ``n_inputs`` of the inputs that vary in it, drawn at random, or else all.
+    """
+
+    max_depth: float = math.inf
+    n_inputs: int | None = None
+    class_weights: tuple[float, float] | None = None
+
+
+class Grown(NamedTuple):
+    nodes: bytes
+    gains: np.ndarray  # per tree and input, the error removed
+    counts: np.ndarray | None  # with class weights: each node's draws of label 0 and of label 1
+
+
 def grow_trees(
-    x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, rng: np.random.Generator
-) -> tuple[bytes, np.ndarray]:
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, rule: SplitRule, rng: np.random.Generator
+) -> Grown:
     """Grow a tree for each row of ``draws``, which says how often it drew each column of ``x``.
 
-    A node takes the cut that lowers the squared error most, until its targets or its inputs are all
-    equal. Also returns, per tree and input, the error removed.
+    A node is split until its targets or its inputs are all equal.
     """
     drawn = draws > 0
     numbers = np.cumsum(drawn).reshape(drawn.shape) - 1
     # For each input, the examples of one node after another, sorted by that input within a node.
     order = np.array([numbers[:, ranked][drawn[:, ranked]] for ranked in np.argsort(x)])
     rows = np.nonzero(drawn)[1]
-    x, y, weights = x[:, rows], y[rows], draws[drawn].astype(float)
+    x, y, n_draws = x.take(rows, axis=1), y[rows], draws[drawn]
+    weights = n_draws * (np.take(rule.class_weights, y.astype(int)) if rule.class_weights else 1.0)
+    # Weights and weighted residuals are looked up and summed together, as complex numbers.
+    terms = weights.astype(complex)
     sizes, trees = drawn.sum(axis=1), np.arange(len(draws))
-    levels, gains, n_nodes = [], np.zeros((len(draws), len(x))), 0
+    levels, counts, gains, n_nodes = [], [], np.zeros((len(draws), len(x))), 0
     while len(sizes):
         starts, nodes = np.cumsum(sizes) - sizes, np.arange(len(sizes))
-        node, places = np.repeat(nodes, sizes), np.arange(order.shape[1])
-        values, targets = np.take_along_axis(x, order, axis=1), y[order]
-        mean, options = _cut_gains(values, targets, weights[order], starts, node)
+        members, places = order[0], np.arange(order.shape[1])
+        targets, own = y[members], weights[members]
+        size = np.add.reduceat(own, starts)
+        mean = np.add.reduceat(own * targets, starts) / size
+        terms.imag[members] = own * (targets - mean.repeat(sizes))
+        if rule.class_weights:
+            by_label = n_draws[members] * (targets == [[0], [1]])
+            counts.append(np.add.reduceat(by_label, starts, axis=1).T)
+
+        tried, ranked, values = _inputs_to_try(x, order, starts, sizes, rule.n_inputs, rng)
+        options = _cut_merits(values, terms.take(ranked), starts, sizes, size)
         best = np.maximum.reduceat(options, starts, axis=1)
-        chosen = (best * rng.uniform(1, 1 + _TIE, best.shape)).argmax(axis=0)
-        gain, along = best[chosen, nodes], (chosen[node], places)
-        cuts = np.maximum.reduceat(places * (options[along] == gain[node]), starts)
-        low, high = (extreme.reduceat(targets[0], starts) for extreme in (np.minimum, np.maximum))
-        splits = (gain >= 0) & (low < high) & (len(levels) < max_depth)
-        np.add.at(gains, (trees, chosen), gain * splits)
-
-        below, above = values[chosen, cuts], values[chosen, (cuts + 1) % len(places)]
+        winner = (best * rng.uniform(1, 1 + _TIE, best.shape)).argmax(axis=0)
+        merit, along = best[winner, nodes], (winner * len(places)).repeat(sizes) + places
+        cuts = np.maximum.reduceat(places * (options.take(along) == merit.repeat(sizes)), starts)
+        low, high = (extreme.reduceat(targets, starts) for extreme in (np.minimum, np.maximum))
+        splits = (merit >= 0) & (low < high) & (len(levels) < rule.max_depth)
+        chosen = tried[winner, nodes]
+        np.add.at(gains.ravel(), trees * len(x) + chosen, merit * size * splits)
+
+        below, above = values[winner, cuts], values[winner, (cuts + 1) % len(places)]
         middle = below / 2 + above / 2
         number = np.where(splits, np.where(middle < above, middle, below), mean.clip(low, high))
         n_nodes += len(sizes)
         left = n_nodes + np.cumsum(splits) - 1
-        levels.append((np.where(splits, chosen, _LEAF), number, left, left + splits.sum()))
+        levels.append((np.where(splits, chosen, LEAF), number, left, left + splits.sum()))
 
         side = np.zeros(len(y), np.int8)
-        side[order[along]] = splits[node] * (1 + (places > cuts[node]))
-        sides = side[order]
-        order = np.hstack([order[sides == which].reshape(len(x), -1) for which in (1, 2)])
+        side[ranked.take(along)] = splits.repeat(sizes) << (places > cuts.repeat(sizes))
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == which).reshape(len(x), -1) for which in (1, 2)])
         n_left = (cuts + 1 - starts)[splits]
         sizes, trees = np.append(n_left, sizes[splits] - n_left), np.tile(trees[splits], 2)
 
-    packed = np.rec.fromarrays([np.concatenate(field) for field in zip(*levels)], _NODE)
-    return packed.tobytes(), gains
+    packed = np.rec.fromarrays([np.concatenate(field) for field in zip(*levels)], NODE)
+    return Grown(packed.tobytes(), gains, np.concatenate(counts) if counts else None)
 
 
 def apply_trees(packed: bytes, n_trees: int, x: np.ndarray) -> np.ndarray:
     """For each column of ``x``, a row with the prediction of each tree."""
-    nodes = np.frombuffer(packed, _NODE)
+    nodes = np.frombuffer(packed, NODE)
     inputs, numbers = nodes["input"].astype(int), nodes["number"].copy()
     children = np.column_stack([nodes["left"], nodes["right"]]).astype(int).ravel()
     at, rows = np.divmod(np.arange(n_trees * x.shape[1]), x.shape[1])
-    moving, flat = np.flatnonzero(inputs[at] != _LEAF), x.ravel()
+    moving, flat = np.flatnonzero(inputs[at] != LEAF), x.ravel()
     while len(moving):
         here = at[moving]
         is_above = flat[inputs[here] * x.shape[1] + rows[moving]] > numbers[here]
         at[moving] = here = children[2 * here + is_above]
-        moving = moving[inputs[here] != _LEAF]
+        moving = moving[inputs[here] != LEAF]
     return numbers[at].reshape(n_trees, -1).T
 
 
-def _cut_gains(
-    values: np.ndarray, y: np.ndarray, weights: np.ndarray, starts: np.ndarray, node: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes' means, and the error that a cut after each example removes; -1 where none fits."""
-    size = np.add.reduceat(weights[0], starts)
-    mean = np.add.reduceat(weights[0] * y[0], starts) / size
-    left = np.cumsum(weights, axis=1) - (np.cumsum(size) - size)[node]
-    # Residuals sum to 0 in every node, so this running sum starts afresh with each.
-    excess = np.cumsum(weights * (y - mean[node]), axis=1)
-    balance = left * (1 - left / size[node])
-    fits = (balance > 0) & (values < np.roll(values, -1, axis=1))
-    return mean, np.divide(excess**2, balance, out=np.full(values.shape, -1.0), where=fits)
+def _inputs_to_try(x, order, starts, sizes, n_inputs: int | None, rng) -> tuple[np.ndarray, ...]:
+    """A row for each try: every node's input, its examples in that order, and their values."""
+    every = np.arange(len(x))[:, None]
+    if n_inputs is None:
+        return every.repeat(len(sizes), axis=1), order, x.take(order + every * x.shape[1])
+    varies = x[every, order[:, starts]] < x[every, order[:, starts + sizes - 1]]
+    tried = np.argsort(rng.uniform(size=varies.shape) - varies, axis=0)[:n_inputs]
+    inputs = tried.repeat(sizes, axis=1)
+    ranked = order.take(inputs * order.shape[1] + np.arange(order.shape[1]))
+    return tried, ranked, x.take(inputs * x.shape[1] + ranked)
+
+
+def _cut_merits(values, terms, starts, sizes, size) -> np.ndarray:
+    """The error that a cut after each example removes per weight of its node; -1 if none fits."""
+    # Residuals sum to 0 in every node, so their running sum starts afresh with each.
+    sums = np.cumsum(terms, axis=1, out=terms)
+    up_to = np.cumsum(size)
+    balance = (sums.real - (up_to - size).repeat(sizes)) * (up_to.repeat(sizes) - sums.real)
+    balance[:, starts + sizes - 1] = 1
+    merits = sums.imag**2 / balance
+    np.copyto(merits[:, :-1], -1.0, where=values[:, :-1] == values[:, 1:])
+    merits[:, starts + sizes - 1] = -1
+    return merits

@@ -8,8 +8,10 @@ from reachwise.operators.effects import creator_and_campaign_effects
 from reachwise.operators.iterative import fit_logistic
 from reachwise.operators.preparation import drop_negative
 from reachwise.operators.quantiles import DEFAULT_ACCURACY
+from reachwise.plans.classification import train_classifier
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import COUNTS, SEGMENT, ZSCORES, require_columns
+from reachwise.sources.warehouse import Warehouse
 
 _POST = ("post_id", *SEGMENT)
 _LABEL = (*_POST, "reach_log", "threshold", "is_trending")
@@ -107,7 +109,12 @@ def trending_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 def trending_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which interaction the trending classifier leans on most."""
     classifier, _ = hold_out(Inputs(spark, data_dir).labelled_train())
-    return classifier.importance_ranking(spark)
+    return classifier.importance_ranking()
+
+
+def trending_classifier_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the fully grown trending classifier, as stored to be read or applied again."""
+    return train_classifier(Warehouse.scratch(spark), Inputs(spark, data_dir).labelled_train())
 
 
 def predict_trending(spark: SparkSession, data_dir: str) -> DataFrame:

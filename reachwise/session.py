@@ -1,12 +1,13 @@
 """Session defaults, and running several Spark jobs from one application."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CONCURRENT_JOBS = 8
 
@@ -20,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A write that is divided among a few tables then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A row of a forest may take megabytes, so a Parquet writer should check its buffers early.
+    "spark.hadoop.parquet.page.size.row.check.min": "4",
     # Nothing bounds the groups of a running aggregate, so its state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +52,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS)))
 
 
+def in_turns(rows: DataFrame, keys: Sequence[str], turn: Column) -> DataFrame:
+    """Add ``_task`` and move the rows there, giving a group's turns 0, 1, ... to successive tasks.
+
+    Hashing so few, heavy pieces of work would leave some tasks idle and give others several.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    task = F.pmod(F.hash(*keys).cast("long") + turn, F.lit(n_tasks)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(n_tasks, "_task")
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

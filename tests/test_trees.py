@@ -6,13 +6,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reachwise.operators import forests
+from reachwise.operators import crowns, forests, voting
 from reachwise.operators.bagging import with_draws
-from reachwise.operators.forests import ForestSettings, out_of_bag
+from reachwise.operators.forests import ForestSettings, Growth, out_of_bag
 from reachwise.operators.lookup import Lookup
-from reachwise.operators.trees import apply_trees, grow_trees
+from reachwise.operators.trees import SplitRule, apply_trees, grow_trees
 from reachwise.operators.wide_nodes import best_splits
-from tests.helpers import FEATURE_LAYOUT, assert_same_rows, frame
+from reachwise.sources.scratch import ScratchSlot, materialize
+from tests.helpers import FEATURE_LAYOUT, assert_same_rows, frame, spark_usage
 
 
 def best_cut(x, y):
@@ -43,7 +44,7 @@ def test_each_tree_of_a_batch_equals_an_exhaustive_one_on_its_sample(depth):
     x = rng.integers(0, [70, 4, 5], (500, 3)).T / 7
     y = np.sin(x[0]) * x[1] + 0.3 * x[2] + rng.normal(size=500)
     draws = rng.multinomial(500, np.full(500, 1 / 500), 3)
-    packed, found_gains = grow_trees(x, y, draws, depth, rng)
+    packed, found_gains, _ = grow_trees(x, y, draws, SplitRule(depth), rng)
     for tree, counts in enumerate(draws):
         rows, gains = np.repeat(np.arange(500), counts), np.zeros(3)
         expected = exhaustive_tree(x[:, rows], y[rows], depth, gains)
@@ -55,20 +56,22 @@ def test_each_tree_of_a_batch_equals_an_exhaustive_one_on_its_sample(depth):
 def test_a_constant_target_is_never_split():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(2, 300))
-    packed, gains = grow_trees(x, np.full(300, 0.1), rng.integers(1, 9, (1, 300)), 9, rng)
+    draws = rng.integers(1, 9, (1, 300))
+    packed, gains, _ = grow_trees(x, np.full(300, 0.1), draws, SplitRule(9), rng)
     assert gains.tolist() == [[0, 0]] and set(apply_trees(packed, 1, x).flat) == {0.1}
 
 
 def test_a_cut_without_gain_and_adjacent_numbers_do_not_stop_a_tree():
     close = np.nextafter(1.0, 2)
     x, y = np.array([[0, 0, 1, 1], [1, close, 1, close]]), np.array([0.0, 1, 1, 0])
-    packed, _ = grow_trees(x, y, np.ones((1, 4), int), math.inf, np.random.default_rng(0))
+    packed, *_ = grow_trees(x, y, np.ones((1, 4), int), SplitRule(), np.random.default_rng(0))
     assert apply_trees(packed, 1, x)[:, 0].tolist() == y.tolist()
 
 
 def test_twin_inputs_share_the_credit():
     x = np.tile(np.arange(20.0), (2, 1))
-    _, gains = grow_trees(x, x[0], np.ones((200, 20), int), 3, np.random.default_rng(0))
+    draws = np.ones((200, 20), int)
+    gains = grow_trees(x, x[0], draws, SplitRule(3), np.random.default_rng(0)).gains
     assert gains.sum(axis=0) / gains.sum() == pytest.approx([0.5, 0.5], abs=0.1)
 
 
@@ -102,6 +105,7 @@ def test_every_sample_draws_as_many_rows_as_its_group_has(spark):
 
 def test_trees_wider_than_a_task_still_fit_their_rows_exactly(spark, monkeypatch):
     monkeypatch.setattr(forests, "ROWS_PER_TASK", 120)
+    monkeypatch.setattr(voting, "POINTS_PER_BLOCK", 90)
     rng = np.random.default_rng(2)
     x = rng.uniform(size=(500, 3))
     rows = [("Wide", "", *own, own.sum(), f"{n}") for n, own in enumerate(x)]
@@ -115,3 +119,44 @@ def test_trees_wider_than_a_task_still_fit_their_rows_exactly(spark, monkeypatch
     assert len(table) == len(rows) and np.allclose(12 * unique.fitted, votes)
     assert (table.out_of_bag - table.reach_log)["Wide"].abs().mean() < 0.1
     assert table.fitted["Alike"].tolist() == pytest.approx([0.5] * 400, abs=0.04)
+
+
+def exhaustive_prediction(x, y, depth, points):
+    predicted = np.full(points.shape[1], y.mean())
+    if depth and (cut := best_cut(x, y)):
+        _, index, threshold = cut
+        for side in (np.greater, np.less_equal):
+            own, asked = side(x[index], threshold), side(points[index], threshold)
+            predicted[asked] = exhaustive_prediction(x[:, own], y[own], depth - 1, points[:, asked])
+    return predicted
+
+
+def test_wide_trees_keep_one_row_per_post_and_vote_like_exhaustive_ones(spark, monkeypatch):
+    class CountingSlot(ScratchSlot):
+        def store(self, rows):
+            stored_rows.append((stored := super().store(rows)).count())
+            return stored
+
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 80)
+    monkeypatch.setattr(crowns, "SPLITS_PER_PASS", 25)
+    monkeypatch.setattr(crowns, "ScratchSlot", CountingSlot)
+    monkeypatch.setattr(voting, "POINTS_PER_BLOCK", 2_000)
+    rng, stored_rows = np.random.default_rng(3), []
+    x, points = rng.integers(0, 20, (2, 400)) / 20, rng.integers(-20, 220, (2, 20_000)) / 200
+    rows = [(0, a, b, a + b + 0.1 * rng.normal()) for a, b in x.T]
+    posts = frame(spark, "key int, a double, b double, y double", rows)
+    growth = Growth(posts, ["key"], ["a", "b"], ForestSettings(n_trees=20, max_depth=3))
+    resampled = materialize(growth.resampled(), "trial")
+    grown = growth.forests(resampled)
+    assert set(stored_rows) == {400} and grown.segments.first().n_crown_nodes > 40
+
+    asked = frame(spark, "key int, a double, b double", [(0, *point) for point in points.T])
+    with spark_usage(spark) as usage:
+        found = grown.predict(asked, "vote").toPandas()
+    assert usage.shuffled_rows < 6 * len(found) == 120_000
+
+    sample, votes = resampled.toPandas(), []
+    for counts in np.stack(sample.draws).T:
+        drawn = sample[["_a", "_b", "y"]].to_numpy().repeat(counts, axis=0).T
+        votes.append(exhaustive_prediction(drawn[:2], drawn[2], 3, found[["a", "b"]].to_numpy().T))
+    assert np.allclose(found.vote, np.mean(votes, axis=0))
