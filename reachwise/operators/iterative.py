@@ -5,7 +5,6 @@ Newton steps together: each step is a weighted least-squares fit, and so one agg
 cached rows. A step that does not lower a group's loss is shortened in the next pass.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,14 +31,11 @@ RIDGE = 0.001
 _TOLERANCE = 1e-12
 # After this many passes, only the rows of unfinished groups stay cached.
 _PASSES_PER_PHASE = 12
-_MAX_PHASES = 25
 _MIN_DAMPING = 1e-6
 
 # Coefficient "0" is the prediction at the group's mean features, which keeps the sums well scaled.
 _TERMS = "0" + PREDICTORS
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class _Loss:
@@ -137,7 +133,8 @@ def _minimize(rows: DataFrame, keys: Sequence[str], start: DataFrame, loss: _Los
     def unfinished() -> Lookup:
         return search.narrowed(lambda table: table.where(f"promise > {_TOLERANCE}d"))
 
-    for _ in range(_MAX_PHASES):
+    # A pass lowers a loss or at least halves a promise, so every group with finite sums ends.
+    while True:
         with cached(unfinished().attach_to(rows, keys, "left_semi")) as working:
             for _ in range(_PASSES_PER_PHASE):
                 if unfinished().frame.isEmpty():
@@ -145,9 +142,8 @@ def _minimize(rows: DataFrame, keys: Sequence[str], start: DataFrame, loss: _Los
                 finished = search.frame.where(f"promise <= {_TOLERANCE}d")
                 advanced = _advance(working, keys, unfinished(), loss)
                 search = Lookup.of(advanced.unionByName(finished))
-    n_groups = unfinished().frame.count()
-    _log.warning("%d groups have not converged; they keep their best fit so far", n_groups)
-    return _coefficients(search.frame)
+        if not search.frame.where("NOT promise < double('inf')").isEmpty():
+            raise OverflowError("The values of some group are too large to fit")
 
 
 def _advance(rows: DataFrame, keys: Sequence[str], search: Lookup, loss: _Loss) -> DataFrame:

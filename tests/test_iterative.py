@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from reachwise.operators import iterative
 from reachwise.operators.iterative import fit_huber, fit_logistic
 from reachwise.queries.inputs import Inputs
 from reachwise.queries.trends import logistic_trending_weights
@@ -45,7 +46,8 @@ def test_robust_weights_reach_the_least_loss(spark, request, tables):
     assert_least_huber_loss(robust_weights(spark, inputs.data_dir), posts)
 
 
-def test_huber_converges_when_nearly_every_row_is_an_outlier(spark):
+def test_huber_converges_when_nearly_every_row_is_an_outlier(spark, monkeypatch):
+    monkeypatch.setattr(iterative, "_PASSES_PER_PHASE", 1)
     rng = np.random.default_rng(5)
     rows = [
         (str(group), "Image", *map(float, 1.5 + 0.2 * rng.normal(size=3)), 8 * rng.normal())
