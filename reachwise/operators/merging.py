@@ -16,24 +16,27 @@ class Precedence:
     """Says which row of a key wins: the last (or first) by ``order``, with nulls lowest.
 
     The choice does not depend on arrival, so merging is repeatable and works in any pieces.
-    A boolean column in ``sticky`` stays true once any row of the key had it so.
+    A boolean column in ``sticky`` stays true once any row of the key had it so. With columns
+    ``within``, a key has a winner for each of their values.
     """
 
     key: str
     order: tuple[str, ...]
     keep_last: bool = True
     sticky: tuple[str, ...] = ()
+    within: tuple[str, ...] = ()
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key. Each task sends on only its own best row per key."""
-        require_columns(rows, [self.key, *self.order, *self.sticky])
-        others = [column for column in rows.columns if column not in (self.key, *self.sticky)]
+        entry = (self.key, *self.within)
+        require_columns(rows, [*entry, *self.order, *self.sticky])
+        others = [column for column in rows.columns if column not in (*entry, *self.sticky)]
         pick = F.max_by if self.keep_last else F.min_by
-        best = rows.groupBy(self.key).agg(
+        best = rows.groupBy(*entry).agg(
             pick(F.struct(*others), F.struct(*self.order)).alias("_winner"),
             *(F.bool_or(flag).alias(flag) for flag in self.sticky),
         )
-        return best.select(self.key, "_winner.*", *self.sticky).select(*rows.columns)
+        return best.select(*entry, "_winner.*", *self.sticky).select(*rows.columns)
 
     def merge(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         """Merge updates into a table with one row per key. Untouched rows are not shuffled."""

@@ -43,7 +43,13 @@ def split_posts(
     warehouse.write_divided(split, "dataset", dict.fromkeys(names.values(), posts.columns))
 
 
-def store_posts(warehouse: Warehouse, name: str, posts: DataFrame, mode: str = "replace") -> None:
+def store_posts(
+    warehouse: Warehouse,
+    name: str,
+    posts: DataFrame,
+    mode: str = "replace",
+    bucket_by: str | None = None,
+) -> None:
     """Store raw posts in the form that all jobs expect: with ids, real times and no NaN.
 
     Posts without an id get a lasting one. Times given as text are read, and ``bad_timestamp``
@@ -56,7 +62,7 @@ def store_posts(warehouse: Warehouse, name: str, posts: DataFrame, mode: str = "
         time = parse_timestamp(text)
         unreadable = text.isNotNull() & time.isNull()
         posts = posts.withColumns({TIMESTAMP: time, "bad_timestamp": unreadable.cast("int")})
-    warehouse.write(name, nan_to_null(posts), mode)
+    warehouse.write(name, nan_to_null(posts), mode, bucket_by=bucket_by)
 
 
 def import_lines(warehouse: Warehouse, lines: DataFrame) -> list[str]:

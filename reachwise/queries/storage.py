@@ -70,6 +70,14 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(name)
 
 
+def remeasured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training posts in buckets of their id, and fetch those that the feed mentions."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    feed, name = inputs.table("post_feed"), stage_table("train", "raw")
+    ingest.store_posts(warehouse, name, inputs.train, bucket_by="post_id")
+    return warehouse.read_matching(name, feed.select("post_id"))
+
+
 def export_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand both sets over as CSV folders from which every value reads back unchanged."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)

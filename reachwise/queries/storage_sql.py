@@ -91,3 +91,7 @@ FROM legacy_weights
     ["table", "csv"],
     "UNION ALL",
 )
+
+REMEASURED_POSTS = f"""
+SELECT {WITHOUT_NAN} FROM train_posts WHERE post_id IN (SELECT post_id FROM post_feed)
+"""

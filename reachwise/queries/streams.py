@@ -8,7 +8,7 @@ from reachwise.operators.trends import trending_thresholds
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import COUNTS, SEGMENT, SLOPES
 from reachwise.sources.warehouse import Warehouse
-from reachwise.streaming import monitoring, posts
+from reachwise.streaming import gains, monitoring, posts
 from reachwise.streaming.feed import read_feed
 from reachwise.streaming.sinks import Destination
 from reachwise.streaming.weights import track_weights
@@ -65,6 +65,14 @@ def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.alerts(to).read()
 
 
+def stream_engagement_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted engagement that each post gained per day, corrected as late counts arrive."""
+    inputs = Inputs(spark, data_dir)
+    feed, to = _open(inputs, "engagement_gains")
+    gains.track_gains(feed, inputs.saved_weights, to).awaitTermination()
+    return gains.daily_gains(to).read().select(*gains.GAIN_COLUMNS)
+
+
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's errors by day and platform, to notice when it goes stale."""
     inputs = Inputs(spark, data_dir)

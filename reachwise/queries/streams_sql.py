@@ -77,3 +77,21 @@ SELECT {SEGMENT}, (intercept IS NOT NULL)::INT AS has_model, count(*) AS n_rows,
 FROM (SELECT * FROM {_NAMED_FEED}, {COUNT_RANGES}) LEFT JOIN saved_weights USING ({SEGMENT})
 GROUP BY 1, 2, 3
 """
+
+STREAM_ENGAGEMENT_GAINS = f"""
+WITH days AS (
+    SELECT *, measured_at::DATE AS measured_day FROM {not_negative(_NAMED_FEED, COUNTS)}
+    WHERE measured_at IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY post_id, measured_day ORDER BY measured_at DESC, delivery_id DESC) = 1
+), gains AS (
+    SELECT post_id, measured_day, delivery_id, {SEGMENT},
+        (measured_day - lag(measured_day) OVER by_day)::INT AS n_days,
+        {each("@ - lag(@) OVER by_day AS @_gain")}
+    FROM days WINDOW by_day AS (PARTITION BY post_id ORDER BY measured_day)
+)
+SELECT gains.*,
+    (likes_gain * coalesce(alpha_likes, 0.33) + comments_gain * coalesce(beta_comments, 0.33)
+     + shares_gain * coalesce(gamma_shares, 0.34)) / n_days AS engagement_per_day
+FROM gains LEFT JOIN saved_weights USING ({SEGMENT})
+"""

@@ -15,6 +15,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> "Folder":
+        """The same folder with its file system named, for readers that know no default one."""
+        return Folder(self.spark, self._files.makeQualified(self._location).toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

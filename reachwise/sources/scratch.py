@@ -36,7 +36,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
 
     It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    folder = Folder(spark, shared_folder(spark)).make(f"reachwise-{purpose}-{uuid.uuid4().hex}")
+    shared = Folder(spark, shared_folder(spark)).qualified()
+    folder = shared.make(f"reachwise-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)

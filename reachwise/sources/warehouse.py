@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reachwise.frames import local_table
-from reachwise.schema import conform
+from reachwise.operators.lookup import Lookup, attach
+from reachwise.schema import conform, require_columns
 from reachwise.session import in_parallel
+from reachwise.sources.buckets import Buckets, row_folders
 from reachwise.sources.folder import Folder
 from reachwise.sources.scratch import scratch_folder
 from reachwise.sources.versions import Version, VersionedFolder
@@ -37,29 +39,48 @@ def stage_table(source: str, data_type: str) -> str:
     return f"{source}_data_{data_type}"
 
 
-def read_versions(spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
-    """The rows that ``write_version`` stored in the given versions."""
-    reader, layout = spark.read, Folder(spark, versions[-1].path) / _LAYOUT_FILE
-    if layout.exists():
-        reader = reader.schema(StructType.fromJson(json.loads(layout.read_text())))
-    return reader.parquet(*(f"{version.path}/rows" for version in versions))
+def read_versions(
+    spark: SparkSession, versions: Sequence[Version], near: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``write_version`` stored in the given versions.
+
+    Given ``near``, the buckets that can hold none of the keys in that frame are left out.
+    """
+    writes = [Folder(spark, version.path) for version in versions]
+    paths, layout = row_folders(writes, near), _stored_layout(writes[-1])
+    return spark.read.schema(layout).parquet(*paths) if paths else local_table(spark, [], layout)
 
 
 def write_version(
-    target: VersionedFolder, frame: DataFrame, *, append: bool = False, tag: str = ""
+    target: VersionedFolder,
+    frame: DataFrame,
+    *,
+    append: bool = False,
+    tag: str = "",
+    buckets: Buckets | None = None,
 ) -> None:
     """Store ``frame`` as the next version of ``target``."""
     with target.writing(append=append, tag=tag) as path:
-        frame.write.parquet(f"{path}/rows")
-        (Folder(frame.sparkSession, path) / _LAYOUT_FILE).write_text(frame.schema.json())
+        folder = Folder(frame.sparkSession, path)
+        if buckets:
+            buckets.write(frame, folder)
+        else:
+            frame.write.parquet(f"{path}/rows")
+        (folder / _LAYOUT_FILE).write_text(frame.schema.json())
 
 
 class Warehouse:
-    """The tables, models and exports of one project. Every write is all or nothing."""
+    """The tables, models and exports of one project. Every write is all or nothing.
+
+    With a ``database``, each table that is written is also published there (see ``publish``).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        if database is not None and not _IDENTIFIER.fullmatch(database):
+            raise ValueError(f"A database is a lower-case identifier, not {database!r}")
         self.spark = spark
         self.root = Folder(spark, root)
+        self.database = database
         self._folders: dict[str, VersionedFolder] = {}
 
     @classmethod
@@ -95,8 +116,33 @@ class Warehouse:
     def read_stage(self, source: str, data_type: str = "processed") -> DataFrame:
         return self.read(stage_table(source, data_type))
 
-    def write(self, name: str, frame: DataFrame, mode: str = "replace", *, tag: str = "") -> None:
-        """Store a table. If it exists, ``mode`` says to replace it, append to it or fail."""
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that agree with a row of ``keys`` in all of its columns.
+
+        If the table is bucketed by one of those, only the buckets of these keys are read.
+        """
+        if not (versions := self.versions(name).current()):
+            return attach(self.read(name), keys.distinct(), keys.columns, "left_semi")
+        layout = self._layout(name, keys.columns)
+        typed = (keys[column].cast(layout[column].dataType) for column in keys.columns)
+        wanted = Lookup.of(keys.select(*typed).distinct())
+        near = read_versions(self.spark, versions, wanted.frame)
+        return wanted.attach_to(near, keys.columns, "left_semi").select(*layout.names)
+
+    def write(
+        self,
+        name: str,
+        frame: DataFrame,
+        mode: str = "replace",
+        *,
+        tag: str = "",
+        bucket_by: str | None = None,
+    ) -> None:
+        """Store a table. If it exists, ``mode`` says to replace it, append to it or fail.
+
+        ``bucket_by`` lays the rows out by that key for ``read_matching``, which takes a count and a
+        shuffle of them. Appends keep the table's key.
+        """
         if mode not in WRITE_MODES:
             raise ValueError(f"The mode is one of {WRITE_MODES}, not {mode!r}")
         self._refuse_stream_sink(name)
@@ -104,11 +150,15 @@ class Warehouse:
             raise FileExistsError(f"The table {name!r} already exists")
         append = mode == "append" and self.exists(name)
         if append:
-            layout = read_versions(self.spark, [self.versions(name).latest()]).schema
-            if extra := sorted(set(frame.columns) - set(layout.names)):
-                raise ValueError(f"The table {name!r} has no columns {', '.join(extra)}")
-            frame = conform(frame, layout)
-        write_version(self.versions(name), frame, append=append, tag=tag)
+            frame = conform(frame, self._layout(name, frame.columns))
+            stored = Buckets.of(self._latest_write(name))
+            if bucket_by not in (None, stored_key := stored and stored.key):
+                raise ValueError(f"The table {name!r} is not bucketed by {bucket_by}")
+            bucket_by = stored_key
+        require_columns(frame, [bucket_by] if bucket_by else [])
+        buckets = Buckets.sized(bucket_by, frame.count()) if bucket_by else None
+        write_version(self.versions(name), frame, append=append, tag=tag, buckets=buckets)
+        self._keep_published(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables side by side."""
@@ -134,6 +184,7 @@ class Warehouse:
                 with self.versions(name).writing() as path:
                     staging.hand_over(part, f"{path}/rows")
                     (Folder(self.spark, path) / _LAYOUT_FILE).write_text(layout.json())
+                self._keep_published(name)
         finally:
             staging.remove()
 
@@ -162,9 +213,47 @@ class Warehouse:
             for view in views.values():
                 self.spark.catalog.dropTempView(view)
 
+    def publish(self, names: Sequence[str] | None = None) -> None:
+        """Show tables, by default all, as views in this warehouse's database of Spark's catalog.
+
+        ``spark.table``, SQL and ``spark.catalog`` then see each once, with its current content. So
+        do other applications if the catalog is a shared one. A view of that name is replaced.
+        """
+        if self.database is None:
+            raise ValueError("The warehouse has no database to publish its tables in")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        for name in self.tables() if names is None else names:
+            columns, table = ", ".join(map(_quoted, self.read(name).columns)), self.versions(name)
+            paths = [f"{version.path}/rows" for version in table.current()] or [table.folder.path]
+            scans = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(p)}" for p in paths)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS {scans}")
+
+    def _keep_published(self, name: str) -> None:
+        if self.database:
+            self.publish([name])
+
+    def _latest_write(self, name: str) -> Folder:
+        return Folder(self.spark, self.versions(name).latest().path)
+
+    def _layout(self, name: str, required: Sequence[str]) -> StructType:
+        layout = _stored_layout(self._latest_write(name))
+        if extra := sorted(set(required) - set(layout.names)):
+            raise ValueError(f"The table {name!r} has no columns {', '.join(extra)}")
+        return layout
+
     def _refuse_stream_sink(self, name: str) -> None:
         if self._is_stream_sink(name):
             raise FileExistsError(f"The table {name!r} is written by a stream")
 
     def _is_stream_sink(self, name: str) -> bool:
         return (self.versions(name).folder / _STREAM_SINK_LOG).exists()
+
+
+def _stored_layout(write: Folder) -> StructType:
+    if (description := write / _LAYOUT_FILE).exists():
+        return StructType.fromJson(json.loads(description.read_text()))
+    return write.spark.read.parquet(f"{write.path}/rows").schema
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

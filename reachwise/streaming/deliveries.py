@@ -41,7 +41,7 @@ def store_once(
     it. A batch that is replayed after a stop between the two finds its own tag and is not written
     again; after a later stop, all its ids are known.
     """
-    seen = KeyedTable(to.warehouse, f"{to.table}_ids", _BITMAPS)
+    seen = KeyedTable(to.warehouse, f"{to.table}_ids", _BITMAPS, in_ranges=True)
 
     def apply(batch: DataFrame) -> None:
         tag, latest = tag_for(seen.version()), to.warehouse.versions(to.table).latest()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reachwise.operators.merging import Precedence
+from reachwise.sources.buckets import Buckets
 from reachwise.sources.folder import Folder
 from reachwise.sources.warehouse import MissingInputError, Warehouse, read_versions, write_version
 
@@ -59,10 +60,15 @@ class KeyedTable:
 
     A merge writes only the batch's own winners, and ``read`` settles them against the rest. The
     table is rewritten once those pending rows are as large as it is, or after many batches.
+
+    It is stored in buckets of its key, so a small batch reads only its own. Keys that arrive in
+    sequence are better left ``in_ranges``, where a scan skips the files of other ranges.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, precedence: Precedence):
-        self.precedence = precedence
+    def __init__(
+        self, warehouse: Warehouse, name: str, precedence: Precedence, *, in_ranges: bool = False
+    ):
+        self.precedence, self._in_ranges = precedence, in_ranges
         self._spark = warehouse.spark
         self._versions = warehouse.versions(name, "keyed")
 
@@ -81,17 +87,22 @@ class KeyedTable:
         return self.precedence.merge(settled, read_versions(self._spark, versions[1:]))
 
     def winners_for(self, rows: DataFrame) -> DataFrame:
-        """The present winners of the keys that occur in ``rows``, and maybe of a few others."""
-        stored = read_versions(self._spark, self._versions.current())
+        """The present winners of the keys that occur in ``rows``, and maybe rows of others."""
+        stored = read_versions(self._spark, self._versions.current(), near=rows)
         contested, _ = self.precedence.sort_out(stored, rows)
         return self.precedence.winners(contested)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones, wherever the new row wins."""
         started = self.version() is not None
-        write_version(self._versions, self.precedence.winners(rows), append=started)
+        self._write(self.precedence.winners(rows), rows, append=started)
         if started and self._is_due():
-            write_version(self._versions, self.read())
+            self._write(self.read(), read_versions(self._spark, self._versions.current()))
+
+    def _write(self, winners: DataFrame, contenders: DataFrame, *, append: bool = False) -> None:
+        key = self.precedence.key
+        buckets = None if self._in_ranges else Buckets.sized(key, contenders.count())
+        write_version(self._versions, winners, append=append, buckets=buckets)
 
     def _is_due(self) -> bool:
         versions = self._versions.current()

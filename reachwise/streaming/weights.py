@@ -1,7 +1,7 @@
 """Linear weights that follow the feed, with each post counted once at its latest measurement.
 
 Each segment keeps the sums that a least-squares fit needs. When a post is measured again, its old
-terms are subtracted and its new ones added, so a batch shuffles only the posts that it touches.
+terms are subtracted and its new ones added, so a batch reads only the buckets of its own posts.
 The sums are decimals, in which a subtraction undoes an addition exactly and no error builds up.
 """
 

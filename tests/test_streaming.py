@@ -1,23 +1,28 @@
 """Whatever the batches, stops and replays, each stream ends with the batch result."""
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reachwise.operators.linear import fit_linear
 from reachwise.operators.merging import Precedence
+from reachwise.operators.preparation import add_features
 from reachwise.operators.ranges import learn_count_ranges, learn_ranges
 from reachwise.operators.trends import trending_thresholds
 from reachwise.queries import streams_sql
 from reachwise.queries.inputs import Inputs
-from reachwise.schema import POST_FEED
+from reachwise.schema import POST_FEED, WEIGHTS_TABLE
+from reachwise.sources import buckets
 from reachwise.sources.warehouse import Warehouse
-from reachwise.streaming import monitoring, posts
+from reachwise.streaming import gains, monitoring, posts
 from reachwise.streaming.feed import read_feed
 from reachwise.streaming.sinks import Destination, KeyedTable
-from reachwise.streaming.weights import track_weights
-from tests.helpers import assert_same_rows, column, frame, run_sql
+from reachwise.streaming.weights import RunningWeights, track_weights
+from tests.helpers import assert_same_rows, column, frame, run_sql, spark_usage
+from tests.planted import planted_posts
 
 # Per stream: the job, what it fixes before the start, and how its table is read.
 STREAMS = {
@@ -43,6 +48,11 @@ STREAMS = {
         lambda given: [trending_thresholds(given.featured(given.train))],
         lambda at: posts.alerts(at).read(),
     ),
+    "engagement_gains": (
+        gains.track_gains,
+        lambda given: [given.saved_weights],
+        lambda at: gains.daily_gains(at).read(),
+    ),
     "daily_error": (
         monitoring.watch_daily_error,
         lambda given: [given.saved_weights],
@@ -89,7 +99,8 @@ class Trial:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
+def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 30)
     trial = Trial(spark, name, awkward_dir, tmp_path)
     trial.run(new_files=2)
     trial.forget_last_commit()
@@ -180,3 +191,38 @@ def test_small_merges_do_not_rewrite_a_large_table(spark, warehouse):
     table.merge(rows(25_000, 0))
     assert len(folder.current()) == 1
     assert dict(table.read().groupBy("version").count().collect()) == {0: 5000, 1: 19_970, 2: 30}
+
+
+def test_a_small_batch_of_measurements_reads_only_its_own_buckets(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1_000)
+    timing = ("1L AS delivery_id", "timestamp_ntz'2024-03-01' AS measured_at")
+    first = planted_posts(spark, 30_000).selectExpr("*", *timing)
+    changed = "post_id IN ('7', '12345')"
+    again = (dict(row.asDict(), delivery_id=2, reach=1) for row in first.where(changed).collect())
+    second, at = frame(spark, first.schema, again), Destination(warehouse, "weights")
+    weights = RunningWeights(at, {})
+    weights.apply(first)
+    for _ in range(2):
+        with spark_usage(spark) as usage:
+            weights.apply(second)
+        assert 900 < usage.read_rows < 2_200
+    latest = first.where(f"NOT {changed}").union(second)
+    assert_same_rows(at.read(), fit_linear(add_features(latest)))
+
+
+def test_a_late_measurement_also_corrects_the_gains_of_the_next_day(spark, warehouse, tmp_path):
+    def gains_after(*deliveries) -> list[tuple]:
+        fixed = {"post_id": "p", "comments": 0, "shares": 0}
+        rows = [
+            fixed | {"delivery_id": number, "measured_at": datetime(2024, 3, day), "likes": likes}
+            for number, day, likes in deliveries
+        ]
+        frame(spark, POST_FEED.toNullable(), rows).write.mode("append").parquet(folder)
+        no_weights = frame(spark, WEIGHTS_TABLE, [])
+        gains.track_gains(read_feed(spark, folder), no_weights, to).awaitTermination()
+        shown = ("n_days", "likes_gain", "round(engagement_per_day, 6)")
+        return gains.daily_gains(to).read().orderBy("measured_day").selectExpr(*shown).collect()
+
+    folder, to, start = str(tmp_path / "feed"), Destination(warehouse, "gains"), (None,) * 3
+    assert gains_after((1, 1, 100), (2, 5, 500), (3, 6, -1)) == [start, (4, 400, 33)]
+    assert gains_after((4, 3, 900), (5, 3, 700)) == [start, (2, 600, 99), (2, -200, -33)]

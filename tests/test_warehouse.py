@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from reachwise.session import in_parallel
+from reachwise.sources import buckets
 from reachwise.sources.scratch import (
     ScratchSlot,
     keeps_only_result,
@@ -105,6 +106,37 @@ def test_one_pass_fills_several_tables_even_empty_ones(spark, warehouse):
     assert warehouse.read("low").columns == ["id"] and not (warehouse.root / "staging").names()
 
 
+def test_a_lookup_reads_one_bucket_of_each_write_whatever_its_size(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    rows = spark.range(1500).selectExpr("-id AS minus", "nullif(id, 0) AS id")
+    warehouse.write("numbers", rows, bucket_by="id")
+    for size in (400, 50):
+        warehouse.write("numbers", rows.limit(size), "append")
+    whole = warehouse.read("numbers")
+    assert (whole.columns, whole.count(), len(whole.inputFiles())) == (rows.columns, 1950, 21)
+
+    found = warehouse.read_matching("numbers", spark.range(2).selectExpr("int(7) AS id"))
+    assert found.collect() == [(-7, 7)] * 3 and len(found.inputFiles()) == 3
+    assert warehouse.read_matching("numbers", spark.range(1).selectExpr("-99 minus")).count() == 2
+    assert warehouse.read_matching("numbers", spark.range(0)).isEmpty()
+    with pytest.raises(ValueError, match="not bucketed by minus"):
+        warehouse.write("numbers", rows, "append", bucket_by="minus")
+
+
+def test_the_catalog_shows_each_table_once_with_its_current_rows(spark, warehouse):
+    warehouse.write("earlier", spark.range(9))
+    shown = Warehouse(spark, warehouse.root.path, database="social")
+    for size, mode in [(5, "replace"), (2, "replace"), (1, "append")]:
+        shown.write("numbers", spark.range(size), mode)
+    assert sorted(column(spark.table("social.numbers"), "id")) == [0, 0, 1]
+    shown.write_divided(spark.range(3).selectExpr("id", "'numbers' to"), "to", {"numbers": ["id"]})
+    shown.publish()
+    assert [table.name for table in spark.catalog.listTables("social")] == ["earlier", "numbers"]
+    assert spark.sql("FROM social.earlier JOIN social.numbers USING (id) SELECT id").count() == 3
+    with pytest.raises(ValueError, match="no database"):
+        warehouse.publish()
+
+
 def test_scratch_tables_go_when_their_job_is_done(spark):
     def remains(table):
         return Path(urlparse(table.inputFiles()[0]).path).exists()
@@ -127,7 +159,7 @@ def test_scratch_tables_go_when_their_job_is_done(spark):
 def test_scratch_data_lies_in_the_shared_folder(spark):
     shared = urlparse(shared_folder(spark)).path
     assert all(shared in path for path in materialize(spark.range(3), "trial").inputFiles())
-    assert shared in Warehouse.scratch(spark).root.path
+    assert Warehouse.scratch(spark).root.path.startswith(f"file:{shared}")
 
 
 def session_on(master, settings):
