@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from reachwise.operators.preparation import TIMESTAMP, nan_to_null
 from reachwise.schema import POSTS, WEIGHTS_TABLE
 from reachwise.sources.folder import Folder
+from reachwise.sources.records import read_records
 from reachwise.sources.warehouse import MissingInputError
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
@@ -47,19 +48,27 @@ def read_posts(
     file_format: str = "parquet",
     *,
     single_lines: bool = False,
+    strict_quotes: bool = False,
     json_fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read raw posts with standard column names and types, and null for NaN.
 
     A number that does not fit its column fails the read. Times given as text stay text, for the
-    import to parse. A CSV file is one task, as records may span lines, unless ``single_lines``
-    promises that they do not. JSON is scanned once more to find its fields unless they are named.
+    import to parse. JSON is scanned once more to find its fields unless they are named.
+
+    A CSV file is one task, as records may span lines. Either of two promises lets many tasks read
+    it: ``single_lines``, that no record does, or ``strict_quotes``, that quotes occur only as in
+    RFC 4180. The latter costs a second scan and a shuffle, and fails if the promise is broken.
     """
     reader = _reader(spark, file_format, single_lines)
     if json_fields and file_format == "json":
         reader = reader.schema(StructType([StructField(f, StringType()) for f in json_fields]))
+    found = reader.load(require_path(spark, path))
+    if strict_quotes and file_format == "csv":
+        fields = F.from_csv("text", found.schema.toDDL(), {**CSV_DIALECT, "mode": "FAILFAST"})
+        found = read_records(spark, path).select(F.inline(F.array(fields)))
     typed = [field for field in POSTS if field.name != TIMESTAMP]
-    return _standardized(reader.load(require_path(spark, path)), typed)
+    return _standardized(found, typed)
 
 
 def read_weights(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
@@ -74,9 +83,11 @@ def read_weights(spark: SparkSession, path: str, file_format: str = "csv") -> Da
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write a new CSV folder with headers. Files are kept short, since they cannot be split.
 
-    Null is written as nothing, and empty text as a pair of quotes.
+    Null is written as nothing, empty text as a pair of quotes, and a nested value as JSON.
     """
-    frame.write.options(**_CSV, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
+    nested = (field.name for field in frame.schema if not isinstance(field.dataType, AtomicType))
+    flat = frame.withColumns({name: F.to_json(name) for name in nested})
+    flat.write.options(**_CSV, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from reachwise.functions.text import parse_timestamp
 from reachwise.operators.preparation import TIMESTAMP, nan_to_null
 from reachwise.schema import BASE_POSTS, POST_LINES, POSTS, conform
 from reachwise.sources.files import CSV_DIALECT
+from reachwise.sources.records import ANY_FIELD
 
 HEADER_START = "Platform,Post ID,"
 FIELD_ORDER = ("platform", "post_id", *POSTS.names[2:])
@@ -21,8 +22,6 @@ FIELD_ORDER = ("platform", "post_id", *POSTS.names[2:])
 _RECORD = StructType([(BASE_POSTS if name == TIMESTAMP else POSTS)[name] for name in FIELD_ORDER])
 _UNCONVERTED = "_unconverted"
 
-# Possessive quantifiers keep long captions off the stack of the regex engine.
-_ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _NUMBER_FORMS = {LongType(): r"-?\d++", DoubleType(): r"-?\d++(?:\.\d++)?|NaN"}
 
 
@@ -53,5 +52,5 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def _matches(text: Column, forms: Mapping[DataType, str]) -> Column:
     """Whether the text is one RFC 4180 record whose fields are empty or of their type's form."""
     optional = {kind: f'(?:"(?:{form})?"|{form}|)' for kind, form in forms.items()}
-    fields = [optional.get(field.dataType, _ANY_FIELD) for field in _RECORD]
+    fields = [optional.get(field.dataType, ANY_FIELD) for field in _RECORD]
     return text.rlike(rf"\A{','.join(fields)}\z")
