@@ -3,17 +3,18 @@
 The effects are a ridge regression with one unknown per creator and per campaign, far too many for a
 matrix. The posts are reduced to one row per pair of the two. Given the creators' effects, each
 campaign's follows directly, so conjugate gradients solve for the creators' alone. Every step is two
-joins with the pairs, and only three sums reach the application (Chronopoulos and Gear 1989).
+joins with the pairs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachwise.operators.gradients import solve_on_table
 from reachwise.operators.lookup import attach
 from reachwise.schema import SEGMENT, require_columns
-from reachwise.sources.scratch import ScratchSlot, keeps_only_result, materialize
+from reachwise.sources.scratch import keeps_only_result, materialize
 
 # The penalty makes the length of the residual a bound on the error of all effects together.
 TOLERANCE = 1e-9
@@ -57,36 +58,9 @@ def creator_and_campaign_effects(
 
     alone = campaigns.selectExpr("campaign", "excess / (n_rows + 1) AS value")
     start = pull(alone, "campaign", creators, "creator")
-    start = start.selectExpr("creator", "n_rows", "excess - pull AS residual")
-    solved = _solve(start, with_product)
+    start = start.selectExpr("creator", "n_rows", "n_rows + 1 diagonal", "excess - pull residual")
+    solved = solve_on_table(start, with_product, TOLERANCE)
     rest = pull(solved.selectExpr("creator", "effect AS value"), "creator", campaigns, "campaign")
     return solved.selectExpr("'creator' AS kind", "creator AS entity_id", "n_rows", "effect").union(
         rest.selectExpr("'campaign'", "campaign", "n_rows", "(excess - pull) / (n_rows + 1)")
     )
-
-
-def _solve(start: DataFrame, with_product: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Conjugate gradients from effects of 0, preconditioned by each creator's number of rows."""
-    slot = ScratchSlot("effects")
-    state = start.selectExpr("*", "0d AS effect", "0d AS direction", "0d AS change")
-    agreement, step = float("inf"), 1.0
-    while True:
-        guessed = state.selectExpr("*", "residual / (n_rows + 1) AS guess")
-        state, earlier = slot.store(with_product(guessed)), agreement
-        length, agreement, curvature = state.selectExpr(
-            "sqrt(sum(residual * residual))", "sum(residual * guess)", "sum(product * guess)"
-        ).first()
-        if not (length or 0) > TOLERANCE:
-            return state
-        kept = agreement / earlier
-        step = agreement / (curvature - kept * agreement / step)
-        direction = F.col("guess") + kept * F.col("direction")
-        change = F.col("product") + kept * F.col("change")
-        state = state.select(
-            "creator",
-            "n_rows",
-            (F.col("residual") - step * change).alias("residual"),
-            (F.col("effect") + step * direction).alias("effect"),
-            direction.alias("direction"),
-            change.alias("change"),
-        )

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachwise.operators import diagnostics, scoring
 from reachwise.operators.forecast import forecast_reach
-from reachwise.operators.preparation import add_features, modelling_rows, name_segments
+from reachwise.operators.preparation import (
+    add_features,
+    drop_negative,
+    modelling_rows,
+    name_segments,
+)
 from reachwise.operators.ranges import (
     audit_ranges,
     clip_to_ranges,
@@ -12,8 +17,10 @@ from reachwise.operators.ranges import (
     learn_ranges,
 )
 from reachwise.operators.scoring import SCORE
+from reachwise.plans.drafts import score_drafts, train_draft_model
 from reachwise.queries.inputs import Inputs
 from reachwise.schema import COUNTS, FEATURES, SEGMENT
+from reachwise.sources.warehouse import Warehouse
 
 _POST = ("post_id", *SEGMENT)
 
@@ -49,6 +56,14 @@ def early_reach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_reach(Inputs(spark, data_dir).table("post_feed"))
 
 
+def predict_reach_before_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out post's reach as expected from its labels, timing and caption alone."""
+    inputs, warehouse = Inputs(spark, data_dir, fill=["reach"]), Warehouse.scratch(spark)
+    drafts = inputs.test
+    train_draft_model(warehouse, drop_negative(inputs.featured(inputs.train), ["reach"]))
+    return score_drafts(warehouse, drafts)
+
+
 def target_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of both held-out targets; a mean score outside it calls for a shift."""
     inputs = Inputs(spark, data_dir)
