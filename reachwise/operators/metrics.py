@@ -19,6 +19,7 @@ CONFUSION_CELLS = {
     "true_negatives": (0, 0),
 }
 
+_TREND_FLAGS = ("predicted_trending", "actual_trending")
 # Keeps ratios to an actual value of 0 finite.
 _TINY = 1e-10
 # Errors below this share of a constant target are rounding, and the prediction counts as exact.
@@ -86,19 +87,22 @@ def classification_metrics(
 
 
 def scorecard(
-    labelled: DataFrame,
-    predicted: str,
-    actual: str,
-    keys: Sequence[str] = (),
-    also: Sequence[str] = (),
+    labelled: DataFrame, predicted: str, actual: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Regression metrics, trend metrics, grades and the SQL aggregates in ``also``, in one scan."""
-    flags = ("predicted_trending", "actual_trending")
-    require_columns(labelled, [*keys, predicted, actual, *flags])
-    aggregates = [*_fit_aggregates(predicted, actual), *_confusion_aggregates(*flags)]
-    aggregates += map(F.expr, also)
+    """Regression metrics, trend metrics and grades, in one scan."""
+    require_columns(labelled, [*keys, predicted, actual, *_TREND_FLAGS])
+    return graded(labelled.groupBy(*keys).agg(*scorecard_aggregates(predicted, actual)))
+
+
+def scorecard_aggregates(predicted: str, actual: str) -> list[Column]:
+    """All that a scorecard needs of the rows, so that it can be observed on a write of them."""
+    return [*_fit_aggregates(predicted, actual), *_confusion_aggregates(*_TREND_FLAGS)]
+
+
+def graded(aggregates: DataFrame) -> DataFrame:
+    """Complete rows of ``scorecard_aggregates`` to scorecards."""
     fit, recall = F.col("r_squared"), F.col("trend_recall")
-    return _with_rates(_with_significance(labelled.groupBy(*keys).agg(*aggregates))).withColumns(
+    return _with_rates(_with_significance(aggregates)).withColumns(
         {
             "regression_grade": grade(fit),
             "trend_grade": grade(recall),
