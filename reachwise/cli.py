@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from reachwise.operators.correlation import correlation_report
 from reachwise.operators.forests import DEFAULT_FOREST, ForestSettings
+from reachwise.operators.preparation import ENCODINGS
 from reachwise.operators.scoring import EngagementModel
 from reachwise.plans import ingest
 from reachwise.plans.stages import STAGES, RunSettings, run_stages
@@ -24,7 +25,7 @@ from reachwise.sources.warehouse import DATA_SOURCES, WRITE_MODES, Warehouse, st
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its result. Returns the exit status."""
     options = _parser().parse_args(arguments)
-    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    warehouse = Warehouse(build_session(options.master), options.warehouse, options.database)
     try:
         result = options.command(warehouse, options)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
@@ -41,7 +42,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Split, import, prepare, train and validate, going on from the stages already done."""
     forest = ForestSettings(n_trees=options.trees, max_depth=options.depth, seed=options.seed)
     settings = RunSettings(
-        options.base, options.format, options.train_percent, options.seed, forest
+        options.base, options.format, options.train_percent, options.seed, forest, options.encoding
     )
     return run_stages(warehouse, settings, options.stage, resume=not options.redo)
 
@@ -49,9 +50,9 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> str:
     """Store files of posts that are already split as a raw table."""
     name = stage_table(options.source, "raw")
-    hints = {"single_lines": options.single_lines, "json_fields": options.json_fields}
+    hints = {name: vars(options)[name] for name in ("single_lines", "strict_quotes", "json_fields")}
     posts = read_posts(warehouse.spark, options.path, options.format, **hints)
-    ingest.store_posts(warehouse, name, posts, options.mode)
+    ingest.store_posts(warehouse, name, posts, options.mode, options.bucket_by)
     return name
 
 
@@ -77,6 +78,12 @@ def _tables(warehouse: Warehouse, _: argparse.Namespace) -> str:
     return "\n".join(warehouse.tables())
 
 
+def _publish(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Show all stored tables in the catalog database that --database names."""
+    warehouse.publish()
+    return warehouse.spark.sql(f"SHOW VIEWS IN `{warehouse.database}`")
+
+
 def _superseded(warehouse: Warehouse, _: argparse.Namespace) -> str:
     """List the folders of replaced and unfinished writes, which are safe to delete."""
     return "\n".join(warehouse.superseded())
@@ -101,6 +108,7 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reachwise")
     parser.add_argument("--warehouse", required=True, help="folder of the tables and models")
+    parser.add_argument("--database", help="catalog database in which to publish the tables")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=50, help="rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -119,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
     run.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)
     run.add_argument("--seed", type=int, default=SEED)
+    run.add_argument("--encoding", choices=ENCODINGS, default=RunSettings.encoding)
 
     load = command(_load)
     load.add_argument("source", choices=DATA_SOURCES)
@@ -126,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     load.add_argument("--mode", choices=WRITE_MODES, default="replace")
     load.add_argument("--single-lines", action="store_true", help="no CSV record spans lines")
+    load.add_argument("--strict-quotes", action="store_true", help="CSV is quoted as in RFC 4180")
+    load.add_argument("--bucket-by", help="key column by which rows will be looked up")
     load.add_argument("--json-fields", nargs="+", help="the fields to read, which saves a scan")
 
     adopt = command(_adopt)
@@ -143,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_diagnose)
     command(_tables)
+    command(_publish)
     command(_superseded)
     command(_sql).add_argument("text")
     command(_export).add_argument("table")

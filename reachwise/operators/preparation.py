@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
 from reachwise.functions.features import (
     calendar_parts,
@@ -38,6 +39,9 @@ from reachwise.session import in_parallel
 
 AGE = "audience_age"
 TIMESTAMP = "post_timestamp"
+CATEGORY_VECTOR = "category_vector"
+# Categories become either a 0/1 column each, or together one sparse vector.
+ENCODINGS = ("columns", "vector")
 
 Medians = Mapping[str, float | None]
 # For each text column, the name of the 0/1 column of each of its values.
@@ -201,7 +205,7 @@ def indicator_names(categories: DataFrame) -> Indicators:
 
     Spark ignores case in column names, so ``Video`` and ``VIDEO`` are told apart by a number.
     The more frequent spelling keeps the plain name. The values become part of a table's layout, so
-    this is the one step that fetches them; ``category_flags`` does without.
+    this is the one step that fetches them; ``category_vectors`` does without.
     """
     taken: set[str] = set()
 
@@ -251,19 +255,71 @@ def category_flags(
     return posts
 
 
-def prepare(posts: DataFrame, state: PreparationState, target: str | None = "reach") -> DataFrame:
+def category_positions(categories: DataFrame) -> DataFrame:
+    """Each ``column_name`` and ``entry`` with its ``position`` from 0, in code point order."""
+    order = ["column_name", "entry"]
+    marks = {"range": F.spark_partition_id(), "n": F.lit(1)}
+    ranges = computed(categories.repartitionByRange(*order).withColumns(marks))
+    ranked = with_running_sums(ranges, [], F.col("range"), order, ["n"])
+    return ranked.selectExpr(*order, "int(n_so_far - 1) AS position")
+
+
+def category_vectors(posts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Add ``category_vector``, the row of all 0/1 indicators in sparse form.
+
+    It has the ``size`` of the row and the ascending ``indices`` of its ones, which are those of
+    ``category_positions``. A value that was not learned has none. The categories stay a table, so
+    there may be any number of them.
+    """
+    positions = Lookup.of(category_positions(categories))
+    sizes = dict(positions.frame.groupBy("column_name").count().collect())
+    present, located = [name for name in sorted(sizes) if name in posts.columns], posts
+    for name in present:
+        entries = (F.col("entry").alias("_entry"), F.col("position").alias(f"_at_{name}"))
+        own = positions.frame.where(F.col("column_name") == name).select(*entries)
+        # Among very many categories, those of most columns are still few enough to broadcast.
+        lookup = Lookup(own, small=True) if positions.small else Lookup.of(own)
+        named = located.withColumn("_entry", F.coalesce(name, F.lit(MISSING_TEXT)))
+        located = lookup.attach_to(named, ["_entry"])
+    indices = F.array_compact(F.array(*(f"_at_{name}" for name in present)).cast("array<int>"))
+    vector = F.struct(F.lit(sum(sizes.values())).alias("size"), indices.alias("indices"))
+    return located.select(*posts.drop(CATEGORY_VECTOR).columns, vector.alias(CATEGORY_VECTOR))
+
+
+def as_ml_vector(column: str = CATEGORY_VECTOR) -> Column:
+    """A category vector as an MLlib ``SparseVector``. Only a JSON reader makes one in the JVM."""
+    size, indices = F.col(column)["size"], F.col(column)["indices"]
+    ones = F.array_repeat(F.lit(1.0), F.size(indices))
+    fields = {"type": F.lit(0), "size": size, "indices": indices, "values": ones}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(sparse)), StructType().add("vector", VectorUDT())).vector
+
+
+def prepare(
+    posts: DataFrame,
+    state: PreparationState,
+    target: str | None = "reach",
+    encoding: str = "columns",
+) -> DataFrame:
     """Apply every preparation step whose input exists. No row is dropped."""
+    if encoding not in ENCODINGS:
+        raise ValueError(f"The encoding is one of {ENCODINGS}, not {encoding!r}")
     if TIMESTAMP in posts.columns:
         posts = add_calendar(posts)
     featured = add_density(add_features(fill_all_missing(posts, state.medians), target), state.age)
+    if encoding == "vector" and state.categories is not None:
+        return category_vectors(featured, state.categories)
     present = {name: found for name, found in state.indicators.items() if name in posts.columns}
     return one_hot(featured, present)
 
 
 def essential_columns(prepared: DataFrame, state: PreparationState) -> DataFrame:
     """Keep what training and validation read: id, segment, features, targets and indicators."""
-    indicators = [n for names in state.indicators.values() for n in names.values()]
     present = set(prepared.columns)
+    if CATEGORY_VECTOR in present:
+        indicators = [CATEGORY_VECTOR]
+    else:
+        indicators = [n for names in state.indicators.values() for n in names.values()]
     return prepared.select(*(c for c in [*PROCESSED_COLUMNS, *indicators] if c in present))
 
 

@@ -54,6 +54,7 @@ class RunSettings:
     train_percent: float = 70.0
     seed: int = SEED
     forest: ForestSettings = DEFAULT_FOREST
+    encoding: str = "vector"
 
 
 @dataclass(frozen=True)
@@ -109,14 +110,16 @@ class _Run:
                 writes=(test_raw,),
             ),
             "preprocess_train": _Stage(
-                lambda rows: prepare_training_set(warehouse, rows),
+                lambda rows: prepare_training_set(warehouse, rows, settings.encoding),
                 reads=(train_raw,),
                 writes=(train_set, STATE_TABLE),
+                settings=(settings.encoding,),
             ),
             "preprocess_test": _Stage(
-                lambda rows: prepare_held_out_set(warehouse, rows),
+                lambda rows: prepare_held_out_set(warehouse, rows, settings.encoding),
                 reads=(test_raw, STATE_TABLE),
                 writes=(test_set,),
+                settings=(settings.encoding,),
             ),
             "train": _Stage(
                 self._train, reads=(train_set,), writes=(_MODEL,), settings=(settings.forest,)

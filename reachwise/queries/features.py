@@ -58,6 +58,15 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("post_id", *flags, f"{unseen} AS n_unseen")
 
 
+def sparse_category_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out post's indicators as the places of their ones, for any number of categories."""
+    inputs = Inputs(spark, data_dir)
+    columns = [*CATEGORIES, "influencer_id", "campaign_id"]
+    categories = preparation.learn_categories(inputs.train, columns)
+    encoded = preparation.category_vectors(inputs.test.select("post_id", *columns), categories)
+    return encoded.select("post_id", f"{preparation.CATEGORY_VECTOR}.*")
+
+
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour, weekday and weekend flag of times given as text; null where the text is unreadable."""
     posts = Inputs(spark, data_dir).table("base_posts")

@@ -53,6 +53,18 @@ SELECT *, {each("(@_flags NOT LIKE '%1%')::INT", _CATEGORIES, " + ")} AS n_unsee
 )
 """
 
+_LABELS = (*_CATEGORIES, "influencer_id", "campaign_id")
+_LABELLED = each("{column_name: '@', entry: coalesce(@, 'None')}", _LABELS)
+
+SPARSE_CATEGORY_VECTORS = f"""
+SELECT post_id, len(known)::INT AS size,
+    list_sort([list_position(known, own) - 1 FOR own IN [{_LABELLED}] IF own IN known]) AS indices
+FROM test_posts, (
+    SELECT list_sort(list(DISTINCT category)) AS known
+    FROM (SELECT unnest([{_LABELLED}]) AS category FROM train_posts)
+)
+"""
+
 TEMPORAL_FEATURES = f"""
 SELECT {SEGMENT}, post_timestamp AS timestamp_text, {parsed_time("post_timestamp")} AS posted_at,
     hour(posted_at)::INT AS hour_of_day, (isodow(posted_at) - 1)::INT AS day_of_week,

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from reachwise.frames import union_all
@@ -88,6 +89,20 @@ def test_thousands_of_categories_are_learned_saved_and_encoded(spark, warehouse,
     assert [flags[value] for value in sorted(flags)] == expected
 
 
+def test_the_sparse_vector_has_the_ones_of_the_indicator_columns(spark, awkward_dir, request):
+    inputs = Inputs(spark, awkward_dir)
+    state = preparation.learn_state(inputs.train, numbers=[])
+    names = [name for own in state.indicators.values() for name in own.values()]
+    flagged = preparation.one_hot(inputs.test, state.indicators)
+    encoded = preparation.category_vectors(flagged, state.categories)
+    for *flags, vector in encoded.select(*names, preparation.as_ml_vector()).collect():
+        assert isinstance(vector, SparseVector) and vector.toArray().tolist() == flags
+    request.getfixturevalue("tiny_broadcasts")
+    shown = ("post_id", "category_vector.*")
+    joined = preparation.category_vectors(inputs.test, state.categories)
+    assert_same_rows(joined.select(*shown), encoded.select(*shown))
+
+
 def test_the_state_survives_saving(spark, warehouse):
     counts = [("platform", entry, 2) for entry in ("", "median", "Twitter ")]
     categories = frame(spark, "column_name string, entry string, n_rows long", counts)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachwise import cli
+from reachwise.operators import preparation
 from reachwise.operators.forests import ForestSettings
+from reachwise.operators.metrics import scorecard
 from reachwise.operators.ranges import Range
 from reachwise.operators.scoring import SCORE, EngagementModel
 from reachwise.plans import stages
@@ -26,7 +28,7 @@ from tests.planted import planted_posts
 
 @pytest.fixture(scope="module")
 def settings(tiny_dir):
-    return RunSettings(f"{tiny_dir}/base_posts.parquet", forest=ForestSettings(5, 4, 4))
+    return RunSettings(f"{tiny_dir}/base_posts.parquet", forest=ForestSettings(5, 4))
 
 
 @pytest.fixture(scope="module")
@@ -150,6 +152,27 @@ def test_training_copes_with_thousands_of_categories(spark, warehouse, settings,
     assert fitted.keys() == by_key(linear_weights(spark, small_dir), *SEGMENT).keys()
 
 
+def test_training_on_a_hundred_thousand_categories_fetches_none(
+    spark, warehouse, settings, monkeypatch
+):
+    monkeypatch.delattr(preparation, "indicator_names")
+    raw = planted_posts(spark, 100_000).selectExpr("*", "concat('mood ', post_id) AS sentiment")
+    prepare_training_set(warehouse, raw, encoding="vector")
+    vectors = warehouse.read_stage("train").select("category_vector.*")
+    found = vectors.selectExpr("max(size)", "min(size(indices))", "count(DISTINCT indices[2])")
+    assert found.first() == (100_005, 3, 100_000)
+    assert column(train(warehouse, settings=settings.forest), "n_samples") == [25_000] * 4
+
+
+def test_the_observed_verdict_is_that_of_the_stored_scores(spark, warehouse, tiny_dir):
+    inputs = Inputs(spark, tiny_dir)
+    model, posts = EngagementModel(inputs.saved_weights), inputs.usable(inputs.test)
+    for rows in (posts, posts.where("false")):
+        verdict = validate(warehouse, model, rows)
+        expected = scorecard(warehouse.read(SCORED_TABLE), SCORE, "reach_log")
+        assert_same_rows(verdict.select(*expected.columns), expected)
+
+
 def test_clipping_and_calibration_can_be_switched(spark, warehouse, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     old_model, posts = EngagementModel(inputs.table("legacy_weights")), inputs.usable(inputs.test)
