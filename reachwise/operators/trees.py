@@ -85,7 +85,7 @@ def grow_trees(
         levels.append((np.where(splits, chosen, LEAF), number, left, left + splits.sum()))
 
         side = np.zeros(len(y), np.int8)
-        side[ranked.take(along)] = splits.repeat(sizes) << (places > cuts.repeat(sizes))
+        side[ranked.take(along)] = splits.repeat(sizes) * (1 + (places > cuts.repeat(sizes)))
         sides = side.take(order).ravel()
         order = np.hstack([order.compress(sides == which).reshape(len(x), -1) for which in (1, 2)])
         n_left = (cuts + 1 - starts)[splits]
@@ -98,16 +98,18 @@ def grow_trees(
 def apply_trees(packed: bytes, n_trees: int, x: np.ndarray) -> np.ndarray:
     """For each column of ``x``, a row with the prediction of each tree."""
     nodes = np.frombuffer(packed, NODE)
-    inputs, numbers = nodes["input"].astype(int), nodes["number"].copy()
+    starts, numbers = nodes["input"].astype(int) * x.shape[1], nodes["number"].copy()
     children = np.column_stack([nodes["left"], nodes["right"]]).astype(int).ravel()
     at, rows = np.divmod(np.arange(n_trees * x.shape[1]), x.shape[1])
-    moving, flat = np.flatnonzero(inputs[at] != LEAF), x.ravel()
+    votes, moving, flat = np.empty(len(at)), np.arange(len(at)), x.ravel()
     while len(moving):
-        here = at[moving]
-        is_above = flat[inputs[here] * x.shape[1] + rows[moving]] > numbers[here]
-        at[moving] = here = children[2 * here + is_above]
-        moving = moving[inputs[here] != LEAF]
-    return numbers[at].reshape(n_trees, -1).T
+        start, number = starts.take(at), numbers.take(at)
+        if len(arrived := np.flatnonzero(start < 0)):
+            votes[moving.take(arrived)], going = number.take(arrived), np.flatnonzero(start >= 0)
+            state = (moving, at, rows, start, number)
+            moving, at, rows, start, number = (values.take(going) for values in state)
+        at = children.take(2 * at + (flat.take(start + rows) > number))
+    return votes.reshape(n_trees, -1).T
 
 
 def _inputs_to_try(x, order, starts, sizes, n_inputs: int | None, rng) -> tuple[np.ndarray, ...]:

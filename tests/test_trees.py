@@ -68,6 +68,13 @@ def test_a_cut_without_gain_and_adjacent_numbers_do_not_stop_a_tree():
     assert apply_trees(packed, 1, x)[:, 0].tolist() == y.tolist()
 
 
+def test_a_task_can_take_as_many_rows_as_it_is_given():
+    x = np.arange(forests.ROWS_PER_TASK, dtype=float)[None]
+    y, draws = 1.0 * (x[0] > 1234), np.ones(x.shape, int)
+    packed, *_ = grow_trees(x, y, draws, SplitRule(), np.random.default_rng(0))
+    assert (apply_trees(packed, 1, x)[:, 0] == y).all()
+
+
 def test_twin_inputs_share_the_credit():
     x = np.tile(np.arange(20.0), (2, 1))
     draws = np.ones((200, 20), int)
