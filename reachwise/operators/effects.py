@@ -1,9 +1,7 @@
 """Telling apart what creators and what campaigns add to reach.
 
 The effects are a ridge regression with one unknown per creator and per campaign, far too many for a
-matrix. The posts are reduced to one row per pair of the two. Given the creators' effects, each
-campaign's follows directly, so conjugate gradients solve for the creators' alone. Every step is two
-joins with the pairs.
+matrix. ``sparse_ridge`` solves it, with the two ids as a post's traits.
 """
 
 from collections.abc import Sequence
@@ -11,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.operators.gradients import solve_on_table
 from reachwise.operators.lookup import attach
+from reachwise.operators.sparse_ridge import fit_ridge
 from reachwise.schema import SEGMENT, require_columns
-from reachwise.sources.scratch import keeps_only_result, materialize
 
-# The penalty makes the length of the residual a bound on the error of all effects together.
-TOLERANCE = 1e-9
+_IDS = {"creator": "influencer_id", "campaign": "campaign_id"}
 
 
-@keeps_only_result
 def creator_and_campaign_effects(
     posts: DataFrame, target: str = "reach_log", keys: Sequence[str] = SEGMENT
 ) -> DataFrame:
@@ -29,38 +24,10 @@ def creator_and_campaign_effects(
     The two effects explain how far a post's target lies above the mean of its group. They minimize
     the squared residuals plus the squared effects. A null id has no effect.
     """
-    require_columns(posts, [*keys, "influencer_id", "campaign_id", target])
+    require_columns(posts, [*keys, *_IDS.values(), target])
     posts = posts.dropna(subset=[*keys, target])
     means = posts.groupBy(*keys).agg(F.avg(target).alias("_mean"))
-    ids = (F.col("influencer_id").alias("creator"), F.col("campaign_id").alias("campaign"))
-    sums = (F.expr("count(*) AS n"), F.expr(f"sum(`{target}` - _mean) AS excess"))
-    pairs = materialize(attach(posts, means, keys).groupBy(*ids).agg(*sums), "pairs")
-
-    def totals(kind: str) -> DataFrame:
-        own = pairs.dropna(subset=kind).groupBy(kind)
-        return materialize(own.agg(F.expr("sum(n) n_rows"), F.expr("sum(excess) excess")), kind)
-
-    def pull(values: DataFrame, source: str, onto: DataFrame, kind: str) -> DataFrame:
-        """Add to ``onto`` the sum over its posts of the other side's ``value``."""
-        reached = pairs.dropna().join(values, source).groupBy(kind)
-        pulled = reached.agg(F.expr("sum(n * value) AS pull"))
-        return onto.join(pulled, kind, "left").fillna(0, ["pull"])
-
-    creators, campaigns = totals("creator"), totals("campaign")
-
-    def with_product(state: DataFrame) -> DataFrame:
-        """Add the creators' equations applied to the ``guess``, with the campaigns eliminated."""
-        guesses = state.selectExpr("creator", "guess AS value")
-        answers = pull(guesses, "creator", campaigns, "campaign")
-        answers = answers.selectExpr("campaign", "pull / (n_rows + 1) AS value")
-        product = F.expr("(n_rows + 1) * guess - pull")
-        return pull(answers, "campaign", state, "creator").withColumn("product", product)
-
-    alone = campaigns.selectExpr("campaign", "excess / (n_rows + 1) AS value")
-    start = pull(alone, "campaign", creators, "creator")
-    start = start.selectExpr("creator", "n_rows", "n_rows + 1 diagonal", "excess - pull residual")
-    solved = solve_on_table(start, with_product, TOLERANCE)
-    rest = pull(solved.selectExpr("creator", "effect AS value"), "creator", campaigns, "campaign")
-    return solved.selectExpr("'creator' AS kind", "creator AS entity_id", "n_rows", "effect").union(
-        rest.selectExpr("'campaign'", "campaign", "n_rows", "(excess - pull) / (n_rows + 1)")
-    )
+    both = ", ".join(f"struct('{kind}' AS kind, {own} AS entity_id)" for kind, own in _IDS.items())
+    traits = f"filter(array({both}), trait -> trait.entity_id IS NOT NULL) AS traits"
+    rows = attach(posts, means, keys).selectExpr(traits, f"`{target}` - _mean AS y")
+    return fit_ridge(rows, penalty=1).select("trait.*", "n_rows", "effect")

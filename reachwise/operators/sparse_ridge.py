@@ -7,7 +7,7 @@ broadcast if the traits are counted to be few enough, and otherwise by a join.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,35 +22,33 @@ from reachwise.sources.scratch import keeps_only_result, materialize
 # A vector of this many effects takes 32 MB.
 BROADCAST_TRAITS = 4_000_000
 ENTRIES_PER_TASK = 2_000_000
-# Bounds the length of the residual. Divided by the penalty, that about bounds the effects' error.
-TOLERANCE = 1e-8
+# The length of the residual, divided by the penalty, about bounds the error of all the effects.
+TOLERANCE = 1e-9
 
 
 @keeps_only_result
-def fit_ridge(rows: DataFrame, intercept: Column, penalty: float) -> DataFrame:
+def fit_ridge(rows: DataFrame, penalty: float, intercept: Column | None = None) -> DataFrame:
     """From rows of distinct ``traits`` and a ``y``: each ``trait``, its ``n_rows`` and ``effect``.
 
     The effects minimize the squared errors plus ``penalty`` times their own squares. ``intercept``
-    names one more trait, which every row has and which is not penalized.
+    may name one more trait, which every row has and which is not penalized.
     """
     if penalty <= 0:
         raise ValueError(f"Only a positive penalty gives unique effects, not {penalty}")
-    traits = F.array_append("traits", intercept).alias("traits")
-    numbered = rows.select(traits, "y", F.monotonically_increasing_id().alias("row"))
+    if intercept is not None:
+        rows = rows.withColumn("traits", F.array_append("traits", intercept))
+    numbered = rows.select("traits", "y", F.monotonically_increasing_id().alias("row"))
     rows = materialize(numbered, "traits")
     entries = rows.select("row", "y", F.explode("traits").alias("trait"))
     sums = entries.groupBy("trait").agg(F.expr("count(*) n_rows"), F.expr("sum(y) residual"))
     own_penalty = F.when(F.col("trait") == intercept, 0.0).otherwise(float(penalty))
     added = {"diagonal": F.col("n_rows") + own_penalty, "id": F.monotonically_increasing_id()}
     equations = materialize(sums.withColumns(added), "equations")
-    if equations.count() <= BROADCAST_TRAITS:
-        solved = _solve_by_broadcast(entries, equations)
-    else:
-        solved = _solve_by_joins(entries, equations)
-    return solved.select("trait", "n_rows", "effect")
+    solve = _solve_by_broadcast if equations.count() <= BROADCAST_TRAITS else _solve_by_joins
+    return solve(entries, equations, TOLERANCE * penalty).select("trait", "n_rows", "effect")
 
 
-def _solve_by_joins(entries: DataFrame, equations: DataFrame) -> DataFrame:
+def _solve_by_joins(entries: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
     """The entries of a frequent trait are salted into shards, each with a copy of its guess."""
     n_shards = F.ceil(F.col("n_rows") / ENTRIES_PER_TASK)
     frequent = equations.where(n_shards > 1).select("trait", n_shards.alias("n_shards"))
@@ -64,13 +62,13 @@ def _solve_by_joins(entries: DataFrame, equations: DataFrame) -> DataFrame:
         pulled = state.join(by_trait.agg(F.sum("fit").alias("pull")), "trait")
         return pulled.withColumn("product", F.expr("pull + (diagonal - n_rows) * guess"))
 
-    return solve_on_table(equations, with_product, TOLERANCE)
+    return solve_on_table(equations, with_product, tolerance)
 
 
-def _solve_by_broadcast(entries: DataFrame, equations: DataFrame) -> DataFrame:
+def _solve_by_broadcast(entries: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
     spark = entries.sparkSession
     fetched = equations.drop("trait").toArrow().sort_by("id")
-    ids, n_rows, right_side, diagonal = (
+    ids, n_rows, residual, diagonal = (
         fetched[name].to_numpy() for name in ("id", "n_rows", "residual", "diagonal")
     )
 
@@ -80,10 +78,15 @@ def _solve_by_broadcast(entries: DataFrame, equations: DataFrame) -> DataFrame:
     places = with_values(place=np.arange(len(ids), dtype=np.int32)).select("trait", "place")
     by_row = attach(entries, places, ["trait"]).groupBy("row")
     design = by_row.agg(F.collect_list("place").alias("places")).drop("row")
+    effects, direction, agreement = np.zeros(len(ids)), np.zeros(len(ids)), math.inf
     with cached(design.repartition(math.ceil(n_rows.sum() / ENTRIES_PER_TASK) or 1)) as design:
-        effects = _conjugate_gradients(
-            lambda guess: _pull(design, guess) + (diagonal - n_rows) * guess, right_side, diagonal
-        )
+        while np.linalg.norm(residual) > tolerance:
+            guess, earlier = residual / diagonal, agreement
+            agreement = residual @ guess
+            direction = guess + agreement / earlier * direction
+            change = _pull(design, direction) + (diagonal - n_rows) * direction
+            step = agreement / (direction @ change)
+            effects, residual = effects + step * direction, residual - step * change
     return with_values(effect=effects)
 
 
@@ -103,17 +106,3 @@ def _pull(design: DataFrame, guess: np.ndarray) -> np.ndarray:
     places, pulls = (column.to_numpy() for column in sums.toArrow().columns)
     shared.destroy()
     return np.bincount(places, pulls, len(guess))
-
-
-def _conjugate_gradients(
-    times_matrix: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    solution, direction, agreement = np.zeros(len(residual)), np.zeros(len(residual)), math.inf
-    while np.linalg.norm(residual) > TOLERANCE:
-        guess, earlier = residual / diagonal, agreement
-        agreement = residual @ guess
-        direction = guess + agreement / earlier * direction
-        change = times_matrix(direction)
-        step = agreement / (direction @ change)
-        solution, residual = solution + step * direction, residual - step * change
-    return solution

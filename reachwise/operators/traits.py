@@ -41,7 +41,7 @@ def fit_trait_effects(
     """
     require_columns(posts, [*TRAIT_COLUMNS, target])
     rows = posts.dropna(subset=target).select(traits().alias("traits"), F.col(target).alias("y"))
-    effects = fit_ridge(rows, _trait(INTERCEPT, F.lit("")), penalty)
+    effects = fit_ridge(rows, penalty, intercept=_trait(INTERCEPT, F.lit("")))
     return effects.select("trait.*", "n_rows", "effect")
 
 

@@ -53,7 +53,7 @@ def test_too_many_traits_for_a_broadcast_reach_the_same_optimum(spark, monkeypat
     rng = np.random.default_rng(0)
     sets, y = [set(rng.choice(list("abcd"), n % 4).tolist()) for n in range(60)], rng.random(60)
     rows = frame(spark, "traits array<string>, y double", zip(map(list, sets), y))
-    effects = dict(fit_ridge(rows, F.lit(""), 2).drop("n_rows").collect())
+    effects = dict(fit_ridge(rows, 2, intercept=F.lit("")).drop("n_rows").collect())
     found = [sum(effects[trait] for trait in ["", *own]) for own in sets]
     assert found == pytest.approx(ridge_predictions(sets, y, sets, 2), abs=1e-8)
 
