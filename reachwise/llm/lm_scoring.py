@@ -26,15 +26,18 @@ from reachwise.llm.blocks import (
 )
 from reachwise.llm.documents import text_of
 from reachwise.llm.frequent import most_frequent
-from reachwise.llm.maxent import SHORTLIST, WIDTH, Descent, Parameters, Tokens, rare_classes
+from reachwise.llm.maxent import SHORTLIST, WIDTH, Parameters, Tokens, hashed_leaves
 from reachwise.sources.scratch import keeps_only_result, materialize
 
 # The counts of at most this many tokens are broadcast. Those of all others are joined.
 BROADCAST_TOKENS = 2**19
 
-# Weight changes are summed as multiples of this, which is exact in any order and packs well.
-_CHANGE_STEP = 2.0**-8
-_PARTIAL = "n_tokens long, n_known long, log_counts double, score double, unlisted array<long>"
+# Expected counts are summed as multiples of this, which is exact in any order and packs well.
+_COUNT_STEP = 2.0**-8
+# The precision of a Gaussian prior on each weight. It damps those that few tokens reach.
+_PRIOR = 6.0
+_PARTIAL = """n_tokens long, n_known long, log_counts double, score double,
+              unlisted array<long>, if_known array<float>"""
 
 
 @dataclass(frozen=True)
@@ -49,37 +52,41 @@ def train_language_model(
     docs: DataFrame,
     n_steps: int = 2,
     hash_bits: int = 13,
-    learning_rate: float = 0.3,
+    levels: int = 3,
+    learning_rate: float = 0.6,
     broadcast_tokens: int = BROADCAST_TOKENS,
     text_col: str = "text",
 ) -> LanguageModel:
     """Count all tokens, then fit the feature weights in one epoch over all texts.
 
-    The epoch has ``n_steps`` steps, each on its share of the texts. In a step, every task starts
-    from the current weights and runs mini-batch gradient descent on its partition. Spark then
-    averages each row's changes, weighted by how often each task used it (iterative parameter
-    mixing). So the weights, unlike the counts, depend a little on how the texts are partitioned.
-    Each feature has ``2 ** hash_bits`` rows in each of the two softmaxes.
+    The epoch has ``n_steps`` steps, each on the share of the texts that their hash assigns to it.
+    Spark sums the tasks' gradients, and each weight moves by its gradient over the curvature seen
+    so far (a diagonal online Newton step). So the model does not depend on the partitioning, beyond
+    rounding. Each feature has ``2 ** (hash_bits + 1)`` rows of weights, and the tree of classes
+    about ``32 ** levels * 16`` leaves.
 
     A null or empty text is one end token, repeated rows count as often as they occur, and an empty
     table gives a model to which every token is unknown.
     """
+    if levels < 1:
+        raise ValueError("The tree of classes has at least one level")
     texts = docs.select(text_of(text_col).alias("text"))
-    vocabulary = materialize(_count_tokens(texts), "vocabulary")
-    totals = vocabulary.groupBy("rare_class").agg(F.sum("count"), F.count("*")).collect()
-    counts, distinct = np.zeros((2, WIDTH), np.int64)
-    for rare_class, n_tokens, n_distinct in totals:
-        counts[rare_class], distinct[rare_class] = n_tokens, n_distinct
+    vocabulary = materialize(_count_tokens(texts, levels), "vocabulary")
+    totals = vocabulary.groupBy("leaf").agg(F.sum("count"), F.count("*")).toArrow()
+    leaves, counts, distinct = (column.to_numpy() for column in totals.columns)
 
     listed = most_frequent(vocabulary, broadcast_tokens).toArrow()
     if len(listed) < SHORTLIST:
         listed = vocabulary.orderBy(F.desc("count"), "token").limit(SHORTLIST).toArrow()
     listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
-    columns = (listed[name].to_numpy() for name in ("token", "count", "rare_class"))
-    parameters = Parameters(*columns, counts + distinct, hash_bits)
+    columns = (listed[name].to_numpy() for name in ("token", "count", "leaf"))
+    mass = np.bincount(leaves, counts + distinct, WIDTH ** (levels + 1)).astype(float)
+    parameters, curvature = Parameters(*columns, mass, hash_bits, levels), _PRIOR
     for step in range(n_steps):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_steps)) == step)
-        _mix_in_changes(own, parameters, learning_rate)
+        observed, expected = _feature_counts(own, parameters)
+        curvature += (observed + expected) / 2
+        parameters.weights += learning_rate * (observed - expected) / curvature
     vocabulary = vocabulary.select("token", "count")
     return LanguageModel(vocabulary, int(counts.sum()), int(distinct.sum()), parameters)
 
@@ -104,62 +111,63 @@ def score_texts(
     numbered = partial.drop("text").withColumn("row", F.monotonically_increasing_id())
     partial = materialize(numbered, "partial-scores")
 
+    log_count = F.log10(F.col("count") + 1)
     rest = (
-        partial.select("row", F.explode("unlisted").alias("token"))
-        .join(model.vocabulary, "token")
+        partial.select("row", F.inline(F.arrays_zip("unlisted", "if_known")))
+        .join(model.vocabulary, F.col("unlisted") == F.col("token"))
         .groupBy("row")
-        .agg(F.count("*").alias("n_more"), F.sum(F.log10(F.col("count") + 1)).alias("more"))
+        .agg(F.count("*"), F.sum(log_count), F.sum(log_count + F.col("if_known")))
+        .toDF("row", "n_more", "more", "more_score")
     )
-    n_tokens, more = F.col("n_tokens"), F.col("more")
+    n_tokens, more, score = F.col("n_tokens"), F.col("more"), F.col("score") + F.col("more_score")
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     return (
         partial.join(rest, "row", "left")
-        .fillna(0, ["n_more", "more"])
+        .fillna(0, ["n_more", "more", "more_score"])
         .select(
             F.col("id").alias(id_col),
             n_tokens,
             (F.col("n_known") + F.col("n_more")).alias("n_known"),
             (F.col("log_counts") + more - n_tokens * log_total).alias("base_score"),
-            (F.col("score") + more).alias("score"),
-            F.pow(10.0, -(F.col("score") + more) / n_tokens).alias("perplexity"),
+            score.alias("score"),
+            F.pow(10.0, -score / n_tokens).alias("perplexity"),
         )
     )
 
 
-def _count_tokens(texts: DataFrame) -> DataFrame:
+def _count_tokens(texts: DataFrame, levels: int) -> DataFrame:
     def count(block: pa.RecordBatch) -> Iterator[Columns]:
         tokens = Tokens.of(block["text"])
         places, distinct = pd.factorize(tokens.hashes)
-        initials = np.zeros(len(distinct), np.int32)
-        initials[places] = tokens.initials
-        yield {"token": distinct, "rare_class": rare_classes(initials), "n": np.bincount(places)}
+        leaves = np.zeros(len(distinct), np.int64)
+        leaves[places] = hashed_leaves(tokens, levels)
+        yield {"token": distinct, "leaf": leaves, "n": np.bincount(places)}
 
-    partial = map_blocks(texts, "token long, rare_class int, n long", count, 2 * BLOCK_BYTES)
-    return partial.groupBy("token").agg(
-        F.sum("n").alias("count"), F.min("rare_class").alias("rare_class")
-    )
+    partial = map_blocks(texts, "token long, leaf long, n long", count, 2 * BLOCK_BYTES)
+    return partial.groupBy("token").agg(F.sum("n").alias("count"), F.min("leaf").alias("leaf"))
 
 
-def _mix_in_changes(texts: DataFrame, parameters: Parameters, learning_rate: float) -> None:
+def _feature_counts(texts: DataFrame, parameters: Parameters) -> tuple[np.ndarray, np.ndarray]:
+    """The ``feature_counts`` of all these texts. Each task sends its sums for the rows it used."""
     shared = share(texts.sparkSession, parameters)
-    outcomes = [f"outcome_{number}" for number in range(WIDTH)]
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        descent = Descent(shared.value, learning_rate)
-        for block in text_blocks(batches, BLOCK_BYTES // 2):
-            descent.learn(Tokens.of(block["text"]))
-        rows = np.flatnonzero(descent.visits)
-        steps = np.rint((descent.weights - shared.value.weights)[rows] / _CHANGE_STEP)
-        changes = dict(zip(outcomes, steps.T.astype(np.int32, order="C")))
-        yield {"row": rows, "visits": descent.visits[rows], **changes}
-
-    layout = ", ".join(["row int", "visits long", *(f"{name} int" for name in outcomes)])
-    means = ((F.sum(F.col(name) * F.col("visits")) / F.sum("visits")) for name in outcomes)
-    by_row = map_partitions(texts, layout, descend).groupBy("row")
-    mixed = by_row.agg(F.array(*means).cast("array<float>").alias("steps")).toArrow()
-    steps = mixed["steps"].combine_chunks().flatten().to_numpy().reshape(-1, WIDTH)
-    parameters.weights[mixed["row"].to_numpy()] += steps * _CHANGE_STEP
+    cells = [f"cell_{number}" for number in range(2 * WIDTH)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        observed, expected = sums = np.zeros((2, *shared.value.weights.shape), np.float32)
+        for block in text_blocks(batches):
+            sums += shared.value.feature_counts(Tokens.of(block["text"]))
+        for rows in np.array_split(np.flatnonzero(observed.any(axis=1)), 16):
+            whole = np.hstack([observed[rows], np.rint(expected[rows] / _COUNT_STEP)])
+            yield {"row": rows, **dict(zip(cells, whole.T.astype(np.int64, order="C")))}
+
+    layout = ", ".join(["row int", *(f"{name} long" for name in cells)])
+    by_row = map_partitions(texts, layout, count).groupBy("row")
+    summed = by_row.agg(F.array(*map(F.sum, cells)).cast("array<float>").alias("sums")).toArrow()
     shared.destroy()
+    sums = np.zeros((len(parameters.weights), len(cells)), np.float32)
+    values = summed["sums"].combine_chunks().flatten().to_numpy()
+    sums[summed["row"].to_numpy()] = values.reshape(-1, len(cells))
+    return sums[:, :WIDTH], sums[:, WIDTH:] * _COUNT_STEP
 
 
 def _score(texts: pa.Array, parameters: Parameters) -> Columns:
@@ -167,11 +175,12 @@ def _score(texts: pa.Array, parameters: Parameters) -> Columns:
     ranks = parameters.ranks(tokens)
     counts = np.append(parameters.counts, 0)[ranks]
     unlisted_offsets = offsets_of(ranks < 0)[tokens.offsets]
-    logs = parameters.log_probabilities(tokens, ranks)
+    logs, if_known = parameters.log_probabilities(tokens, ranks)
     return {
         "n_tokens": np.diff(tokens.offsets),
         "n_known": np.diff(tokens.offsets - unlisted_offsets),
         "log_counts": reduce_rows(np.log10(counts + 1), tokens.offsets),
         "score": reduce_rows(logs, tokens.offsets) / math.log(10),
         "unlisted": list_array(unlisted_offsets, tokens.hashes[ranks < 0]),
+        "if_known": list_array(unlisted_offsets, (if_known / math.log(10)).astype(np.float32)),
     }

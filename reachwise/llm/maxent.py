@@ -1,15 +1,16 @@
 """The arithmetic of a hashed maximum-entropy language model (Goodman 2001; Mikolov et al. 2011).
 
-    P(token | history) = P(class | history) * P(token | class, history)
+    P(token | history) = P(class | history) * P(subclass | class, history) * ...
 
 Each factor is a softmax over 32 outcomes. Its logits are the outcomes' log unigram shares plus one
 row of weights for each feature of the history: the last token (bigram), the last two (trigram), and
-the tokens two and three back (skips). Features are hashed to rows, so the table has a fixed size.
+the tokens two and three back (skips). Whole tokens are hashed to rows, together with the class in
+which the choice is made, so the table has a fixed size.
 
-The 512 most frequent tokens fill 16 classes. Every other token belongs to one of 16 more classes by
-its initials, its first two bytes, which also stand for it in a history. Within those classes the
-only feature is the token itself, and the maximum-entropy weights are simply its smoothed count, so
-the whole vocabulary is modelled however large it is.
+The 512 most frequent tokens fill 16 classes, and so need only two choices. Every other token is in
+one of 16 more classes by how it begins, and from there a hash of all of it leads through ``levels``
+further choices to a leaf. Tokens that happen to share a leaf divide it by their smoothed counts, so
+the whole vocabulary is modelled however large it is. Each class has a leaf for unknown tokens.
 """
 
 from collections.abc import Iterator
@@ -29,9 +30,10 @@ SHORTLIST = FREQUENT_CLASSES * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END, _END_INITIALS = 0, 2**16
-_BATCH_TOKENS = 2**12
-# AdaGrad's starting sum of squares. It damps the first steps of rows that few tokens reach.
-_DAMPING = 4.0
+_BATCH_TOKENS = 2**11
+_ONE = np.float32(1)
+# The mass of a leaf without a token, which only keeps the logarithms finite.
+_EMPTY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -54,117 +56,122 @@ class Tokens:
         )
 
 
-def rare_classes(initials: np.ndarray) -> np.ndarray:
-    """The class of each token, should it not be among the most frequent."""
-    return FREQUENT_CLASSES + (mix(initials) % (WIDTH - FREQUENT_CLASSES)).view(np.int64)
+def hashed_leaves(tokens: Tokens, levels: int) -> np.ndarray:
+    """The leaf of each token, should it not be among the most frequent.
+
+    In base 32, its digits are the choices that lead there. A second digit of 0 means unknown.
+    """
+    classes = FREQUENT_CLASSES + mix(tokens.initials) % (WIDTH - FREQUENT_CLASSES)
+    per_choice = WIDTH ** (levels - 1)
+    within = per_choice + tokens.hashes.view(np.uint64) % ((WIDTH - 1) * per_choice)
+    return (classes * WIDTH**levels + within).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Events:
-    """Choices of one softmax: the token that made each, its feature rows, prior and outcome."""
+    """Choices at one level: the token that made each, its feature rows, class and outcome."""
 
+    level: int
     tokens: np.ndarray
     rows: np.ndarray
-    priors: np.ndarray
+    classes: np.ndarray
     outcomes: np.ndarray
 
 
 class Parameters:
-    """What a task needs of a model. Its size is set by ``hash_bits`` and the tokens passed in.
+    """What a task needs of a model. Its size is set by the settings and the tokens passed in.
 
-    ``hashes`` and ``counts`` list the most frequent tokens in order. ``rare_mass`` is the sum of
-    count + 1 over the whole vocabulary for each of the ``rare_classes``, ``classes`` the listed
-    tokens' own. Each of those classes also has room for one unknown token.
+    ``hashes``, ``counts`` and ``leaves`` list the most frequent tokens in order. ``mass`` is the
+    sum of count + 1 over the whole vocabulary for each of the ``hashed_leaves``.
     """
 
-    def __init__(self, hashes, counts, classes, rare_mass: np.ndarray, hash_bits: int):
-        self.tokens, self.counts, self.hash_bits = pd.Index(hashes), counts, hash_bits
+    def __init__(self, hashes, counts, leaves, mass: np.ndarray, hash_bits: int, levels: int):
+        self.tokens, self.counts = pd.Index(hashes), counts
+        self.hash_bits, self.levels = hash_bits, levels
         self.weights = np.zeros((2 * len(FEATURES) << hash_bits, WIDTH), np.float32)
 
-        listed = counts[:SHORTLIST] + 1.0
-        within = np.pad(listed, (0, SHORTLIST - len(listed))).reshape(FREQUENT_CLASSES, WIDTH)
-        self.class_mass = rare_mass + 1 - np.bincount(classes[:SHORTLIST], listed, WIDTH)
-        self.class_mass[:FREQUENT_CLASSES] = within.sum(axis=1)
-        mass = np.vstack([within, self.class_mass])
-        with np.errstate(divide="ignore"):
-            self.priors = np.log(mass / mass.sum(axis=1, keepdims=True).clip(1), dtype=np.float32)
+        frequent = counts[:SHORTLIST] + 1.0
+        mass = mass - np.bincount(leaves[:SHORTLIST], frequent, len(mass))
+        mass[np.arange(len(frequent)) * WIDTH ** (levels - 1)] = frequent
+        mass[np.arange(FREQUENT_CLASSES, WIDTH) * WIDTH**levels] = 1
+        mass = mass.clip(_EMPTY)
+        self.log_mass, self.priors = np.log(mass).astype(np.float32), []
+        while len(mass) > 1:
+            outcomes = mass.reshape(-1, WIDTH)
+            mass = outcomes.sum(axis=1)
+            self.priors.insert(0, np.log(outcomes / mass[:, None]).astype(np.float32))
 
     def ranks(self, tokens: Tokens) -> np.ndarray:
         """Each token's place in the list, or -1."""
         return self.tokens.get_indexer(tokens.hashes)
 
-    def log_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
-        """Natural logarithms, with tokens outside the list taken as unknown.
+    def log_probabilities(self, tokens: Tokens, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logarithms, with the tokens outside the list taken as unknown.
 
-        For such a token with count ``c``, the true value is greater by ``log(c + 1)``.
+        If such a token is known after all, with count ``c``, its value is greater by ``log(c + 1)``
+        and by its entry in the second array.
         """
-        is_rare = (ranks < 0) | (ranks >= SHORTLIST)
-        own_mass = np.append(self.counts, 0)[ranks[is_rare]] + 1
-        logs = np.zeros(len(ranks))
-        logs[is_rare] = np.log(own_mass / self.class_mass[rare_classes(tokens.initials[is_rare])])
+        leaves, unknown = self._leaves(tokens, ranks), np.zeros(len(ranks))
+        known = np.log1p(np.append(self.counts, 0)[ranks]) - self.log_mass[leaves]
         for events in self.batches(tokens, ranks):
-            chances = self.softmax(self.weights, events)
-            logs[events.tokens] += np.log(chances[np.arange(len(chances)), events.outcomes])
-        return logs
-
-    def softmax(self, weights: np.ndarray, events: Events) -> np.ndarray:
-        logits = self.priors.take(events.priors, axis=0)
+            chances = self.softmax(events)
+            logs = np.log(chances[np.arange(len(chances)), events.outcomes])
+            known[events.tokens] += logs
+            if events.level < 2:
+                unknown[events.tokens] += np.log(chances[:, 0]) if events.level else logs
+        return np.where(ranks < 0, unknown, known), (known - unknown)[ranks < 0]
+
+    def softmax(self, events: Events) -> np.ndarray:
+        logits = self.priors[events.level].take(events.classes, axis=0)
         for rows in events.rows:
-            logits += weights.take(rows, axis=0)
+            logits += self.weights.take(rows, axis=0)
         chances = np.exp(logits, out=logits)
         chances /= (chances @ np.ones(WIDTH, np.float32))[:, None]
         return chances
 
     def batches(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[Events]:
-        """Every token's choice of a class, then the frequent tokens' choices within their class."""
-        is_frequent = (ranks >= 0) & (ranks < SHORTLIST)
-        classes = np.where(is_frequent, ranks // WIDTH, rare_classes(tokens.initials))
-        symbols = np.where(is_frequent, ranks, SHORTLIST + tokens.initials) + 1
-        histories = np.zeros((len(FEATURES), len(ranks)), np.int64)
-        for history, distances in zip(histories, FEATURES):
-            for distance in distances:
-                earlier = np.roll(symbols, distance)
-                n_without = np.minimum(np.diff(tokens.offsets), distance)
-                earlier[ranges(tokens.offsets[:-1], n_without)] = 0
-                history[:] = history << 20 | earlier
-
-        everyone = np.arange(len(ranks))
-        choices = (
-            (everyone, np.full(len(ranks), FREQUENT_CLASSES), classes),
-            (everyone[is_frequent], classes, ranks % WIDTH),
-        )
-        for level, (choosers, priors, outcomes) in enumerate(choices):
-            regions = (level * len(FEATURES) + np.arange(len(FEATURES)))[:, None] << self.hash_bits
+        """Every token's choices on the way to its leaf, level by level."""
+        leaves, histories = self._leaves(tokens, ranks), _histories(tokens)
+        rare = np.flatnonzero((ranks < 0) | (ranks >= SHORTLIST))
+        for level in range(self.levels + 1):
+            choosers = np.arange(len(ranks)) if level < 2 else rare
+            # The choice of the class has rows of its own, as it gains most from the history.
+            regions = np.arange(len(FEATURES))[:, None] + bool(level) * len(FEATURES)
             for start in range(0, len(choosers), _BATCH_TOKENS):
                 batch = choosers[start : start + _BATCH_TOKENS]
-                keys = (histories[:, batch] << 8 | priors[batch]).astype(np.uint64)
-                rows = (keys * GOLDEN >> 64 - self.hash_bits).astype(np.int64) + regions
-                yield Events(batch, rows, priors[batch], outcomes[batch])
-
-
-class Descent:
-    """A task's own copy of the weights, improved by AdaGrad with one step size for each row."""
-
-    def __init__(self, start: Parameters, learning_rate: float):
-        self.start, self.learning_rate = start, learning_rate
-        self.weights = start.weights.copy()
-        self.visits = np.zeros(len(self.weights), np.int64)
-        self._squares = np.full(len(self.weights), _DAMPING, np.float32)
-
-    def learn(self, tokens: Tokens) -> None:
-        for events in self.start.batches(tokens, self.start.ranks(tokens)):
-            errors = self.start.softmax(self.weights, events)
-            errors[np.arange(len(errors)), events.outcomes] -= 1
-            for rows in events.rows:
-                self._step(rows, errors)
-
-    def _step(self, rows: np.ndarray, errors: np.ndarray) -> None:
-        places, touched = pd.factorize(rows)
-        gradients = np.zeros((len(touched), WIDTH), np.float32)
+                reached = leaves[batch] // WIDTH ** (self.levels - level)
+                classes, outcomes = reached // WIDTH, reached & WIDTH - 1
+                keys = (histories.take(batch, axis=1) ^ mix(classes + WIDTH**level)) * GOLDEN
+                rows = (keys >> 64 - self.hash_bits).view(np.int64) + (regions << self.hash_bits)
+                yield Events(level, batch, rows, classes, outcomes)
+
+    def feature_counts(self, tokens: Tokens) -> np.ndarray:
+        """For each weight, how often its feature and outcome were observed, and expected.
+
+        The difference is the gradient of the log likelihood.
+        """
+        observed, expected = counts = np.zeros((2, *self.weights.shape), np.float32)
         # Viewed as complex numbers, two outcomes are added in one step.
-        cells = (places[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
-        np.add.at(gradients.view(np.complex64).ravel(), cells, errors.view(np.complex64).ravel())
-        self._squares[touched] += np.einsum("ij,ij->i", gradients, gradients)
-        gradients *= (self.learning_rate / np.sqrt(self._squares[touched]))[:, None]
-        self.weights[touched] -= gradients
-        self.visits[touched] += np.bincount(places)
+        pairs, places = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        for events in self.batches(tokens, self.ranks(tokens)):
+            chances = self.softmax(events).view(np.complex64).ravel()
+            np.add.at(observed.ravel(), (events.rows * WIDTH + events.outcomes).ravel(), _ONE)
+            for rows in events.rows * len(places):
+                np.add.at(pairs, (rows[:, None] + places).ravel(), chances)
+        return counts
+
+    def _leaves(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
+        own = ranks * WIDTH ** (self.levels - 1)
+        return np.where((ranks >= 0) & (ranks < SHORTLIST), own, hashed_leaves(tokens, self.levels))
+
+
+def _histories(tokens: Tokens) -> np.ndarray:
+    """For each feature, a hash of the tokens that it sees. End tokens stand before a text."""
+    histories = np.zeros((len(FEATURES), len(tokens.hashes)), np.uint64)
+    for history, distances in zip(histories, FEATURES):
+        for distance in distances:
+            earlier = np.roll(tokens.hashes.view(np.uint64), distance)
+            n_without = np.minimum(np.diff(tokens.offsets), distance)
+            earlier[ranges(tokens.offsets[:-1], n_without)] = _END
+            history[:] = history * GOLDEN + earlier
+    return histories

@@ -1,13 +1,15 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from reachwise.llm.arrays import GOLDEN, mix
 from reachwise.llm.lm_scoring import score_texts, train_language_model
-from reachwise.llm.maxent import SHORTLIST, Tokens, rare_classes
+from reachwise.llm.maxent import SHORTLIST, Tokens, hashed_leaves
 from tests.helpers import by_key, column
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -68,13 +70,15 @@ def test_context_and_skips_help_on_unseen_texts(spark, model):
 def test_the_probabilities_of_all_tokens_sum_to_one(model, history):
     counts = Counter(word for text in TRAINING for word in tokens_of(text)[:-1])
     unseen = [f"{a}{b}#" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
-    classes = rare_classes(Tokens.of(pa.array([" ".join(unseen)])).initials).tolist()
+    classes = (hashed_leaves(Tokens.of(pa.array([" ".join(unseen)])), 1) // 32).tolist()
     nexts = [*counts, *dict(zip(classes, unseen)).values(), ""]
     tokens = Tokens.of(pa.array([f"{history} {word}" for word in nexts]))
     ranks = model.parameters.ranks(tokens)
     at = tokens.offsets[:-1] + len(history.split())
-    joined = np.where(ranks[at] < 0, [counts[word] + 1 for word in nexts], 1)
-    chances = np.exp(model.parameters.log_probabilities(tokens, ranks)[at]) * joined
+    logs, if_known = model.parameters.log_probabilities(tokens, ranks)
+    bonus, own = np.zeros(len(ranks)), np.array([counts[word] for word in nexts])
+    bonus[ranks < 0] = if_known
+    chances = np.exp(logs[at] + ((ranks[at] < 0) & (own > 0)) * (bonus[at] + np.log1p(own)))
     assert chances.sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -101,3 +105,63 @@ def test_empty_tables(spark, model):
     untrained = train_language_model(documents(spark, []))
     row = score_texts(documents(spark, ["two words"]), untrained).first()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score < 0
+
+
+def test_rare_words_that_begin_alike_predict_rare_words_and_are_told_apart(spark):
+    frequent = " ".join(f"w{number}" for number in range(2 * SHORTLIST))
+    texts = [f"{frequent} {frequent} {n} paris france parma frosinone" for n in range(40)]
+    trained = train_language_model(documents(spark, texts), hash_bits=15)
+    asked = documents(spark, ["paris france parma frosinone", "parma france paris frosinone"])
+    rows = by_key(score_texts(asked, trained), "doc_id")
+    assert rows[0].score > rows[1].score + 1
+
+
+def test_the_model_does_not_depend_on_the_partitioning(spark, model):
+    scattered = train_language_model(documents(spark, TRAINING, n_partitions=32))
+    docs = documents(spark, [patterned(1000)])
+    few, many = (score_texts(docs, own).first() for own in (model, scattered))
+    assert many.score - many.base_score == pytest.approx(few.score - few.base_score, rel=0.005)
+
+
+def plain_choices(text: str, counts: Counter, weights: dict):
+    """For each token, its share of its leaf and its softmaxes, worked out one number at a time."""
+    own = Tokens.of(pa.array([text]))
+    frequent = sorted(counts, key=lambda token: (-counts[token], token))[:SHORTLIST]
+    leaves = {token: token[1] for token in counts} | {t: n * 32**2 for n, t in enumerate(frequent)}
+    masses = [(leaves[token], n + 1) for token, n in counts.items()]
+    masses += [(rare_class * 32**3, 1) for rare_class in range(16, 32)]
+    mass, before = Counter(), [0, 0, 0]
+    for (leaf, size), level in product(masses, range(4)):
+        mass[level, leaf // 32 ** (3 - level)] += size
+    for token in zip(own.hashes.tolist(), hashed_leaves(own, 3).tolist()):
+        leaf, choices = leaves.get(token, token[1] >> 15 << 15), []
+        histories = [before[-1], before[-1] * int(GOLDEN) + before[-2], before[-2], before[-3]]
+        for level in range(4 if token in counts and token not in frequent else 2):
+            node, outcome = divmod(leaf // 32 ** (3 - level), 32)
+            salt = int(mix(np.array([node + 32**level]))[0])
+            slots = [((history ^ salt) * int(GOLDEN) % 2**64) >> 51 for history in histories]
+            rows = [(level > 0, *slot) for slot in enumerate(slots)]
+            logits = [sum(weights.get((row, k), 0) for row in rows) for k in range(32)]
+            odds = [mass[level, 32 * node + k] * math.exp(logit) for k, logit in enumerate(logits)]
+            choices.append((rows, outcome, [share / sum(odds) for share in odds]))
+        yield (counts[token] + 1) / mass[3, leaf], choices
+        before.append(token[0] % 2**64)
+
+
+def test_a_gradient_step_and_a_score_match_a_plain_model(spark):
+    text = " ".join(patterned(seed) for seed in range(25))
+    tokens, observed, expected = Tokens.of(pa.array([text])), Counter(), Counter()
+    counts = Counter(zip(tokens.hashes.tolist(), hashed_leaves(tokens, 3).tolist()))
+    for _, choices in plain_choices(text, counts, {}):
+        for rows, outcome, chances in choices:
+            observed.update((row, outcome) for row in rows)
+            expected.update({(row, k): chances[k] for row in rows for k in range(32)})
+    weights = {c: 1.2 * (observed[c] - e) / (observed[c] + e + 12) for c, e in expected.items()}
+
+    trained = train_language_model(documents(spark, [text]), n_steps=1, broadcast_tokens=SHORTLIST)
+    plain = sum(
+        math.log10(share * math.prod(chances[outcome] for _, outcome, chances in choices))
+        for share, choices in plain_choices(patterned(99), counts, weights)
+    )
+    found = score_texts(documents(spark, [patterned(99)]), trained).first()
+    assert len(counts) > SHORTLIST and found.score == pytest.approx(plain, abs=0.02)
