@@ -46,7 +46,8 @@ def find_contamination(
 
     Null and empty texts have no words, so such documents are clean and such items match nothing. An
     item without an id causes hits but is not listed. Long texts are scanned whole, every row is
-    kept, repeated or not, and columns named like the results are replaced.
+    kept, repeated or not, and columns named like the results are replaced. An empty table of
+    documents gives no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")

@@ -139,7 +139,7 @@ def identify_languages(
     ``code_bits`` and ``bits_per_byte`` give the length of the code. A tie goes to the language
     that sorts first. A text that is null or has no letter, and any text if no language was learned,
     gets ``und``, score 0 and null lengths. Every row is kept, repeated or not, nothing is shuffled,
-    and columns named like the results are replaced.
+    columns named like the results are replaced, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, models)
     return with_computed(docs, _LAYOUT, lambda t: _identify(t, shared.value), text_of(text_col))

@@ -75,6 +75,8 @@ class PieceModel:
         merge ranks instead, which cannot be added along a path. Its pieces are listed by falling
         frequency, so they get probabilities by Zipf's law, in inverse proportion to their ids.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise FileNotFoundError("Name a tokenizer model, or set TOKENIZER_DIR to its folder")
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
         stored = sentencepiece.SentencePieceProcessor(model_file=path)
         byte_ids = [stored.piece_to_id(f"<0x{value:02X}>") for value in range(256)]

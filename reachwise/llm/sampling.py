@@ -16,7 +16,8 @@ def labelled_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
     A hash of the text puts each row into one of at most 2,000 cells of geometrically falling size,
     and each label takes the cells that fit into its share. So the choice does not depend on
     partitioning, no text is shuffled, and a flood of copies only rules out its own cell. A label
-    for which no cell fits gets its smallest one. Rows without a label or a text are left out.
+    for which no cell fits gets each text of its smallest one once, which exceeds the share only if
+    the share is too small for those few texts. Rows without a label or a text are left out.
     """
     draw = (F.shiftrightunsigned(F.xxhash64("text"), 2) + 1) / 2.0**62
     usable = examples.where(F.col("label").isNotNull() & (F.col("text") != ""))
@@ -26,11 +27,15 @@ def labelled_sample(examples: DataFrame, max_bytes: int) -> DataFrame:
     cells = defaultdict(list)
     for label, cell, n_bytes in sorted(sizes.collect()):
         cells[label].append((n_bytes, cell))
-    chosen = [
-        (label, cell) for label in cells for cell in _fitting(cells[label], max_bytes / len(cells))
-    ]
-    wanted = local_table(examples.sparkSession, chosen, placed.select("label", "cell").schema)
-    return placed.join(F.broadcast(wanted), ["label", "cell"], "left_semi").select("label", "text")
+    fitting = {label: _fitting(own, max_bytes / len(cells)) for label, own in cells.items()}
+
+    def rows_in(chosen: list[tuple]) -> DataFrame:
+        wanted = local_table(examples.sparkSession, chosen, placed.select("label", "cell").schema)
+        return placed.join(F.broadcast(wanted), wanted.columns, "left_semi").select("label", "text")
+
+    sample = rows_in([(label, cell) for label, own in fitting.items() for cell in own])
+    flooded = [(label, min(cells[label])[1]) for label, own in fitting.items() if not own]
+    return sample.union(rows_in(flooded).distinct()) if flooded else sample
 
 
 def _fitting(cells: list[tuple[int, int]], room: float) -> list[int]:
@@ -39,4 +44,4 @@ def _fitting(cells: list[tuple[int, int]], room: float) -> list[int]:
         if n_bytes <= room:
             room -= n_bytes
             taken.append(cell)
-    return taken or [min(cells)[1]]
+    return taken

@@ -47,7 +47,7 @@ def encode(
 
     Null and empty texts get no ids and score 0. Long texts are encoded whole. Of equally likely
     paths the one with the shorter last piece is best, so equal texts get equal results. Every row
-    is kept, and columns named like the results are replaced.
+    is kept, columns named like the results are replaced, and an empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -27,7 +27,7 @@ def count_tokens(docs: DataFrame, model: PieceModel, text_col: str = "text") ->
     segmentation, the one that ``segmentation.encode`` gives; of equally likely ones, that with the
     shorter last piece. ``forward_score`` is the log-probability of all segmentations together.
     Null and empty texts get zeros, long texts are counted whole, every row is kept, repeated or
-    not, and columns named like the results are replaced.
+    not, columns named like the results are replaced, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     return with_computed(docs, _LAYOUT, lambda t: _count(t, shared.value), text_of(text_col))

@@ -138,7 +138,7 @@ def score_toxicity(
     It estimates the chance of the toxic label if both labels were equally common. ``predicted`` is
     1 from ``threshold`` on, and ``n_toxic_sentences`` counts the sentences with a positive margin.
     A text that is null or has no word scores 0. Every row is kept, equal texts get equal scores,
-    and columns named like the results are replaced.
+    columns named like the results are replaced, and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -155,7 +155,11 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that ``score_toxicity`` does not predict to be toxic, with their own columns."""
+    """The rows that ``score_toxicity`` does not predict to be toxic, with their own columns.
+
+    Null and empty texts stay, long texts are judged whole, repeated rows stay or go together, no
+    column is replaced, and an empty table stays empty.
+    """
     packed = docs.select(F.struct("*").alias("row"))
     scored = score_toxicity(packed, model, threshold, f"row.{text_col}")
     return scored.where("predicted = 0").select("row.*")

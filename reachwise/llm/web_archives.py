@@ -77,7 +77,8 @@ def write_packages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is
     a response and the others are revisits of it. Null ids sort last, and rows that tie for the
     smallest id are all responses. Null html is an empty payload, a missing address is
-    ``about:blank``, other columns are ignored, and an empty table writes no package.
+    ``about:blank``, other columns are ignored, and an empty table writes no package. A long
+    payload is written whole, as one record.
 
     Each task writes its own packages under hidden names and renames them when they are whole. A
     repeated task replaces the packages of its earlier attempt; nothing else in ``folder`` changes.
