@@ -2,8 +2,9 @@
 
 Each stage takes the documents that its predecessor kept and the folder with the other tables. All
 but the last return the columns they were given. Null and empty texts pass every filter and get no
-tokens, of repeated rows with words one stays, and an empty table stays empty. The operators'
-docstrings say what happens with ties and other odd rows.
+tokens, of repeated rows with words one stays, and an empty table stays empty. Long texts are read
+whole. Other columns pass through, unless they are named like a result of the last stage, which
+replaces them. The operators' docstrings say what happens with ties and other odd rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
