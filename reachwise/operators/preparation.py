@@ -281,7 +281,7 @@ def category_vectors(posts: DataFrame, categories: DataFrame) -> DataFrame:
         lookup = Lookup(own, small=True) if positions.small else Lookup.of(own)
         named = located.withColumn("_entry", F.coalesce(name, F.lit(MISSING_TEXT)))
         located = lookup.attach_to(named, ["_entry"])
-    indices = F.array_compact(F.array(*(f"_at_{name}" for name in present)).cast("array<int>"))
+    indices = F.array_compact(F.array(*(f"_at_{name}" for name in present))).cast("array<int>")
     vector = F.struct(F.lit(sum(sizes.values())).alias("size"), indices.alias("indices"))
     return located.select(*posts.drop(CATEGORY_VECTOR).columns, vector.alias(CATEGORY_VECTOR))
 

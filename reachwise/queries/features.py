@@ -64,7 +64,8 @@ def sparse_category_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*CATEGORIES, "influencer_id", "campaign_id"]
     categories = preparation.learn_categories(inputs.train, columns)
     encoded = preparation.category_vectors(inputs.test.select("post_id", *columns), categories)
-    return encoded.select("post_id", f"{preparation.CATEGORY_VECTOR}.*")
+    vectors = encoded.select("post_id", f"{preparation.CATEGORY_VECTOR}.*")
+    return vectors.selectExpr("post_id", "size", "array_join(indices, ',') AS indices")
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,9 @@ _LABELS = (*_CATEGORIES, "influencer_id", "campaign_id")
 _LABELLED = each("{column_name: '@', entry: coalesce(@, 'None')}", _LABELS)
 
 SPARSE_CATEGORY_VECTORS = f"""
-SELECT post_id, len(known)::INT AS size,
-    list_sort([list_position(known, own) - 1 FOR own IN [{_LABELLED}] IF own IN known]) AS indices
+SELECT post_id, len(known)::INT AS size, coalesce(array_to_string(
+    list_sort([list_position(known, own) - 1 FOR own IN [{_LABELLED}] IF own IN known]), ','
+), '') AS indices
 FROM test_posts, (
     SELECT list_sort(list(DISTINCT category)) AS known
     FROM (SELECT unnest([{_LABELLED}]) AS category FROM train_posts)

@@ -8,7 +8,9 @@ from operator import mul
 import pytest
 
 from reachwise.operators import breakdowns, diagnostics, stability
-from reachwise.schema import WEIGHTS_TABLE
+from reachwise.operators.trends import trend_report
+from reachwise.plans.retraining import retrain
+from reachwise.schema import FIT_COLUMNS, POST_FEED, POSTS, WEIGHTS, WEIGHTS_TABLE, ZSCORES
 from tests.helpers import FEATURE_LAYOUT, by_key, frame
 
 LAYOUT = f"{FEATURE_LAYOUT}, post_timestamp timestamp_ntz"
@@ -67,3 +69,25 @@ def test_a_grid_may_have_any_number_of_entries_along_a_side(spark):
     posts = spark.range(10_500).selectExpr("string(id % 3) AS platform", "string(id) AS post_type")
     statuses = diagnostics.segment_grid(posts).groupBy("status").count()
     assert dict(statuses.collect()) == {"too_small": 10_500, "empty": 21_000}
+
+
+def test_a_groups_top_posts_are_explained_by_its_own_weights(spark):
+    rows = [(*row, f"p{n:02}", row[5]) for n, row in enumerate(month_of_posts(1, (1, 2, -5)))]
+    posts = frame(spark, f"{LAYOUT}, post_id string, reach double", rows)
+    report = by_key(trend_report(posts.withColumnRenamed("platform", "topic"), "topic"), "post_id")
+    assert {name: row.place for name, row in report.items()} == {"p06": 1, "p14": 2}
+    # Half of sixteen values are 1 and half 0, so each lies sqrt(15 / 16) deviations from the mean.
+    top, numbers = report["p06"], [*WEIGHTS, *ZSCORES, "weighted_score"]
+    assert [top[name] for name in numbers] == [0.125, 0.25, 0.625, 0.97, 0.97, -0.97, -0.24]
+    assert (top.group_value, top.primary_driver) == ("a", "Shares")
+
+
+def test_retraining_keeps_the_saved_weights_on_a_tie(spark, warehouse):
+    flat = {"post_type": "b", "likes": 1, "comments": 2, "shares": 3, "reach": 0}
+    rows = [flat | {"post_id": f"{p}{n}", "platform": p} for p in "xyz" for n in range(10)]
+    posts, zeros = frame(spark, POSTS, rows), dict.fromkeys(FIT_COLUMNS, 0) | {"post_type": "b"}
+    saved = [zeros | {"platform": "x"}, zeros | {"platform": "y", "intercept": 2}]
+    tables = (posts, frame(spark, POST_FEED, []), posts, frame(spark, WEIGHTS_TABLE, saved))
+    report = retrain(warehouse, *tables).select("platform", "saved_rmse", "new_rmse", "chosen")
+    expected = [("x", 0, 0, "saved"), ("y", 2, 0, "new"), ("z", None, 0, "new")]
+    assert sorted(report.collect()) == expected
