@@ -30,7 +30,7 @@ SHORTLIST = FREQUENT_CLASSES * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END, _END_INITIALS = 0, 2**16
-_BATCH_TOKENS = 2**11
+_BATCH_TOKENS = 2**12
 _ONE = np.float32(1)
 # The mass of a leaf without a token, which only keeps the logarithms finite.
 _EMPTY = 1e-15
@@ -101,6 +101,10 @@ class Parameters:
             mass = outcomes.sum(axis=1)
             self.priors.insert(0, np.log(outcomes / mass[:, None]).astype(np.float32))
 
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self.weights, self.priors = _aligned(self.weights), list(map(_aligned, self.priors))
+
     def ranks(self, tokens: Tokens) -> np.ndarray:
         """Each token's place in the list, or -1."""
         return self.tokens.get_indexer(tokens.hashes)
@@ -114,20 +118,21 @@ class Parameters:
         leaves, unknown = self._leaves(tokens, ranks), np.zeros(len(ranks))
         known = np.log1p(np.append(self.counts, 0)[ranks]) - self.log_mass[leaves]
         for events in self.batches(tokens, ranks):
-            chances = self.softmax(events)
-            logs = np.log(chances[np.arange(len(chances)), events.outcomes])
+            odds, totals = self.odds(events)
+            logs = np.log(odds.take(np.arange(0, odds.size, WIDTH) + events.outcomes) / totals)
             known[events.tokens] += logs
             if events.level < 2:
-                unknown[events.tokens] += np.log(chances[:, 0]) if events.level else logs
+                unknown[events.tokens] += np.log(odds[:, 0] / totals) if events.level else logs
         return np.where(ranks < 0, unknown, known), (known - unknown)[ranks < 0]
 
-    def softmax(self, events: Events) -> np.ndarray:
+    def odds(self, events: Events) -> tuple[np.ndarray, np.ndarray]:
+        """The numerators of each choice's softmax, and its denominator."""
         logits = self.priors[events.level].take(events.classes, axis=0)
+        fetched = np.empty_like(logits)
         for rows in events.rows:
-            logits += self.weights.take(rows, axis=0)
-        chances = np.exp(logits, out=logits)
-        chances /= (chances @ np.ones(WIDTH, np.float32))[:, None]
-        return chances
+            logits += self.weights.take(rows, axis=0, out=fetched, mode="clip")
+        odds = np.exp(logits, out=logits)
+        return odds, odds @ np.ones(WIDTH, np.float32)
 
     def batches(self, tokens: Tokens, ranks: np.ndarray) -> Iterator[Events]:
         """Every token's choices on the way to its leaf, level by level."""
@@ -137,12 +142,16 @@ class Parameters:
             choosers = np.arange(len(ranks)) if level < 2 else rare
             # The choice of the class has rows of its own, as it gains most from the history.
             regions = np.arange(len(FEATURES))[:, None] + bool(level) * len(FEATURES)
+            salts = mix(np.arange(WIDTH**level) + WIDTH**level)
             for start in range(0, len(choosers), _BATCH_TOKENS):
                 batch = choosers[start : start + _BATCH_TOKENS]
                 reached = leaves[batch] // WIDTH ** (self.levels - level)
                 classes, outcomes = reached // WIDTH, reached & WIDTH - 1
-                keys = (histories.take(batch, axis=1) ^ mix(classes + WIDTH**level)) * GOLDEN
-                rows = (keys >> 64 - self.hash_bits).view(np.int64) + (regions << self.hash_bits)
+                keys = histories.take(batch, axis=1, mode="clip")
+                keys ^= salts.take(classes)
+                keys *= GOLDEN
+                keys >>= 64 - self.hash_bits
+                rows = keys.view(np.int64) + (regions << self.hash_bits)
                 yield Events(level, batch, rows, classes, outcomes)
 
     def feature_counts(self, tokens: Tokens) -> np.ndarray:
@@ -150,14 +159,13 @@ class Parameters:
 
         The difference is the gradient of the log likelihood.
         """
-        observed, expected = counts = np.zeros((2, *self.weights.shape), np.float32)
-        # Viewed as complex numbers, two outcomes are added in one step.
-        pairs, places = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        observed, expected = counts = _aligned_zeros((2, *self.weights.shape))
         for events in self.batches(tokens, self.ranks(tokens)):
-            chances = self.softmax(events).view(np.complex64).ravel()
             np.add.at(observed.ravel(), (events.rows * WIDTH + events.outcomes).ravel(), _ONE)
-            for rows in events.rows * len(places):
-                np.add.at(pairs, (rows[:, None] + places).ravel(), chances)
+            chances, totals = self.odds(events)
+            chances *= 1 / totals[:, None]
+            for rows in events.rows:
+                _add_rows(expected, rows, chances)
         return counts
 
     def _leaves(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
@@ -175,3 +183,30 @@ def _histories(tokens: Tokens) -> np.ndarray:
             earlier[ranges(tokens.offsets[:-1], n_without)] = _END
             history[:] = history * GOLDEN + earlier
     return histories
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` for whole rows. Only the values of a repeated row take its slow way."""
+    whole_row, places = f"V{table.strides[0]}", np.arange(len(rows), dtype=np.int16)
+    sums = table.take(rows, axis=0, mode="clip")
+    sums += values
+    table.view(whole_row).put(rows, sums.view(whole_row))
+    # Of a repeated row, ``put`` has kept the last value alone.
+    last = np.empty(len(table), np.int16)
+    last.put(rows, places)
+    others = np.flatnonzero(last.take(rows) != places)
+    # Viewed as complex numbers, two outcomes are added in one step.
+    pairs = (rows[others, None] * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
+    added = values.take(others, axis=0).view(np.complex64).ravel()
+    np.add.at(table.view(np.complex64).ravel(), pairs, added)
+
+
+def _aligned_zeros(shape: tuple[int, ...]) -> np.ndarray:
+    """A table whose rows lie in two cache lines each, rather than across three."""
+    room = np.zeros(np.prod(shape) + WIDTH, np.float32)
+    start = -room.ctypes.data // room.itemsize % WIDTH
+    return room[start : start - WIDTH].reshape(shape)
+
+
+def _aligned(table: np.ndarray) -> np.ndarray:
+    return np.add(table, 0, out=_aligned_zeros(table.shape))
