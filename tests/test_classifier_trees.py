@@ -75,6 +75,7 @@ def test_every_node_takes_the_best_cut_of_one_random_feature(spark, monkeypatch,
     assert nodes == {} and min(free_choices) > sum(free_choices) / 5 > 20
     reloaded, posts = TrendingClassifier.from_nodes(fitted.nodes()), rows.drop("_forest")
     assert_same_rows(reloaded.predict(posts), fitted.predict(posts))
+    assert fitted.predict(posts.where("y = 2")).isEmpty()
 
 
 def leaf_probability(nodes: dict, tree: int, post: dict) -> float:
