@@ -257,7 +257,10 @@ def category_flags(
 
 def category_positions(categories: DataFrame) -> DataFrame:
     """Each ``column_name`` and ``entry`` with its ``position`` from 0, in code point order."""
-    order = ["column_name", "entry"]
+    order, categories = ["column_name", "entry"], Lookup.of(categories).frame
+    if categories.isLocal():
+        listed = categories.coalesce(1).agg(F.sort_array(F.collect_list(F.struct(*order))))
+        return listed.select(F.posexplode(listed[0])).selectExpr("col.*", "pos AS position")
     marks = {"range": F.spark_partition_id(), "n": F.lit(1)}
     ranges = computed(categories.repartitionByRange(*order).withColumns(marks))
     ranked = with_running_sums(ranges, [], F.col("range"), order, ["n"])
