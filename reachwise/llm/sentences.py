@@ -1,4 +1,4 @@
-"""Sentences as sets of words, spelled so that the usual disguises of a word fall away."""
+"""Sentences as byte strings, spelled so that the usual disguises of a word fall away."""
 
 from dataclasses import dataclass
 
@@ -9,17 +9,18 @@ import pyarrow.compute as pc
 
 from reachwise.llm.arrays import (
     binary_array,
+    bytes_of,
     offsets_of,
     owners_of,
     ranges,
     run_offsets,
     run_starts,
 )
-from reachwise.llm.words import ALPHANUMERIC, Words
+from reachwise.llm.words import ALPHANUMERIC, Words, window_hashes
 
-# Longer words and sentences are cut into several; nothing is left out.
-LONGEST_WORD_BYTES = 32
-LONGEST_SENTENCE_WORDS = 24
+# A longer sentence becomes several windows. Any stretch as short as the overlap is whole in one.
+WINDOW_BYTES = 192
+OVERLAP_BYTES = 48
 
 _SPACE, _STOP, _LINE_BREAK = 1, 2, 4
 _MARKS = np.zeros(256, np.uint8)
@@ -30,9 +31,7 @@ _MARKS[ord("\n")] = _SPACE | _STOP | _LINE_BREAK
 
 @dataclass(frozen=True)
 class Sentences:
-    words: pa.Array  # distinct, each between two spaces
-    sequence: np.ndarray  # the distinct words of each sentence, as positions in ``words``
-    word_offsets: np.ndarray  # where each sentence begins in ``sequence``
+    strings: pa.Array  # the words of each sentence in order, with one space around each
     offsets: np.ndarray  # first sentence of each text
 
     @classmethod
@@ -40,7 +39,8 @@ class Sentences:
         """A sentence ends at a line break, or at ``.``, ``!`` or ``?`` beside white space.
 
         Words are lower-cased and lose their punctuation, as in ``w.o-r*d``. Three or more single
-        characters in a row, as in ``w o r d``, are one word.
+        characters in a row, as in ``w o r d``, are one word. A word is read only once between the
+        same two neighbours, so that a loop does not add up many faint matches to a strong one.
         """
         runs = Words.of(pc.utf8_lower(texts), ALPHANUMERIC, fold_case=False)
         lengths = runs.ends - runs.starts
@@ -52,23 +52,31 @@ class Sentences:
         spelled &= np.roll(spelled, 1) | np.roll(spelled, -1)
         begins = (before & _SPACE > 0) & ~spelled
         letters = runs.data[np.frombuffer(runs.data.tobytes().translate(ALPHANUMERIC), bool)]
-        whole = offsets_of(lengths)[run_offsets(begins)]
-        cuts, first_part = _at_most(whole, LONGEST_WORD_BYTES)
-
+        words = binary_array(letters, offsets_of(lengths)[run_offsets(begins)])
         stops = run_offsets(before[begins] & _STOP > 0)
-        word_offsets, first_sentence = _at_most(first_part[stops], LONGEST_SENTENCE_WORDS)
         by_text = np.searchsorted(owners[begins][stops[:-1]], np.arange(len(texts) + 1))
-        coded = binary_array(letters, cuts).dictionary_encode()
-        edge, nothing = (pa.scalar(value, pa.large_binary()) for value in (b" ", b""))
-        words = pc.binary_join_element_wise(edge, coded.dictionary, edge, nothing)
-        sequence = coded.indices.to_numpy()
-        is_new = ~pd.Series(owners_of(word_offsets) << 32 | sequence).duplicated().to_numpy()
-        word_offsets = offsets_of(is_new)[word_offsets]
-        return cls(words, sequence[is_new], word_offsets, first_sentence[by_text])
+
+        is_read = ~_echoes(words, stops)
+        letters, word_offsets = bytes_of(words.filter(is_read))
+        spaced, stops = np.insert(letters, word_offsets, ord(" ")), offsets_of(is_read)[stops]
+        spaces = word_offsets[stops] + stops
+        starts, sizes, first_window = _windows(spaces[:-1], np.diff(spaces) + 1)
+        strings = binary_array(spaced.take(ranges(starts, sizes)), offsets_of(sizes))
+        return cls(strings, first_window[by_text])
+
+
+def _echoes(words: pa.Array, stops: np.ndarray) -> np.ndarray:
+    """Mark the words that their sentence has had before, between the same two neighbours."""
+    codes = owners_of(stops) << 32 | words.dictionary_encode().indices.to_numpy()
+    echoes = np.zeros(len(words), bool)
+    echoes[1:-1] = pd.Series(window_hashes(codes.view(np.uint64), 3)).duplicated()
+    return echoes
 
 
-def _at_most(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cut rows into parts of at most ``size``: the parts' offsets, and each row's first part."""
-    n_parts = -(-np.diff(offsets) // size)
-    starts = np.repeat(offsets[:-1], n_parts) + size * ranges(0, n_parts)
-    return np.append(starts, offsets[-1]), offsets_of(n_parts)
+def _windows(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cover stretches with windows: their starts and sizes, and each stretch's first window."""
+    stride = WINDOW_BYTES - OVERLAP_BYTES
+    n_windows = np.maximum(-(-(sizes - OVERLAP_BYTES) // stride), 1)
+    skipped = stride * ranges(0, n_windows)
+    own_sizes = np.minimum(np.repeat(sizes, n_windows) - skipped, WINDOW_BYTES)
+    return np.repeat(starts, n_windows) + skipped, own_sizes, offsets_of(n_windows)

@@ -1,8 +1,8 @@
-"""The gap-weighted subsequence kernel on short byte strings (Lodhi et al. 2002).
+"""The gap-weighted subsequence kernel on byte strings (Lodhi et al. 2002).
 
-A string's features are its subsequences of a fixed length. An occurrence that skips ``g`` bytes
-counts ``decay ** g``, so an inserted character weakens a match but does not break it. The kernel is
-the cosine of two feature vectors.
+A string's features are its subsequences of several lengths. An occurrence that skips ``g`` bytes
+counts ``decay ** g``, so an inserted character or space weakens a match but does not break it. The
+kernel is the inner product of two feature vectors, and a landmark's vector is scaled to length 1.
 """
 
 from collections.abc import Iterator
@@ -10,90 +10,148 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from reachwise.llm.arrays import bytes_of, owners_of, ranges, run_offsets, run_starts
+from reachwise.llm.arrays import bytes_of, offsets_of, owners_of, ranges, run_starts
 from reachwise.llm.blocks import block_slices
 
-_CHUNK_BYTES = 2**15
+_CHUNK_BYTES = 2**14
+_NOWHERE, _ROOT = 0, 1
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    length: int = 5
+    """Each byte by which a subsequence is shorter than the longest weighs it by ``shorter``.
+
+    An occurrence that runs from space to space without a gap weighs ``whole_word`` instead. A very
+    short word has hardly any other subsequence, and would drown among those of longer words.
+    """
+
+    lengths: tuple[int, ...] = (4, 5)
     max_gaps: int = 2
     decay: float = 0.8
+    shorter: float = 0.5
+    whole_word: float = 4.0
 
     def __post_init__(self):
-        if not (1 <= self.length <= 5 and 0 <= self.max_gaps <= 15):
-            raise ValueError("length must be from 1 to 5, and max_gaps from 0 to 15")
+        if not (self.lengths and set(self.lengths) <= {1, 2, 3, 4, 5} and 0 <= self.max_gaps <= 15):
+            raise ValueError("lengths must be from 1 to 5, and max_gaps from 0 to 15")
+
+    def weights(self, length: int, gaps: int, is_space: np.ndarray) -> np.ndarray:
+        """What an occurrence of this length and with so many gaps counts, for every start."""
+        usual = np.float32(self.shorter ** (max(self.lengths) - length) * self.decay**gaps)
+        if gaps:
+            return np.broadcast_to(usual, is_space.shape)
+        return np.where(is_space & np.roll(is_space, 1 - length), self.whole_word, usual)
 
     def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The strings' unit vectors in sparse form: string, subsequence as an integer, value."""
+        """The strings' unit vectors in sparse form: string, subsequence, value.
+
+        A subsequence is the integer whose bytes are a 1 followed by its own.
+        """
         data, offsets = bytes_of(strings)
-        owners = owners_of(offsets)
-        room = offsets[owners + 1] - np.arange(len(data))
-        span = self.length + self.max_gaps
-        padded = np.append(data, np.zeros(span, np.int64))
-
-        occurrences = []
-        for later in combinations(range(1, span), self.length - 1):
-            picked, keys = (0, *later), owners
-            for step in picked:
-                keys = keys << 8 | padded[step : step + len(data)]
-            occurrences.append(keys[room > picked[-1]] << 4 | picked[-1] + 1 - self.length)
-        keys = np.sort(np.concatenate(occurrences))
-        weights, keys = (self.decay ** np.arange(16.0))[keys & 15], keys >> 4
-        is_new = run_starts(keys)
-        values = np.bincount(np.cumsum(is_new) - 1, weights)
-        owners, codes = keys[is_new] >> 8 * self.length, keys[is_new] & 256**self.length - 1
+        holders, occurrences = owners_of(offsets), []
+        room = offsets[holders + 1] - np.arange(len(data))
+        for length in self.lengths:
+            for later in combinations(range(1, length + self.max_gaps), length - 1):
+                picked = (0, *later)
+                starts, codes = np.flatnonzero(room > picked[-1]), np.int64(_ROOT)
+                for step in picked:
+                    codes = codes << 8 | data[starts + step]
+                weights = self.weights(length, picked[-1] + 1 - length, data == _SPACE)
+                occurrences.append((holders[starts], codes, weights[starts]))
+        owners, codes, weights = map(np.concatenate, zip(*occurrences))
+        order = np.lexsort((owners, codes))
+        is_new = run_starts(owners[order], codes[order])
+        values = np.bincount(np.cumsum(is_new) - 1, weights[order])
+        owners, codes = owners[order[is_new]], codes[order[is_new]]
         return owners, codes, values / np.sqrt(np.bincount(owners, values**2))[owners]
 
 
 class Landmarks:
-    """Strings against which the kernel is evaluated, indexed by their subsequences."""
+    """Short strings against which the kernel is evaluated.
+
+    Their subsequences form a trie. A text is walked down it from every byte and with every choice
+    of gaps, so choices that begin alike share their steps, and nothing is hashed or sorted.
+    """
 
     def __init__(self, kernel: SubsequenceKernel, strings: pa.Array):
         self.kernel, self.strings = kernel, strings
-        owners, codes, values = kernel.features(strings)
-        order = np.argsort(codes, kind="stable")
-        self._offsets = run_offsets(run_starts(codes[order]))
-        self._codes = pd.Index(codes[order][self._offsets[:-1]])
-        self._owners, self._values = owners[order], values[order]
+        self._owners, codes, self._values = kernel.features(strings)
+        longest = max(kernel.lengths)
+        prefixes = [codes >> 8 * dropped for dropped in range(longest)]
+        nodes = np.unique(np.concatenate([[_NOWHERE, _ROOT], *prefixes]))
+        self._n_holders = np.bincount(np.searchsorted(nodes, codes), minlength=len(nodes))
+        self._offsets = offsets_of(self._n_holders)
+
+        # Symbol 0 stands for all bytes that no landmark has.
+        alphabet, below = np.unique(bytes_of(strings)[0]), nodes[_ROOT + 1 :]
+        self._symbols = np.zeros(256, np.intp)
+        self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
+        n_inner = np.count_nonzero(nodes < 256**longest)
+        self._children = np.zeros((n_inner, len(alphabet) + 1), np.int32)
+        edges = np.searchsorted(nodes, below >> 8), self._symbols[below & 255]
+        self._children[edges] = np.arange(_ROOT + 1, len(nodes))
 
     def __len__(self) -> int:
         return len(self.strings)
 
     def similarities(self, strings: pa.Array) -> np.ndarray:
         """The kernel between every string (rows) and every landmark (columns)."""
-        result = np.zeros((len(strings), len(self)), np.float32)
-        for rows, owners, entries, values in self._shared_features(strings):
-            n_holders = np.diff(self._offsets)[entries]
-            holders = ranges(self._offsets[entries], n_holders)
-            cells = np.repeat(owners * len(self), n_holders) + self._owners[holders]
-            products = np.repeat(values, n_holders) * self._values[holders]
-            result[rows].flat = np.bincount(cells, products, result[rows].size)
+        result = np.zeros((len(strings), len(self)))
+        for rows, symbols, offsets in self._chunks(strings):
+            first_cells, sums = owners_of(offsets) * len(self), result[rows].ravel()
+            for edges, weights in self._walk(symbols, offsets[-1]):
+                nodes = self._children.take(edges)
+                found = np.flatnonzero(nodes)
+                n_holders = self._n_holders.take(nodes[found])
+                holders = ranges(self._offsets.take(nodes[found]), n_holders)
+                cells = np.repeat(first_cells[found], n_holders) + self._owners.take(holders)
+                products = np.repeat(weights[found], n_holders) * self._values.take(holders)
+                np.add.at(sums, cells, products)
         return result
 
     def weighted_sums(self, strings: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         """``similarities(strings) @ coefficients``, as fast for any number of landmarks."""
         per_holder = self._values * coefficients[self._owners]
-        folded = np.bincount(owners_of(self._offsets), per_holder, len(self._codes))
-        result = np.zeros(len(strings))
-        for rows, owners, entries, values in self._shared_features(strings):
-            result[rows] = np.bincount(owners, values * folded[entries], rows.stop - rows.start)
+        per_node = np.bincount(owners_of(self._offsets), per_holder, len(self._n_holders))
+        per_edge, result = per_node.astype(np.float32).take(self._children), np.zeros(len(strings))
+        for rows, symbols, offsets in self._chunks(strings):
+            per_start = np.zeros(offsets[-1], np.float32)
+            for edges, weights in self._walk(symbols, offsets[-1]):
+                per_start += per_edge.take(edges, mode="clip") * weights
+            result[rows] = np.add.reduceat(per_start, offsets[:-1], dtype=float)
         return result
 
     def nystrom_map(self) -> np.ndarray:
         """The map from similarities to features whose products approximate the kernel."""
-        eigenvalues, vectors = np.linalg.eigh(self.similarities(self.strings).astype(float))
+        products = self.similarities(self.strings)
+        norms = np.where(products.diagonal() > 0, products.diagonal(), 1)
+        eigenvalues, vectors = np.linalg.eigh(products / norms[:, None])
         kept = eigenvalues > 1e-4
         return vectors[:, kept] / np.sqrt(eigenvalues[kept])
 
-    def _shared_features(self, strings: pa.Array) -> Iterator[tuple]:
+    def _chunks(self, strings: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few strings at a time as symbols, with more blanks between them than a gap bridges."""
+        n_blanks = self.kernel.max_gaps + 1
         for rows in block_slices(strings, _CHUNK_BYTES):
-            owners, codes, values = self.kernel.features(strings[rows])
-            entries = self._codes.get_indexer(codes)
-            found = np.flatnonzero(entries >= 0)
-            yield rows, owners[found], entries[found], values[found]
+            data, offsets = bytes_of(strings[rows])
+            spaced = offsets + n_blanks * np.arange(len(offsets))
+            symbols = np.zeros(spaced[-1] + max(self.kernel.lengths) + n_blanks, np.intp)
+            symbols[ranges(spaced[:-1], np.diff(offsets))] = self._symbols.take(data)
+            yield rows, symbols, spaced
+
+    def _walk(self, symbols: np.ndarray, n_starts: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each length and choice of gaps: the last edge taken from each start, and a weight."""
+        kernel, width = self.kernel, np.intp(self._children.shape[1])
+        pending, is_space = [(_ROOT * width, 1, [0])], symbols == self._symbols[_SPACE]
+        while pending:
+            rows, length, choices = pending.pop()
+            for gaps in choices:
+                edges = rows + symbols[length - 1 + gaps :][:n_starts]
+                if length in kernel.lengths:
+                    yield edges, kernel.weights(length, gaps, is_space)[:n_starts]
+                if length < max(kernel.lengths):
+                    reached = self._children.take(edges, mode="clip") * width
+                    pending.append((reached, length + 1, range(gaps, kernel.max_gaps + 1)))

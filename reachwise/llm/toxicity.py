@@ -1,20 +1,19 @@
 """Toxicity by a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the subsequence kernel over the pairs of their words. It
-is approximated from its values against a few hundred landmark words (Nyström), so the machine is
+The kernel reads a sentence's bytes in order and across its spaces. It is approximated from its
+values against a few hundred landmark spans of the labelled sentences (Nyström), so the machine is
 linear in those and is fitted by Newton's method on the squared hinge loss (Chapelle 2007).
 
 A label may belong to a sentence or to a longer text. All sentences of a harmless text are harmless.
 Of a toxic text, the tenth that the machine itself finds worst is taken as toxic and the rest stays
 unlabelled (multiple-instance learning, Andrews et al. 2002). Each toxic sentence is also learned
-with a stray character in every word, so that the weaker match of a disguised insult is enough.
+with stray characters strewn in, so that the weaker match of a disguised insult is enough.
 
 A logistic curve turns the margins of a text's worst sentence and worst tenth into its score.
 """
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +33,13 @@ from reachwise.llm.arrays import (
 from reachwise.llm.blocks import (
     BLOCK_BYTES,
     Columns,
-    map_blocks,
     map_partitions,
     share,
     text_blocks,
     with_computed,
 )
 from reachwise.llm.documents import text_of
+from reachwise.llm.landmark_choice import choose_spans
 from reachwise.llm.sampling import labelled_sample
 from reachwise.llm.sentences import Sentences
 from reachwise.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -52,9 +51,8 @@ MAX_TRAINING_BYTES = 8 * 2**20
 _TRAINING_BYTES_PER_TASK = 2**20
 _TRAINING_BLOCK_BYTES = BLOCK_BYTES // 8
 _WORST_ONE_IN = 10
-_STEM_BYTES = 6
-# A word or stem counts as seen in this many more texts of either label, so rare ones lean little.
-_LEANING_PRIOR = 8
+# A disguised sentence has one of these numbers of bytes between its stray ones.
+_STRAY_SPACINGS = np.array([3, 4, 5, 7])
 _CURVE_PENALTY, _CURVE_STEPS = 0.1, 30
 
 
@@ -64,15 +62,14 @@ class SentenceMachine:
     coefficients: np.ndarray
     bias: float
 
-    def margins(self, sentences: Sentences) -> np.ndarray:
+    def margins(self, sentences: pa.Array) -> np.ndarray:
         """The decision value of each sentence: about -1 or less if harmless, 1 or more if toxic."""
-        per_word = self.landmarks.weighted_sums(sentences.words, self.coefficients)
-        return reduce_rows(per_word[sentences.sequence], sentences.word_offsets) + self.bias
+        return self.landmarks.weighted_sums(sentences, self.coefficients) + self.bias
 
     def evidence(self, texts: pa.Array) -> Columns:
         """Per text, the margin of its ``worst`` sentence and the mean of its worst ``tenth``."""
         sentences = Sentences.of(texts)
-        margins, offsets = self.margins(sentences).clip(-1, 1), sentences.offsets
+        margins, offsets = self.margins(sentences.strings).clip(-1, 1), sentences.offsets
         is_worst = _among_worst(margins, offsets)
         n_worst = reduce_rows(is_worst * 1, offsets, empty=1)
         return {
@@ -115,7 +112,7 @@ def fit_toxicity(
     sample = labelled_sample(examples, max_training_bytes).distinct().repartition(n_tasks, "text")
     sample = materialize(sample.sortWithinPartitions("text", "label"), "toxicity-examples")
 
-    landmarks = Landmarks(kernel, _landmark_words(sample, n_landmarks))
+    landmarks = Landmarks(kernel, choose_spans(sample, n_landmarks))
     # Maps similarities and a constant to Nyström features and that constant.
     to_features = np.pad(landmarks.nystrom_map(), (0, 1))
     to_features[-1, -1] = 1
@@ -165,56 +162,6 @@ def drop_toxic(
     return scored.where("predicted = 0").select("row.*")
 
 
-def _landmark_words(sample: DataFrame, n_landmarks: int) -> pa.Array:
-    """The words that lean most towards toxic texts, by the texts that hold them or a stem of them.
-
-    A third also occur in harmless texts, so that the machine can tell insults from look-alikes.
-    """
-
-    def count(block: pa.RecordBatch) -> Iterator[Columns]:
-        sentences, n_texts = Sentences.of(block["text"]), Counter()
-        spellings = sentences.words.to_pylist()
-        by_text = np.split(sentences.sequence, sentences.word_offsets[sentences.offsets[1:-1]])
-        for label, sequence in zip(block["label"].to_pylist(), by_text):
-            words = {spellings[word] for word in sequence.tolist()}
-            n_texts.update((word, False, label) for word in words)
-            n_texts.update({(stem, True, label) for word in words for stem in _stems(word)})
-        if n_texts:
-            yield dict(zip(("term", "is_stem", "label"), zip(*n_texts)), n=list(n_texts.values()))
-
-    label, n = F.col("label"), F.col("n")
-    counted = map_blocks(sample, "term binary, is_stem boolean, label boolean, n long", count)
-    terms = counted.groupBy("term", "is_stem").agg(
-        F.sum(F.when(label, n).otherwise(0)).alias("toxic"),
-        F.sum(F.when(~label, n).otherwise(0)).alias("harmless"),
-    )
-    terms = materialize(terms, "labelled-terms")
-    n_toxic, n_harmless = (total or 1 for total in terms.groupBy().sum("toxic", "harmless").first())
-    toxic = F.col("toxic") * ((n_toxic + n_harmless) / n_toxic) + _LEANING_PRIOR
-    harmless = F.col("harmless") * ((n_toxic + n_harmless) / n_harmless) + _LEANING_PRIOR
-    terms = terms.withColumn("leaning", F.log(toxic / harmless))
-
-    places = F.sequence(F.lit(1), F.greatest(F.length("term") - _STEM_BYTES + 1, F.lit(1)))
-    own_stems = F.transform(places, lambda at: F.col("term").substr(at, F.lit(_STEM_BYTES)))
-    stems = terms.where("is_stem").selectExpr("term AS stem", "leaning AS stem_leaning")
-    ranked = (
-        terms.where("NOT is_stem")
-        .withColumn("stem", F.explode(own_stems))
-        .join(stems, "stem")
-        .groupBy("term", "harmless")
-        .agg(F.max(F.col("leaning") + F.col("stem_leaning")).alias("rating"))
-    )
-    ranked = materialize(ranked, "rated-words").orderBy(F.desc("rating"), "term")
-    look_alikes = ranked.where("harmless > 0").limit(n_landmarks // 3)
-    insults = ranked.where("harmless = 0").limit(n_landmarks - n_landmarks // 3)
-    chosen = sorted(bytes(row.term) for row in insults.union(look_alikes).collect())
-    return pa.array(chosen, pa.large_binary())
-
-
-def _stems(word: bytes) -> list[bytes]:
-    return [word[at : at + _STEM_BYTES] for at in range(max(len(word) - _STEM_BYTES + 1, 1))]
-
-
 def _among_worst(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Mark the tenth of each text's sentences with the largest margins, and those tied with it."""
     texts = owners_of(offsets)
@@ -245,35 +192,32 @@ def _violator_moments(sample: DataFrame, machine: SentenceMachine) -> np.ndarray
 def _violators(block: pa.RecordBatch, machine: SentenceMachine) -> Iterator[np.ndarray]:
     """Rows ``[x, y]`` for the labelled sentences, and once more for the toxic ones in disguise."""
     sentences = Sentences.of(block["text"])
-    margins = machine.margins(sentences)
+    margins = machine.margins(sentences.strings)
     in_toxic = block["label"].to_numpy(zero_copy_only=False)[owners_of(sentences.offsets)]
     labels = np.where(in_toxic, _among_worst(margins, sentences.offsets), -1)
-    yield _examples(sentences, labels * (labels * margins < 1), machine.landmarks)
+    yield _examples(sentences.strings, labels * (labels * margins < 1), machine.landmarks)
     if machine.coefficients.any():
-        disguised = replace(sentences, words=_with_stray_byte(sentences.words))
-        labels = (labels > 0) & (machine.margins(disguised) < 1)
-        yield _examples(disguised, labels, machine.landmarks)
+        disguised = with_stray_bytes(sentences.strings.filter(labels > 0))
+        yield _examples(disguised, machine.margins(disguised) < 1, machine.landmarks)
 
 
-def _with_stray_byte(words: pa.Array) -> pa.Array:
-    """Insert a byte that no text has into each word, at a place that its letters decide."""
-    data, offsets = bytes_of(words)
-    draws = (mix(reduce_rows(data.astype(np.int64), offsets) + len(data)) >> 1).view(np.int64)
-    places = offsets[:-1] + 2 + draws % np.maximum(np.diff(offsets) - 3, 1)
-    return binary_array(np.insert(data, places, 0xFF), offsets + np.arange(len(offsets)))
+def with_stray_bytes(sentences: pa.Array) -> pa.Array:
+    """Strew in a byte that no text has, at a spacing that each sentence's own bytes decide."""
+    data, offsets = bytes_of(sentences)
+    draws = (mix(reduce_rows(data.astype(np.int64), offsets)) >> 1).view(np.int64)
+    spacings = _STRAY_SPACINGS[draws % len(_STRAY_SPACINGS)]
+    firsts = 1 + draws // len(_STRAY_SPACINGS) % spacings
+    counts = np.maximum(-((firsts - np.diff(offsets)) // spacings), 0)
+    steps = np.repeat(spacings, counts) * ranges(0, counts)
+    places = np.repeat(offsets[:-1] + firsts, counts) + steps
+    return binary_array(np.insert(data, places, 0xFF), offsets + offsets_of(counts))
 
 
-def _examples(sentences: Sentences, labels: np.ndarray, landmarks: Landmarks) -> np.ndarray:
+def _examples(sentences: pa.Array, labels: np.ndarray, landmarks: Landmarks) -> np.ndarray:
     """The rows of the sentences whose label is not 0."""
     chosen = np.flatnonzero(labels)
-    starts, lengths = sentences.word_offsets[chosen], np.diff(sentences.word_offsets)[chosen]
-    used, sequence = np.unique(sentences.sequence[ranges(starts, lengths)], return_inverse=True)
-    per_word, firsts = landmarks.similarities(sentences.words.take(used)), offsets_of(lengths)
-    sums = np.zeros((len(chosen), len(landmarks)), np.float32)
-    for position in range(lengths.max(initial=0)):
-        longer = np.flatnonzero(lengths > position)
-        sums[longer] += per_word[sequence[firsts[longer] + position]]
-    return np.column_stack([sums, np.ones(len(chosen)), labels[chosen]])
+    similarities = landmarks.similarities(sentences.take(chosen))
+    return np.column_stack([similarities, np.ones(len(chosen)), labels[chosen]])
 
 
 def _fit_curve(sample: DataFrame, machine: SentenceMachine) -> np.ndarray:

@@ -1,15 +1,15 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from reachwise.llm.sentences import Sentences
+from reachwise.llm.sentences import OVERLAP_BYTES, WINDOW_BYTES, Sentences
 from reachwise.llm.string_kernel import Landmarks, SubsequenceKernel
-from reachwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from reachwise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, with_stray_bytes
 from tests.helpers import by_key, column, frame
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, with_clashing_columns
 
@@ -38,39 +38,101 @@ def model(spark):
     return fit_toxicity(frame(spark, LAYOUT, rows + rows[-5:]))
 
 
-def subsequences(word: bytes, kernel: SubsequenceKernel) -> Counter:
+def subsequences(string: bytes, kernel: SubsequenceKernel) -> Counter:
     found = Counter()
-    for picked in combinations(range(len(word)), kernel.length):
-        if (gaps := picked[-1] - picked[0] + 1 - kernel.length) <= kernel.max_gaps:
-            found[bytes(word[at] for at in picked)] += kernel.decay**gaps
+    for length, start in product(kernel.lengths, range(len(string))):
+        reach = range(start + 1, min(start + length + kernel.max_gaps, len(string)))
+        for later in combinations(reach, length - 1):
+            picked, missing = (start, *later), max(kernel.lengths) - length
+            weight = kernel.decay ** (picked[-1] - start + 1 - length) * kernel.shorter**missing
+            if picked[-1] - start + 1 == length and string[start] == string[picked[-1]] == ord(" "):
+                weight = kernel.whole_word
+            found[bytes(string[at] for at in picked)] += weight
     return found
 
 
-@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 9, 0.5)])
-def test_the_kernel_matches_a_list_of_all_subsequences(kernel):
-    words = [word.encode() for word in ["a", "aaaaaaaaa", *invented_words(1, 40, "abé")]]
-    vectors = [subsequences(word, kernel) for word in words]
+def products(rows: list[Counter], columns: list[Counter]) -> np.ndarray:
+    return np.array([[sum(a[k] * b[k] for k in a.keys() & b) for b in columns] for a in rows])
 
-    def cosine(a: Counter, b: Counter) -> float:
-        norm = math.hypot(*a.values()) * math.hypot(*b.values())
-        return norm and sum(value * b[key] for key, value in a.items()) / norm
 
-    expected = np.array([[cosine(a, b) for b in vectors[:15]] for a in vectors])
+def predictions(spark, model, texts) -> list[int]:
+    rows = by_key(score_toxicity(documents(spark, texts), model), "doc_id")
+    return [rows[number].predicted for number in range(len(texts))]
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel((1, 2), 9, 0.5)])
+def test_the_kernel_matches_a_list_of_all_subsequences(kernel):
+    words = [word.encode() for word in ["a", "", "aaaaaaaaa", *invented_words(1, 40, "ab é")]]
+    vectors = [subsequences(word, kernel) for word in words]
+    exact = products(vectors, vectors[:15])
+    expected = exact / [math.hypot(*vector.values()) or 1 for vector in vectors[:15]]
     landmarks, weights = Landmarks(kernel, pa.array(words[:15])), np.linspace(-1, 2, 15)
     assert landmarks.similarities(pa.array(words)) == pytest.approx(expected, abs=1e-6)
     assert landmarks.weighted_sums(pa.array(words), weights) == pytest.approx(expected @ weights)
     features = expected @ landmarks.nystrom_map()
-    assert features @ features[:15].T == pytest.approx(expected, abs=0.01)
+    assert features @ features[:15].T == pytest.approx(exact, abs=0.01)
 
 
 def test_sentences_undo_disguises_and_leave_nothing_out():
-    texts = ["You W.a*z-z, you! É f o o l\nA b. 3.5", "", "?!", "x" * 40, " ".join(HARMLESS[:30])]
+    texts = ["You W.a*z-z, you! É f o o l\nA b. 3.5", "", "?!", "x" * 40, " ".join(HARMLESS[:99])]
     found = Sentences.of(pa.array(texts))
-    words = [word.decode().strip() for word in found.words.take(found.sequence).to_pylist()]
-    sentences = [words[a:b] for a, b in zip(found.word_offsets, found.word_offsets[1:])]
-    assert sentences[:4] == [["you", "wazz"], ["é", "fool"], ["ab35"], ["x" * 32, "x" * 8]]
-    assert {word for own in sentences[4:] for word in own} == set(HARMLESS[:30])
-    assert found.offsets.tolist() == [0, 3, 3, 3, 4, 6]
+    sentences = [sentence.decode() for sentence in found.strings.to_pylist()]
+    assert sentences[:4] == [" you wazz you ", " é fool ", " ab35 ", f" {'x' * 40} "]
+    assert found.offsets.tolist() == [0, 3, 3, 3, 4, len(sentences)]
+    whole, windows = f" {texts[-1]} ", sentences[4:]
+    assert len(windows) > 1 and max(map(len, windows)) == WINDOW_BYTES
+    for at in range(len(whole)):
+        assert any(whole[at : at + OVERLAP_BYTES] in window for window in windows)
+
+
+def test_a_loop_is_read_once_in_each_sentence():
+    found = Sentences.of(pa.array(["ha " * 50 + ". " + "ha " * 50, "so be it " * 40 + "now"]))
+    assert found.strings.to_pylist() == [b" ha ha ha ", b" ha ha ha ", b" so be it so it now "]
+
+
+def test_the_margins_are_those_of_a_dense_kernel_machine(spark):
+    """The dual problem on the whole Nyström kernel matrix, solved one coordinate at a time."""
+    draw, kernel, cost = random.Random(5), SubsequenceKernel(), 0.3
+    rows = [(sentence(draw, *draw.sample(INSULTS, n % 2)), n % 2) for n in range(40)]
+    machine = fit_toxicity(frame(spark, LAYOUT, rows), 12, kernel, cost, n_steps=10).machine
+    plain = Sentences.of(pa.array([text for text, _ in rows])).strings.to_pylist()
+    strings = plain + with_stray_bytes(pa.array(plain[1::2])).to_pylist()
+    labels = np.array([-1, 1] * 20 + [1] * 20)
+
+    spans = [subsequences(span, kernel) for span in machine.landmarks.strings.to_pylist()]
+    across = products([subsequences(string, kernel) for string in strings], spans)
+    gram = across @ np.linalg.pinv(products(spans, spans)) @ across.T + 1
+    duals = np.zeros(len(strings))
+    for _, at in product(range(3000), range(len(strings))):
+        slack = 1 - labels[at] * (gram[at] @ (duals * labels) - 1) - duals[at] / cost
+        duals[at] = max(duals[at] + slack / (gram[at, at] + 1 / cost), 0)
+    expected = gram @ (duals * labels) - 1
+    assert machine.margins(pa.array(strings)) == pytest.approx(expected, abs=1e-3)
+
+
+def test_insults_that_are_split_stuffed_or_hidden_in_a_long_word(spark, model):
+    draw = random.Random(6)
+    hidden = ["waz zock head", "waxzzoxckhxead", "num pty face", "q" * 26 + "wazzockhead" + "q" * 9]
+    toxic = [sentence(draw, word) for word in hidden]
+    toxic += ["q" * n + "clodhopper" + "q" * 60 for n in range(130, WINDOW_BYTES + 5, 3)]
+    assert predictions(spark, model, toxic) == [1] * len(toxic)
+    unseen = [" ".join(invented_words(seed, 12)) for seed in range(100, 600)]
+    assert np.mean(predictions(spark, model, unseen)) < 0.02
+
+
+def test_two_letters_and_the_order_of_words_can_decide(spark):
+    draw, cases = random.Random(7), {"fu": 1, "ok": 0, "you stink": 1, "stink you": 0}
+    rows = [(sentence(draw, words), label) for words, label in list(cases.items()) * 100]
+    fitted = fit_toxicity(frame(spark, LAYOUT, rows))
+    texts = [sentence(draw, words) for words in list(cases) * 10]
+    assert predictions(spark, fitted, texts) == list(cases.values()) * 10
+
+
+def test_clashing_labels_and_tied_sentences_stay_undecided(spark):
+    text = "The same words. " * 12
+    fitted = fit_toxicity(frame(spark, LAYOUT, [(text, 0), (text, 1)]), n_steps=2)
+    scores = column(score_toxicity(documents(spark, [text]), fitted), "score")
+    assert scores == pytest.approx([0.5])
 
 
 def test_unseen_sentences_and_disguised_insults(spark, model):
