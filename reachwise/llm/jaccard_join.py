@@ -50,6 +50,7 @@ def jaccard_components(
     threshold: float = THRESHOLD,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -58,14 +59,17 @@ def jaccard_components(
     counts the other rows that a row links with directly. No link is lost or capped. Shingles are
     compared by 64-bit hashes.
 
+    Without ``count_links`` there is no ``n_links``. The components are the same, but the variants
+    of one template are then compared with one of them instead of with each other.
+
     A null or blank text has no shingles and links with nothing. Repeated rows link with each other,
     different texts under one id are separate documents, and a null id counts as the largest. Long
     texts are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    classes = _classify(texts, shingle_words, threshold, count_links=True)
-    component = F.col("leader.id").alias("component_id")
-    return classes.select(F.col("doc.id").alias(id_col), "n_shingles", component, "n_links")
+    classes = _classify(texts, shingle_words, threshold, count_links)
+    component, links = F.col("leader.id").alias("component_id"), ["n_links"] if count_links else []
+    return classes.select(F.col("doc.id").alias(id_col), "n_shingles", component, *links)
 
 
 def drop_near_duplicates(

@@ -80,7 +80,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that links of 90 % common three-word shingles connect."""
     docs = read_table(spark, data_dir, "documents")
-    return jaccard_components(docs, shingle_words=3, threshold=0.9)
+    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=False)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

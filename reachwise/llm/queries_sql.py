@@ -53,8 +53,7 @@ WITH RECURSIVE docs AS MATERIALIZED (
     SELECT links.doc, reached_id FROM links JOIN reached ON links.other = reached.doc
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(reached_id) FROM reached WHERE reached.doc = docs.doc) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc = docs.doc) AS n_links
+       (SELECT min(reached_id) FROM reached WHERE reached.doc = docs.doc) AS component_id
 FROM docs
 """
 

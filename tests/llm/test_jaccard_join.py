@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reachwise.llm import tiles
+from reachwise.llm import jaccard_join, tiles
 from reachwise.llm.arrays import mix, offsets_of
 from reachwise.llm.cores import core_forests, find_cores
 from reachwise.llm.jaccard_join import drop_near_duplicates, jaccard_components
@@ -103,6 +103,8 @@ def test_cores_change_neither_links_nor_components(spark, monkeypatch):
     draw.shuffle(texts)
     docs, expected = documents(spark, texts), brute_force(texts, 5, Fraction(4, 5))
     assert sorted(jaccard_components(docs).collect()) == expected
+    uncounted = jaccard_components(docs, count_links=False)
+    assert sorted(uncounted.collect()) == [row[:3] for row in expected]
     leaders = sorted({component for _, _, component, _ in expected})
     assert 1 < len(leaders) and sorted(column(drop_near_duplicates(docs), "doc_id")) == leaders
 
@@ -119,6 +121,27 @@ def test_the_work_on_a_close_family_grows_in_proportion(spark, monkeypatch):
     assert tiles.deal_into_tiles(candidates, cores).count() == 1000 + 100 + 1
 
 
+def test_the_tiles_of_a_template_family_grow_in_proportion(spark, monkeypatch):
+    """Each text differs from one template in one word, and three looser ones in four words."""
+    tile_rows = []
+
+    def counted(tiled, width, threshold):
+        tile_rows.append(tiled.count())
+        return tiles.verify_tiles(tiled, width, threshold)
+
+    monkeypatch.setattr(jaccard_join, "verify_tiles", counted)
+    template = invented_words(8, 150)
+    for size in (4_000, 16_000):
+        edits = [{number % 150} for number in range(size)] + [{20, 50, 80, 110}] * 3
+        texts = [
+            " ".join(f"own{number}" if at in places else word for at, word in enumerate(template))
+            for number, places in enumerate(edits)
+        ]
+        found = jaccard_components(documents(spark, texts), 3, 0.9, count_links=False)
+        assert sorted(column(found, "component_id")) == [0] * size + [size, size + 1, size + 2]
+    assert 0 < tile_rows[1] <= 5 * tile_rows[0]
+
+
 def test_one_row_of_each_group_stays(spark):
     long, text, other = prose(1, 400_000), prose(2, 50), prose(3, 50)
     rows = [(1, long), (2, f"{long} more"), (None, text), (7, text), (7, text), (8, f"{text} more")]
