@@ -43,6 +43,7 @@ from reachwise.llm.zip_directory import (
     stream_member,
 )
 from reachwise.session import task_count
+from reachwise.sources.folder import Folder
 from reachwise.sources.scratch import materialize
 
 RECORDS_PER_PACKAGE = 100_000
@@ -84,7 +85,7 @@ def write_packages(
     repeated task replaces the packages of its earlier attempt; nothing else in ``folder`` changes.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    prefix = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    prefix = f"{Folder(pages.sparkSession, folder).qualified().path}/{uuid.uuid4().hex}"
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
