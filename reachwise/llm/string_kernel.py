@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from reachwise.llm.arrays import bytes_of, offsets_of, owners_of, ranges, run_starts
-from reachwise.llm.blocks import block_slices
+from reachwise.llm.arrays import bytes_of, offsets_of, owners_of, ranges, run_offsets, run_starts
+from reachwise.llm.blocks import BLOCK_BYTES, block_slices
 
 _CHUNK_BYTES = 2**14
 _NOWHERE, _ROOT = 0, 1
@@ -38,12 +39,17 @@ class SubsequenceKernel:
         if not (self.lengths and set(self.lengths) <= {1, 2, 3, 4, 5} and 0 <= self.max_gaps <= 15):
             raise ValueError("lengths must be from 1 to 5, and max_gaps from 0 to 15")
 
-    def weights(self, length: int, gaps: int, is_space: np.ndarray) -> np.ndarray:
-        """What an occurrence of this length and with so many gaps counts, for every start."""
+    @property
+    def reach(self) -> int:
+        """The most bytes that an occurrence stretches over."""
+        return max(self.lengths) + self.max_gaps
+
+    def weights(self, length: int, gaps: int, between_spaces: np.ndarray) -> np.ndarray:
+        """What occurrences of this length and with so many gaps count."""
         usual = np.float32(self.shorter ** (max(self.lengths) - length) * self.decay**gaps)
         if gaps:
-            return np.broadcast_to(usual, is_space.shape)
-        return np.where(is_space & np.roll(is_space, 1 - length), self.whole_word, usual)
+            return np.full(len(between_spaces), usual)
+        return np.where(between_spaces, self.whole_word, usual)
 
     def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The strings' unit vectors in sparse form: string, subsequence, value.
@@ -59,8 +65,9 @@ class SubsequenceKernel:
                 starts, codes = np.flatnonzero(room > picked[-1]), np.int64(_ROOT)
                 for step in picked:
                     codes = codes << 8 | data[starts + step]
-                weights = self.weights(length, picked[-1] + 1 - length, data == _SPACE)
-                occurrences.append((holders[starts], codes, weights[starts]))
+                between_spaces = (data[starts] == _SPACE) & (codes & 255 == _SPACE)
+                weights = self.weights(length, picked[-1] + 1 - length, between_spaces)
+                occurrences.append((holders[starts], codes, weights))
         owners, codes, weights = map(np.concatenate, zip(*occurrences))
         order = np.lexsort((owners, codes))
         is_new = run_starts(owners[order], codes[order])
@@ -73,7 +80,7 @@ class Landmarks:
     """Short strings against which the kernel is evaluated.
 
     Their subsequences form a trie. A text is walked down it from every byte and with every choice
-    of gaps, so choices that begin alike share their steps, and nothing is hashed or sorted.
+    of gaps, so choices that begin alike share their steps.
     """
 
     def __init__(self, kernel: SubsequenceKernel, strings: pa.Array):
@@ -87,7 +94,9 @@ class Landmarks:
 
         # Symbol 0 stands for all bytes that no landmark has.
         alphabet, below = np.unique(bytes_of(strings)[0]), nodes[_ROOT + 1 :]
-        self._symbols = np.zeros(256, np.intp)
+        if len(alphabet) > 255:
+            raise ValueError("The landmarks must leave a byte value unused, as UTF-8 does")
+        self._symbols = np.zeros(256, np.uint8)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
         n_inner = np.count_nonzero(nodes < 256**longest)
         self._children = np.zeros((n_inner, len(alphabet) + 1), np.int32)
@@ -100,9 +109,9 @@ class Landmarks:
     def similarities(self, strings: pa.Array) -> np.ndarray:
         """The kernel between every string (rows) and every landmark (columns)."""
         result = np.zeros((len(strings), len(self)))
-        for rows, symbols, offsets in self._chunks(strings):
+        for rows, symbols, offsets in self._chunks(strings, _CHUNK_BYTES):
             first_cells, sums = owners_of(offsets) * len(self), result[rows].ravel()
-            for edges, weights in self._walk(symbols, offsets[-1]):
+            for edges, weights in self._walk(symbols, np.arange(offsets[-1])):
                 nodes = self._children.take(edges)
                 found = np.flatnonzero(nodes)
                 n_holders = self._n_holders.take(nodes[found])
@@ -113,14 +122,22 @@ class Landmarks:
         return result
 
     def weighted_sums(self, strings: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """``similarities(strings) @ coefficients``, as fast for any number of landmarks."""
+        """``similarities(strings) @ coefficients``, as fast for any number of landmarks.
+
+        What a start adds depends only on the bytes within reach, so equal ones are walked once.
+        """
         per_holder = self._values * coefficients[self._owners]
         per_node = np.bincount(owners_of(self._offsets), per_holder, len(self._n_holders))
         per_edge, result = per_node.astype(np.float32).take(self._children), np.zeros(len(strings))
-        for rows, symbols, offsets in self._chunks(strings):
-            per_start = np.zeros(offsets[-1], np.float32)
-            for edges, weights in self._walk(symbols, offsets[-1]):
-                per_start += per_edge.take(edges, mode="clip") * weights
+        for rows, symbols, offsets in self._chunks(strings, BLOCK_BYTES):
+            order, runs = _sorted_stretches(symbols, offsets[-1], self.kernel.reach)
+            starts = order.take(runs[:-1])
+            added, per_start = np.zeros(len(starts), np.float32), np.empty(len(order), np.float32)
+            for first in range(0, len(starts), _CHUNK_BYTES):
+                own = slice(first, first + _CHUNK_BYTES)
+                for edges, weights in self._walk(symbols, starts[own]):
+                    added[own] += per_edge.take(edges, mode="clip") * weights
+            per_start[order] = np.repeat(added, np.diff(runs))
             result[rows] = np.add.reduceat(per_start, offsets[:-1], dtype=float)
         return result
 
@@ -132,26 +149,47 @@ class Landmarks:
         kept = eigenvalues > 1e-4
         return vectors[:, kept] / np.sqrt(eigenvalues[kept])
 
-    def _chunks(self, strings: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """A few strings at a time as symbols, with more blanks between them than a gap bridges."""
+    def _chunks(self, strings: pa.Array, size: int) -> Iterator[tuple]:
+        """Rows, symbols and offsets, with more blanks between the strings than a gap bridges."""
         n_blanks = self.kernel.max_gaps + 1
-        for rows in block_slices(strings, _CHUNK_BYTES):
+        for rows in block_slices(strings, size):
             data, offsets = bytes_of(strings[rows])
-            spaced = offsets + n_blanks * np.arange(len(offsets))
-            symbols = np.zeros(spaced[-1] + max(self.kernel.lengths) + n_blanks, np.intp)
-            symbols[ranges(spaced[:-1], np.diff(offsets))] = self._symbols.take(data)
-            yield rows, symbols, spaced
+            symbols = np.insert(self._symbols.take(data), np.repeat(offsets[1:], n_blanks), 0)
+            padded = np.pad(symbols, (0, max(self.kernel.reach, 8)))
+            yield rows, padded, offsets + n_blanks * np.arange(len(offsets))
 
-    def _walk(self, symbols: np.ndarray, n_starts: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def _walk(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """For each length and choice of gaps: the last edge taken from each start, and a weight."""
         kernel, width = self.kernel, np.intp(self._children.shape[1])
-        pending, is_space = [(_ROOT * width, 1, [0])], symbols == self._symbols[_SPACE]
+        ahead = [symbols[step:].take(starts).astype(np.intp) for step in range(kernel.reach)]
+        is_space = [own == self._symbols[_SPACE] for own in ahead]
+        pending = [(_ROOT * width, 1, [0])]
         while pending:
             rows, length, choices = pending.pop()
             for gaps in choices:
-                edges = rows + symbols[length - 1 + gaps :][:n_starts]
+                last = length - 1 + gaps
+                edges = rows + ahead[last]
                 if length in kernel.lengths:
-                    yield edges, kernel.weights(length, gaps, is_space)[:n_starts]
+                    yield edges, kernel.weights(length, gaps, is_space[0] & is_space[last])
                 if length < max(kernel.lengths):
                     reached = self._children.take(edges, mode="clip") * width
                     pending.append((reached, length + 1, range(gaps, kernel.max_gaps + 1)))
+
+
+def _sorted_stretches(symbols: np.ndarray, n_starts: int, size: int) -> tuple[np.ndarray, ...]:
+    """The starts in the order of their next ``size`` symbols, and where those change."""
+    base, bits = int(symbols.max()) + 1, int(n_starts).bit_length()
+    keys, n_keys = np.zeros(n_starts, np.int64), 1
+    for step in range(size):
+        if n_keys * base << bits >= 2**63:
+            keys, distinct = pd.factorize(keys)
+            n_keys = len(distinct)
+        keys *= base
+        keys += symbols[step : step + n_starts]
+        n_keys *= base
+    keys <<= bits
+    keys |= np.arange(n_starts)
+    keys.sort()
+    order = keys & 2**bits - 1
+    keys >>= bits
+    return order, run_offsets(run_starts(keys))
