@@ -30,7 +30,7 @@ SHORTLIST = FREQUENT_CLASSES * WIDTH
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _END, _END_INITIALS = 0, 2**16
-_BATCH_TOKENS = 2**12
+_BATCH_TOKENS = 2**11
 _ONE = np.float32(1)
 # The mass of a leaf without a token, which only keeps the logarithms finite.
 _EMPTY = 1e-15
@@ -160,14 +160,37 @@ class Parameters:
         The difference is the gradient of the log likelihood.
         """
         observed, expected = counts = _aligned_zeros((2, *self.weights.shape))
-        for events in self.batches(tokens, self.ranks(tokens)):
-            np.add.at(observed.ravel(), (events.rows * WIDTH + events.outcomes).ravel(), _ONE)
+        batches = self.batches(tokens, self.ranks(tokens))
+        if not self.weights.any():
+            self._count_untrained(batches, observed, expected)
+            return counts
+        for events in batches:
+            _add_ones(observed, events.rows, events.outcomes)
             chances, totals = self.odds(events)
             chances *= 1 / totals[:, None]
             for rows in events.rows:
                 _add_rows(expected, rows, chances)
         return counts
 
+    def _count_untrained(self, batches: Iterator[Events], observed, expected) -> None:
+        """While all weights are 0, the chances depend on the class alone.
+
+        The first two levels have so few classes that it is enough to count each row's visits to
+        them, and one matrix product gives what is expected.
+        """
+        shares, visits = [np.exp(prior) for prior in self.priors], np.zeros_like(observed)
+        for events in batches:
+            _add_ones(observed, events.rows, events.outcomes)
+            if events.level == 1:
+                _add_ones(visits, events.rows, events.classes)
+            elif events.level > 1:
+                chances = shares[events.level].take(events.classes, axis=0)
+                for rows in events.rows:
+                    _add_rows(expected, rows, chances)
+        n_first = len(FEATURES) << self.hash_bits
+        expected[:n_first] = observed[:n_first].sum(axis=1, keepdims=True) * shares[0]
+        expected[n_first:] += visits[n_first:] @ shares[1]
+
     def _leaves(self, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
         own = ranks * WIDTH ** (self.levels - 1)
         return np.where((ranks >= 0) & (ranks < SHORTLIST), own, hashed_leaves(tokens, self.levels))
@@ -185,6 +208,10 @@ def _histories(tokens: Tokens) -> np.ndarray:
     return histories
 
 
+def _add_ones(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> None:
+    np.add.at(table.ravel(), (rows * WIDTH + columns).ravel(), _ONE)
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``np.add.at`` for whole rows. Only the values of a repeated row take its slow way."""
     whole_row, places = f"V{table.strides[0]}", np.arange(len(rows), dtype=np.int16)

@@ -148,6 +148,15 @@ def plain_choices(text: str, counts: Counter, weights: dict):
         before.append(token[0] % 2**64)
 
 
+def test_the_shortcut_of_the_first_step_gives_the_same_counts(spark):
+    parameters = train_language_model(documents(spark, TRAINING), n_steps=0).parameters
+    tokens = Tokens.of(pa.array([patterned(seed) for seed in range(60)] + ["", "never seen"]))
+    short = parameters.feature_counts(tokens)
+    # A softmax does not change if all its logits move alike.
+    parameters.weights += 0.125
+    np.testing.assert_allclose(short, parameters.feature_counts(tokens), rtol=1e-3, atol=1e-6)
+
+
 def test_a_gradient_step_and_a_score_match_a_plain_model(spark):
     text = " ".join(patterned(seed) for seed in range(25))
     tokens, observed, expected = Tokens.of(pa.array([text])), Counter(), Counter()
