@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachwise.frames import cached
+from reachwise.operators.key_filter import mark_candidates
 from reachwise.sources.scratch import materialize
 
 IN_MEMORY_ROWS = 10_000
@@ -82,13 +83,14 @@ def _length(row: Column) -> Column:
 
 
 def _skew_proof_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Broadcast the entries of the most frequent keys and shuffle only the rows of the others.
+    """Shuffle only the rows that may have an entry and whose key is not among the most frequent.
 
-    Keys are taken for as long as their measured entries fit into a broadcast. Once the top ``k``
-    are taken out, no remaining key holds more than ``1/k`` of the rows.
+    The entries of those keys are broadcast, for as long as their measured size allows. Once the top
+    ``k`` are taken out, no remaining key holds more than ``1/k`` of the rows.
     """
-    key, spare = F.struct(*keys), f"_{uuid.uuid4().hex}"
-    sizes = rows.groupBy(key.alias("_hot_key")).count()
+    key, spare, may_match = F.struct(*keys), f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
+    rows = mark_candidates(rows, table, keys, may_match)
+    sizes = rows.where(F.col(may_match)).groupBy(key.alias("_hot_key")).count()
     hottest = sizes.orderBy(F.desc("count")).limit(IN_MEMORY_ROWS)
     total = F.sum(_length(F.struct("*"))).alias("length")
     lengths = hottest.join(table.groupBy(key.alias("_hot_key")).agg(total), "_hot_key", "left")
@@ -98,9 +100,8 @@ def _skew_proof_join(rows: DataFrame, table: DataFrame, keys: list[str], how: st
     fitting = measured.where(F.col("sum") <= BROADCAST_BYTES).select("_hot_key").toDF(spare)
     hot_keys = F.broadcast(materialize(fitting, "hot-keys"))
 
-    def part(frame: DataFrame, side: str) -> DataFrame:
-        return frame.join(hot_keys, key == F.col(spare), side)
-
-    hot = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), keys, how)
-    others = part(rows, "left_anti").join(table, keys, how)
-    return hot.unionByName(others)
+    marked = rows.join(hot_keys, key == F.col(spare), "left")
+    moves = F.col(may_match) & F.col(spare).isNull()
+    staying, moving = (marked.where(side).drop(may_match, spare) for side in (~moves, moves))
+    hot_entries = F.broadcast(table.join(hot_keys, key == F.col(spare), "left_semi"))
+    return staying.join(hot_entries, keys, how).unionByName(moving.join(table, keys, how))

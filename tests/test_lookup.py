@@ -2,7 +2,7 @@ import pytest
 
 from reachwise.operators import lookup
 from reachwise.operators.lookup import Lookup
-from tests.helpers import assert_same_rows, column, frame, physical_plan
+from tests.helpers import assert_same_rows, column, frame, physical_plan, spark_usage
 
 
 @pytest.fixture
@@ -53,3 +53,14 @@ def test_a_table_too_large_for_memory_is_computed_once(spark, tiny_broadcasts):
 
     assert Lookup.of(spark.range(50).mapInArrow(counted, "id long")).frame.count() == 50
     assert n_computed.value == 50
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_rows_without_an_entry_in_a_large_table_are_not_shuffled(spark, tiny_broadcasts, how):
+    many = spark.range(200_000).selectExpr("id AS key", "id % 7 AS other")
+    large = Lookup.stored(spark.range(0, 200_000, 50).selectExpr("id AS key", "1 AS entry"))
+    joined = large.narrowed(lambda table: table.hint("merge")).attach_to(many, ["key"], how)
+    with spark_usage(spark) as usage:
+        found = joined.selectExpr("count(other)", "sum(entry)").first()
+    assert found == (200_000 if how == "left" else 4000, 4000)
+    assert 7900 < usage.shuffled_rows < 10_000
