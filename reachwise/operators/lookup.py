@@ -45,6 +45,12 @@ class Lookup:
         rows = pa.Table.from_struct_array(head.combine_chunks())
         return cls(table.sparkSession.createDataFrame(rows, layout), small=True)
 
+    @classmethod
+    def bounded(cls, table: DataFrame) -> "Lookup":
+        """Compute a table into memory whose size the caller has already shown to be tiny."""
+        layout = table.schema.toNullable()
+        return cls(table.sparkSession.createDataFrame(table.toArrow(), layout), small=True)
+
     @classmethod
     def stored(cls, table: DataFrame) -> "Lookup":
         """Compute a table onto shared storage and measure its rows and their length there."""

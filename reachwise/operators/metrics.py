@@ -26,6 +26,9 @@ _TINY = 1e-10
 _EXACT = 1e-12
 _BITS_PER_LEVEL = (33, 13)
 
+# The lower and the upper end of a grid's axes; both ``None`` without any value.
+Bounds = Sequence[float | None]
+
 
 def r_squared(predicted: str, actual: str) -> Column:
     """The aggregate ``1 - SSE / SST``. For a constant target: 1 if it is met exactly, else 0."""
@@ -140,33 +143,33 @@ def roc_auc(labelled: DataFrame, score: str, label: str, keys: Sequence[str]) ->
     return _merge_tallies(tallies, keys).select(*keys, "n_trending", "n_other", F.expr(area))
 
 
-def axis_bounds(predicted: str, actual: str) -> list[str]:
-    """The SQL aggregates for the ends of both axes of ``prediction_grid``."""
-    both = f"`{predicted}`, `{actual}`"
-    return [f"min(least({both})) AS axis_min", f"max(greatest({both})) AS axis_max"]
-
-
 def prediction_grid(
-    scored: DataFrame,
-    predicted: str,
-    actual: str,
-    bins: int = GRID_BINS,
-    bounds: Sequence[float | None] | None = None,
+    scored: DataFrame, predicted: str, actual: str, bins: int = GRID_BINS
 ) -> DataFrame:
-    """A scatter plot as a table: rows counted on a grid whose two axes share their bounds.
+    """A scatter plot as a table: rows counted on a grid whose two axes share their bounds."""
+    require_columns(scored, [predicted, actual])
+    both = (predicted, actual)
+    bounds = scored.agg(F.min(F.least(*both)), F.max(F.greatest(*both))).first()
+    axes = {"actual_bin": actual, "score_bin": predicted}
+    cells = scored.groupBy(*(_bin(column, bins, bounds).alias(n) for n, column in axes.items()))
+    return _with_axes(cells.agg(F.expr("count(*) AS n_rows")).dropna(), bounds)
+
+
+def grid_aggregate(predicted: str, actual: str, bounds: Bounds, bins: int = GRID_BINS) -> Column:
+    """The counts of ``prediction_grid`` as one aggregate, ``grid``, that a write can observe.
 
-    ``bounds`` saves a scan if the ``axis_bounds`` are already known.
+    The frequency sketch has room for every cell, so it never evicts one and its counts are exact.
     """
-    require_columns(scored, [predicted, actual])
-    low, high = bounds or scored.selectExpr(*axis_bounds(predicted, actual)).first()
+    cell = (_bin(actual, bins, bounds) - 1) * bins + _bin(predicted, bins, bounds) - 1
+    room = F.lit(bins**2 + 1)
+    return F.call_function("approx_top_k", F.coalesce(cell, F.lit(-1)), room, room).alias("grid")
 
-    def bin_of(column: str) -> Column:
-        below = F.floor(bins * (F.col(column) - low) / (high - low if high != low else 1.0))
-        return F.when(below >= bins, bins).otherwise(below + 1).cast("int")
 
-    cells = scored.groupBy(bin_of(actual).alias("actual_bin"), bin_of(predicted).alias("score_bin"))
-    axes = {"axis_min": F.lit(low).cast("double"), "axis_max": F.lit(high).cast("double")}
-    return cells.agg(F.expr("count(*) AS n_rows")).dropna().withColumns(axes)
+def observed_grid(figures: DataFrame, bounds: Bounds, bins: int = GRID_BINS) -> DataFrame:
+    """The rows of ``prediction_grid`` from a row with the ``grid_aggregate``."""
+    cells = figures.select(F.inline("grid")).where("item >= 0")
+    places = (f"int(item DIV {bins}) + 1 AS actual_bin", f"item % {bins} + 1 AS score_bin")
+    return _with_axes(cells.selectExpr(*places, "count AS n_rows"), bounds)
 
 
 def prediction_samples(scored: DataFrame, predicted: str, actual: str, size: int = 5) -> DataFrame:
@@ -185,6 +188,17 @@ def prediction_samples(scored: DataFrame, predicted: str, actual: str, size: int
     )
 
 
+def _bin(column: str, bins: int, bounds: Bounds) -> Column:
+    low, high = bounds
+    below = F.floor(bins * (F.col(column) - low) / (high - low if high != low else 1.0))
+    return F.when(below >= bins, bins).otherwise(below + 1).cast("int")
+
+
+def _with_axes(cells: DataFrame, bounds: Bounds) -> DataFrame:
+    ends = (F.lit(end).cast("double") for end in bounds)
+    return cells.withColumns(dict(zip(("axis_min", "axis_max"), ends)))
+
+
 def _error(predicted: str, actual: str) -> str:
     return f"(double(`{predicted}`) - `{actual}`)"
 

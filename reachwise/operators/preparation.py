@@ -24,7 +24,8 @@ from reachwise.functions.features import (
 from reachwise.functions.statistics import deviation, mean
 from reachwise.functions.text import parse_timestamp
 from reachwise.operators.lookup import Lookup, computed
-from reachwise.operators.quantiles import quantiles
+from reachwise.operators.quantiles import RankSearch, quantiles
+from reachwise.operators.ranges import Range, Ranges
 from reachwise.operators.ranking import with_running_sums
 from reachwise.schema import (
     CATEGORIES,
@@ -103,6 +104,21 @@ def learn_medians(
     return dict.fromkeys(columns) | {row.column_name: row.quantile for row in found}
 
 
+def learn_medians_and_ranges(posts: DataFrame, columns: Sequence[str]) -> tuple[Medians, Ranges]:
+    """``learn_medians``, and from the same scan the ranges of the raw posts' features.
+
+    A feature rises with its count, so its range starts at the first count that is not hidden.
+    """
+    position = F.expr("if(fraction = 0, n_negative, fraction * (n_values - 1))")
+    ranked = list(dict.fromkeys([*columns, *COUNTS]))
+    found = RankSearch.start(posts, ranked, [0, 0.5, 1], position=position).quantiles().frame
+    rows = found.withColumn("feature", log_log("quantile")).collect()
+    medians = {row.column_name: row.quantile for row in rows if row.fraction == 0.5}
+    ends = {(row.column_name, row.fraction): row.feature for row in rows}
+    ranges = (Range(ends.get((count, 0)), ends.get((count, 1))) for count in COUNTS)
+    return {column: medians.get(column) for column in columns}, dict(zip(FEATURES, ranges))
+
+
 def learn_age_scale(posts: DataFrame, median: float | None) -> AgeScale:
     """Measure the ages after filling. Constant ages get scale 1, so that they become zeros."""
     ages = fill_missing(posts.select(AGE), {AGE: median})

@@ -8,6 +8,7 @@ Only cell counts are shuffled.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,84 @@ DEFAULT_ACCURACY = 10_000
 
 _BITS_PER_PASS = (13, 33, DOUBLE_BITS)
 _WHOLE_NUMBER_CELLS = 2**17
-_REQUEST = ("fraction", "n_values", "position")
+_REQUEST = ("fraction", "n_values", "total", "position")
+
+
+@dataclass(frozen=True)
+class RankSearch:
+    """A search for sorted values whose first pass has found the cell of each.
+
+    What that pass has seen often answers other questions too, and so saves them a scan.
+    """
+
+    values: DataFrame
+    columns: Sequence[str]
+    keys: Sequence[str]
+    cells: Lookup
+
+    @classmethod
+    def start(
+        cls,
+        frame: DataFrame,
+        columns: Sequence[str],
+        fractions: Sequence[float],
+        keys: Sequence[str] = (),
+        position: Column | None = None,
+    ) -> "RankSearch":
+        """Scan the rows once, for each group's and column's value at every ``position``.
+
+        It counts from 0, and may use the keys, ``fraction``, ``n_values`` and ``n_negative``.
+        By default it is that of the fraction's quantile.
+        """
+        position = F.expr("fraction * (n_values - 1)") if position is None else position
+        values = _values(frame, columns, keys)
+        cells = _first_pass(values, [*keys, "_column"], fractions, position)
+        # Without keys, there is one row of numbers for each column and fraction.
+        return cls(values, columns, keys, Lookup.of(cells) if keys else Lookup.bounded(cells))
+
+    def brackets(self) -> DataFrame:
+        """Per group, column and fraction: ``n_values``, their ``total``, and what is known so far.
+
+        The value at ``floor(position)`` lies from ``low`` to ``high``, and both ends occur.
+        """
+        cells, ends = self.cells.frame, map(F.expr, ["_low AS low", "_high AS high"])
+        cells = cells.coalesce(1) if cells.isLocal() else cells
+        return cells.select(*self.keys, _column_name(self.columns), *_REQUEST, *ends)
+
+    def values_around(self, only: float | None = None) -> Lookup:
+        """Find the sorted value at ``floor(position)`` (``lower``) and the next one (``upper``).
+
+        After the largest value, ``upper`` repeats it. ``only`` gives up all other fractions.
+        """
+        group = [*self.keys, "_column"]
+        request, unsettled = [*group, *_REQUEST], "lower IS NULL OR upper IS NULL"
+        # A later pass has no rows beyond those of the first, which were measured.
+        compute, found = Lookup.bounded if self.cells.frame.isLocal() else Lookup.of, self.cells
+        if only is not None:
+            found = found.narrowed(lambda table: table.where(F.col("fraction") == only))
+        for bits in _BITS_PER_PASS[1:]:
+            pending = found.narrowed(lambda table: table.where(unsettled))
+            if pending.frame.isEmpty():
+                break
+            wanted = pending.attach_to(self.values, group, "inner")
+            inside = wanted.where("_value BETWEEN _low AND _high")
+            finer = _histogram(inside, [*request, "_rank", "_beyond"], leading_bits("_value", bits))
+            settled = found.frame.where(f"NOT ({unsettled})")
+            found = compute(_cell_of_rank(finer, request).unionByName(settled))
+
+        result = [_column_name(self.columns), "fraction", "n_values", "position", "lower", "upper"]
+        return found.narrowed(lambda table: table.select(*self.keys, *result))
+
+    def quantiles(
+        self, only: float | None = None, scale: Callable[[str], Column] = F.col
+    ) -> Lookup:
+        """Finish the search and interpolate, for the rows of the function ``quantiles``."""
+        between = "lower + (position - floor(position)) * (upper - lower)"
+        quantile = f"if(lower = upper OR position = floor(position), lower, {between}) AS quantile"
+        result = [*self.keys, "column_name", "fraction", "n_values", F.expr(quantile)]
+        scaled = {side: scale(side) for side in ("lower", "upper")}
+        found = self.values_around(only)
+        return found.narrowed(lambda table: table.withColumns(scaled).select(*result))
 
 
 def quantiles(
@@ -44,12 +122,7 @@ def quantiles(
     if accuracy is not None:
         estimates = estimated_quantiles(frame, columns, fractions, keys, accuracy)
         return Lookup.of(estimates.withColumn("quantile", scale("quantile")))
-    between = "lower + (position - floor(position)) * (upper - lower)"
-    quantile = f"if(lower = upper OR position = floor(position), lower, {between}) AS quantile"
-    result = [*keys, "column_name", "fraction", "n_values", F.expr(quantile)]
-    scaled = {side: scale(side) for side in ("lower", "upper")}
-    found = values_around(frame, columns, fractions, keys, F.expr("fraction * (n_values - 1)"))
-    return found.narrowed(lambda table: table.withColumns(scaled).select(*result))
+    return RankSearch.start(frame, columns, fractions, keys).quantiles(scale=scale)
 
 
 def estimated_quantiles(
@@ -94,26 +167,8 @@ def values_around(
     keys: Sequence[str],
     position: Column,
 ) -> Lookup:
-    """Find the sorted value at ``floor(position)`` (``lower``) and the next one (``upper``).
-
-    ``position`` counts from 0 and may use the keys, ``fraction`` and ``n_values``. After the
-    largest value, ``upper`` repeats it.
-    """
-    values, group = _values(frame, columns, keys), [*keys, "_column"]
-    request, unsettled = [*group, *_REQUEST], "lower IS NULL OR upper IS NULL"
-
-    found = Lookup.of(_first_pass(values, group, fractions, position))
-    for bits in _BITS_PER_PASS[1:]:
-        pending = found.narrowed(lambda table: table.where(unsettled))
-        if pending.frame.isEmpty():
-            break
-        inside = pending.attach_to(values, group, "inner").where("_value BETWEEN _low AND _high")
-        finer = _histogram(inside, [*request, "_rank", "_beyond"], leading_bits("_value", bits))
-        settled = found.frame.where(f"NOT ({unsettled})")
-        found = Lookup.of(_cell_of_rank(finer, request).unionByName(settled))
-
-    result = [*keys, _column_name(columns), "fraction", "n_values", "position", "lower", "upper"]
-    return found.narrowed(lambda table: table.select(*result))
+    """The ``lower`` and ``upper`` value at each ``position``: a whole ``RankSearch`` at once."""
+    return RankSearch.start(frame, columns, fractions, keys, position).values_around()
 
 
 def _values(frame: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -130,9 +185,12 @@ def _first_pass(
     """The cell of each wanted position, found together with the group sizes that it depends on."""
     # Both terms keep the order of the values, so their sum does, and it cuts wherever either cuts.
     whole = F.expr(f"floor(least(greatest(_value, 0), {_WHOLE_NUMBER_CELLS}))")
+    all_cells = _from_first_cell(group, "UNBOUNDED FOLLOWING")
+    terms = {"n_values": "_size", "n_negative": "if(_high < 0, _size, 0)", "total": "_sum"}
     cells = (
         _histogram(values, group, leading_bits("_value", _BITS_PER_PASS[0]) + whole)
-        .selectExpr("*", "_total AS n_values", f"explode({_as_array(fractions)}) AS fraction")
+        .withColumns({name: F.expr(f"sum({term}) {all_cells}") for name, term in terms.items()})
+        .selectExpr("*", f"explode({_as_array(fractions)}) AS fraction")
         .withColumn("position", position)
         .selectExpr("*", "floor(position) AS _rank", "double(NULL) AS _beyond")
     )
@@ -140,24 +198,28 @@ def _first_pass(
 
 
 def _histogram(values: DataFrame, group: Sequence[str], cell: Column) -> DataFrame:
-    """One row per cell with its ``_size`` and its extremes ``_low`` and ``_high``.
+    """One row per cell with its ``_size``, its ``_sum`` and its extremes ``_low`` and ``_high``.
 
-    ``_before`` counts the group's values in lower cells and ``_total`` all of them. ``_next`` is
-    the smallest value of the following cell.
+    ``_before`` counts the group's values in lower cells. ``_next`` is the smallest value of the
+    following cell.
     """
-    cells = values.groupBy(*group, cell.alias("_cell")).agg(
-        F.expr("count(*) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
-    )
-    in_order = f"PARTITION BY {', '.join(f'`{name}`' for name in group)} ORDER BY _cell"
-    from_start = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING"
+    figures = ("count(*) _size", "sum(_value) _sum", "min(_value) _low", "max(_value) _high")
+    cells = values.groupBy(*group, cell.alias("_cell")).agg(*map(F.expr, figures))
     return cells.selectExpr(
         "*",
-        f"sum(_size) OVER ({from_start} AND CURRENT ROW) - _size AS _before",
-        f"sum(_size) OVER ({from_start} AND UNBOUNDED FOLLOWING) AS _total",
-        f"lead(_low) OVER ({in_order}) AS _next",
+        f"sum(_size) {_from_first_cell(group, 'CURRENT ROW')} - _size AS _before",
+        f"lead(_low) OVER ({_in_order(group)}) AS _next",
     )
 
 
+def _in_order(group: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(f'`{name}`' for name in group)} ORDER BY _cell"
+
+
+def _from_first_cell(group: Sequence[str], end: str) -> str:
+    return f"OVER ({_in_order(group)} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+
 def _cell_of_rank(cells: DataFrame, request: Sequence[str]) -> DataFrame:
     """Keep the cell that holds ``_rank``, which from here on counts within that cell.
 

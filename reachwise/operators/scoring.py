@@ -1,10 +1,11 @@
 """Applying a model to posts, and bringing its scores onto the scale of the target."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reachwise.frames import one_row_each
@@ -12,7 +13,7 @@ from reachwise.functions.statistics import leading_bits
 from reachwise.functions.weights import weighted_sum
 from reachwise.operators.forests import SegmentForests
 from reachwise.operators.lookup import attach, computed
-from reachwise.operators.quantiles import quantiles
+from reachwise.operators.quantiles import RankSearch, quantiles
 from reachwise.operators.ranges import Range
 from reachwise.operators.sampling import sample_rows
 from reachwise.schema import FEATURES, SEED, SEGMENT, SLOPES, WEIGHTS, require_columns
@@ -58,6 +59,59 @@ class EngagementModel:
         return row[column] if row else in_old_layout
 
 
+@dataclass(frozen=True)
+class ScoreSpread:
+    """Where scores and actual values lie, as far as the first pass of a ``RankSearch`` shows.
+
+    For each fraction, the brackets of all groups are merged into a bounded number of coarse cells.
+    """
+
+    actual: str
+    scores: list[list[Row]]
+    actuals: list[list[Row]]
+
+    @classmethod
+    def of(cls, search: RankSearch, actual: str) -> "ScoreSpread":
+        cell = ("column_name", "fraction", leading_bits("low", _CELL_BITS))
+        cells = search.brackets().groupBy(*cell).agg(
+            F.expr("sum(n_values) AS n"),
+            F.expr("sum(total) AS total"),
+            F.expr("sum(floor(position) + 1) AS n_up_to"),
+            F.expr("sum(n_values - floor(position)) AS n_from"),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+        )
+        by_fraction = {SCORE: defaultdict(list), actual: defaultdict(list)}
+        for own in cells.collect():
+            by_fraction[own.column_name][own.fraction].append(own)
+        return cls(actual, *(list(by_fraction[name].values()) for name in (SCORE, actual)))
+
+    def offset(self, scored: DataFrame, sample_size: int | None = None) -> float:
+        """The ``score_offset`` of ``align_to_actual``, usually without a scan of its own.
+
+        Each bracket shows some of its group's actual values to lie on one side of the mean score.
+        Only if those add up to too few does a scan find the mean score's exact rank.
+        """
+        if not self.scores or not self.actuals:
+            return 0.0
+        scores, actuals = self.scores[0], self.actuals[0]
+        n_values = sum(own.n for own in actuals)
+        mean = math.fsum(own.total for own in scores) / sum(own.n for own in scores)
+        n_below = max(sum(own.n_up_to for own in same if own.high < mean) for same in self.actuals)
+        n_above = max(sum(own.n_from for own in same if own.low > mean) for same in self.actuals)
+        if _is_surely_usual(n_values, n_below, n_above) or _is_usual(scored, self.actual, mean):
+            return 0.0
+        mean_actual = math.fsum(own.total for own in actuals) / n_values
+        return _shortfall(scored, self.actual, mean_actual - mean, sample_size)
+
+    def bounds(self, offset: float) -> Range:
+        """The extremes of the actual values and the shifted scores, from the fractions 0 and 1."""
+        sides = ((self.scores, offset), (self.actuals, 0.0))
+        cells = ((own, shift) for side, shift in sides for same in side for own in same)
+        ends = [end + shift for own, shift in cells for end in (own.low, own.high)]
+        return Range(min(ends, default=None), max(ends, default=None))
+
+
 def scoring_coefficients(weights: DataFrame, keep: Sequence[str] = SEGMENT) -> DataFrame:
     """``alpha``, ``beta``, ``gamma`` and ``intercept`` from either layout of a weights table.
 
@@ -127,10 +181,10 @@ def align_scale(
     """
     mean_score, mean_actual = scored.agg(F.avg(SCORE), F.avg(actual or SCORE)).first()
     if mean_score is None or usual.low is None or usual.low <= mean_score <= usual.high:
-        return _shifted(scored, 0.0)
+        return shift_scores(scored, 0.0)
     if actual is None:
-        return _shifted(scored, (usual.low + usual.high) / 2 - mean_score)
-    return _calibrated(scored, actual, mean_actual - mean_score, sample_size)
+        return shift_scores(scored, (usual.low + usual.high) / 2 - mean_score)
+    return shift_scores(scored, _shortfall(scored, actual, mean_actual - mean_score, sample_size))
 
 
 def align_to_actual(scored: DataFrame, actual: str, sample_size: int | None = None) -> DataFrame:
@@ -150,16 +204,26 @@ def align_to_actual(scored: DataFrame, actual: str, sample_size: int | None = No
     filled = [own for own in cells if own.n]
     n_scores, n_values = sum(own.n_scores for own in cells), sum(own.n for own in filled)
     if not n_scores or not n_values:
-        return _shifted(scored, 0.0)
+        return shift_scores(scored, 0.0)
     mean_score = math.fsum(own.scores or 0 for own in cells) / n_scores
     mean_actual = math.fsum(own.total for own in filled) / n_values
 
+    n_below = sum(own.n for own in filled if own.high < mean_score)
+    n_above = sum(own.n for own in filled if own.low > mean_score)
+    if _is_surely_usual(n_values, n_below, n_above) or _is_usual(scored, actual, mean_score):
+        return shift_scores(scored, 0.0)
+    return shift_scores(scored, _shortfall(scored, actual, mean_actual - mean_score, sample_size))
+
+
+def shift_scores(scored: DataFrame, offset: float) -> DataFrame:
+    """Add ``offset`` to every score, and report it as ``score_offset``."""
+    return scored.withColumns({SCORE: F.col(SCORE) + offset, "score_offset": F.lit(offset)})
+
+
+def _is_surely_usual(n_values: int, n_below: int, n_above: int) -> bool:
+    """Whether at least so many values on either side put a number within the usual range."""
     low, high = (fraction * (n_values - 1) for fraction in USUAL_RANGE)
-    last_below = sum(own.n for own in filled if own.high < mean_score) - 1
-    first_above = n_values - sum(own.n for own in filled if own.low > mean_score)
-    if (low <= last_below and first_above <= high) or _is_usual(scored, actual, mean_score):
-        return _shifted(scored, 0.0)
-    return _calibrated(scored, actual, mean_actual - mean_score, sample_size)
+    return low <= n_below - 1 and n_values - n_above <= high
 
 
 def _is_usual(scored: DataFrame, actual: str, mean_score: float) -> bool:
@@ -179,15 +243,11 @@ def _is_usual(scored: DataFrame, actual: str, mean_score: float) -> bool:
     return low <= last and first <= high
 
 
-def _calibrated(scored: DataFrame, actual: str, offset: float, size: int | None) -> DataFrame:
-    if size is not None:
-        pairs = scored.select(actual, SCORE).dropna()
-        offset = calibration_sample(pairs, actual, size).first().score_offset
-    return _shifted(scored, offset)
-
-
-def _shifted(scored: DataFrame, offset: float) -> DataFrame:
-    return scored.withColumns({SCORE: F.col(SCORE) + offset, "score_offset": F.lit(offset)})
+def _shortfall(scored: DataFrame, actual: str, of_all_rows: float, size: int | None) -> float:
+    if size is None:
+        return of_all_rows
+    pairs = scored.select(actual, SCORE).dropna()
+    return calibration_sample(pairs, actual, size).first().score_offset
 
 
 def _coefficient_columns(weights: DataFrame) -> tuple[str, ...]:

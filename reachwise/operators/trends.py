@@ -73,6 +73,13 @@ def label_trending_by(
 ) -> DataFrame:
     """Label by several columns in shared passes. ``flags`` maps each to the name of its flag."""
     found = quantiles(posts, list(flags), [percentile / 100], keys, accuracy)
+    return label_from(posts, flags, found, keys)
+
+
+def label_from(
+    posts: DataFrame, flags: Mapping[str, str], found: Lookup, keys: Sequence[str] = SEGMENT
+) -> DataFrame:
+    """``label_trending_by``, given one row of ``quantiles`` for each group and column."""
     for column, flag in flags.items():
         posts = _thresholds_of(found, column).attach_to(posts, keys)
         posts = posts.withColumn(flag, _reaches_threshold(column)).drop("threshold")
