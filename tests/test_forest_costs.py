@@ -34,3 +34,16 @@ def test_points_reach_their_votes_without_null_lists_beside_them(spark):
         step = step.children().head()
     assert "array<" not in step.child().schema().catalogString()
     assert voted.where("n_votes = 2").count() == 50
+
+
+def test_a_full_tree_takes_under_half_the_bytes_of_its_plain_nodes():
+    rng = np.random.default_rng(0)
+    x, y = np.log1p(rng.integers(0, 300, (3, 5_000))), rng.normal(size=5_000)
+    packed = grow_trees(x, y, np.ones((1, 5_000), int), SplitRule(), rng).nodes
+    _, firsts, copies = np.unique(x, axis=1, return_index=True, return_counts=True)
+    assert len(packed) < (2 * len(firsts) - 1) * NODE.itemsize / 2
+    assert (apply_trees(packed, 1, x)[:, 0] == y)[firsts[copies == 1]].all()
+
+
+def test_trees_saved_as_plain_nodes_still_predict():
+    assert apply_trees(STUMP.tobytes(), 1, np.array([[0.5, 0.6]])).tolist() == [[3], [7]]
