@@ -47,3 +47,15 @@ def test_a_full_tree_takes_under_half_the_bytes_of_its_plain_nodes():
 
 def test_trees_saved_as_plain_nodes_still_predict():
     assert apply_trees(STUMP.tobytes(), 1, np.array([[0.5, 0.6]])).tolist() == [[3], [7]]
+
+
+def test_voting_in_waves_gives_the_very_same_sums(spark, monkeypatch):
+    monkeypatch.setattr(voting, "POINTS_PER_BLOCK", 200)
+    posts, settings = grid_posts(spark, 500, side=8), ForestSettings(n_trees=9)
+    expected = out_of_bag(posts, settings=settings).toArrow()
+    monkeypatch.setattr(voting, "BYTES_PER_WAVE", 1)
+    monkeypatch.setattr("reachwise.session.MOST_WAVES", 3)
+    add_votes, waves = voting._add_votes, []
+    monkeypatch.setattr(voting, "_add_votes", lambda *own: waves.append(own) or add_votes(*own))
+    assert_same_rows(out_of_bag(posts, settings=settings), expected, tolerance=0)
+    assert len(waves) == 3
