@@ -59,3 +59,14 @@ def test_voting_in_waves_gives_the_very_same_sums(spark, monkeypatch):
     monkeypatch.setattr(voting, "_add_votes", lambda *own: waves.append(own) or add_votes(*own))
     assert_same_rows(out_of_bag(posts, settings=settings), expected, tolerance=0)
     assert len(waves) == 3
+
+
+def test_wide_trees_grow_in_waves_without_a_shuffled_row_per_draw(spark, monkeypatch):
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 4_000)
+    posts, settings = grid_posts(spark, 8_000), ForestSettings(n_trees=30, max_depth=4)
+    with spark_usage(spark) as usage:
+        at_once = grow_forests(posts, settings=settings)
+    assert usage.shuffled_rows < 8_000 * 30 / 3 and at_once.segments.first().n_crown_nodes == 30
+    monkeypatch.setattr(forests, "DRAWS_PER_WAVE", 8_000 * 10)
+    in_waves = grow_forests(posts, settings=settings)
+    assert_same_rows(in_waves.trees.drop("gains"), at_once.trees.drop("gains"), tolerance=1e-12)
