@@ -70,3 +70,14 @@ def test_wide_trees_grow_in_waves_without_a_shuffled_row_per_draw(spark, monkeyp
     monkeypatch.setattr(forests, "DRAWS_PER_WAVE", 8_000 * 10)
     in_waves = grow_forests(posts, settings=settings)
     assert_same_rows(in_waves.trees.drop("gains"), at_once.trees.drop("gains"), tolerance=1e-12)
+
+
+def test_a_wide_classifier_moves_equal_rows_together_and_counts_every_draw(spark, monkeypatch):
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 12_000)
+    labelled = grid_posts(spark, 20_000, side=2).selectExpr("*", "likes_log_log AS is_trending")
+    with spark_usage(spark) as usage:
+        fitted = fit_classifier(labelled, settings=ForestSettings(n_trees=30))
+    assert usage.shuffled_rows < 20_000 * 30 / 5
+    roots = fitted.nodes().where("node_id = 0").toPandas()
+    assert (roots.n_trending + roots.n_other).tolist() == [20_000] * 30
+    assert fitted.importance_ranking().first().importance > 0.99
