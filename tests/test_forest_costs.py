@@ -81,3 +81,11 @@ def test_a_wide_classifier_moves_equal_rows_together_and_counts_every_draw(spark
     roots = fitted.nodes().where("node_id = 0").toPandas()
     assert (roots.n_trending + roots.n_other).tolist() == [20_000] * 30
     assert fitted.importance_ranking().first().importance > 0.99
+
+
+def test_scoring_shuffles_a_few_bytes_per_node(spark):
+    posts = grid_posts(spark, 8_000)
+    grown = grow_forests(posts, settings=ForestSettings(n_trees=8))
+    with spark_usage(spark) as usage:
+        assert grown.predict(grid_posts(spark, 10), "rate").dropna().count() == 10
+    assert usage.shuffled_bytes < 6 * (2 * 0.632 * 8_000 * 8)
