@@ -89,3 +89,9 @@ def test_scoring_shuffles_a_few_bytes_per_node(spark):
     with spark_usage(spark) as usage:
         assert grown.predict(grid_posts(spark, 10), "rate").dropna().count() == 10
     assert usage.shuffled_bytes < 6 * (2 * 0.632 * 8_000 * 8)
+
+
+def test_a_saved_forest_takes_a_few_bytes_per_node(spark, warehouse):
+    fitted = fit_forests(grid_posts(spark, 8_000), settings=ForestSettings(n_trees=8))
+    files = Path(save_model(warehouse, EngagementModel(*fitted)), "forests/trees").glob("*.parquet")
+    assert sum(path.stat().st_size for path in files) < 6 * (2 * 0.632 * 8_000 * 8)
