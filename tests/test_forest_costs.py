@@ -95,3 +95,9 @@ def test_a_saved_forest_takes_a_few_bytes_per_node(spark, warehouse):
     fitted = fit_forests(grid_posts(spark, 8_000), settings=ForestSettings(n_trees=8))
     files = Path(save_model(warehouse, EngagementModel(*fitted)), "forests/trees").glob("*.parquet")
     assert sum(path.stat().st_size for path in files) < 6 * (2 * 0.632 * 8_000 * 8)
+
+
+def test_stored_nodes_are_packed_in_any_order_but_not_in_a_loop():
+    assert apply_trees(trees.pack_tree(STUMP), 1, np.array([[0.5, 0.6]])).tolist() == [[3], [7]]
+    with pytest.raises(ValueError, match="twice"):
+        trees.pack_tree(np.array([(0, 0.5, 0, 1), (LEAF, 7, 0, 0)], NODE))
