@@ -30,4 +30,5 @@ def creator_and_campaign_effects(
     both = ", ".join(f"struct('{kind}' AS kind, {own} AS entity_id)" for kind, own in _IDS.items())
     traits = f"filter(array({both}), trait -> trait.entity_id IS NOT NULL) AS traits"
     rows = attach(posts, means, keys).selectExpr(traits, f"`{target}` - _mean AS y")
-    return fit_ridge(rows, penalty=1).select("trait.*", "n_rows", "effect")
+    creator = F.expr("get(filter(traits, trait -> trait.kind = 'creator'), 0)")
+    return fit_ridge(rows, penalty=1, owner=creator).select("trait.*", "n_rows", "effect")

@@ -4,20 +4,26 @@ Nothing is hashed together or left out for being rare, and the optimum is reache
 tolerance, which MLlib's L-BFGS cannot promise. Conjugate gradients need only products with the
 matrix of the normal equations, and each is a pass over the rows. The vector goes to the rows as a
 broadcast if the traits are counted to be few enough, and otherwise by a join.
+
+Traits that exclude each other, such as creators, need not be in a broadcast vector. With all rows
+of such a *local* trait in one block, its best effect follows there from the other effects. The
+steps then run on the remaining, *shared* traits alone (the Schur complement), to the same optimum.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachwise.frames import cached
+from reachwise.operators import packing
 from reachwise.operators.gradients import solve_on_table
 from reachwise.operators.lookup import attach
-from reachwise.sources.scratch import keeps_only_result, materialize
+from reachwise.operators.packing import pack, unpack
+from reachwise.sources.scratch import keeps_only_result, materialize, scratch_folder, store_in_waves
 
 # A vector of this many effects takes 32 MB.
 BROADCAST_TRAITS = 4_000_000
@@ -25,27 +31,43 @@ ENTRIES_PER_TASK = 2_000_000
 # The length of the residual, divided by the penalty, about bounds the error of all the effects.
 TOLERANCE = 1e-9
 
+# Tasks hand on their sums in slices of this many traits.
+_SLICE = 2**16
+
+cloudpickle.register_pickle_by_value(packing)
+
 
 @keeps_only_result
-def fit_ridge(rows: DataFrame, penalty: float, intercept: Column | None = None) -> DataFrame:
+def fit_ridge(
+    rows: DataFrame, penalty: float, intercept: Column | None = None, owner: Column | None = None
+) -> DataFrame:
     """From rows of distinct ``traits`` and a ``y``: each ``trait``, its ``n_rows`` and ``effect``.
 
     The effects minimize the squared errors plus ``penalty`` times their own squares. ``intercept``
-    may name one more trait, which every row has and which is not penalized.
+    may name one more trait, which every row has and which is not penalized. ``owner`` may pick each
+    row's trait of a kind with very many values. That changes only the plan.
     """
     if penalty <= 0:
         raise ValueError(f"Only a positive penalty gives unique effects, not {penalty}")
     if intercept is not None:
         rows = rows.withColumn("traits", F.array_append("traits", intercept))
-    numbered = rows.select("traits", "y", F.monotonically_increasing_id().alias("row"))
-    rows = materialize(numbered, "traits")
-    entries = rows.select("row", "y", F.explode("traits").alias("trait"))
-    sums = entries.groupBy("trait").agg(F.expr("count(*) n_rows"), F.expr("sum(y) residual"))
+    if owner is None:
+        owner = F.lit(None).cast(rows.schema["traits"].dataType.elementType)
+    added = {"row": F.monotonically_increasing_id(), "owner": owner}
+    rows = materialize(rows.withColumns(added).select("traits", "y", *added), "traits")
+    entries = rows.selectExpr("row", "y", "owner", "size(traits) size", "explode(traits) trait")
+    sums = entries.groupBy("trait").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("sum(y) AS residual"),
+        F.expr(f"every(trait <=> owner) AND sum(size) <= {ENTRIES_PER_TASK} AS is_local"),
+    )
     own_penalty = F.when(F.col("trait") == intercept, 0.0).otherwise(float(penalty))
     added = {"diagonal": F.col("n_rows") + own_penalty, "id": F.monotonically_increasing_id()}
     equations = materialize(sums.withColumns(added), "equations")
-    solve = _solve_by_broadcast if equations.count() <= BROADCAST_TRAITS else _solve_by_joins
-    return solve(entries, equations, TOLERANCE * penalty).select("trait", "n_rows", "effect")
+    n_shared = equations.where("NOT is_local").count()
+    solve = _solve_by_broadcast if n_shared <= BROADCAST_TRAITS else _solve_by_joins
+    solved = solve(entries["row", "y", "trait"], equations, TOLERANCE * penalty)
+    return solved.select("trait", "n_rows", "effect")
 
 
 def _solve_by_joins(entries: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
@@ -67,42 +89,109 @@ def _solve_by_joins(entries: DataFrame, equations: DataFrame, tolerance: float)
 
 def _solve_by_broadcast(entries: DataFrame, equations: DataFrame, tolerance: float) -> DataFrame:
     spark = entries.sparkSession
-    fetched = equations.drop("trait").toArrow().sort_by("id")
-    ids, n_rows, residual, diagonal = (
-        fetched[name].to_numpy() for name in ("id", "n_rows", "residual", "diagonal")
-    )
+    fetched = equations.where("NOT is_local")["id", "n_rows", "diagonal"].toArrow().sort_by("id")
+    ids, n_rows, diagonal = (column.to_numpy() for column in fetched.columns)
 
-    def with_values(**columns: np.ndarray) -> DataFrame:
-        return equations.join(spark.createDataFrame(pa.table({"id": ids, **columns})), "id")
+    def by_id(**columns: np.ndarray) -> DataFrame:
+        return spark.createDataFrame(pa.table({"id": ids, **columns}))
 
-    places = with_values(place=np.arange(len(ids), dtype=np.int32)).select("trait", "place")
-    by_row = attach(entries, places, ["trait"]).groupBy("row")
-    design = by_row.agg(F.collect_list("place").alias("places")).drop("row")
+    places = by_id(place=np.arange(len(ids), dtype=np.int32))
+    design = _store_design(entries, equations.join(places, "id", "left"))
     effects, direction, agreement = np.zeros(len(ids)), np.zeros(len(ids)), math.inf
-    with cached(design.repartition(math.ceil(n_rows.sum() / ENTRIES_PER_TASK) or 1)) as design:
-        while np.linalg.norm(residual) > tolerance:
-            guess, earlier = residual / diagonal, agreement
-            agreement = residual @ guess
-            direction = guess + agreement / earlier * direction
-            change = _pull(design, direction) + (diagonal - n_rows) * direction
-            step = agreement / (direction @ change)
-            effects, residual = effects + step * direction, residual - step * change
-    return with_values(effect=effects)
+    residual = -_pull(design, effects, less_targets=True)
+    while np.linalg.norm(residual) > tolerance:
+        guess, earlier = residual / diagonal, agreement
+        agreement = residual @ guess
+        direction = guess + agreement / earlier * direction
+        change = _pull(design, direction) + (diagonal - n_rows) * direction
+        step = agreement / (direction @ change)
+        effects, residual = effects + step * direction, residual - step * change
+    return equations.join(by_id(effect=effects).union(_local_effects(design, effects)), "id")
+
+
+def _store_design(entries: DataFrame, equations: DataFrame) -> DataFrame:
+    """The rows in packed blocks, with those of a local trait together. Others have ``owner`` -1."""
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(filter(len, batches)):
+            own = pa.concat_batches(batches)
+            y, owner, share = (own[name].to_numpy() for name in ("y", "owner", "share"))
+            ids, firsts, codes = np.unique(owner, return_index=True, return_inverse=True)
+            block = {
+                "places": [own["places"].flatten().to_numpy()],
+                "rows": [own["places"].value_lengths().to_numpy(), codes],
+                "targets": [y],
+                "owners": [ids, share[firsts]],
+            }
+            yield pa.record_batch({name: [pack(columns)] for name, columns in block.items()})
+
+    local = ("if(is_local, id, -1) AS owner", "if(is_local, 1 / diagonal, 0d) AS share")
+    placed = attach(entries, equations.selectExpr("trait", "place", *local), ["trait"])
+    rows = placed.groupBy("row").agg(
+        F.expr("collect_list(place) AS places"),
+        F.expr("coalesce(double(first(y)), 0d) AS y"),
+        F.expr("coalesce(max(owner), -1) AS owner"),
+        F.expr("coalesce(max(share), 0d) AS share"),
+    )
+    spark, n_entries = entries.sparkSession, equations.agg(F.sum("n_rows")).first()[0] or 1
+    home = F.expr("if(owner < 0, row, owner)")
+    blocks = rows.repartition(math.ceil(n_entries / ENTRIES_PER_TASK), home).mapInArrow(
+        gather, "places binary, rows binary, targets binary, owners binary"
+    )
+    stored = store_in_waves([blocks], scratch_folder(spark, "design"))
+    return stored.coalesce(spark.sparkContext.defaultParallelism)
 
 
-def _pull(design: DataFrame, guess: np.ndarray) -> np.ndarray:
-    """For each trait, the sum of what ``guess`` predicts for the rows that have it."""
-    shared = design.sparkSession.sparkContext.broadcast(guess)
+def _block_fits(guess: Broadcast, less_targets: bool) -> Callable[..., Iterator[tuple]]:
+    """A task's function that fits each block's local traits to what ``guess`` leaves to explain.
+
+    It yields the places of the entries with their rows' errors, and the local ids and effects.
+    """
+
+    def fits(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for block in (row for batch in batches for row in batch.to_struct_array()):
+            (places,), (lengths, codes), (ids, shares) = (
+                unpack(block[name].as_buffer()) for name in ("places", "rows", "owners")
+            )
+            rows = np.arange(len(lengths)).repeat(lengths)
+            errors = np.bincount(rows, guess.value.take(places), len(lengths))
+            if less_targets:
+                errors = errors - unpack(block["targets"].as_buffer())[0]
+            effects = -np.bincount(codes, errors) * shares
+            yield places, (errors + effects[codes]).repeat(lengths), ids, effects
+
+    return fits
+
+
+def _pull(design: DataFrame, guess: np.ndarray, less_targets: bool = False) -> np.ndarray:
+    """For each shared trait, the summed errors of its rows, against their targets or against 0."""
+    shared, size = design.sparkSession.sparkContext.broadcast(guess), len(guess)
+    fits = _block_fits(shared, less_targets)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(shared.value))
-        for batch in batches:
-            places = batch["places"].flatten().to_numpy()
-            owners = batch["places"].value_parent_indices().to_numpy()
-            np.add.at(sums, places, np.bincount(owners, shared.value[places])[owners])
-        yield pa.record_batch({"place": np.flatnonzero(sums), "pull": sums[sums != 0]})
-
-    sums = design.mapInArrow(add_up, "place long, pull double").groupBy("place").sum("pull")
-    places, pulls = (column.to_numpy() for column in sums.toArrow().columns)
+        sums = np.zeros(size)
+        for places, errors, *_ in fits(batches):
+            np.add.at(sums, places, errors)
+        for start in range(0, size, _SLICE):
+            yield pa.record_batch({"start": [start], "sums": [sums[start:][:_SLICE].tobytes()]})
+
+    def merge(own: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(part.as_buffer()) for part in own["sums"])
+        return pa.table({"start": own["start"][:1], "sums": [sums.tobytes()]})
+
+    layout = "start long, sums binary"
+    slices = design.mapInArrow(add_up, layout).groupBy("start").applyInArrow(merge, layout)
+    pulls = b"".join(slices.toArrow().sort_by("start")["sums"].to_pylist())
     shared.destroy()
-    return np.bincount(places, pulls, len(guess))
+    return np.frombuffer(pulls)
+
+
+def _local_effects(design: DataFrame, effects: np.ndarray) -> DataFrame:
+    """The ``id`` and ``effect`` of each local trait, given the effects of the shared ones."""
+    fits = _block_fits(design.sparkSession.sparkContext.broadcast(effects), less_targets=True)
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, ids, own in fits(batches):
+            yield pa.record_batch({"id": ids[ids >= 0], "effect": own[ids >= 0]})
+
+    return design.mapInArrow(solve, "id long, effect double")

@@ -41,7 +41,8 @@ def fit_trait_effects(
     """
     require_columns(posts, [*TRAIT_COLUMNS, target])
     rows = posts.dropna(subset=target).select(traits().alias("traits"), F.col(target).alias("y"))
-    effects = fit_ridge(rows, penalty, intercept=_trait(INTERCEPT, F.lit("")))
+    creator = F.col("traits")[LABELS.index("influencer_id")]
+    effects = fit_ridge(rows, penalty, intercept=_trait(INTERCEPT, F.lit("")), owner=creator)
     return effects.select("trait.*", "n_rows", "effect")
 
 

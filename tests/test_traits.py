@@ -71,3 +71,23 @@ def test_the_saved_model_keeps_kinds_spellings_and_the_end_of_a_caption_apart(sp
     assert model["hour", "None"].n_rows == 3 and len(model) == 13
     scores = [(*row[:3], round(row[3], 6)) for row in score_drafts(warehouse, posts).collect()]
     assert sorted(scores) == [("bare", 7, 0, 1), ("bare", 7, 0, 1), ("long", 12, 0, 2)]
+
+
+def test_local_traits_stay_in_their_tasks_and_reach_the_same_optimum(spark, monkeypatch):
+    def counting_pull(design, guess, **options):
+        sizes.add(len(guess))
+        return pull(design, guess, **options)
+
+    pull, sizes = sparse_ridge._pull, set()
+    monkeypatch.setattr(sparse_ridge, "_pull", counting_pull)
+    monkeypatch.setattr(sparse_ridge, "ENTRIES_PER_TASK", 40)
+    # "busy" has too many entries for one task, and "a" comes first in only one of its rows.
+    lists = [[f"creator {n % 25}", *"ab"[: n % 3]] for n in range(70)]
+    lists += [["busy", "b"]] * 30 + [["a"], []]
+    sets, y = list(map(set, lists)), np.random.default_rng(0).random(len(lists))
+    rows = frame(spark, "traits array<string>, y double", zip(lists, y))
+    fitted = fit_ridge(rows, 2, intercept=F.lit(""), owner=F.get("traits", 0))
+    effects = dict(fitted.drop("n_rows").collect())
+    found = [sum(effects[trait] for trait in ["", *own]) for own in sets]
+    assert found == pytest.approx(ridge_predictions(sets, y, sets, 2), abs=1e-8)
+    assert sizes == {4} and len(effects) == 29
