@@ -5,14 +5,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reachwise.operators import forests, trees, voting
+from reachwise.operators import crowns, forests, trees, voting
 from reachwise.operators.classifier import fit_classifier
 from reachwise.operators.forests import ForestSettings, fit_forests, grow_forests, out_of_bag
 from reachwise.operators.scoring import EngagementModel
 from reachwise.operators.trees import LEAF, NODE, SplitRule, apply_trees, grow_trees
 from reachwise.schema import FEATURES
 from reachwise.sources.models import save_model
-from tests.helpers import assert_same_rows, spark_usage
+from tests.helpers import assert_same_rows, physical_plan, spark_usage
 
 STUMP = np.array([(0, 0.5, 2, 1), (LEAF, 7, 0, 0), (LEAF, 3, 0, 0)], NODE)
 
@@ -101,3 +101,24 @@ def test_stored_nodes_are_packed_in_any_order_but_not_in_a_loop():
     assert apply_trees(trees.pack_tree(STUMP), 1, np.array([[0.5, 0.6]])).tolist() == [[3], [7]]
     with pytest.raises(ValueError, match="twice"):
         trees.pack_tree(np.array([(0, 0.5, 0, 1), (LEAF, 7, 0, 0)], NODE))
+
+
+def test_a_join_on_cells_ranks_each_input_of_a_point_once(spark):
+    celled = voting._with_cells(grid_posts(spark, 100), ["platform"], FEATURES)
+    joined = celled.join(spark.range(5).toDF("_cell"), "_cell")
+    assert physical_plan(joined).count("size(filter(") == len(FEATURES)
+
+
+def test_wide_trees_get_a_byte_per_draw_and_equal_those_from_listed_draws(spark, monkeypatch):
+    def store_blocks(rows, inputs):
+        lengths.update(len(row.draws) for row in rows.collect())
+        return store(rows, inputs)
+
+    store, lengths = crowns.store_blocks, set()
+    monkeypatch.setattr(crowns, "store_blocks", store_blocks)
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 400)
+    rows = grid_posts(spark, 500, side=7).selectExpr("*", "engagement_rate AS y")
+    growth = forests.Growth(rows, ["platform"], FEATURES, ForestSettings(n_trees=3))
+    found = growth.forests().trees
+    assert lengths == {3}
+    assert_same_rows(found, growth.forests(growth.resampled()).trees, tolerance=0)
