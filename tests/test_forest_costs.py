@@ -3,7 +3,9 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reachwise.operators import crowns, forests, trees, voting
 from reachwise.operators.classifier import fit_classifier
@@ -122,3 +124,33 @@ def test_wide_trees_get_a_byte_per_draw_and_equal_those_from_listed_draws(spark,
     found = growth.forests().trees
     assert lengths == {3}
     assert_same_rows(found, growth.forests(growth.resampled()).trees, tolerance=0)
+
+
+@pytest.fixture
+def stored_waves(spark, monkeypatch, tmp_path):
+    """For each time that trees vote, the numbers of all trees that then lie in scratch folders."""
+
+    def add_votes(*arguments):
+        files = tmp_path.glob("reachwise-parts-*/rows/*.parquet")
+        waves.append({tree for own in files for tree in pq.read_table(own)["batch"].to_pylist()})
+        return add(*arguments)
+
+    add, waves = voting._add_votes, []
+    monkeypatch.setattr(voting, "_add_votes", add_votes)
+    monkeypatch.setattr("reachwise.sources.scratch.shared_folder", lambda _: tmp_path.as_uri())
+    monkeypatch.setattr(forests, "DRAWS_PER_PASSING_WAVE", 1)
+    monkeypatch.setattr("reachwise.session.MOST_WAVES", 2)
+    return waves
+
+
+def test_passing_forests_store_one_wave_and_predict_as_kept_ones(spark, monkeypatch, stored_waves):
+    monkeypatch.setattr(forests, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(voting, "POINTS_PER_BLOCK", 200)
+    platform = "CASE WHEN int(post_id) < 5 THEN 'Few' WHEN int(post_id) < 60 THEN 'Narrow' END"
+    posts = grid_posts(spark, 560, side=8).withColumn("platform", F.expr(platform)).fillna("Wide")
+    settings = ForestSettings(n_trees=4)
+    found = grow_forests(posts, settings=settings, keep_trees=False).predict(posts, "rate")
+    assert stored_waves == [{0, 1}, {2, 3}] and found.where("rate IS NULL").count() == 5
+    kept = grow_forests(posts, settings=settings)
+    assert kept.segments.where("n_crown_nodes > 0").count() == 1
+    assert_same_rows(found, kept.predict(posts, "rate"), tolerance=0)
