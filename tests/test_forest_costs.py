@@ -154,3 +154,11 @@ def test_passing_forests_store_one_wave_and_predict_as_kept_ones(spark, monkeypa
     kept = grow_forests(posts, settings=settings)
     assert kept.segments.where("n_crown_nodes > 0").count() == 1
     assert_same_rows(found, kept.predict(posts, "rate"), tolerance=0)
+
+
+def test_weights_need_only_one_wave_of_trees_at_a_time(spark, stored_waves):
+    posts, settings = grid_posts(spark, 300, side=6), ForestSettings(n_trees=10)
+    found, _ = fit_forests(posts, settings=settings, keep_trees=False)
+    assert stored_waves == [{0, 2, 4}, {6, 8}]
+    assert_same_rows(found, fit_forests(posts, settings=settings)[0], tolerance=1e-12)
+    assert fit_forests(posts, min_samples=301, keep_trees=False)[0].isEmpty()
