@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reachwise.operators import crowns, forests, trees, voting
-from reachwise.operators.classifier import fit_classifier
+from reachwise.operators import crowns, forests, tree_nodes, trees, voting
+from reachwise.operators.classifier import TrendingClassifier, fit_classifier
 from reachwise.operators.forests import ForestSettings, fit_forests, grow_forests, out_of_bag
 from reachwise.operators.scoring import EngagementModel
 from reachwise.operators.trees import LEAF, NODE, SplitRule, apply_trees, grow_trees
@@ -162,3 +162,14 @@ def test_weights_need_only_one_wave_of_trees_at_a_time(spark, stored_waves):
     assert stored_waves == [{0, 2, 4}, {6, 8}]
     assert_same_rows(found, fit_forests(posts, settings=settings)[0], tolerance=1e-12)
     assert fit_forests(posts, min_samples=301, keep_trees=False)[0].isEmpty()
+
+
+def test_stored_nodes_reach_their_subtrees_in_pieces_however_they_lie(spark, monkeypatch):
+    labelled = grid_posts(spark, 2_000).selectExpr("*", "int(hash(post_id) > 0) AS is_trending")
+    fitted = fit_classifier(labelled, settings=ForestSettings(n_trees=4))
+    with spark_usage(spark) as usage:
+        TrendingClassifier.from_nodes(fitted.nodes())
+    assert usage.shuffled_rows < fitted.nodes().count() / 50
+    monkeypatch.setattr(tree_nodes, "NODES_AT_ONCE", 100)
+    scattered = TrendingClassifier.from_nodes(fitted.nodes().repartition(5))
+    assert_same_rows(scattered.predict(labelled), fitted.predict(labelled), tolerance=1e-12)
