@@ -173,3 +173,17 @@ def test_stored_nodes_reach_their_subtrees_in_pieces_however_they_lie(spark, mon
     monkeypatch.setattr(tree_nodes, "NODES_AT_ONCE", 100)
     scattered = TrendingClassifier.from_nodes(fitted.nodes().repartition(5))
     assert_same_rows(scattered.predict(labelled), fitted.predict(labelled), tolerance=1e-12)
+
+
+def test_wide_nodes_of_a_classifier_weigh_counts_and_not_single_rows(spark):
+    class CountingRule(SplitRule):
+        def weights(self, n_draws, y):
+            raise AssertionError("Rows were weighed one by one")
+
+    # By these weights the best cut lies after the fourth row, and without them after the seventh.
+    label = "double(id IN (4, 7)) AS y"
+    rows = spark.range(8).selectExpr("0L AS _group", "double(id) AS x", label, "X'02' AS draws")
+    grown = crowns.grow_crowns(rows, ["x"], 1, CountingRule(class_weights=(1.0, 3.0)), 0, 7)
+    (root,) = grown.splits[0].collect()
+    assert (root.threshold, root.counts, root.mean) == (3.5, [12, 4], 0.5)
+    assert root.gain == pytest.approx(3)
