@@ -1,5 +1,6 @@
 """What forests store and shuffle, and that dividing their work changes no result."""
 
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -187,3 +188,18 @@ def test_wide_nodes_of_a_classifier_weigh_counts_and_not_single_rows(spark):
     (root,) = grown.splits[0].collect()
     assert (root.threshold, root.counts, root.mean) == (3.5, [12, 4], 0.5)
     assert root.gain == pytest.approx(3)
+
+
+def test_a_classifying_tree_on_repeated_values_needs_little_memory_per_row():
+    rng, n_rows = np.random.default_rng(0), 50_000
+    x = rng.integers(0, 10, (3, n_rows)) / 10
+    y, draws = 1.0 * (rng.uniform(size=n_rows) < x[0]), rng.integers(1, 4, (1, n_rows))
+    tracemalloc.start()
+    try:
+        grown = grow_trees(x, y, draws, SplitRule(n_inputs=1, class_weights=(1.0, 7 / 3)), rng)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * n_rows
+    is_leaf = trees.unpack_trees(grown.nodes, 1)["input"] == LEAF
+    assert grown.counts[is_leaf].sum(axis=0).tolist() == [draws[0, y == n].sum() for n in (0, 1)]
