@@ -12,6 +12,7 @@ from reachwise.operators import crowns, forests, tree_nodes, trees, voting
 from reachwise.operators.classifier import TrendingClassifier, fit_classifier
 from reachwise.operators.forests import ForestSettings, fit_forests, grow_forests, out_of_bag
 from reachwise.operators.scoring import EngagementModel
+from reachwise.operators.selection import choose_per_segment
 from reachwise.operators.trees import LEAF, NODE, SplitRule, apply_trees, grow_trees
 from reachwise.schema import FEATURES
 from reachwise.sources.models import save_model
@@ -203,3 +204,10 @@ def test_a_classifying_tree_on_repeated_values_needs_little_memory_per_row():
     assert peak < 200 * n_rows
     is_leaf = trees.unpack_trees(grown.nodes, 1)["input"] == LEAF
     assert grown.counts[is_leaf].sum(axis=0).tolist() == [draws[0, y == n].sum() for n in (0, 1)]
+
+
+def test_choosing_per_segment_stores_one_wave_of_trees_at_a_time(spark, stored_waves):
+    posts = grid_posts(spark, 216, side=6).selectExpr("*", "likes_log_log % 2 AS reach_log")
+    (chosen,) = choose_per_segment(posts, posts, settings=ForestSettings(n_trees=4)).collect()
+    assert stored_waves == [{0, 1}, {2, 3}]
+    assert (chosen.n_train, chosen.n_test, chosen.model_type) == (216, 216, "rf")
